@@ -42,7 +42,7 @@ def nearest_symbols(returns: DataFrame, tolerance: float = 0.05, recall: float =
     The search ends when the share ``recall`` of the panel is within ``tolerance`` of its best
     possible correlation. A market that fits one stretch is searched exactly.
     """
-    points = materialize(_unit_histories(materialize(returns.drop("close"))))
+    points = materialize(_complete_histories(materialize(returns.drop("close"))))
     n_points = points.count()
     if n_points <= SYMBOLS_PER_STRETCH:
         return _search(points, n_points, seeds=[0])
@@ -58,18 +58,16 @@ def nearest_symbols(returns: DataFrame, tolerance: float = 0.05, recall: float =
         found = [best]
 
 
-def _unit_histories(returns: DataFrame) -> DataFrame:
+def _complete_histories(returns: DataFrame) -> DataFrame:
     change = F.col("daily_return")
     n_days = returns.select(F.count_distinct("trade_date")).scalar()
-    histories = returns.groupBy("symbol").agg(
-        F.sort_array(F.collect_list(F.struct("trade_date", change))).alias("history"),
-        F.avg(change).alias("mean"),
-        F.sqrt(F.var_pop(change) * F.count("*")).alias("length"),
-        varies(change).alias("varies"),
+    by_date = F.sort_array(F.collect_list(F.struct("trade_date", change)))["daily_return"]
+    return (
+        returns.groupBy("symbol")
+        .agg(by_date.alias("history"), varies(change).alias("varies"))
+        .where(F.col("varies") & (F.size("history") == n_days))
+        .drop("varies")
     )
-    point = F.transform("history.daily_return", lambda r: (r - F.col("mean")) / F.col("length"))
-    eligible = histories.where(F.col("varies") & (F.size("history") == n_days))
-    return eligible.select("symbol", point.alias("point"))
 
 
 def _search(points: DataFrame, n_points: int, seeds: Sequence[int]) -> DataFrame:
@@ -86,7 +84,7 @@ def _search(points: DataFrame, n_points: int, seeds: Sequence[int]) -> DataFrame
         return _best_among(stretch, stretch)
 
     keyed = points.mapInArrow(
-        add_sort_keys, "symbol string, point array<double>, sort_key long, seed long"
+        add_sort_keys, "symbol string, history array<double>, sort_key long, seed long"
     ).withColumn("shuffle", F.xxhash64("seed", "symbol"))
     ordered = Series.of(
         materialize(keyed), ["seed"], ["sort_key", "shuffle", "symbol"], has_copies=False
@@ -95,7 +93,7 @@ def _search(points: DataFrame, n_points: int, seeds: Sequence[int]) -> DataFrame
     n_stretches = math.ceil(n_points / SYMBOLS_PER_STRETCH)
     stretch = F.floor((F.col("position") - 1) * n_stretches / n_points).alias("stretch")
     return (
-        ordered.select("seed", stretch, "symbol", "point")
+        ordered.select("seed", stretch, "symbol", "history")
         .repartition(task_count(points.sparkSession), "seed", "stretch")
         .groupBy("seed", "stretch")
         .applyInArrow(compare, _MATCH_SCHEMA)
@@ -120,7 +118,10 @@ def _best_matches(matches: DataFrame) -> DataFrame:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack(rows["point"].to_numpy(zero_copy_only=False))
+    """The rows' histories as points on the unit sphere."""
+    histories = np.stack(rows["history"].to_numpy(zero_copy_only=False))
+    centred = histories - histories.mean(axis=1, keepdims=True)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
 def _sort_keys(points: np.ndarray, seed: int) -> np.ndarray:

@@ -8,22 +8,11 @@ from pyspark.sql import functions as F
 from barflow.operators import candles
 from barflow.session import cached, new_folder
 from barflow.sources import klines, landing, payloads
+from barflow.sources.payloads import checked_payloads, read_payloads
 from barflow.sources.store import Store, publish
 from barflow.sources.tables import read_table
 
 
-def read_payloads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The stored responses of every source, by source name."""
-    tables = payloads.PAYLOAD_TABLES.items()
-    return {source: read_table(spark, data_dir, table) for source, table in tables}
-
-
-def checked_payloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The stored responses of ``source``, parsed and validated."""
-    check = payloads.decoder(source)
-    return check(read_table(spark, data_dir, payloads.PAYLOAD_TABLES[source]))
-
-
 def _store_prices(spark: SparkSession, data_dir: str, source: str, output: str | None) -> DataFrame:
     with cached(checked_payloads(spark, data_dir, source).drop("candles")) as checked:
         prices = payloads.current_prices(checked)

@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.plans.ingest import read_payloads
-from barflow.sources.payloads import tag_sources
+from barflow.sources.payloads import read_payloads, tag_sources
 from barflow.sources.store import Store
 from barflow.sources.tables import read_table, read_ticks, stream_table
 from barflow.streaming import accounts, feature_store, note_fills, ordered, price_store, ticks

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow.operators import backtests, charts, requests
 from barflow.operators.bars import price_series
 from barflow.operators.frames import latest_rows
-from barflow.plans.ingest import checked_payloads, load_prices
+from barflow.plans.ingest import load_prices
 from barflow.session import cached, materialize
 from barflow.sources import payloads
 from barflow.sources.store import Commit, Store, publish
@@ -38,7 +38,7 @@ def run(
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(requests.RUN_MODES)}.")
     if source is None or mode == "sentiment":
         source = payloads.DEFAULT_SOURCE
-    checked = checked_payloads(spark, data_dir, source.lower()).drop("candles")
+    checked = payloads.checked_payloads(spark, data_dir, source.lower()).drop("candles")
 
     with Store(spark, output).commit() as commit:
         with cached(checked):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.frames import union_all
 from barflow.sources.klines import check_klines
 from barflow.sources.quotes import check_quotes
+from barflow.sources.tables import read_table
 
 DECODERS = {"klines": check_klines, "quotes": check_quotes}
 PAYLOAD_TABLES = {"klines": "kline_payloads", "quotes": "quote_payloads"}
@@ -23,6 +24,16 @@ def decoder(source: str) -> Callable[[DataFrame], DataFrame]:
     return DECODERS[source]
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored responses of every source, by source name."""
+    return {source: read_table(spark, data_dir, name) for source, name in PAYLOAD_TABLES.items()}
+
+
+def checked_payloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The stored responses of ``source``, parsed and validated."""
+    return decoder(source)(read_table(spark, data_dir, PAYLOAD_TABLES[source]))
+
+
 def tag_sources(payloads: Mapping[str, DataFrame]) -> DataFrame:
     """The responses of several sources in one DataFrame, told apart by ``source_name``."""
     return union_all(
