@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barflow.functions.words import has_word
+
 # The sentiment scale, from most to least optimistic. The baseline schedule repeats it in this order.
 LABELS = ("Strongly Bullish", "Slightly Bullish", "Neutral", "Slightly Bearish", "Strongly Bearish")
 
@@ -26,10 +28,9 @@ def label_action(label: Column) -> Column:
 
 def text_action(text: Column) -> Column:
     """``BUY`` if 'buy' stands anywhere in the text, in any case; else ``SELL``; else ``HOLD``."""
-    lowered = F.lower(text)
     return (
-        F.when(lowered.contains("buy"), "BUY")
-        .when(lowered.contains("sell"), "SELL")
+        F.when(has_word(text, "buy"), "BUY")
+        .when(has_word(text, "sell"), "SELL")
         .otherwise("HOLD")
     )
 

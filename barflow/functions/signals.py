@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barflow.functions.prices import exceeds
+from barflow.functions.words import is_word
 
 # Relative differences up to these are floating-point noise and count as ties. Without the first,
 # a constant price of 0.1 would signal, because its 20-bar mean is 0.10000000000000002.
@@ -43,5 +44,4 @@ def regime_signal(current: Column, previous: Column) -> Column:
 
 def wants_market(signal: Column) -> Column:
     """True for buy and false for sell, in any case. Anything else holds, which is null."""
-    word = F.lower(signal)
-    return F.when(word == "buy", True).when(word == "sell", False)
+    return F.when(is_word(signal, "buy"), True).when(is_word(signal, "sell"), False)

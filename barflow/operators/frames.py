@@ -35,6 +35,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer partitions, before work that is costly per byte.
+
+    A large scan is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def latest_rows(
     rows: DataFrame, n: int, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("ts", "seq")
 ) -> DataFrame:

@@ -16,20 +16,22 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.running import Running
 from barflow.session import materialize, task_count
 
-# Series with more rows than this setting are cut into pieces.
+# Series with more rows than this setting are cut into pieces. If it is not set, the limit is one
+# task's share of all rows, kept within these bounds.
 LONG_SERIES_ROWS = "spark.barflow.longSeriesRows"
-DEFAULT_LONG_SERIES_ROWS = 100_000
+NEVER_CUT_UP_TO = 100_000
+ALWAYS_CUT_ABOVE = 2_000_000
 
 # These two bound everything that this module collects or broadcasts, whatever the input size.
 MAX_LONG_SERIES = 50_000
 MAX_PIECES = 200_000
-PIECES_PER_TASK = 4
+PIECES_PER_TASK = 8
 
 PIECE = "_piece"
 CARRY = "_carry"
@@ -288,21 +290,24 @@ def _find_long_series(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | No
     the rows. Keys are told apart by hash, which covers nulls; a clash only cuts one series more.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(LONG_SERIES_ROWS, str(DEFAULT_LONG_SERIES_ROWS)))
     tasks = task_count(spark)
+    setting = int(spark.conf.get(LONG_SERIES_ROWS, "0"))
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    totals = Observation()
     longest = (
         rows.groupBy(F.expr(key_hash).alias("key_hash"))
         .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > limit)
+        .observe(totals, F.sum("n_rows").alias("n_rows"))
         .orderBy(F.desc("n_rows"), "key_hash")
         .take(min(2 * tasks, MAX_LONG_SERIES))
     )
-    if not longest:
+    share = totals.get["n_rows"] // tasks if longest else 0
+    limit = setting or min(max(share, NEVER_CUT_UP_TO), ALWAYS_CUT_ABOVE)
+    sizes = {f"{value}L": n_rows for value, n_rows in longest if n_rows > limit}
+    if not sizes:
         return None, 0
-    hashes, sizes = zip(*longest)
-    n_pieces = min(PIECES_PER_TASK * min(tasks, sum(sizes) // limit), MAX_PIECES)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"), n_pieces
+    n_pieces = min(sum(sizes.values()) * PIECES_PER_TASK // max(limit, share), MAX_PIECES)
+    return F.expr(f"{key_hash} IN ({', '.join(sizes)})"), max(n_pieces, 2)
 
 
 def _cut(rows: DataFrame, sort_columns: Sequence[str], n_pieces: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.frames import union_all
+from barflow.operators.frames import spread, union_all
 from barflow.sources.klines import check_klines
 from barflow.sources.quotes import check_quotes
 from barflow.sources.tables import read_table
@@ -26,12 +26,13 @@ def decoder(source: str) -> Callable[[DataFrame], DataFrame]:
 
 def read_payloads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The stored responses of every source, by source name."""
-    return {source: read_table(spark, data_dir, name) for source, name in PAYLOAD_TABLES.items()}
+    tables = PAYLOAD_TABLES.items()
+    return {source: spread(read_table(spark, data_dir, name)) for source, name in tables}
 
 
 def checked_payloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The stored responses of ``source``, parsed and validated."""
-    return decoder(source)(read_table(spark, data_dir, PAYLOAD_TABLES[source]))
+    return decoder(source)(spread(read_table(spark, data_dir, PAYLOAD_TABLES[source])))
 
 
 def tag_sources(payloads: Mapping[str, DataFrame]) -> DataFrame:
