@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.words import has_word
 
-# The sentiment scale, from most to least optimistic. The baseline schedule repeats it in this order.
+# The sentiment scale, from most to least optimistic. The baseline schedule repeats it in order.
 LABELS = ("Strongly Bullish", "Slightly Bullish", "Neutral", "Slightly Bearish", "Strongly Bearish")
 
 # What the two lines of a summary message start with.

@@ -1,7 +1,8 @@
 """Arithmetic on ``timestamp_ntz`` columns that hold UTC.
 
-``date_trunc``, ``unix_micros`` and ``timestampdiff`` pass such values through the session time zone,
-which shifts them around a daylight-saving change. These helpers use interval arithmetic instead.
+``date_trunc``, ``unix_micros`` and ``timestampdiff`` pass such values through the session time
+zone, which shifts them around a daylight-saving change. These helpers use interval arithmetic
+instead.
 """
 
 from __future__ import annotations

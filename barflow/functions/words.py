@@ -1,7 +1,7 @@
 """Matching ASCII words in any case.
 
-Spark's ``lower`` would do, but it copies the text, and its first call in a JVM blocks every task for
-seconds while it builds Unicode tables.
+Spark's ``lower`` would do, but it copies the text, and its first call in a JVM blocks every task
+for seconds while it builds Unicode tables.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import share
 from barflow.operators.features import bar_return
+from barflow.operators.frames import record
 from barflow.operators.series import Series
 from barflow.session import materialize
 
@@ -33,7 +34,7 @@ class Clustering:
 
 
 def behaviour_traits(hourly: Series, min_returns: int = 20) -> DataFrame:
-    """Per symbol with enough hourly returns: their median size, and how often they are 0 or run on."""
+    """Per symbol with enough returns: their median size, and how often they are 0 or run on."""
     returns = F.col("returns")
     paired = hourly.look_back(
         2,
@@ -59,7 +60,7 @@ def cluster_symbols(traits: DataFrame, k: int = 4) -> Clustering:
         traits.agg(
             F.count("*").alias("n_symbols"),
             F.count_distinct(*TRAITS).alias("n_points"),
-            *(F.struct(F.avg(t).alias("mean"), F.stddev_pop(t).alias("std")).alias(t) for t in TRAITS),
+            *(record(mean=F.avg(trait), std=F.stddev_pop(trait)).alias(trait) for trait in TRAITS),
         )
     )
     scale = scaling.first()
@@ -88,5 +89,6 @@ def _assign(points: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
         assigned = KMeans(k=k, seed=seed, maxIter=300, tol=1e-3).fit(points).transform(points)
         clusters = assigned.groupBy("prediction").avg(*TRAITS).collect()
         if len(clusters) == k:
-            return assigned, [row["prediction"] for row in sorted(clusters, key=lambda row: row[1:])]
+            clusters.sort(key=lambda centre: centre[1:])
+            return assigned, [centre["prediction"] for centre in clusters]
     raise RuntimeError(f"k-means left one of {k} clusters empty from every start.")

@@ -7,7 +7,8 @@ stored, inspected and applied like any other table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -19,9 +20,10 @@ from barflow.functions.sentiment import label_action, text_action
 from barflow.functions.times import HOUR, MICROSECOND, WEEK, epoch_micros, floor_time, week_start
 from barflow.operators.backtests import with_hold_value
 from barflow.operators.features import rolling_features
-from barflow.operators.frames import union_all
+from barflow.operators.frames import no_rows, union_all
 from barflow.operators.portfolio import ledger
 from barflow.operators.series import Series
+from barflow.session import side_by_side
 
 PRICE_INPUTS = ("small_move", "large_move", "relative_move", "stretch", "volatility", "unchanged")
 NOTE_INPUTS = ("mood", "attention")
@@ -34,7 +36,7 @@ _WEIGHT_DECIMALS = 8
 
 
 def price_examples(hourly: Series) -> DataFrame:
-    """The bars with features, with ``PRICE_INPUTS``, the next bar's time and whether it ``went_up``.
+    """The complete bars with ``PRICE_INPUTS``, the next bar's time and whether it ``went_up``.
 
     Inputs are free of price units and bounded, so neither a symbol's price level nor a bad tick can
     dominate a fit. The outcome is null on a symbol's last bar.
@@ -82,7 +84,8 @@ def with_note_inputs(examples: DataFrame, notes: DataFrame, hours: int = 24) ->
     )
     hour = HOUR // MICROSECOND
     recent = Window.partitionBy("symbol").orderBy("micros").rangeBetween(-hours * hour, -hour)
-    votes, n_notes = (F.coalesce(F.sum(name).over(recent), F.lit(0)) for name in ("votes", "n_notes"))
+    votes = F.coalesce(F.sum("votes").over(recent), F.lit(0))
+    n_notes = F.coalesce(F.sum("n_notes").over(recent), F.lit(0))
     return (
         union_all([examples, hourly_votes])
         .withColumn("micros", epoch_micros(F.col("ts")))
@@ -130,16 +133,18 @@ def accuracy(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def fit_weekly(examples: DataFrame, inputs: Sequence[str], memory: timedelta = 4 * WEEK) -> DataFrame:
-    """One model per ``week_start`` but the first, fitted on the outcomes of the ``memory`` before."""
+def fit_weekly(examples: DataFrame, inputs: Sequence[str], memory_weeks: int = 4) -> DataFrame:
+    """One model per ``week_start`` but the first, fitted on the outcomes of the weeks before it."""
     spark = examples.sparkSession
-    weeks = sorted(week for (week,) in examples.select(week_start(F.col("ts"))).distinct().collect())
     known_on = F.col("next_ts").cast("date")
-    models = [spark.createDataFrame([], f"week_start date, {MODEL_SCHEMA}").limit(0)]
-    for week in weeks[1:]:
-        model = fit(examples.where((known_on >= week - memory) & (known_on < week)), inputs)
-        models.append(model.withColumn("week_start", F.lit(week)))
-    return union_all(models)
+
+    def fit_for(week: date) -> DataFrame:
+        training = examples.where((known_on >= week - memory_weeks * WEEK) & (known_on < week))
+        return fit(training, inputs).withColumn("week_start", F.lit(week))
+
+    weeks = sorted(examples.select(week_start(F.col("ts"))).distinct().collect())
+    models = side_by_side(spark, [partial(fit_for, week) for (week,) in weeks[1:]])
+    return union_all([no_rows(spark, f"week_start date, {MODEL_SCHEMA}"), *models])
 
 
 def trade_predictions(
@@ -150,11 +155,12 @@ def trade_predictions(
     Accounts open on a symbol's first bar that has a model, and carry on from week to week.
     """
     chance = F.col("probability")
+    signal = F.when(chance > 0.5 + margin, "buy").when(chance < 0.5 - margin, "sell")
     # There is one model per calendar week, however many examples there are.
     scored = (
         examples.withColumn("week_start", week_start(F.col("ts")))
         .join(F.broadcast(weekly_models), "week_start")
         .withColumn("probability", probability(F.struct("intercept", "weights"), inputs))
-        .withColumn("signal", F.when(chance > 0.5 + margin, "buy").when(chance < 0.5 - margin, "sell"))
+        .withColumn("signal", signal)
     )
     return with_hold_value(ledger(Series.bounded(scored, ["symbol"], ["ts"])))

@@ -37,7 +37,7 @@ _PRIOR_SCALES = np.array([1.3, 3.0])
 
 @dataclass(frozen=True)
 class StateModel:
-    """``transitions[i, j]`` is the chance of state ``j`` after ``i``; ``scales`` rise with the state."""
+    """``transitions[i, j]`` is the chance of state ``j`` after ``i``. ``scales`` are ascending."""
 
     transitions: np.ndarray
     scales: np.ndarray
@@ -73,7 +73,9 @@ def with_moves(bars: Series) -> Series:
     move = F.col("move")
     return (
         bars.look_back(1, raw_move)
-        .overall(log_sizes=running.total(F.log(F.abs(move))), n_moves=running.count(move.isNotNull()))
+        .overall(
+            log_sizes=running.total(F.log(F.abs(move))), n_moves=running.count(move.isNotNull())
+        )
         .with_columns(move=move / F.exp(F.try_divide("log_sizes", "n_moves")))
         .drop("log_sizes", "n_moves")
     )
@@ -99,7 +101,7 @@ def fit_states(moved: Series, max_iterations: int = 30, tolerance: float = 1e-4)
 
 
 def assign_states(moved: Series, model: StateModel) -> Series:
-    """Add ``turbulent_probability``, given the series' moves before and after, and the ``state``."""
+    """Add ``turbulent_probability``, given all of the series' moves, and the likelier ``state``."""
     move = F.col("move")
     likelihoods = [F.coalesce(_density(move, float(scale)), F.lit(1.0)) for scale in model.scales]
     # Entry (i, j): the chance of going from state i to j and then making this bar's move.
@@ -112,12 +114,14 @@ def assign_states(moved: Series, model: StateModel) -> Series:
 
     past, future = F.col("past"), F.col("future")
     start = model.long_run.tolist()
-    before = [F.coalesce(start[0] * past[i] + start[1] * past[2 + i], F.lit(start[i])) for i in (0, 1)]
+    before = [
+        F.coalesce(start[0] * past[i] + start[1] * past[2 + i], F.lit(start[i])) for i in (0, 1)
+    ]
     after = [F.coalesce(future[2 * j] + future[2 * j + 1], F.lit(1.0)) for j in (0, 1)]
     calm, turbulent = ((before[0] * step[0, j] + before[1] * step[1, j]) * after[j] for j in (0, 1))
     return (
         with_future.with_columns(turbulent_probability=turbulent / (calm + turbulent))
-        .with_columns(state=F.when(F.col("turbulent_probability") > 0.5, STATES[1]).otherwise(STATES[0]))
+        .with_columns(state=F.lit(list(STATES))[(F.col("turbulent_probability") > 0.5).cast("int")])
         .drop("past", "future")
     )
 
@@ -128,7 +132,7 @@ def _density(move: Column | np.ndarray, scale: float | np.ndarray) -> Column | n
 
 
 def _multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Products of 2 x 2 matrices, each listed row by row, rescaled so that they cannot underflow."""
+    """Products of 2 x 2 matrices, each listed row by row, rescaled so that none underflows."""
     product = left[[0, 0, 2, 2]] * right[[0, 1, 0, 1]] + left[[1, 1, 3, 3]] * right[[2, 3, 2, 3]]
     return product / product.sum(axis=0)
 

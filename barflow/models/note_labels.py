@@ -1,7 +1,7 @@
 """A naive Bayes classifier that labels the sentiment of notes from their words and word pairs.
 
-Terms are hashed into a fixed number of buckets, so the model is a table of bounded size whatever the
-vocabulary. A term counts once per note, which keeps very long notes from outvoting the rest.
+Terms are hashed into a fixed number of buckets, so the model is a table of bounded size whatever
+the vocabulary. A term counts once per note, which keeps very long notes from outvoting the rest.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def note_terms(notes: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """One row per ``term`` of :func:`note_terms`, with its log-likelihood under each of ``LABELS``."""
+    """One row per ``term`` in the notes, with its log-likelihood under each of ``LABELS``."""
     term, places = F.col("term"), range(len(LABELS))
     # The prior is listed once more, without a label, so that it exists even without training notes.
     no_note = training.sparkSession.range(1, numPartitions=1).select(F.lit(_PRIOR), F.lit(None))
@@ -65,7 +65,7 @@ def fit(training: DataFrame) -> DataFrame:
 
 
 def predict(notes: DataFrame, model: DataFrame) -> DataFrame:
-    """Give the rows of :func:`note_terms` the likeliest label as ``predicted``, and its ``action``."""
+    """Give each row of :func:`note_terms` its likeliest label, ``predicted``, and an ``action``."""
     scores = F.array(*(F.sum(F.col("log_likelihoods")[i]) for i in range(len(LABELS))))
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     return (

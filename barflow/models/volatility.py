@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barflow.operators import running
 from barflow.operators.series import Series
 
-# The search runs in hundredths: a coarse grid over all allowed pairs, then a fine one around its best.
+# The search runs in hundredths: a coarse grid over all pairs, then a fine one around its best.
 _COARSE_STEP = 5
 _MAX_PERSISTENCE = 99
 

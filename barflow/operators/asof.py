@@ -68,5 +68,8 @@ def asof_join(
     """
     merged = interleave(rows, others, rows_order, others_order, on=on)
     nearest = {name: running.last(F.col(OTHER))}
-    matched = merged.reversed().running(**nearest).reversed() if after else merged.running(**nearest)
+    if after:
+        matched = merged.reversed().running(**nearest).reversed()
+    else:
+        matched = merged.running(**nearest)
     return matched.where(F.col(OTHER).isNull()).drop(OTHER)

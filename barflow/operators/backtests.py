@@ -21,7 +21,7 @@ RESULT_TOLERANCE = 1e-9
 
 
 def threshold_predictions(series: Series, window: int = features.FEATURE_WINDOW) -> Series:
-    """The tradable bars, each with the threshold ``signal`` of the one before and its ``actual``."""
+    """The tradable bars, each with ``actual`` and the threshold ``signal`` of the one before."""
     return signals.delay_signal(
         signals.threshold_signals(features.tradable_features(series, window))
     )
@@ -109,7 +109,7 @@ def note_backtest(
     lifetime: timedelta = DAY,
     initial_cash: float = INITIAL_CASH,
 ) -> Series:
-    """Trade each priced bar on the text of its symbol's latest note, if younger than ``lifetime``."""
+    """Trade each priced bar on the text of its symbol's latest note, within its ``lifetime``."""
     calls = notes.select(
         "symbol", "posted_at", "note_id", text_action(F.col("body")).alias("action")
     )
@@ -125,18 +125,19 @@ def compare_strategies(series: Series, initial_cash: float = INITIAL_CASH) -> Da
     """Run four strategies on each symbol's tradable bars; ``place`` ranks their ``final_value``."""
     predicted = threshold_predictions(series).with_columns(prediction=F.col("signal"))
     bars = signals.periodic_schedule(signals.crossover_signals(predicted))
+    action = F.col("action")
     contenders = {
         "threshold": F.col("prediction"),
         "crossover": F.col("signal"),
-        "schedule": F.col("action"),
+        "schedule": F.when(action == "BUY", "buy").when(action == "SELL", "sell"),
         "buy_and_hold": F.lit("buy"),
     }
-    results = final_results(
-        bars, [Strategy({"strategy": name}, s, F.col("close")) for name, s in contenders.items()]
-    ).withColumn("final_value", initial_cash * F.col("growth"))
+    strategies = [Strategy({"strategy": name}, signal) for name, signal in contenders.items()]
+    final_value = initial_cash * F.col("growth")
+    results = final_results(bars, strategies).withColumn("final_value", final_value)
 
     rivals = F.collect_list("final_value").over(Window.partitionBy("symbol"))
-    better = F.filter("rivals", lambda rival: exceeds(rival, F.col("final_value"), RESULT_TOLERANCE))
+    better = F.filter("rivals", lambda rival: exceeds(rival, final_value, RESULT_TOLERANCE))
     return results.withColumn("rivals", rivals).select(
         "symbol", "strategy", "n_fills", "final_value", (F.size(better) + 1).alias("place")
     )

@@ -61,7 +61,7 @@ def series_length(ticks: DataFrame) -> DataFrame:
 
 
 def latest_bars(ticks: DataFrame, n: int = 100, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The latest ``n`` distinct ticks of every symbol, or of ``symbols``, with their ``recency``."""
+    """The latest ``n`` distinct ticks of every symbol, or of ``symbols``, with ``recency``."""
     order = _order(ticks)
     if symbols is not None:
         ticks = ticks.where(F.col("symbol").isin(*symbols))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import running
 from barflow.operators.series import Series
-from barflow.session import materialize
+from barflow.session import materialize, task_count
 
 TRADES_PER_BLOCK = 1024
 
@@ -35,7 +35,8 @@ def bootstrap_mean_growth(
         .running(position=running.count())
         .overall(n_trades=running.count())
         .where(F.col("n_trades") >= min_trades)
-        .with_columns(block=F.floor((F.col("position") - 1) / block_size), seed=F.xxhash64("symbol"))
+        .with_columns(block=F.floor((F.col("position") - 1) / block_size))
+        .with_columns(seed=F.xxhash64("symbol"))
     )
 
     def resample(block: pa.Table) -> pa.Table:
@@ -46,11 +47,15 @@ def bootstrap_mean_growth(
         picked = np.random.default_rng([seed, 0, first]).choice(growth, draws.sum())
         sums = np.bincount(np.repeat(np.arange(resamples), draws), picked, resamples)
         return pa.table(
-            {"symbol": [head["symbol"]], "n": [len(growth)], "total": [growth.sum()], "sums": [sums]}
+            [[head["symbol"]], [len(growth)], [growth.sum()], [sums]],
+            names=["symbol", "n", "total", "sums"],
         )
 
-    per_block = blocks.rows.groupBy("symbol", "block").applyInArrow(
-        resample, "symbol string, n long, total double, sums array<double>"
+    # Resampling costs far more than its input's size suggests, so its task count is fixed.
+    per_block = (
+        blocks.rows.repartition(task_count(trades.sparkSession), "symbol", "block")
+        .groupBy("symbol", "block")
+        .applyInArrow(resample, "symbol string, n long, total double, sums array<double>")
     )
     per_symbol = per_block.groupBy("symbol").agg(
         F.sum("n").alias("n_trades"),

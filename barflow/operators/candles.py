@@ -120,8 +120,8 @@ def reconcile_sources(
 ) -> DataFrame:
     """Put both sources' usable prices side by side, per instrument and ``price_time``.
 
-    A candle is stamped with its open time, so its close holds one hour later. Quotes are filed under
-    the instrument's ``asset``.
+    A candle is stamped with its open time, so its close holds one hour later. Quotes are filed
+    under the instrument's ``asset``.
     """
     from_klines = (
         priced_ticks(klines)

@@ -19,7 +19,7 @@ def markers() -> list[Column]:
 
 
 def downsample(bars: Series, buckets: int = 100) -> DataFrame:
-    """Cut each series' time span into ``buckets``, and keep each one's first, last and extreme bars.
+    """Cut each series' time span into ``buckets``, and keep their first, last and extreme bars.
 
     A line through these looks the same as the full one at that width (Jugel et al., "M4", 2014).
     Among equal closes, the earliest bar is the extreme.

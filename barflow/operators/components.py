@@ -32,7 +32,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other."""
     degrees = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("neighbour") < F.col("node")).alias("is_child")
+        F.count("*").alias("degree"),
+        F.bool_or(F.col("neighbour") < F.col("node")).alias("is_child"),
     )
     return degrees.where(F.col("is_child") & (F.col("degree") > 1)).isEmpty()
 

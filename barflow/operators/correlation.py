@@ -23,7 +23,7 @@ from barflow.operators.components import connected_components
 from barflow.operators.series import Series
 from barflow.session import materialize, task_count
 
-SYMBOLS_PER_BLOCK = 512
+SYMBOLS_PER_BLOCK = 1024
 
 # The matrix products only screen pairs. They pass those within this margin of the threshold, and
 # those whose variance is so small a part of their sum of squares that the products are unreliable.
@@ -82,7 +82,8 @@ def comoving_clusters(
         instruments.join(members, "symbol", "left")
         .withColumn("cluster_symbol", F.coalesce("cluster_symbol", "symbol"))
         .join(sizes, "cluster_symbol", "left")
-        .select("symbol", "cluster_symbol", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
+        .select("symbol", "cluster_symbol", "cluster_size")
+        .fillna({"cluster_size": 1})
     )
 
 
@@ -101,26 +102,28 @@ def _map_tiles(
         .agg(F.collect_list(day).alias("history"), varies(change).alias("varies"))
         .where(F.col("varies") & (F.size("history") >= rule.min_days))
         .join(instruments.where(F.col("peer_group_id").isNotNull()), "symbol")
-        .select("peer_group_id", "symbol", "history")
+        .select("peer_group_id", "symbol", "history.day", "history.daily_return")
     )
 
     def block_of(position: str) -> Column:
         return F.floor((F.col(position) - 1) / SYMBOLS_PER_BLOCK)
 
-    tiled = (
+    blocked = (
         Series.of(materialize(histories), ["peer_group_id"], ["symbol"], has_copies=False)
         .running(position=running.count())
         .overall(group_size=running.count())
         .where(F.col("group_size") > 1)
         .with_columns(block=block_of("position"))
-        .with_columns(partner=F.explode(F.sequence(F.lit(0), block_of("group_size"))))
-        .with_columns(low=F.least("block", "partner"), high=F.greatest("block", "partner"))
     )
     tile = ["peer_group_id", "low", "high"]
-    # Tiles are small to send but costly to compute, so the task count must not follow their size.
+    # Both steps cost far more than their input's size suggests, so their task counts are fixed.
+    tasks = task_count(returns.sparkSession)
     return (
-        tiled.select(*tile, "block", "symbol", "history")
-        .repartition(task_count(returns.sparkSession), *tile)
+        blocked.rows.repartition(tasks, "symbol")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), block_of("group_size"))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*tile, "block", "symbol", "day", "daily_return")
+        .repartition(tasks, *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: compute(rows.sort_by("symbol")), schema)
     )
@@ -128,11 +131,9 @@ def _map_tiles(
 
 def _links(tile: pa.Table, rule: LinkRule) -> tuple[np.ndarray, ...]:
     """The tile's linked pairs: both row numbers, their shared days and their correlation."""
-    history = tile["history"].combine_chunks()
-    entries = history.flatten()
-    days, columns = np.unique(entries.field("day").to_numpy(), return_inverse=True)
+    days, columns = np.unique(pc.list_flatten(tile["day"]), return_inverse=True)
     returns = np.full((len(tile), len(days)), np.nan)
-    returns[pc.list_parent_indices(history), columns] = entries.field("daily_return").to_numpy()
+    returns[pc.list_parent_indices(tile["day"]), columns] = pc.list_flatten(tile["daily_return"])
 
     block = tile["block"].to_numpy()
     left, right = np.flatnonzero(block == block[0]), np.flatnonzero(block == block[-1])
@@ -176,7 +177,7 @@ def _pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _least_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes, the least node that the links from ``a`` to ``b`` connect it with."""
+    """For each of ``n`` nodes, the least one that links between ``a`` and ``b`` connect it with."""
     least = np.arange(n)
     while not np.array_equal(least[a], least[b]):
         np.minimum.at(least, a, least[b])

@@ -1,4 +1,4 @@
-"""How good signals and strategies were: trades, risk, fees, hit rates and the best possible result."""
+"""How good signals and strategies were: trades, risk, fees, hit rates and the best possible."""
 
 from __future__ import annotations
 
@@ -75,8 +75,8 @@ def risk_measures(backtest: Series) -> DataFrame:
 def fee_sensitivity(backtest: Series, levels_bps: Sequence[int] = FEE_LEVELS_BPS) -> DataFrame:
     """Per series of a ledger and fee level: ``n_fills``, ``fees_paid`` and ``final_value``.
 
-    Fees do not change when an account trades. Each fill only shrinks it by a constant factor, so all
-    levels follow from the one ledger without fees.
+    Fees do not change when an account trades. Each fill only shrinks it by a constant factor, so
+    all levels follow from the one ledger without fees.
     """
     filled, value = F.col("fill").isNotNull(), F.col("portfolio_value")
     counted = backtest.running(fill_no=running.count(filled))
@@ -111,7 +111,8 @@ def threshold_confusion(featured: Series) -> DataFrame:
     band = F.when(close < 1, "low").when(close < 100, "middle").otherwise("high")
     return (
         predicted.where(F.col("raw").isNotNull())
-        .select("raw", "scaled", band.alias("price_band"), realised_direction(returns).alias("actual"))
+        .with_columns(price_band=band, actual=realised_direction(returns))
+        .select("raw", "scaled", "price_band", "actual")
         .unpivot(["price_band", "actual"], ["raw", "scaled"], "rule_name", "signal")
         .groupBy("rule_name", "price_band", "signal", "actual")
         .agg(F.count("*").alias("n_bars"))
@@ -177,7 +178,9 @@ def channel_hit_rate(notes: DataFrame, ticks: DataFrame, horizon: timedelta = DA
     )
 
 
-def hindsight_best(bars: Series, fee: float = 0.001, initial_cash: float = INITIAL_CASH) -> DataFrame:
+def hindsight_best(
+    bars: Series, fee: float = 0.001, initial_cash: float = INITIAL_CASH
+) -> DataFrame:
     """Per series: ``best_value``, the most cash that any all-in, all-out account could end with.
 
     Each trade loses the fraction ``fee``. A bar is a 2 x 2 table of the log gain from holding cash

@@ -101,7 +101,7 @@ def latest_features(featured: Series, *carried: str) -> DataFrame:
 
 
 def point_in_time_features(featured: Series, delay: int = 1) -> Series:
-    """Add the struct ``known``: the features from ``delay`` rows earlier, and that row's ``seq``."""
+    """Add the struct ``known``: the features and ``seq`` of the row ``delay`` rows earlier."""
     if delay < 0:
         raise ValueError("A negative delay would look into the future.")
     known = F.struct(F.col("seq").alias("feature_seq"), *_snapshot())

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def require_columns(present: Sequence[str], *required: str) -> None:
@@ -16,6 +17,12 @@ def require_columns(present: Sequence[str], *required: str) -> None:
         raise ValueError(f"The input has no column {', '.join(map(repr, missing))}.")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it costs no tasks."""
+    row = F.lit(None).cast(f"struct<{schema}>" if isinstance(schema, str) else schema)
+    return spark.range(0).limit(0).select(row.alias("row")).select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames. A column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -35,15 +42,6 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer partitions, before work that is costly per byte.
-
-    A large scan is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def latest_rows(
     rows: DataFrame, n: int, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("ts", "seq")
 ) -> DataFrame:

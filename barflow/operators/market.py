@@ -78,7 +78,8 @@ def top_movers(returns: DataFrame, n: int = 10) -> DataFrame:
     biggest_first = Window.partitionBy("trade_date", "side").orderBy(F.desc("move"), "symbol")
     return (
         returns.where(change != 0)
-        .withColumns({"side": F.when(change > 0, "gainer").otherwise("loser"), "move": F.abs(change)})
+        .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
+        .withColumn("move", F.abs(change))
         .withColumn("place", F.row_number().over(biggest_first))
         .where(F.col("place") <= n)
         .select("trade_date", "side", "place", "symbol", "close", "daily_return")

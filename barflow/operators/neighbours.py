@@ -1,12 +1,12 @@
 """Approximate search for the symbol whose daily returns correlate best with each symbol's own.
 
-Centred and scaled to unit length, return histories are points on a sphere whose dot product is their
-correlation. The points are sorted by which of some random directions they lie nearest to, which puts
-similar ones close together, and each stretch of that order is compared in full. Stretches have a
-fixed size, so a crowd of alike symbols cannot overload a task.
+Centred and scaled to unit length, return histories are points on a sphere whose dot product is
+their correlation. The points are sorted by which of some random directions they lie nearest to,
+which puts similar ones close together, and each stretch of that order is compared in full.
+Stretches have a fixed size, so a crowd of alike symbols cannot overload a task.
 
-How many such orders are needed depends on the data. So the exact answer is computed for a small panel
-of symbols, and orders are added until the panel's results are good enough.
+How many such orders are needed depends on the data. So the exact answer is computed for a small
+panel of symbols, and orders are added until the panel's results are good enough.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _MATCH_SCHEMA = "symbol string, neighbour string, correlation double"
 
 
 def nearest_symbols(returns: DataFrame, tolerance: float = 0.05, recall: float = 0.97) -> DataFrame:
-    """Per symbol with varying daily ``returns`` on every day: a ``neighbour`` and their correlation.
+    """Per symbol with varying ``returns`` on every day: a ``neighbour`` and their correlation.
 
     The search ends when the share ``recall`` of the panel is within ``tolerance`` of its best
     possible correlation. A market that fits one stretch is searched exactly.

@@ -1,8 +1,8 @@
 """All-in, all-out accounts, one per series, computed with running aggregates instead of a loop.
 
-An account starts in cash. A buy while in cash spends everything at the bar's close, and a sell while
-invested sells everything. So it is invested exactly when its latest buy or sell signal was a buy,
-and what it holds is its starting cash times a product over its fills. There are no fees.
+An account starts in cash. A buy while in cash spends everything at the bar's close, and a sell
+while invested sells everything. So it is invested exactly when its latest buy or sell signal was a
+buy, and what it holds is its starting cash times a product over its fills. There are no fees.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def exchange_rate(price: Column) -> Column:
 def ledger(bars: Series, signal: str = "signal", initial_cash: float = INITIAL_CASH) -> Series:
     """Add :func:`positions`, ``entry_price``, ``cash``, ``units`` and ``portfolio_value``.
 
-    All describe the account after the bar. The job fails on a close that is not finite and positive.
+    All describe the account after the bar. A close that is not finite and positive fails the job.
     """
     require_columns(bars.columns, "close", signal)
     require_cash(initial_cash)
@@ -82,13 +82,14 @@ def ledger(bars: Series, signal: str = "signal", initial_cash: float = INITIAL_C
 class Strategy:
     """One of several accounts that trade side by side in :func:`final_results`.
 
-    ``labels`` tell its result rows from the others'. It skips the rows on which ``price`` is null.
-    ``counts`` names further conditions to count.
+    ``labels`` tell its result rows from the others'. ``signal`` is in lower case. If it has a
+    ``price`` other than the close, it skips the rows on which that is null. ``counts`` names
+    further conditions to count.
     """
 
     labels: Mapping[str, str | int]
     signal: Column
-    price: Column
+    price: str = "close"
     counts: Mapping[str, Column] = field(default_factory=dict)
 
 
@@ -99,24 +100,25 @@ def final_results(bars: Series, strategies: Sequence[Strategy], *by: str) -> Dat
     ``growth``, the account's last value over its first. Columns ``by`` split that into periods; the
     accounts run on across them.
     """
-    inputs, memory, totals, results = {}, {}, {}, []
+    orders, memory, totals, results = {}, {}, {}, []
     for i, strategy in enumerate(strategies):
-        price, wants = F.col(f"_price_{i}"), F.col(f"_wants_{i}")
-        inputs[f"_price_{i}"] = strategy.price
-        inputs[f"_wants_{i}"] = F.when(strategy.price.isNotNull(), wants_market(strategy.signal))
+        signal, price, wants = strategy.signal, F.col(strategy.price), F.col(f"_wants_{i}")
+        last_price = f"_last_{strategy.price}"
+        is_order = price.isNotNull() & signal.isin("buy", "sell")
+        orders[f"_wants_{i}"] = F.when(is_order, signal == "buy")
         memory[f"_was_in_{i}"] = running.previous(wants)
-        memory[f"_last_price_{i}"] = running.previous(price)
+        memory[last_price] = running.previous(price)
 
         was_in = F.coalesce(f"_was_in_{i}", F.lit(False))
         measures = {
             "n_bars": F.count(price),
             "n_signals": F.count(wants),
             "n_fills": F.count_if(wants != was_in),
-            "growth": F.product(F.when(was_in, price / F.col(f"_last_price_{i}")).otherwise(1.0)),
+            "growth": F.product(F.when(was_in, price / F.col(last_price)).otherwise(1.0)),
             **{name: F.count_if(condition) for name, condition in strategy.counts.items()},
         }
         totals.update({f"{name}_{i}": total for name, total in measures.items()})
         results.append(record(**strategy.labels, **{n: F.col(f"{n}_{i}") for n in measures}))
 
-    side_by_side = bars.with_columns(**inputs).running(**memory).aggregate(*by, **totals)
-    return side_by_side.select(*bars.keys, *by, F.inline(F.array(*results))).where("n_bars > 0")
+    wide = bars.with_columns(**orders).running(**memory).aggregate(*by, **totals)
+    return wide.select(*bars.keys, *by, F.inline(F.array(*results))).where("n_bars > 0")

@@ -21,8 +21,9 @@ def is_late() -> Column:
 
 
 def price_spikes(bars: Series, factor: float = 1.25, neighbours: int = 2) -> DataFrame:
-    """The bars that are off by more than ``factor`` from the median of themselves and ``neighbours``
-    bars on either side. Bars without that many neighbours are not judged.
+    """The bars whose close is off by more than ``factor`` from the median around it.
+
+    The median covers the bar and its ``neighbours`` on each side. Bars with fewer are not judged.
     """
     reach = 2 * neighbours
 
@@ -45,7 +46,7 @@ def price_spikes(bars: Series, factor: float = 1.25, neighbours: int = 2) -> Dat
 
 
 def late_tick_report(ticks: DataFrame) -> DataFrame:
-    """Per symbol and day of publication: ticks, repeats, late and out-of-order ticks, longest delay.
+    """Per symbol and day of publication: ticks, repeats, late and out-of-order ones, worst delay.
 
     A tick is out of order if one of its symbol with a lower ``seq`` has a later ``ts``.
     """

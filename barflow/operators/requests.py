@@ -75,8 +75,8 @@ def answer_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def _phase_curves(prices: DataFrame) -> DataFrame:
     """Number each series' bars, and describe the latest tradable one up to each as ``tradable``.
 
-    That struct holds its ``step``, its ``returns`` and ``log_values``: for each phase, the log growth
-    of an account that has followed the schedule from a step of that phase.
+    That struct holds its ``step``, its ``returns`` and ``log_values``: for each phase, the log
+    growth of an account that has followed the schedule from a step of that phase.
     """
     series = Series.of(prices.select(*_SERIES, "ts", "close"), _SERIES, ["ts"], has_copies=False)
     is_tradable, step, close = F.col("is_tradable"), F.col("step"), F.col("close")
@@ -96,7 +96,8 @@ def _phase_curves(prices: DataFrame) -> DataFrame:
         return running.total(F.coalesce(gain, F.lit(0.0)))
 
     log_values = {f"phase_{phase}": log_value(phase) for phase in range(len(LABELS))}
-    valued = stepped.running(returns=running.last(F.when(is_tradable, F.col("returns"))), **log_values)
+    last_return = running.last(F.when(is_tradable, F.col("returns")))
+    valued = stepped.running(returns=last_return, **log_values)
     tradable = F.struct("step", "returns", F.array(*log_values).alias("log_values"))
     return valued.select(*_SERIES, "ts", "bar_no", "is_tradable", tradable.alias("tradable"))
 

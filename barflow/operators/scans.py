@@ -88,7 +88,9 @@ def _compose_pieces(stepped: Series, compose: Compose) -> DataFrame:
     return _reduce(stepped.pieces, keys, stepped.window(keys), compose)
 
 
-def _reduce(rows: DataFrame, keys: Sequence[str], window: WindowSpec, compose: Compose) -> DataFrame:
+def _reduce(
+    rows: DataFrame, keys: Sequence[str], window: WindowSpec, compose: Compose
+) -> DataFrame:
     """One row per partition of ``window``, holding all its steps composed."""
     numbered = rows.select(
         *keys,

@@ -78,7 +78,7 @@ class Series:
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Arrange distinct rows whose series cannot be long, such as one row per symbol and hour."""
+        """Arrange distinct rows whose series cannot be long, such as one per symbol and hour."""
         return cls(rows, tuple(keys), tuple(order))
 
     @property
@@ -136,7 +136,7 @@ class Series:
         return replace(self, descending=not self.descending)
 
     def reordered(self, *order: str, within: Sequence[str] = ()) -> Series:
-        """The same rows in another ``order``; each value of ``within`` starts a series of its own."""
+        """The same rows in another ``order``; each value of ``within`` forms its own series."""
         keys = (*self.keys, *within)
         pieces = None
         if self.pieces is not None:
@@ -252,7 +252,7 @@ class Series:
     def _with_other_pieces(
         self, aggregates: Mapping[str, Running], frame: WindowSpec, at_least: int
     ) -> DataFrame:
-        """Carry in the aggregates over a ``frame`` of pieces, where it has ``at_least`` that many."""
+        """Carry in the aggregates over a ``frame`` of pieces, where it has ``at_least`` so many."""
         per_piece = self.pieces.groupBy(*self.piece_keys).agg(
             *(self._over_group(running).alias(name) for name, running in aggregates.items())
         )

@@ -108,7 +108,7 @@ def _final_value() -> Column:
 def _sweep(
     configs: DataFrame, strategy: str, trade: Callable[[Sequence[Row]], DataFrame]
 ) -> DataFrame:
-    """Call ``trade`` on groups of distinct window settings, and match the results to the configs."""
+    """Call ``trade`` on groups of distinct window settings, and join its results to the configs."""
     windows = list(SHORTEST_WINDOWS[strategy])
     usable = check_configs(configs, strategy).where(F.col("skip_reason").isNull())
     pending = usable.select(*windows).distinct().toLocalIterator()
@@ -136,14 +136,14 @@ def _trade_crossovers(bars: Series, settings: Sequence[Row], *by: str) -> DataFr
         lambda window: {f"previous_{name}": F.lag(name, 1, 0).over(window) for name in regimes},
     )
     strategies = [
-        Strategy(pair.asDict(), regime_signal(F.col(n), F.col(f"previous_{n}")), F.col("close"))
-        for n, pair in zip(regimes, settings)
+        Strategy(pair.asDict(), regime_signal(F.col(name), F.col(f"previous_{name}")))
+        for name, pair in zip(regimes, settings)
     ]
     return final_results(signalled, strategies, *by)
 
 
 def _trade_thresholds(series: Series, settings: Sequence[Row]) -> DataFrame:
-    """Each window keeps its own bars: those on which its rule is not null."""
+    """Each window keeps its own bars: those on which it has a deviation."""
     lengths = [length for (length,) in settings]
     returns = F.col("returns")
 
@@ -151,18 +151,14 @@ def _trade_thresholds(series: Series, settings: Sequence[Row]) -> DataFrame:
         deviations = {f"std_{n}": features.trailing_std(window, n) for n in lengths}
         return {"returns": features.bar_return(window), **deviations}
 
-    def if_kept(n: int, value: Column) -> Column:
-        return F.when(F.col(f"std_{n}").isNotNull(), value)
+    per_bar, delayed, strategies = {"actual": realised_direction(returns)}, {}, []
+    for n in lengths:
+        deviation, signal = F.col(f"std_{n}"), F.col(f"signal_{n}")
+        kept = deviation.isNotNull()
+        per_bar[f"close_{n}"] = F.when(kept, F.col("close"))
+        delayed[f"signal_{n}"] = running.previous(F.when(kept, threshold_rule(returns, deviation)))
+        counts = {"n_correct": kept & (signal != "hold") & (signal == F.col("actual"))}
+        strategies.append(Strategy({"feature_window": n}, signal, f"close_{n}", counts))
 
-    delayed_rules = {
-        f"signal_{n}": running.previous(if_kept(n, threshold_rule(returns, F.col(f"std_{n}"))))
-        for n in lengths
-    }
     featured = features.blank_unpriced(series).look_back(max(lengths) - 1, statistics)
-    strategies = []
-    for n in lengths:
-        signal = F.col(f"signal_{n}")
-        correct = if_kept(n, (signal != "hold") & (signal == realised_direction(returns)))
-        price = if_kept(n, F.col("close"))
-        strategies.append(Strategy({"feature_window": n}, signal, price, {"n_correct": correct}))
-    return final_results(featured.running(**delayed_rules), strategies)
+    return final_results(featured.with_columns(**per_bar).running(**delayed), strategies)

@@ -104,8 +104,8 @@ def _cases(closes: list[float], wants: list[bool | None], trigger: float) -> dic
     """The outcomes of one stretch of bars, found in a single pass from its end.
 
     ``from_cash`` applies to an account that arrives in cash. ``from_market`` has one outcome for
-    being stopped at each of ``lows``. The last of those is minus infinity, and stands for an earlier
-    peak that stops nothing.
+    being stopped at each of ``lows``. The last of those is minus infinity, and stands for an
+    earlier peak that stops nothing.
     """
     end = len(closes)
     from_cash = [_Outcome()] * (end + 1)

@@ -56,7 +56,7 @@ def sentiment_backtest(
 
 
 def equity_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Trade the repeating schedule as a baseline that ignores prices. Stores the ``equity_curve``."""
+    """Trade the repeating schedule, a baseline that ignores prices. Stores the ``equity_curve``."""
     traded = backtests.schedule_backtest(price_series(read_ticks(spark, data_dir)))
     curve = traded.select(*BAR, "step", "sentiment", "action", "portfolio_value")
     return publish(curve, "equity_curve", output)
@@ -126,7 +126,10 @@ def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crossover_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backtest every crossover config on every symbol. Stores ``results`` and ``skipped_configs``."""
+    """Backtest every crossover config on every symbol.
+
+    Stores the returned ``results``, and the configs that were not run as ``skipped_configs``.
+    """
     configs = read_table(spark, data_dir, "strategy_configs")
     results = sweeps.crossover_sweep(priced_bars(read_ticks(spark, data_dir)), configs)
     skipped = sweeps.skipped_configs(configs, "crossover")
@@ -134,7 +137,10 @@ def crossover_sweep(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backtest every threshold config on every symbol. Stores ``results`` and ``skipped_configs``."""
+    """Backtest and score every threshold config on every symbol.
+
+    Stores the returned ``results``, and the configs that were not run as ``skipped_configs``.
+    """
     configs = read_table(spark, data_dir, "strategy_configs")
     results = sweeps.threshold_sweep(price_series(read_ticks(spark, data_dir)), configs)
     skipped = sweeps.skipped_configs(configs, "threshold")

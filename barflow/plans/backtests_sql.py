@@ -13,7 +13,8 @@ _SCORES = f"""
     n_correct / greatest(n_predictions, 1) AS accuracy, {_FINAL_VALUE}"""
 
 THRESHOLD_BACKTEST = f"""
-    SELECT symbol, ts, seq, close, returns, rolling_std, signal, actual, cash, units, portfolio_value
+    SELECT symbol, ts, seq, close, returns, rolling_std, signal, actual, cash, units,
+        portfolio_value
     FROM {_THRESHOLD_LEDGER}"""
 
 DIRECTIONAL_ACCURACY = f"SELECT symbol, {_SCORES} FROM {_THRESHOLD_LEDGER} GROUP BY symbol"
@@ -47,13 +48,15 @@ CROSSOVER_BACKTEST = f"""
 
 NOTE_DRIVEN_BACKTEST = f"""
     WITH notes AS (
-        SELECT symbol, posted_at, max(note_id) AS note_id, max_by({sql.TEXT_ACTION}, note_id) AS action
+        SELECT symbol, posted_at, max(note_id) AS note_id,
+            max_by({sql.TEXT_ACTION}, note_id) AS action
         FROM market_notes GROUP BY symbol, posted_at),
     acted AS (
         SELECT bars.*, ts < posted_at + INTERVAL 24 HOUR AS is_fresh,
             CASE WHEN is_fresh THEN note_id END AS note_id,
             CASE WHEN is_fresh THEN action ELSE 'HOLD' END AS action
-        FROM {sql.bars()} bars ASOF LEFT JOIN notes ON bars.symbol = notes.symbol AND ts >= posted_at)
+        FROM {sql.bars()} bars
+        ASOF LEFT JOIN notes ON bars.symbol = notes.symbol AND ts >= posted_at)
     SELECT symbol, ts, seq, note_id, action, portfolio_value FROM {sql.ledger("acted", "action")}"""
 
 _PER_STRATEGY = "WINDOW w AS (PARTITION BY symbol, strategy ORDER BY ts, seq)"
@@ -61,7 +64,8 @@ _PER_STRATEGY = "WINDOW w AS (PARTITION BY symbol, strategy ORDER BY ts, seq)"
 STRATEGY_COMPARISON = f"""
     WITH kept AS {sql.tradable()},
     orders AS (
-        SELECT symbol, ts, seq, close, 'threshold' AS strategy, signal FROM {sql.predictions("kept")}
+        SELECT symbol, ts, seq, close, 'threshold' AS strategy, signal
+        FROM {sql.predictions("kept")}
         UNION ALL SELECT symbol, ts, seq, close, 'crossover', signal FROM {sql.crossovers("kept")}
         UNION ALL SELECT symbol, ts, seq, close, 'schedule', action FROM {sql.schedule("kept")}
         UNION ALL SELECT symbol, ts, seq, close, 'buy_and_hold', 'buy' FROM kept),

@@ -98,7 +98,8 @@ def crossovers(
         frame = f"(w ROWS {n} - 1 PRECEDING)"
         return f"CASE WHEN count(close) OVER {frame} = {n} THEN avg(close) OVER {frame} END"
 
-    averaged = f"(SELECT *, {mean(short)} AS short_ma, {mean(long)} AS long_ma FROM {source} {order})"
+    averaged = f"""(
+        SELECT *, {mean(short)} AS short_ma, {mean(long)} AS long_ma FROM {source} {order})"""
     return edges(averaged, "short_ma", "long_ma", order)
 
 
@@ -113,16 +114,17 @@ def schedule(source: str, order: str = IN_ORDER) -> str:
 
 
 def ledger(source: str, signal: str = "signal", cash: str = "1000", order: str = IN_ORDER) -> str:
-    """Add an account's state. Its value compounds the price ratio of every bar it is invested for."""
+    """Add an account's state. Its value compounds the price ratio of each bar it is invested in."""
     wants = f"CASE lower({signal}) WHEN 'buy' THEN true WHEN 'sell' THEN false END"
     return f"""(
         SELECT *, CASE WHEN in_market THEN 0 ELSE portfolio_value END AS cash,
             CASE WHEN in_market THEN portfolio_value / close ELSE 0 END AS units
         FROM (
             SELECT *,
-                CASE WHEN in_market > was_in THEN 'buy' WHEN in_market < was_in THEN 'sell' END AS fill,
+                CASE WHEN in_market > was_in THEN 'buy' WHEN in_market < was_in THEN 'sell'
+                END AS fill,
                 CASE WHEN in_market THEN
-                    last_value(CASE WHEN in_market > was_in THEN close END IGNORE NULLS) OVER {SO_FAR}
+                    last_value(if(in_market > was_in, close, NULL) IGNORE NULLS) OVER {SO_FAR}
                 END AS entry_price,
                 {cash} * product(CASE WHEN was_in THEN ratio ELSE 1 END) OVER {SO_FAR}
                     AS portfolio_value
@@ -138,7 +140,8 @@ def trades() -> str:
     """The crossover strategy's trades."""
     return f"""(
         SELECT symbol, trade_no, min(ts) AS entry_ts, min(entry_price) AS entry_price,
-            min(ts) FILTER (fill = 'sell') AS exit_ts, min(close) FILTER (fill = 'sell') AS exit_price,
+            min(ts) FILTER (fill = 'sell') AS exit_ts,
+            min(close) FILTER (fill = 'sell') AS exit_price,
             count(*) - 1 AS bars_held, last(close ORDER BY ts, seq) / min(entry_price) AS growth,
             min(close) AS lowest_close, max(close) AS highest_close
         FROM (

@@ -46,7 +46,7 @@ FEE_SENSITIVITY = f"""
     SELECT symbol, fee_bps, count(fill) AS n_fills, sum(worth / kept - worth) AS fees_paid,
         last(worth ORDER BY ts) AS final_value
     FROM (
-        SELECT *, 1000 * product(kept * CASE WHEN was_in THEN ratio ELSE 1 END) OVER {sql.SO_FAR} AS worth
+        SELECT *, 1000 * product(kept * if(was_in, ratio, 1)) OVER {sql.SO_FAR} AS worth
         FROM (
             SELECT *, CASE WHEN fill IS NULL THEN 1 ELSE 1 - fee_bps / 10000 END AS kept
             FROM {_HOURLY_LEDGER}, (SELECT unnest([0, 1, 10, 50]) AS fee_bps))
@@ -58,7 +58,8 @@ THRESHOLD_CONFUSION = f"""
     FROM (
         SELECT lag({sql.threshold()}) OVER w AS raw,
             lag({sql.threshold(spread="rolling_std / rolling_mean")}) OVER w AS scaled,
-            CASE WHEN close < 1 THEN 'low' WHEN close >= 100 THEN 'high' ELSE 'middle' END AS price_band,
+            CASE WHEN close < 1 THEN 'low' WHEN close >= 100 THEN 'high' ELSE 'middle'
+            END AS price_band,
             {sql.DIRECTION} AS actual
         FROM {sql.tradable()} {sql.IN_ORDER}
     ) UNPIVOT (signal FOR rule_name IN (raw, scaled))

@@ -24,7 +24,7 @@ def rolling_mean(spark: SparkSession, data_dir: str, window: int = FEATURE_WINDO
 
 
 def rolling_std(spark: SparkSession, data_dir: str, window: int = FEATURE_WINDOW) -> DataFrame:
-    """Give every bar the sample deviation of its last ``window`` closes; null unless all are there."""
+    """Give every bar the deviation of its last ``window`` closes; null unless all are there."""
     series = price_series(read_ticks(spark, data_dir))
     return features.with_features(series, window).select(*BAR, "close", "rolling_std")
 
@@ -41,7 +41,7 @@ def latest_features(spark: SparkSession, data_dir: str, window: int = FEATURE_WI
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str, delay: int = 1) -> DataFrame:
-    """Give each complete bar the features from ``delay`` complete bars earlier, free of look-ahead."""
+    """Give each complete bar the features from ``delay`` such bars earlier, free of look-ahead."""
     featured = features.rolling_features(price_series(read_ticks(spark, data_dir)))
     return features.point_in_time_features(featured, delay).select(*BAR, "close", "known.*")
 

@@ -19,7 +19,8 @@ LATEST_FEATURES = f"""
     FROM {_COMPLETE_BARS} {sql.IN_ORDER} QUALIFY lead(seq) OVER w IS NULL"""
 
 POINT_IN_TIME_FEATURES = f"""
-    SELECT symbol, ts, seq, close, lag(seq) OVER w AS feature_seq, lag(returns) OVER w AS latest_return,
+    SELECT symbol, ts, seq, close, lag(seq) OVER w AS feature_seq,
+        lag(returns) OVER w AS latest_return,
         lag(rolling_mean) OVER w AS rolling_mean, lag(rolling_std) OVER w AS rolling_std
     FROM {_COMPLETE_BARS} {sql.IN_ORDER}"""
 

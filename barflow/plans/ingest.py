@@ -78,8 +78,8 @@ def payload_folder_ingest(
 ) -> DataFrame:
     """Export both sources' responses to landing folders, load those and account for every download.
 
-    Stores ``prices``, ``rejects`` and the returned ``manifest``. For folders that a downloader fills,
-    call :func:`barflow.sources.landing.ingest_landing` instead.
+    Stores ``prices``, ``rejects`` and the returned ``manifest``. For folders that a downloader
+    fills, call :func:`barflow.sources.landing.ingest_landing` instead.
     """
     store = Store(spark, output)
     folder = new_folder(store.path, "landing")

@@ -90,7 +90,8 @@ _NEWEST = """QUALIFY row_number()
     OVER (PARTITION BY symbol, ts ORDER BY payload_id DESC, item_no DESC) = 1"""
 
 DOWNLOADED_PRICES = f"""
-    SELECT 'klines' AS source_name, payload_id, symbol, stored_at, item_no, ts, close FROM {_CANDLES}
+    SELECT 'klines' AS source_name, payload_id, symbol, stored_at, item_no, ts, close
+    FROM {_CANDLES}
     UNION ALL SELECT 'quotes', payload_id, symbol, stored_at, item_no, ts, close FROM {_QUOTES}"""
 
 KLINE_PRICES = f"SELECT symbol, ts, close, payload_id FROM {_CANDLES} {_NEWEST}"
@@ -149,14 +150,15 @@ CANDLE_REVISIONS = f"""
     versions AS (
         SELECT symbol, ts, close, run, min(payload_id) AS first_payload_id, count(*) AS n_payloads
         FROM runs GROUP BY ALL)
-    SELECT symbol, ts, (row_number() OVER w)::INT AS version_no, close, first_payload_id, n_payloads,
-        lead(first_payload_id) OVER w AS replaced_by
+    SELECT symbol, ts, (row_number() OVER w)::INT AS version_no, close, first_payload_id,
+        n_payloads, lead(first_payload_id) OVER w AS replaced_by
     FROM versions WINDOW w AS (PARTITION BY symbol, ts ORDER BY first_payload_id)
     QUALIFY count(*) OVER (PARTITION BY symbol, ts) > 1"""
 
 CANDLE_GAPS = f"""
     WITH covered AS (
-        SELECT DISTINCT symbol, date_trunc('hour', ts) AS start FROM ({KLINE_PRICES}) WHERE close > 0)
+        SELECT DISTINCT symbol, date_trunc('hour', ts) AS start
+        FROM ({KLINE_PRICES}) WHERE close > 0)
     SELECT *, date_diff('hour', gap_start, gap_end) AS missing_hours
     FROM (
         SELECT symbol, start + INTERVAL 1 HOUR AS gap_start,
@@ -174,7 +176,8 @@ CANDLE_AUDIT = f"""
                 THEN 'price_range' END,
             CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'bad_price' END,
             CASE WHEN volume < 0 OR quote_asset_volume < 0 OR num_trades < 0
-                OR taker_buy_base_volume < 0 OR taker_buy_quote_volume < 0 THEN 'negative_amount' END,
+                OR taker_buy_base_volume < 0 OR taker_buy_quote_volume < 0
+                THEN 'negative_amount' END,
             CASE WHEN taker_buy_base_volume > volume OR taker_buy_quote_volume > quote_asset_volume
                 THEN 'taker_excess' END,
             CASE WHEN close_time <> open_time + 3599999 THEN 'bad_length' END]) AS fault, payload_id
@@ -184,7 +187,8 @@ CANDLE_AUDIT = f"""
 DAILY_CANDLES = f"""
     SELECT symbol, ts::DATE AS trade_date, count(*) AS n_candles, first(open ORDER BY ts) AS open,
         max(high) AS high, min(low) AS low, last(close ORDER BY ts) AS close, sum(volume) AS volume,
-        sum(num_trades)::BIGINT AS num_trades, sum(quote_asset_volume) / nullif(sum(volume), 0) AS vwap
+        sum(num_trades)::BIGINT AS num_trades,
+        sum(quote_asset_volume) / nullif(sum(volume), 0) AS vwap
     FROM (FROM {_CANDLES} {_NEWEST})
     WHERE open > 0 AND high > 0 AND low > 0 AND close > 0
         AND volume >= 0 AND quote_asset_volume >= 0 AND num_trades >= 0

@@ -1,6 +1,6 @@
 """Jobs that build a stored table batch by batch. Each returns it once the input is used up.
 
-Run one again with the same ``output`` to go on after a stop, or to take in rows that have been added.
+Run one again with the same ``output`` to go on after a stop, or to take in rows added since.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def price_store_upsert(
 def feature_store_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep a stored table of rolling features current as ticks are published, late ones included."""
+    """Keep a stored table of rolling features current as ticks are published, even late."""
     store = Store(spark, output)
     feed = read_table(spark, data_dir, "price_ticks")
     apply_in_batches(feed, "published_at", store, feature_store.refresh_features, n_batches)

@@ -1,4 +1,4 @@
-"""The results of :mod:`barflow.plans.live` in DuckDB SQL, each from one pass over the whole table."""
+"""The results of :mod:`barflow.plans.live` in DuckDB SQL, each from one pass over its input."""
 
 from barflow.plans import common_sql as sql
 from barflow.plans.ingest_sql import DECODE_KLINES, DOWNLOADED_PRICES
@@ -13,7 +13,8 @@ FEATURE_STORE_REFRESH = f"""
     WITH dated AS (
         SELECT *, max(published_at) OVER (w ROWS 4 PRECEDING) AS known_at
         FROM {sql.series()} {sql.IN_ORDER})
-    SELECT symbol, ts, seq, returns, rolling_mean, rolling_std, known_at FROM {sql.features("dated")}"""
+    SELECT symbol, ts, seq, returns, rolling_mean, rolling_std, known_at
+    FROM {sql.features("dated")}"""
 
 BACKTEST_RESUME = f"""
     SELECT symbol, date_trunc('week', ts)::DATE AS week_start, row_number() OVER w AS n_bars,

@@ -35,7 +35,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find related symbols that move together, so that their backtests are not separate evidence."""
+    """Find related symbols that move together, whose backtests are not separate evidence."""
     instruments = read_table(spark, data_dir, "instruments")
     return correlation.peer_correlations(daily_returns(read_ticks(spark, data_dir)), instruments)
 

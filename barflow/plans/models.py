@@ -80,7 +80,8 @@ def note_sentiment_classifier(
     is_training = F.col("split") == "train"
     with cached(notes), Store(spark, output).commit() as commit:
         commit.write(model=note_labels.fit(notes.where(is_training)))
-        commit.write(predictions=note_labels.predict(notes.where(~is_training), commit.read("model")))
+        predictions = note_labels.predict(notes.where(~is_training), commit.read("model"))
+        commit.write(predictions=predictions)
         commit.write(accuracy=note_labels.accuracy(commit.read("predictions")))
         return commit.read("predictions").drop("sentiment")
 
@@ -96,7 +97,7 @@ def next_return_regression(
 def volatility_model_fit(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit each symbol's changing hourly volatility and forecast the next hour's. Stores ``models``."""
+    """Fit each symbol's changing hourly volatility and forecast the next. Stores ``models``."""
     models = volatility.fit_volatility(hourly_bars(read_ticks(spark, data_dir)))
     return publish(models, "models", output)
 

@@ -26,7 +26,7 @@ def run(
 ) -> DataFrame:
     """Do one whole run and return its main table. ``mode`` and ``source`` may be in any case.
 
-    Every run stores ``prices``, ``rejects`` and ``bars_loaded``, and all its tables appear together.
+    Every run stores ``prices``, ``rejects`` and ``bars_loaded``. All its tables appear together.
 
     * ``backtest`` reads ``source``, by default quotes. It adds ``report``, ``chart``,
       ``equity_curve`` and ``equity_tail``.

@@ -12,7 +12,8 @@ def _backtest_report(prices: str) -> str:
     return f"""
         SELECT symbol, ts, close, returns, rolling_mean, rolling_std, short_ma, long_ma, signal,
             action, portfolio_value
-        FROM {sql.ledger(sql.schedule(sql.crossovers(sql.tradable(_as_ticks(prices)))), "action")}"""
+        FROM {sql.ledger(sql.schedule(sql.crossovers(sql.tradable(_as_ticks(prices)))), "action")}
+    """
 
 
 BACKTEST_REPORT_KLINES = _backtest_report(KLINE_PRICES)

@@ -3,11 +3,13 @@
 from barflow.plans import common_sql as sql
 
 DROP_INCOMPLETE = """
-    FROM labelled_bars WHERE NOT isnan(close) AND sentiment IS NOT NULL AND instruction IS NOT NULL"""
+    FROM labelled_bars
+    WHERE NOT isnan(close) AND sentiment IS NOT NULL AND instruction IS NOT NULL"""
 
 SERIES_LENGTH = f"""
     SELECT symbol, count(*) AS n_rows, count(DISTINCT seq) AS n_bars,
-        count(DISTINCT seq) FILTER ({sql.PRICED}) AS n_priced, min(ts) AS first_ts, max(ts) AS last_ts
+        count(DISTINCT seq) FILTER ({sql.PRICED}) AS n_priced,
+        min(ts) AS first_ts, max(ts) AS last_ts
     FROM price_ticks GROUP BY symbol"""
 
 INTERVAL_CLOSES = f"SELECT symbol, ts AS hour_start, close, n_ticks FROM {sql.closes('hour')}"
@@ -38,16 +40,17 @@ LATE_TICK_REPORT = f"""
         sum(n_copies - 1)::BIGINT AS n_repeats, count(*) FILTER (delay > 600000000) AS n_late,
         count(*) FILTER (ts < newest) AS n_out_of_order, max(delay) AS max_delay_us
     FROM (
-        SELECT *, epoch_us(published_at) - epoch_us(ts) AS delay, max(ts) OVER {sql.BEFORE} AS newest
-        FROM (SELECT symbol, seq, ts, published_at, count(*) AS n_copies FROM price_ticks GROUP BY ALL)
+        SELECT *, epoch_us(published_at) - epoch_us(ts) AS delay,
+            max(ts) OVER {sql.BEFORE} AS newest
+        FROM (SELECT * EXCLUDE (close), count(*) AS n_copies FROM price_ticks GROUP BY ALL)
         WINDOW w AS (PARTITION BY symbol ORDER BY seq))
     GROUP BY symbol, publish_date"""
 
 CHART_DOWNSAMPLE = f"""
     FROM (
         SELECT symbol,
-            (100 * (micros - min(micros) OVER w) // (max(micros) OVER w - min(micros) OVER w + 1))::INT
-                AS bucket,
+            (100 * (micros - min(micros) OVER w)
+                // (max(micros) OVER w - min(micros) OVER w + 1))::INT AS bucket,
             ts, seq, close
         FROM (SELECT *, epoch_us(ts)::HUGEINT AS micros FROM {sql.bars()})
         WINDOW w AS (PARTITION BY symbol))

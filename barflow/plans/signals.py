@@ -109,4 +109,5 @@ def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a trading action out of the whole text of each distinct note."""
     action = sentiment.text_action(F.col("body")).alias("action")
-    return read_table(spark, data_dir, "market_notes").select("note_id", "symbol", action).distinct()
+    notes = read_table(spark, data_dir, "market_notes")
+    return notes.select("note_id", "symbol", action).distinct()

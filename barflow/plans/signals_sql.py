@@ -6,7 +6,8 @@ _COMPLETE_BARS = sql.features(sql.series())
 _CROSSOVERS = sql.crossovers(sql.series())
 
 THRESHOLD_SIGNAL = f"""
-    SELECT symbol, ts, seq, returns, rolling_std, {sql.threshold()} AS signal, {sql.DIRECTION} AS actual
+    SELECT symbol, ts, seq, returns, rolling_std, {sql.threshold()} AS signal,
+        {sql.DIRECTION} AS actual
     FROM {_COMPLETE_BARS}"""
 
 LAGGED_SIGNAL = f"SELECT symbol, ts, seq, close, signal FROM {sql.predictions(_COMPLETE_BARS)}"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.frames import spread, union_all
+from barflow.operators.frames import union_all
 from barflow.sources.klines import check_klines
 from barflow.sources.quotes import check_quotes
 from barflow.sources.tables import read_table
@@ -26,13 +26,12 @@ def decoder(source: str) -> Callable[[DataFrame], DataFrame]:
 
 def read_payloads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The stored responses of every source, by source name."""
-    tables = PAYLOAD_TABLES.items()
-    return {source: spread(read_table(spark, data_dir, name)) for source, name in tables}
+    return {source: read_table(spark, data_dir, name) for source, name in PAYLOAD_TABLES.items()}
 
 
 def checked_payloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The stored responses of ``source``, parsed and validated."""
-    return decoder(source)(spread(read_table(spark, data_dir, PAYLOAD_TABLES[source])))
+    return decoder(source)(read_table(spark, data_dir, PAYLOAD_TABLES[source]))
 
 
 def tag_sources(payloads: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,7 +72,7 @@ def downloaded_prices(checked: DataFrame, *carried: str) -> DataFrame:
 
 
 def newest_download(rows: DataFrame, key: Sequence[str] = ("symbol", "ts")) -> DataFrame:
-    """Resolve overlaps: per ``key``, the highest ``payload_id`` wins, then the later ``position``."""
+    """Per ``key``, the row with the highest ``payload_id``, and then the latest ``position``."""
     values = [name for name in rows.columns if name not in (*key, "position")]
     winner = F.max_by(F.struct(*values), F.struct("payload_id", "position"))
     return rows.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder. A commit ends by adding a small manifest that lists the folders
 of each table and how far the job has come. So a job that stops halfway leaves the last commit in
-force, and a restart knows where to go on. Nothing is overwritten or deleted; folders that the newest
-manifest does not list can be expired by the owner. A store has one writer at a time.
+force, and a restart knows where to go on. Nothing is overwritten or deleted; folders that the
+newest manifest does not list can be expired by the owner. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ from __future__ import annotations
 import copy
 import json
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.session import new_folder, shared_folder
+from barflow.operators.frames import no_rows
+from barflow.session import new_folder, shared_folder, side_by_side
 
 # This many folders of similar age are merged into one, to keep long-running tables quick to open.
 MERGE_FACTOR = 16
@@ -39,7 +39,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Delete the keys in ``removed``, then insert ``rows`` in place of rows with the same ``key``."""
+    """Delete the keys in ``removed``, then put ``rows`` in place of any with the same ``key``."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -71,7 +71,7 @@ class Store:
         if table is None:
             if empty is None:
                 raise ValueError(f"There is no table {name!r} in {self.path}.")
-            return self.spark.createDataFrame([], empty).limit(0)
+            return no_rows(self.spark, empty)
         rows = self._read_folders(table, table["folders"])
         return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED) if table["key"] else rows
 
@@ -104,12 +104,8 @@ class Commit(Store):
 
     def write(self, **changes: DataFrame | Append | Upsert) -> None:
         """Write the named tables side by side. A plain DataFrame replaces its table."""
-        with ThreadPoolExecutor(len(changes)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._change), name, change)
-                for name, change in changes.items()
-            }
-        self._manifest["tables"].update({name: write.result() for name, write in writes.items()})
+        writes = [partial(self._change, name, change) for name, change in changes.items()]
+        self._manifest["tables"].update(zip(changes, side_by_side(self.spark, writes)))
 
     def _change(self, name: str, change: DataFrame | Append | Upsert) -> dict:
         """Write one change and return the table's new manifest entry."""

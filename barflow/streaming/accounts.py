@@ -16,14 +16,15 @@ from barflow.operators.frames import union_all
 from barflow.operators.portfolio import INITIAL_CASH, exchange_rate, positions
 from barflow.operators.series import Series
 from barflow.operators.signals import crossover_signals
-from barflow.session import cached
+from barflow.session import cached, materialize
 from barflow.sources.store import Append, Commit, Store, Upsert
+from barflow.streaming import recent_bars
+from barflow.streaming.lookups import of_symbols_in
 
 _ACCOUNT = (
     "symbol string, n_bars long, n_fills long, last_ts timestamp_ntz, last_close double,"
     " in_market boolean, cash double, units double, portfolio_value double"
 )
-_BAR = "symbol string, ts timestamp_ntz, seq long, close double"
 
 
 def trade_labels(batch: DataFrame, commit: Commit) -> None:
@@ -35,7 +36,7 @@ def trade_labels(batch: DataFrame, commit: Commit) -> None:
         "symbol", "seq", "ts", "close", label_action(F.col("sentiment")).alias("signal")
     )
     accounts = commit.read("accounts", f"{_ACCOUNT}, n_stale long, last_seq long")
-    openings = accounts.join(bars.select("symbol").distinct(), "symbol", "left_semi").select(
+    openings = of_symbols_in(bars, accounts).select(
         "symbol",
         F.col("last_ts").alias("ts"),
         F.col("last_close").alias("close"),
@@ -45,7 +46,10 @@ def trade_labels(batch: DataFrame, commit: Commit) -> None:
     is_repeat = F.coalesce(F.col("seq") <= F.col("seen_until"), F.lit(False))
     arrivals = (
         Series.of(union_all([bars, openings]), ["symbol"], ["seq"])
-        .running(seen_until=running.first(F.col("account.last_seq")), newest=running.highest(F.col("ts")))
+        .running(
+            seen_until=running.first(F.col("account.last_seq")),
+            newest=running.highest(F.col("ts")),
+        )
         .where(~is_repeat)
     )
     is_stale = F.col("ts") < F.col("newest")
@@ -78,7 +82,7 @@ def resume_backtest(ticks: DataFrame, store: Store, until: date | None = None) -
 
 
 def weekly_results(store: Store) -> DataFrame:
-    """What :func:`resume_backtest` has stored: each account after each week in which it had a bar."""
+    """What :func:`resume_backtest` has stored: each account after each week that it has bars."""
     results = store.read("weekly_results", f"{_ACCOUNT}, regime int, week_start date")
     return results.select(
         "symbol", "week_start", "n_bars", "n_fills", "regime", "cash", "units", "portfolio_value"
@@ -88,17 +92,16 @@ def weekly_results(store: Store) -> DataFrame:
 def _trade_week(ticks: DataFrame, week: date, commit: Commit) -> None:
     """Put each symbol's stored last bars before the week's, so that its averages run on."""
     accounts = commit.read("accounts", f"{_ACCOUNT}, regime int")
-    openings = commit.read("recent_bars", _BAR).join(
+    openings = recent_bars.recall(commit, ticks).join(
         accounts.select("symbol", F.struct("*").alias("account")), "symbol"
     )
-    bars = priced_bars(union_all([ticks, openings]))
+    bars = priced_bars(union_all([ticks, materialize(openings)]))
     advanced = _advance(crossover_signals(bars), F.lit(False), regime=bars.latest("regime"))
     with cached(advanced):
-        traded = advanced.where(week_start(F.col("last_ts")) == week)
         commit.write(
-            accounts=advanced,
-            recent_bars=tail(bars, LONG_WINDOW).select(*ticks.columns),
-            weekly_results=Append(traded.withColumn("week_start", F.lit(week))),
+            accounts=Upsert(advanced, ["symbol"]),
+            recent_bars=recent_bars.remember(tail(bars, LONG_WINDOW)),
+            weekly_results=Append(advanced.withColumn("week_start", F.lit(week))),
         )
 
 
@@ -109,7 +112,7 @@ def _stored_count(name: str) -> Column:
 def _advance(bars: Series, skipped: Column, **further_state: Column) -> DataFrame:
     """Trade the ``signal`` of new bars that are not ``skipped``, giving one account per series.
 
-    A series that already has an account starts with old bars that hold it as the struct ``account``.
+    A series that has an account already starts with old bars, which hold it as ``account``.
     """
     account, close = F.col("account"), F.col("close")
     trades = account.isNull() & ~skipped
@@ -124,7 +127,8 @@ def _advance(bars: Series, skipped: Column, **further_state: Column) -> DataFram
         **further_state,
     )
     in_market, holding = F.col("last.in_market"), F.col("holding")
-    cash, units = F.when(in_market, 0.0).otherwise(holding), F.when(in_market, holding).otherwise(0.0)
+    cash = F.when(in_market, 0.0).otherwise(holding)
+    units = F.when(in_market, holding).otherwise(0.0)
     return totals.select(
         "symbol",
         "n_bars",

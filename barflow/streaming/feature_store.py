@@ -1,4 +1,4 @@
-"""A table of rolling features that follows the feed, and repairs the rows that late ticks change."""
+"""A table of rolling features that follows the feed, and repairs rows that late ticks change."""
 
 from __future__ import annotations
 

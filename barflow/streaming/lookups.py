@@ -22,6 +22,11 @@ def value_range(batch: DataFrame, name: str) -> tuple[Column, Column]:
     return F.lit(lowest).cast(kind), F.lit(highest).cast(kind)
 
 
+def of_symbols_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``stored``, which has few per symbol, whose symbol occurs in ``batch``."""
+    return stored.join(batch.select("symbol").distinct(), "symbol", "left_semi")
+
+
 def unseen(batch: DataFrame, seen: DataFrame, number: str, *also: str) -> DataFrame:
     """The distinct rows of ``batch`` that ``seen`` lacks, going by ``number`` and columns ``also``.
 

@@ -1,4 +1,4 @@
-"""Matches buy and sell notes with the first price after them, whichever of the two arrives first."""
+"""Matches buy and sell notes with the first price after them, whichever arrives first."""
 
 from __future__ import annotations
 
@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.sentiment import text_action
-from barflow.functions.times import HOUR
+from barflow.functions.times import HOUR, floor_time
 from barflow.operators.asof import asof_join
 from barflow.operators.bars import priced_ticks
 from barflow.operators.frames import union_all
+from barflow.session import materialize
 from barflow.sources.store import Append, Commit, Upsert
 from barflow.streaming.lookups import value_range, with_day
 
-# A note is filled only by a tick that follows it within this time, which must not exceed a day.
+# A note is filled only by a tick that follows it within this time.
 FILL_WINDOW = HOUR
 
 _KEY = ("day", "note_id")
-_NOTE = ["day", "note_id", "symbol", "posted_at", "action"]
+_NOTE = ("day", "note_id", "symbol", "posted_at", "action")
+_TICK = ("day", "symbol", "ts", "seq", "close")
+_FILL_COLUMNS = {"fill_seq": "seq", "fill_ts": "ts", "fill_price": "close"}
 
 
 def note_and_tick_events(notes: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def note_and_tick_events(notes: DataFrame, ticks: DataFrame) -> DataFrame:
     return union_all(
         [
             calls.where(F.col("action") != "HOLD").select(*_NOTE),
-            with_day(priced_ticks(ticks)).select("day", "symbol", "ts", "seq", "close"),
+            with_day(priced_ticks(ticks)).select(*_TICK),
         ]
     )
 
@@ -34,25 +37,39 @@ def note_and_tick_events(notes: DataFrame, ticks: DataFrame) -> DataFrame:
 def update_fills(batch: DataFrame, commit: Commit) -> None:
     """Merge :func:`note_and_tick_events` into the tables ``fills`` and ``ticks``.
 
-    Notes and ticks from the days around the batch are matched afresh. Only new notes and those that
-    found another fill are written.
+    A new note looks at the new and the stored ticks near it. A stored note near a new tick chooses
+    between the new ticks and the fill that it has.
     """
-    new_ticks = batch.where(F.col("seq").isNotNull()).select("day", "symbol", "ts", "seq", "close")
-    new_notes = batch.where(F.col("note_id").isNotNull()).select(*_NOTE)
-    notes = new_notes.withColumns({"is_stored": F.lit(False), "fill_seq": F.lit(None).cast("long")})
-    ticks = new_ticks
+    notes = new_notes = batch.where(F.col("note_id").isNotNull()).select(*_NOTE)
+    ticks = new_ticks = batch.where(F.col("seq").isNotNull()).select(*_TICK)
     if "fills" in commit.table_names:
-        day, (first_day, last_day) = F.col("day"), value_range(batch, "day")
-        stored = commit.read("fills").where(day.between(first_day - 1, last_day))
-        notes = notes.unionByName(stored.withColumn("is_stored", F.lit(True)).select(*notes.columns))
-        ticks = ticks.union(commit.read("ticks").where(day.between(first_day - 1, last_day + 1)))
+        reopened = _near(commit.read("fills"), "posted_at", new_ticks, "ts", direction=-1)
+        in_reach = _near(commit.read("ticks"), "ts", new_notes, "posted_at", direction=1)
+        held = reopened.withColumnsRenamed(_FILL_COLUMNS).select(*_TICK).dropna()
+        notes = union_all([new_notes, reopened.select(*_NOTE)])
+        ticks = union_all([new_ticks, in_reach, held])
 
-    matched = asof_join(notes, ticks, ("posted_at", "note_id"), ("ts", "seq"), "tick", after=True)
+    matched = asof_join(
+        notes, ticks.drop("day"), ("posted_at", "note_id"), ("ts", "seq"), "tick", after=True
+    )
     fill = F.when(F.col("tick.ts") <= F.col("posted_at") + FILL_WINDOW, F.col("tick"))
-    changed = matched.where(~F.col("is_stored") | ~fill["seq"].eqNullSafe(F.col("fill_seq"))).select(
-        *_NOTE,
-        fill["seq"].alias("fill_seq"),
-        fill["ts"].alias("fill_ts"),
-        fill["close"].alias("fill_price"),
+    fill_columns = [fill[field].alias(name) for name, field in _FILL_COLUMNS.items()]
+    commit.write(fills=Upsert(matched.select(*_NOTE, *fill_columns), _KEY), ticks=Append(new_ticks))
+
+
+def _near(
+    stored: DataFrame, stored_time: str, new: DataFrame, new_time: str, direction: int
+) -> DataFrame:
+    """The ``stored`` rows in the symbol and slot of a ``new`` row, or one slot on in ``direction``.
+
+    Slots are ``FILL_WINDOW`` long, so nothing further away can match.
+    """
+    own_slot = floor_time(F.col(new_time), FILL_WINDOW)
+    both_slots = F.explode(F.array(own_slot, own_slot + direction * FILL_WINDOW))
+    slots = with_day(new.select("symbol", both_slots.alias("slot")), "slot")
+    return materialize(
+        stored.where(F.col("day").between(*value_range(slots, "day")))
+        .withColumn("slot", floor_time(F.col(stored_time), FILL_WINDOW))
+        .join(slots.select("symbol", "slot").distinct(), ["symbol", "slot"], "left_semi")
+        .drop("slot")
     )
-    commit.write(fills=Upsert(changed, _KEY), ticks=Append(new_ticks))

@@ -2,8 +2,8 @@
 
 Ticks must arrive in ``published_at`` order. The latest such time is the feed's clock: what is still
 to come was published no earlier, so everything more than ``ALLOWED_DELAY`` behind the clock is
-settled. Ticks wait in the table ``waiting`` until then. Late ones go to the table ``late``, as do any
-that break the order and belong to a time that is already settled.
+settled. Ticks wait in the table ``waiting`` until then. Late ones go to the table ``late``, as do
+any that break the order and belong to a time that is already settled.
 """
 
 from __future__ import annotations
@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.times import HOUR, MICROSECOND, epoch_micros, floor_time
-from barflow.operators.bars import priced_bars, priced_ticks, tail
+from barflow.operators.bars import BAR, priced_bars, priced_ticks, tail
 from barflow.operators.features import LONG_WINDOW
+from barflow.operators.frames import no_rows
 from barflow.operators.quality import ALLOWED_DELAY, is_late
 from barflow.operators.signals import crossover_signals, signal_events
+from barflow.session import materialize
 from barflow.sources.store import Append, Commit, Store, Upsert
 from barflow.sources.tables import SCHEMAS
+from barflow.streaming import recent_bars
 from barflow.streaming.runner import Apply
 
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
-_TICK = ["symbol", "ts", "seq", "close"]
+_HOUR_MICROS = HOUR // MICROSECOND
 
 
 def close_hours(batch: DataFrame, commit: Commit) -> None:
@@ -33,8 +36,12 @@ def close_hours(batch: DataFrame, commit: Commit) -> None:
     hour_start = floor_time(F.col("ts"), HOUR)
     hour_end = epoch_micros(hour_start + HOUR)
     late = (F.col("published_at") >= hour_start + HOUR + ALLOWED_DELAY) | (hour_end <= was_settled)
-    ticks, set_aside = _admit(batch, commit, late)
+    timely, set_aside = _admit(batch, late)
+    if "bars" in commit.table_names and was_settled // _HOUR_MICROS == settled // _HOUR_MICROS:
+        commit.write(waiting=Append(timely), late=set_aside)
+        return
 
+    ticks = commit.read("waiting", timely.schema).union(timely)
     position = F.struct("ts", "seq")
     bars = (
         ticks.where(hour_end <= settled)
@@ -51,19 +58,18 @@ def close_hours(batch: DataFrame, commit: Commit) -> None:
 
 
 def raise_alerts(batch: DataFrame, commit: Commit) -> None:
-    """Append the crossovers among newly settled bars to the table ``alerts``.
-
-    The table ``recent_bars`` has each symbol's last settled bars, from which its averages run on.
-    """
+    """Append the crossovers among newly settled bars to the table ``alerts``."""
     was_settled, settled = _advance_clock(batch, commit)
     time = epoch_micros(F.col("ts"))
-    ticks, set_aside = _admit(batch, commit, is_late() | (time < was_settled))
+    timely, set_aside = _admit(batch, is_late() | (time < was_settled))
+    ticks = commit.read("waiting", timely.schema).union(timely)
 
-    bars = priced_bars(commit.read("recent_bars", ticks.schema).union(ticks.where(time < settled)))
+    ready = ticks.where(time < settled)
+    bars = priced_bars(ready.unionByName(materialize(recent_bars.recall(commit, ready))))
     alerts = signal_events(crossover_signals(bars)).where(time >= was_settled)
     commit.write(
-        alerts=Append(alerts.select(*_TICK, "short_ma", "long_ma", "signal")),
-        recent_bars=tail(bars, LONG_WINDOW).select(*_TICK),
+        alerts=Append(alerts.select(*BAR, "close", "short_ma", "long_ma", "signal")),
+        recent_bars=recent_bars.remember(tail(bars, LONG_WINDOW)),
         waiting=ticks.where(time >= settled),
         late=set_aside,
     )
@@ -74,7 +80,7 @@ def end_feed(store: Store, apply: Apply) -> None:
     if not store.progress.get("feed_ended"):
         with store.commit() as commit:
             commit.progress["feed_ended"] = True
-            apply(store.spark.createDataFrame([], SCHEMAS["price_ticks"]).limit(0), commit)
+            apply(no_rows(store.spark, SCHEMAS["price_ticks"]), commit)
 
 
 def _advance_clock(batch: DataFrame, commit: Commit) -> tuple[int, int]:
@@ -88,9 +94,8 @@ def _advance_clock(batch: DataFrame, commit: Commit) -> tuple[int, int]:
     return before, after
 
 
-def _admit(batch: DataFrame, store: Store, late: Column) -> tuple[DataFrame, Upsert]:
-    """The waiting ticks together with the batch's timely ones, and the change to ``late``."""
+def _admit(batch: DataFrame, late: Column) -> tuple[DataFrame, Upsert]:
+    """The batch's priced ticks that are in time, and the change that sets the others aside."""
     priced = priced_ticks(batch)
-    timely = priced.where(~late).select(*_TICK)
     set_aside = Upsert(priced.where(late).dropDuplicates(["seq"]), ["seq"])
-    return store.read("waiting", timely.schema).union(timely), set_aside
+    return priced.where(~late).select(*BAR, "close"), set_aside

@@ -19,15 +19,16 @@ _CANDLE_VALUES = ("payload_id", "open", "high", "low", "close", "volume")
 
 
 def upsert_prices(batch: DataFrame, commit: Commit) -> None:
-    """Merge responses of any ``source_name`` into the tables ``prices``, ``rejects`` and ``payloads``.
+    """Merge responses of any ``source_name`` into the tables ``prices`` and ``rejects``.
 
-    The highest ``payload_id`` sets a price whenever it lands. ``payloads`` lists what has been taken
-    in, so that a response that comes again is not counted again.
+    The highest ``payload_id`` sets a price whenever it lands. ``payloads`` lists what has been
+    taken in, so that a response that comes again is not counted again.
     """
     by_source = {name: batch.where(F.col("source_name") == name) for name in payloads.DECODERS}
     identity = ["source_name", "payload_id"]
     seen = commit.read("payloads", batch.select(*identity).schema)
-    with cached(unseen(payloads.check_sources(by_source), seen, "payload_id", "source_name")) as new:
+    checked = payloads.check_sources(by_source)
+    with cached(unseen(checked, seen, "payload_id", "source_name")) as new:
         sightings = payloads.downloaded_prices(new, "source_name", "stored_at")
         incoming = (
             payloads.newest_download(with_day(sightings), (*_PRICE_KEY, "payload_id"))
@@ -57,7 +58,8 @@ def upsert_candles(batch: DataFrame, commit: Commit) -> None:
     A candle is replaced as a whole by one from a higher ``payload_id``, whichever arrives first.
     """
     with cached(check_klines(batch)) as checked:
-        incoming = with_day(decode_candles(checked)).select(*_CANDLE_KEY, *_CANDLE_VALUES, "position")
+        candles = with_day(decode_candles(checked))
+        incoming = candles.select(*_CANDLE_KEY, *_CANDLE_VALUES, "position")
         stored = _stored_rows(commit, "candles", incoming, _CANDLE_KEY)
         contenders = incoming.unionByName(stored.withColumn("position", F.lit(-1)))
         commit.write(

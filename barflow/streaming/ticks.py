@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import is_price
 from barflow.functions.times import floor_time
-from barflow.operators.bars import latest_bars, priced_ticks
+from barflow.operators.bars import BAR, latest_bars, priced_ticks
 from barflow.operators.features import FEATURE_WINDOW, latest_features, rolling_features
 from barflow.operators.frames import union_all
 from barflow.operators.quality import is_late
@@ -17,6 +17,7 @@ from barflow.operators.series import Series
 from barflow.operators.signals import threshold_signals
 from barflow.session import cached
 from barflow.sources.store import Append, Commit, Store, Upsert
+from barflow.streaming import recent_bars
 from barflow.streaming.lookups import unseen
 
 ROUTES = ("clean", "late", "bad_price")
@@ -27,7 +28,8 @@ _ROUTED = "seq long, symbol string, ts timestamp_ntz, close double, route string
 
 def route_ticks(batch: DataFrame, commit: Commit) -> None:
     """Add each tick to one of the tables named in ``ROUTES``, unless it is in one already."""
-    route = F.when(~is_price(F.col("close")), "bad_price").when(is_late(), "late").otherwise("clean")
+    unpriced = ~is_price(F.col("close"))
+    route = F.when(unpriced, "bad_price").when(is_late(), "late").otherwise("clean")
     routed = batch.select("seq", "symbol", "ts", "close", route.alias("route"))
     with cached(unseen(routed, routed_ticks(commit), "seq")) as new:
         commit.write(**{name: Append(new.where(F.col("route") == name)) for name in ROUTES})
@@ -39,23 +41,17 @@ def routed_ticks(store: Store) -> DataFrame:
 
 
 def update_signals(batch: DataFrame, commit: Commit) -> None:
-    """Keep each symbol's features and threshold signal at its latest bar in the table ``signals``.
+    """Keep each symbol's latest features and threshold signal in the table ``signals``.
 
-    The table ``windows`` remembers the bars behind them. A tick that is older than all of those can
-    no longer matter.
+    Only the bars behind them are remembered. A tick older than all of those can no longer matter.
     """
-    ticks = priced_ticks(batch).select("symbol", "ts", "seq", "close")
-    windows = commit.read(
-        "windows", "symbol string, bars array<struct<ts: timestamp_ntz, seq: long, close: double>>"
-    )
-    touched = windows.join(ticks.select("symbol").distinct(), "symbol", "left_semi")
-    candidates = ticks.unionByName(touched.select("symbol", F.inline("bars")))
+    ticks = priced_ticks(batch).select(*BAR, "close")
+    candidates = ticks.unionByName(recent_bars.recall(commit, ticks))
     with cached(latest_bars(candidates, FEATURE_WINDOW)) as latest:
         featured = rolling_features(Series.bounded(latest, ["symbol"], ["ts", "seq"]))
-        bars = F.collect_list(F.struct("ts", "seq", "close")).alias("bars")
         commit.write(
-            windows=Upsert(latest.groupBy("symbol").agg(bars), ["symbol"]),
             signals=Upsert(latest_features(threshold_signals(featured), "signal"), ["symbol"]),
+            recent_bars=recent_bars.remember(latest),
         )
 
 
@@ -63,8 +59,9 @@ def update_sessions(batch: DataFrame, commit: Commit) -> None:
     """Keep the table ``sessions``: each symbol's stretches of ticks at most ``SESSION_GAP`` apart.
 
     New ticks are first reduced to one span per symbol and slot of that length, since nothing can
-    break a session within a slot. Spans and stored sessions are then joined up where they are close,
-    so a late tick can bridge two sessions. The table ``counted`` keeps repeats from counting twice.
+    break a session within a slot. Spans and stored sessions are then joined up where they are
+    close, so a late tick can bridge two sessions. The table ``counted`` keeps repeats from counting
+    twice.
     """
     ticks = priced_ticks(batch).select("seq", "symbol", "ts")
     with cached(unseen(ticks, commit.read("counted", "seq long"), "seq")) as new:
@@ -77,8 +74,12 @@ def update_sessions(batch: DataFrame, commit: Commit) -> None:
             )
             .drop("slot")
         )
-        stored = commit.read("sessions", spans.schema)
-        touched = stored.join(new.select("symbol").distinct(), "symbol", "left_semi")
+        touched = (
+            commit.read("sessions", spans.schema)
+            .join(new.groupBy("symbol").agg(F.min("ts").alias("first_new")), "symbol")
+            .where(F.col("session_end") + SESSION_GAP >= F.col("first_new"))
+            .drop("first_new")
+        )
         sessions = _join_spans(spans.unionByName(touched))
         commit.write(
             sessions=Upsert(sessions, ["symbol", "session_start"], removed=touched),

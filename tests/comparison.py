@@ -24,15 +24,16 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Check column names, types and rows, in any row order and up to floating-point noise."""
-    got = actual.toArrow()
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows
 
     exact = [field.name for field in got.schema if not pa.types.is_floating(field.type)]
-    got, wanted = (table.sort_by([(name, "ascending") for name in exact]) for table in (got, wanted))
+    order = [(name, "ascending") for name in exact]
+    got, wanted = got.sort_by(order), wanted.sort_by(order)
     for name in got.column_names:
         if name not in exact:
             assert got[name].is_null().equals(wanted[name].is_null()), f"nulls differ in {name}"

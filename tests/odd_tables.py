@@ -19,7 +19,8 @@ MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
 BAD_CLOSES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 ODD_LABELS = [None, "", "bullish", " Neutral", "Bearish then Bullish", "Ｂullish"]
 INSTRUCTIONS = ["buy", "sell", "BUY", "Sell", "hold", "hold", " buy", "ſell", "", None]
-TEXTS = ["Buy now", "bestseller", "sell, then BUY", "b u y", "ＢＵＹ", "wait\nand see", "?!", " ", None]
+TEXTS = ["Buy now", "bestseller", "sell, then BUY", "b u y", "ＢＵＹ", "wait\nand see"]
+WORDLESS_TEXTS = ["?!", " ", None]
 DELAYS = [*(timedelta(seconds=s) for s in (0, 1, 2, 5, 30, 90, 600, 601, -3, -7200)), 70 * MINUTE]
 
 PEERS = ["PEER1", "PEER2", "peer3", "ＰＥＥＲ", "𝐏EER"]
@@ -108,7 +109,7 @@ def _notes(rng: random.Random, prices: list[tuple]) -> list[tuple]:
                 ts - HOUR * rng.choice([0, 0, 0.25, 1, 24, 30]),
                 rng.choice(["desk", "wire", "unknown", None]),
                 rng.choice([*LABELS, *ODD_LABELS]),
-                rng.choice([*TEXTS, "nothing new. " * 3000 + "sell"]),
+                rng.choice([*TEXTS, *WORDLESS_TEXTS, "nothing new. " * 3000 + "sell"]),
             )
         )
     return rows

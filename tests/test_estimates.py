@@ -11,7 +11,11 @@ from pytest import approx
 from barflow.operators import bootstrap, market, neighbours
 from barflow.plans import common_sql as sql
 from barflow.plans.evaluation import trade_bootstrap_interval
-from barflow.plans.market import active_symbols_approx, nearest_symbol_approx, return_quantiles_approx
+from barflow.plans.market import (
+    active_symbols_approx,
+    nearest_symbol_approx,
+    return_quantiles_approx,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, tuples
 
@@ -29,7 +33,8 @@ def test_return_quantiles(spark, odd_dir, both_layouts):
     for row in result:
         n, ranked = row.n_returns, groups[row.sector, row.trade_date]
         for name, q in market.QUANTILES.items():
-            assert row[name] in [r for i, r in enumerate(ranked, 1) if abs(i - q * n) <= n / 1000 + 1]
+            allowed = [r for i, r in enumerate(ranked, 1) if abs(i - q * n) <= n / 1000 + 1]
+            assert row[name] in allowed
 
 
 def test_few_active_symbols_are_counted_exactly(spark, odd_dir):
@@ -59,7 +64,8 @@ def shortfalls(result, histories):
     symbols = {symbol: n for n, symbol in enumerate(histories)}
     exact = np.corrcoef(list(histories.values())) - 9 * np.eye(len(symbols))
     assert sorted(row[0] for row in result) == sorted(symbols)
-    assert [row[2] for row in result] == approx([exact[symbols[a], symbols[b]] for a, b, _ in result])
+    for symbol, neighbour, found in result:
+        assert found == approx(exact[symbols[symbol], symbols[neighbour]])
     return np.array([exact[symbols[symbol]].max() - found for symbol, _, found in result])
 
 

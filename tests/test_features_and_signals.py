@@ -113,7 +113,8 @@ def test_a_schedule_of_own_labels(spark):
 
 def test_interval_closes_and_gap_filling_without_seq(spark):
     rows = [("A", at(10 / 60), 1), ("A", at(50 / 60), 2), ("A", at(0.9), -1), ("A", at(2), 3)]
-    closes = bars.interval_closes(frame(spark, rows, "symbol string, ts timestamp_ntz, close double"))
+    ticks = frame(spark, rows, "symbol string, ts timestamp_ntz, close double")
+    closes = bars.interval_closes(ticks)
     assert tuples(closes) == [("A", at(0), 2, 2), ("A", at(2), 3, 1)]
     assert tuples(bars.fill_gaps(closes).select("close", "age")) == [(2, 0), (2, 1), (3, 0)]
 

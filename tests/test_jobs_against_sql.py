@@ -1,11 +1,14 @@
-"""Every job that SQL can state returns what DuckDB computes from the same tables."""
+"""Every job returns what DuckDB computes from the same tables, and nothing from empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from barflow.operators.series import LONG_SERIES_ROWS
 from barflow.plans.catalogue import jobs
 from tests.comparison import assert_same_rows, run_sql
+from tests.rows import write_tables
 
 JOBS = jobs()
 STATEMENTS = {
@@ -15,16 +18,60 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    expected = run_sql(sample_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+@pytest.fixture(scope="class")
+def start_jobs(request):
+    """Starts the jobs that the class will test, several at a time, as small ones mostly wait."""
+    names = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
+    pool = ThreadPoolExecutor(6)
+
+    def start(spark, data_dir):
+        def run(name):
+            return JOBS[name](spark, data_dir).toArrow()
+
+        return {name: pool.submit(run, name) for name in names}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_tables_in_pieces(spark, odd_dir, cut_above, name):
-    cut_above(20)
-    expected = run_sql(odd_dir, STATEMENTS[name])
+def check(result, data_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
+    assert_same_rows(result.result(), expected)
+
+
+@pytest.fixture(scope="class")
+def sample_results(start_jobs, spark, sample_dir):
+    return start_jobs(spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def odd_results(start_jobs, spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set(LONG_SERIES_ROWS, "20")
+    return start_jobs(session, odd_dir)
+
+
+@pytest.fixture(scope="class")
+def empty_results(start_jobs, spark, tmp_path_factory):
+    return start_jobs(spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_result(self, sample_results, sample_dir, name):
+        check(sample_results[name], sample_dir, name)
+
+
+class TestOddTablesInPieces:
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_result(self, odd_results, odd_dir, name):
+        check(odd_results[name], odd_dir, name)
+
+
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_result(self, empty_results, name):
+        assert empty_results[name].result().num_rows == 0

@@ -4,7 +4,6 @@ import itertools
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -50,12 +49,13 @@ def test_the_direction_model_ranks_held_out_bars_as_well_as_momentum(spark, samp
         sample_dir,
         f"""SELECT symbol, ts AS hour_start, lead(close) OVER w > close AS went_up, returns
         FROM {sql.statistics(sql.closes("hour"))} {sql.IN_ORDER}
-        QUALIFY went_up IS NOT NULL AND rolling_std IS NOT NULL AND ts::DATE > max(ts::DATE) OVER () - 7
+        QUALIFY went_up IS NOT NULL AND rolling_std IS NOT NULL
+            AND ts::DATE > max(ts::DATE) OVER () - 7
         ORDER BY symbol, ts""",
     ).to_pandas()
     scored = models.direction_classifier(spark, sample_dir, str(tmp_path))
     result = to_pandas(scored, "symbol", "hour_start")
-    pd.testing.assert_frame_equal(result.drop(columns="probability"), held_out.drop(columns="returns"))
+    assert result.drop(columns="probability").equals(held_out.drop(columns="returns"))
     assert result.probability.between(0, 1).all()
     baseline = area_under_curve(held_out.returns, held_out.went_up)
     assert area_under_curve(result.probability, result.went_up) >= baseline - 0.02
@@ -100,7 +100,8 @@ def test_the_note_model_beats_the_commonest_label_on_held_out_notes(spark, sampl
     notes = run_sql(sample_dir, f"{usable} ORDER BY note_id").to_pandas()
     training = notes.sentiment.isin(LABELS) & (notes.note_id % 5 != 0)
     others = notes[~training].reset_index()
-    result = to_pandas(models.note_sentiment_classifier(spark, sample_dir, str(tmp_path)), "note_id")
+    labelled = models.note_sentiment_classifier(spark, sample_dir, str(tmp_path))
+    result = to_pandas(labelled, "note_id")
     assert result.note_id.equals(others.note_id)
     held_out = others.sentiment.isin(LABELS)
     assert result.split.equals(held_out.map({True: "test", False: "unlabelled"}))
@@ -118,7 +119,8 @@ def test_the_note_model_reads_whole_texts_in_any_case(spark, tmp_path, trained):
     bodies = ["sinks", "  SINKS ", "hm " * 20_000 + "sinks", "今", "?!", "", None]
     notes = (training if trained else {}) | {10 + n: (None, body) for n, body in enumerate(bodies)}
     rows = [(note_id, None, START, None, *note) for note_id, note in notes.items()]
-    labelled = models.note_sentiment_classifier(spark, write_tables(tmp_path, market_notes=rows * 2))
+    data_dir = write_tables(tmp_path, market_notes=rows * 2)
+    labelled = models.note_sentiment_classifier(spark, data_dir)
     result = columns(labelled, "note_id")
     assert result["note_id"] == [10, 11, 12, 13]
     assert set(result["predicted"]) <= set(LABELS)
@@ -136,7 +138,11 @@ def garch(squares, alpha, beta):
 
 def test_volatility_fits_are_at_least_as_good_as_a_coarse_grid(spark, odd_dir):
     squares = {s: (np.diff(np.log(closes)) ** 2).tolist() for s, closes in hourly_closes(odd_dir)}
-    expected = sorted((s, len(values)) for s, values in squares.items() if len(values) >= 50 and any(values))
+    expected = sorted(
+        (symbol, len(values))
+        for symbol, values in squares.items()
+        if len(values) >= 50 and any(values)
+    )
     result = models.volatility_model_fit(spark, odd_dir).collect()
     assert sorted(row[:2] for row in result) == expected
     for row in result:

@@ -71,7 +71,8 @@ def test_fills_alternate_and_keep_their_bars_value(spark, odd_dir, both_layouts)
     for _, account in rows.groupby("symbol"):
         fills = account.fill.dropna().tolist()
         assert fills == [("buy", "sell")[n % 2] for n in range(len(fills))]
-        before = account.cash.shift(fill_value=1000) + account.units.shift(fill_value=0) * account.close
+        cash, units = account.cash.shift(fill_value=1000), account.units.shift(fill_value=0)
+        before = cash + units * account.close
         assert account.portfolio_value.tolist() == approx(before.tolist(), rel=1e-12)
 
 

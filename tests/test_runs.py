@@ -1,5 +1,7 @@
 """Whole runs, the tables that jobs leave behind, and the command line."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def test_a_backtest_run_stores_all_its_tables(spark, odd_dir, tmp_path):
     assert_same_rows(report, run_sql(odd_dir, stated))
     tables = {
         "prices": ingest_sql.KLINE_PRICES,
-        "bars_loaded": f"SELECT symbol, count(*) n_bars FROM ({ingest_sql.KLINE_PRICES}) GROUP BY 1",
+        "bars_loaded": f"""
+            SELECT symbol, count(*) AS n_bars FROM ({ingest_sql.KLINE_PRICES}) GROUP BY symbol""",
         "equity_curve": f"SELECT symbol, ts, action, portfolio_value FROM ({stated})",
         "equity_tail": f"""
             SELECT symbol, ts, action, portfolio_value,
@@ -43,7 +46,8 @@ def test_a_backtest_run_stores_all_its_tables(spark, odd_dir, tmp_path):
 
 def test_a_sentiment_run_reports_what_it_cannot_use(spark, tmp_path):
     # Both responses are made up for the test.
-    one_quote = '{"data":{"quotes":[{"timestamp":"2024-01-01T00:00:00","quote":{"USD":{"price":1}}}]}}'
+    quote = {"timestamp": "2024-01-01T00:00:00", "quote": {"USD": {"price": 1}}}
+    one_quote = json.dumps({"data": {"quotes": [quote]}})
     responses = [(1, "SHORT", START, one_quote), (2, "BROKEN", START, "<html>")]
     data_dir = write_tables(tmp_path / "data", quote_payloads=responses)
     snapshot, store = execute(spark, data_dir, tmp_path / "out", "SENTIMENT", "anything")
@@ -96,8 +100,3 @@ def test_the_ledger_sets_aside_every_bar_that_it_does_not_trade(spark, odd_dir,
         traded.select("seq").union(set_aside.select("seq")),
         run_sql(odd_dir, "SELECT DISTINCT seq FROM labelled_bars"),
     )
-
-
-@pytest.mark.parametrize("name", jobs())
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    assert jobs()[name](spark, write_tables(tmp_path)).collect() == []

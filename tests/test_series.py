@@ -63,7 +63,8 @@ def test_pieces_stay_small_despite_a_shared_time_and_many_copies(spark, records,
 @pytest.mark.parametrize("kept", ["true", "id % 23 = 0 OR time > 90"])
 def test_look_back_reaches_across_short_and_emptied_pieces(series, rows, kept):
     def step(window):
-        return {"sum": F.sum("id").over(window.rowsBetween(-30, 0)), "lag": F.lag("id").over(window)}
+        trailing = window.rowsBetween(-30, 0)
+        return {"sum": F.sum("id").over(trailing), "lag": F.lag("id").over(window)}
 
     result = series.where(F.expr(kept)).look_back(30, step)
     assert_same_rows(result.rows, rows.where(kept).withColumns(step(plain_window())))
@@ -155,7 +156,9 @@ def test_asof_join(spark, rows, records, both_layouts, after):
         return (min if after else max)(others)[1] if others else None
 
     questions = frame(spark, asked * 2, "key string, asked long, n long")
-    joined = asof_join(questions, rows, ("asked", "n"), ("time", "id"), "m", on=["key"], after=after)
+    joined = asof_join(
+        questions, rows, ("asked", "n"), ("time", "id"), "m", on=["key"], after=after
+    )
     result = joined.select("key", "asked", "m.id").collect()
     assert len(result) == len(asked)
     assert set(result) == {(key, time, match(key, time)) for key, time, _ in asked}

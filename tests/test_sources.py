@@ -47,7 +47,7 @@ def test_why_candle_responses_are_rejected(spark):
         ],
         "bad_price": [
             f"[{candle()},{candle(close=close)}]"
-            for close in ('""', '"n/a"', '"1.5d"', '"0x1p3"', '"1,5"', '"null"', "true", "[1]", "{}")
+            for close in '""  "n/a"  "1.5d"  "0x1p3"  "1,5"  "null"  true  [1]  {}'.split()
         ],
         None: [
             " [ ]\n",
@@ -62,7 +62,11 @@ def test_why_candle_responses_are_rejected(spark):
 
 
 def test_the_sources_own_error_is_decoded(spark):
-    bodies = ['{"code":-1121,"msg":"sp\\u00e4ter \\"x\\""}', '{"code":"E7"}', '{"code":0,"msg":"ok"}']
+    bodies = [
+        '{"code":-1121,"msg":"sp\\u00e4ter \\"x\\""}',
+        '{"code":"E7"}',
+        '{"code":0,"msg":"ok"}',
+    ]
     rejects = columns(payloads.rejects(check_klines(responses(spark, bodies))), "payload_id")
     assert rejects["error_code"] == ["-1121", "E7", None]
     assert rejects["message"] == ['später "x"', None, None]
@@ -82,7 +86,8 @@ def test_fields_that_do_not_fit_their_type_become_null(spark):
 
 def test_why_quote_responses_are_rejected(spark):
     bad_times = ["2024-02-30T00:00:00", "2024-01-01T24:00:00", "2024-01-01T00:00:60", "2024-01-01"]
-    bad_times += ["2024-01-01 00:00:00", "2024-01-01T00:00:00+0200", "2024-01-01T00:00:00\n", 5, None]
+    bad_times += ["2024-01-01 00:00:00", "2024-01-01T00:00:00+0200", "2024-01-01T00:00:00\n"]
+    bad_times += [5, None]
     verdicts = {
         ("malformed", None): [*NOT_JSON, quotes(quote()) + "]}", '{"data":{"x":01,"quotes":[]}}'],
         ("no_quotes", None): [
@@ -95,7 +100,7 @@ def test_why_quote_responses_are_rejected(spark):
         ],
         ("bad_price", 1): [
             quotes(quote(), quote(dollars=dollars), quote(dollars="{}"))
-            for dollars in ("{}", "null", "7", "[]", '{"Price":1}', '{"price":"x"}', '{"price":true}')
+            for dollars in '{}  null  7  []  {"Price":1}  {"price":"x"}  {"price":true}'.split()
         ],
         (None, None): [
             quotes(),
@@ -143,7 +148,8 @@ def test_an_unknown_source_is_refused(spark, tmp_path):
 
 def test_responses_survive_a_landing_folder(spark, tmp_path):
     bodies = [None, "", " ", 'a "b"\\', "a\nb\r\nc\r", " \u0085\x00 ü 📈", "null"]
-    rows = [(n, "", datetime(2024, 3, 10, 2, 30, 0, 123_456), body) for n, body in enumerate(bodies)]
+    stored_at = datetime(2024, 3, 10, 2, 30, 0, 123_456)
+    rows = [(n, "", stored_at, body) for n, body in enumerate(bodies)]
     written = frame(spark, rows * 2, "kline_payloads")
     landing.write_landing(written, str(tmp_path), "klines")
     assert_same_rows(landing.read_landing(spark, str(tmp_path), "klines"), written)

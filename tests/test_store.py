@@ -16,7 +16,8 @@ def pairs(spark, **values):
 
 def test_replace_append_and_upsert(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    for rows, removed in [(pairs(spark, a=1, b=1, c=1), None), (pairs(spark, b=2), pairs(spark, b=0, c=0))]:
+    changes = [(pairs(spark, a=1, b=1, c=1), None), (pairs(spark, b=2), pairs(spark, b=0, c=0))]
+    for rows, removed in changes:
         with store.commit() as commit:
             commit.write(replaced=rows, appended=Append(rows), keyed=Upsert(rows, ["key"], removed))
 

@@ -22,7 +22,7 @@ from tests.rows import arrow_table, at, columns, frame, tuples
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Runs a job and kills it at its ``n``-th commit, just before or just after that takes effect."""
+    """Runs a job and stops it at its ``n``-th commit, just before or after that takes effect."""
 
     def run_until(job, n, *, after):
         add, commits = store_module._ManifestFolder.add, []
@@ -63,7 +63,9 @@ def apply(store, job, batch):
 )
 def test_rows_in_any_order_with_stops(spark, odd_dir, tmp_path, crash, job):
     rng = random.Random(3)
-    tables = {name: [(rng.randrange(3), row) for row in rows] for name, rows in odd_tables().items()}
+    tables = {
+        name: [(rng.randrange(3), row) for row in rows] for name, rows in odd_tables().items()
+    }
 
     def land(part):
         for name, rows in tables.items():
@@ -118,7 +120,8 @@ def test_downloads_that_come_again_change_nothing(spark, odd_dir):
     for batch in (responses.where("payload_id > 20"), responses, responses):
         apply(store, price_store.upsert_prices, batch)
     assert_same_rows(store.read("prices").drop("day"), expected(odd_dir, live.price_store_upsert))
-    rejected = [run_sql(odd_dir, sql) for sql in (ingest_sql.KLINE_REJECTS, ingest_sql.QUOTE_REJECTS)]
+    statements = (ingest_sql.KLINE_REJECTS, ingest_sql.QUOTE_REJECTS)
+    rejected = [run_sql(odd_dir, statement) for statement in statements]
     assert store.read("rejects").count() == sum(map(len, rejected))
 
 
@@ -166,7 +169,8 @@ def test_a_bar_repeated_in_the_next_batch_is_not_traded_again(spark):
     def feed(*bars):
         rows = [(seq, "A", at(hour), close, label, None) for seq, hour, close, label in bars]
         apply(store, accounts.trade_labels, frame(spark, rows, "labelled_bars"))
-        return store.read("accounts").select("n_bars", "n_stale", "n_fills", "portfolio_value").first()
+        account = store.read("accounts").first()
+        return account.n_bars, account.n_stale, account.n_fills, account.portfolio_value
 
     store = Store(spark)
     assert feed((1, 5, 2, "Bullish"), (2, 6, 4, None)) == (2, 0, 1, 2000)
