@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.running import Running
@@ -58,6 +58,7 @@ class Series:
         """Arrange ``rows`` as series, cutting the long ones. Runs one job that counts rows per key.
 
         Rows equal in ``keys`` and ``order`` are taken to be copies, and one of them is kept.
+        ``rows`` is evaluated up to three times, so materialize it first if that is costly.
         """
         identity = [*keys, *order]
 
@@ -293,17 +294,15 @@ def _find_long_series(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | No
     tasks = task_count(spark)
     setting = int(spark.conf.get(LONG_SERIES_ROWS, "0"))
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    totals = Observation()
-    longest = (
-        rows.groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg(F.count("*").alias("n_rows"))
-        .observe(totals, F.sum("n_rows").alias("n_rows"))
-        .orderBy(F.desc("n_rows"), "key_hash")
-        .take(min(2 * tasks, MAX_LONG_SERIES))
+    counts = dict(
+        rows.rollup(F.expr(key_hash).alias("key_hash"))
+        .count()
+        .orderBy(F.desc("count"), "key_hash")
+        .take(1 + min(2 * tasks, MAX_LONG_SERIES))
     )
-    share = totals.get["n_rows"] // tasks if longest else 0
+    share = counts.pop(None, 0) // tasks
     limit = setting or min(max(share, NEVER_CUT_UP_TO), ALWAYS_CUT_ABOVE)
-    sizes = {f"{value}L": n_rows for value, n_rows in longest if n_rows > limit}
+    sizes = {f"{value}L": n_rows for value, n_rows in counts.items() if n_rows > limit}
     if not sizes:
         return None, 0
     n_pieces = min(sum(sizes.values()) * PIECES_PER_TASK // max(limit, share), MAX_PIECES)
@@ -314,6 +313,7 @@ def _cut(rows: DataFrame, sort_columns: Sequence[str], n_pieces: int) -> DataFra
     """Number consecutive ranges of ``rows``.
 
     Spark may pick other range bounds each time it runs the plan, so the numbers are checkpointed.
+    Sorting the ranges now leaves little to do for the sorts of later windows.
     """
-    ranged = rows.repartitionByRange(n_pieces, *sort_columns)
+    ranged = rows.repartitionByRange(n_pieces, *sort_columns).sortWithinPartitions(*sort_columns)
     return materialize(ranged.withColumn(PIECE, F.spark_partition_id()))

@@ -46,14 +46,13 @@ class Upsert:
     removed: DataFrame | None = None
 
 
-class Store:
-    """The tables under ``path``, by default a new folder under ``spark.checkpoint.dir``."""
+class Tables:
+    """The tables under ``path`` as one manifest lists them."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, manifest: dict) -> None:
         self.spark = spark
-        self.path = path.rstrip("/") if path else new_folder(shared_folder(spark), "run")
-        self._manifests = _ManifestFolder(spark, f"{self.path}/_manifests")
-        self._manifest = self._manifests.newest() or {"version": 0, "tables": {}, "progress": {}}
+        self.path = path
+        self._manifest = manifest
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -75,14 +74,6 @@ class Store:
         rows = self._read_folders(table, table["folders"])
         return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED) if table["key"] else rows
 
-    @contextmanager
-    def commit(self) -> Iterator[Commit]:
-        """Collect writes, and make them visible if the block ends without an error."""
-        commit = Commit(self)
-        yield commit
-        self._manifests.add(commit._manifest)
-        self._manifest = commit._manifest
-
     def _read_folders(self, table: dict, folders: Sequence[dict]) -> DataFrame:
         """The rows of some of a table's folders; for a keyed table, the newest row of each key."""
         paths = [f"{self.path}/{folder['path']}" for folder in folders]
@@ -94,13 +85,27 @@ class Store:
         return ranked.where(F.col("_age") == 1).drop("_age")
 
 
-class Commit(Store):
-    """A store during a commit. Reads see the writes made so far."""
+class Store(Tables):
+    """The committed tables under ``path``, by default a new folder in ``spark.checkpoint.dir``."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        path = path.rstrip("/") if path else new_folder(shared_folder(spark), "run")
+        self._manifests = _ManifestFolder(spark, f"{path}/_manifests")
+        manifest = self._manifests.newest() or {"version": 0, "tables": {}, "progress": {}}
+        super().__init__(spark, path, manifest)
+
+    @contextmanager
+    def commit(self) -> Iterator[Commit]:
+        """Collect writes, and make them visible if the block ends without an error."""
+        draft = copy.deepcopy(self._manifest)
+        draft["version"] += 1
+        yield Commit(self.spark, self.path, draft)
+        self._manifests.add(draft)
+        self._manifest = draft
+
 
-    def __init__(self, store: Store) -> None:
-        self.spark, self.path = store.spark, store.path
-        self._manifest = copy.deepcopy(store._manifest)
-        self._manifest["version"] += 1
+class Commit(Tables):
+    """A store's tables during a commit. Reads see the writes made so far."""
 
     def write(self, **changes: DataFrame | Append | Upsert) -> None:
         """Write the named tables side by side. A plain DataFrame replaces its table."""

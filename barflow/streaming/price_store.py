@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.session import cached
+from barflow.session import cached, materialize
 from barflow.sources import payloads
 from barflow.sources.klines import check_klines, decode_candles
-from barflow.sources.store import Append, Commit, Store, Upsert
+from barflow.sources.store import Append, Commit, Tables, Upsert
 from barflow.streaming.lookups import unseen, value_range, with_day
 
 _PRICE_KEY = ("day", "source_name", "symbol", "ts")
@@ -27,29 +27,27 @@ def upsert_prices(batch: DataFrame, commit: Commit) -> None:
     by_source = {name: batch.where(F.col("source_name") == name) for name in payloads.DECODERS}
     identity = ["source_name", "payload_id"]
     seen = commit.read("payloads", batch.select(*identity).schema)
-    checked = payloads.check_sources(by_source)
-    with cached(unseen(checked, seen, "payload_id", "source_name")) as new:
-        sightings = payloads.downloaded_prices(new, "source_name", "stored_at")
-        incoming = (
-            payloads.newest_download(with_day(sightings), (*_PRICE_KEY, "payload_id"))
-            .withColumn("n_payloads", F.lit(1).cast("long"))
-            .withColumnRenamed("stored_at", "first_stored_at")
-        )
-        merged = (
-            incoming.unionByName(_stored_rows(commit, "prices", incoming, _PRICE_KEY))
-            .groupBy(*_PRICE_KEY)
-            .agg(
-                F.max_by("close", "payload_id").alias("close"),
-                F.max("payload_id").alias("payload_id"),
-                F.sum("n_payloads").alias("n_payloads"),
-                F.min("first_stored_at").alias("first_stored_at"),
-            )
-        )
-        commit.write(
-            prices=Upsert(merged, _PRICE_KEY),
-            rejects=Append(payloads.rejects(new, identity)),
-            payloads=Append(new.select(*identity)),
-        )
+    new = materialize(unseen(payloads.check_sources(by_source), seen, "payload_id", "source_name"))
+
+    sightings = with_day(payloads.downloaded_prices(new, "source_name", "stored_at"))
+    prices = (
+        payloads.newest_download(sightings, (*_PRICE_KEY, "payload_id"))
+        .withColumn("n_payloads", F.lit(1))
+        .withColumnRenamed("stored_at", "first_stored_at")
+    )
+    if "prices" in commit.table_names:
+        prices = prices.unionByName(_stored_rows(commit, "prices", sightings, _PRICE_KEY))
+    merged = prices.groupBy(*_PRICE_KEY).agg(
+        F.max_by("close", "payload_id").alias("close"),
+        F.max("payload_id").alias("payload_id"),
+        F.sum("n_payloads").alias("n_payloads"),
+        F.min("first_stored_at").alias("first_stored_at"),
+    )
+    commit.write(
+        prices=Upsert(merged, _PRICE_KEY),
+        rejects=Append(new.where(F.col("reason").isNotNull()).drop("prices")),
+        payloads=Append(new.select(*identity)),
+    )
 
 
 def upsert_candles(batch: DataFrame, commit: Commit) -> None:
@@ -57,20 +55,19 @@ def upsert_candles(batch: DataFrame, commit: Commit) -> None:
 
     A candle is replaced as a whole by one from a higher ``payload_id``, whichever arrives first.
     """
-    with cached(check_klines(batch)) as checked:
-        candles = with_day(decode_candles(checked))
-        incoming = candles.select(*_CANDLE_KEY, *_CANDLE_VALUES, "position")
-        stored = _stored_rows(commit, "candles", incoming, _CANDLE_KEY)
-        contenders = incoming.unionByName(stored.withColumn("position", F.lit(-1)))
+    with cached(check_klines(batch).drop("prices")) as checked:
+        decoded = with_day(decode_candles(checked))
+        contenders = decoded.select(*_CANDLE_KEY, *_CANDLE_VALUES, "position")
+        if "candles" in commit.table_names:
+            stored = _stored_rows(commit, "candles", decoded, _CANDLE_KEY)
+            contenders = contenders.unionByName(stored, allowMissingColumns=True)
         commit.write(
             candles=Upsert(payloads.newest_download(contenders, _CANDLE_KEY), _CANDLE_KEY),
             rejects=Upsert(payloads.rejects(checked), ["payload_id"]),
         )
 
 
-def _stored_rows(store: Store, name: str, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def _stored_rows(store: Tables, name: str, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a table that have the key of an ``incoming`` row."""
-    if name not in store.table_names:
-        return incoming.limit(0)
     nearby = store.read(name).where(F.col("day").between(*value_range(incoming, "day")))
     return nearby.join(incoming.select(*key).distinct(), list(key), "left_semi")

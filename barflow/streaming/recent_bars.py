@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.sources.store import Store, Upsert
+from barflow.sources.store import Tables, Upsert
 from barflow.streaming.lookups import of_symbols_in
 
 _SCHEMA = "symbol string, bars array<struct<ts: timestamp_ntz, seq: long, close: double>>"
 
 
-def recall(store: Store, ticks: DataFrame) -> DataFrame:
+def recall(store: Tables, ticks: DataFrame) -> DataFrame:
     """The stored bars of the symbols that ``ticks`` has."""
     stored = of_symbols_in(ticks, store.read("recent_bars", _SCHEMA))
     return stored.select("symbol", F.inline("bars"))

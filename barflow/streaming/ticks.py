@@ -16,7 +16,7 @@ from barflow.operators.quality import is_late
 from barflow.operators.series import Series
 from barflow.operators.signals import threshold_signals
 from barflow.session import cached
-from barflow.sources.store import Append, Commit, Store, Upsert
+from barflow.sources.store import Append, Commit, Tables, Upsert
 from barflow.streaming import recent_bars
 from barflow.streaming.lookups import unseen
 
@@ -35,7 +35,7 @@ def route_ticks(batch: DataFrame, commit: Commit) -> None:
         commit.write(**{name: Append(new.where(F.col("route") == name)) for name in ROUTES})
 
 
-def routed_ticks(store: Store) -> DataFrame:
+def routed_ticks(store: Tables) -> DataFrame:
     """Everything that :func:`route_ticks` has stored."""
     return union_all(store.read(name, _ROUTED) for name in ROUTES)
 
