@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.operators.cutting import PIECE
 from barflow.operators.frames import latest_rows
-from barflow.operators.series import CARRY, PIECE, Series
+from barflow.operators.series import CARRY, Series
 
 # Takes the earlier and the later steps, one per column of each array. It must be associative.
 Compose = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]

@@ -19,21 +19,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.operators.cutting import PIECE, Cutting, find_long_series
 from barflow.operators.running import Running
-from barflow.session import materialize, task_count
+from barflow.session import materialize
 
-# Series with more rows than this setting are cut into pieces. If it is not set, the limit is one
-# task's share of all rows, kept within these bounds.
-LONG_SERIES_ROWS = "spark.barflow.longSeriesRows"
-NEVER_CUT_UP_TO = 100_000
-ALWAYS_CUT_ABOVE = 2_000_000
-
-# These two bound everything that this module collects or broadcasts, whatever the input size.
-MAX_LONG_SERIES = 50_000
-MAX_PIECES = 200_000
-PIECES_PER_TASK = 8
-
-PIECE = "_piece"
 CARRY = "_carry"
 
 WindowStep = Callable[[WindowSpec], Mapping[str, Column]]
@@ -48,8 +37,7 @@ class Series:
     order: tuple[str, ...]
     descending: bool = False
     pieces: DataFrame | None = None
-    n_pieces: int = 0
-    is_long: Column | None = None
+    cutting: Cutting | None = None
 
     @classmethod
     def of(
@@ -60,22 +48,21 @@ class Series:
         Rows equal in ``keys`` and ``order`` are taken to be copies, and one of them is kept.
         ``rows`` is evaluated up to three times, so materialize it first if that is costly.
         """
-        identity = [*keys, *order]
-
-        def distinct(part: DataFrame) -> DataFrame:
-            return part.dropDuplicates(identity) if has_copies else part
-
-        is_long, n_pieces = _find_long_series(rows, keys)
-        if is_long is None:
-            return cls.bounded(distinct(rows.repartition(*keys)), keys, order)
-        # Short series shed their copies after their only shuffle. Long ones shed them first,
-        # because the copies of a single row could fill a task.
-        return replace(
-            cls.bounded(distinct(rows.where(~is_long).repartition(*keys)), keys, order),
-            pieces=_cut(distinct(rows.where(is_long)), identity, n_pieces),
-            n_pieces=n_pieces,
-            is_long=is_long,
-        )
+        cutting = find_long_series(rows, keys)
+        series = cls.bounded(rows.where(~cutting.is_long) if cutting else rows, keys, order)
+        if has_copies:
+            # Sorted for the windows to come, the copies in a short series already lie together.
+            window = series.window(keys)
+            is_copy = F.row_number().over(window) > F.rank().over(window)
+            marked = series.whole.withColumn("_copy", is_copy)
+            series = replace(series, whole=marked.where(~F.col("_copy")).drop("_copy"))
+        if cutting is None:
+            return series
+
+        # Long series shed their copies before they are cut, as those of one row could fill a task.
+        identity, long = [*keys, *order], rows.where(cutting.is_long)
+        pieces = cutting.cut(long.dropDuplicates(identity) if has_copies else long, identity)
+        return replace(series, pieces=pieces, cutting=cutting)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
@@ -141,18 +128,19 @@ class Series:
         keys = (*self.keys, *within)
         pieces = None
         if self.pieces is not None:
-            pieces = _cut(self.pieces.drop(PIECE), [*keys, *order], self.n_pieces)
+            pieces = self.cutting.cut(self.pieces.drop(PIECE), [*keys, *order])
         return replace(self, keys=keys, order=order, descending=False, pieces=pieces)
 
     def attach(self, table: DataFrame) -> Series:
         """Left-join ``table``, which has at most one row per series.
 
-        Only its rows for the long series are broadcast, so at most ``MAX_LONG_SERIES``.
+        Only its rows for the long series are broadcast, so at most ``cutting.MAX_LONG_SERIES``.
         """
         keys = list(self.keys)
         pieces = None
         if self.pieces is not None:
-            pieces = self.pieces.join(F.broadcast(table.where(self.is_long)), keys, "left")
+            of_long_series = table.where(self.cutting.is_long)
+            pieces = self.pieces.join(F.broadcast(of_long_series), keys, "left")
         return replace(self, whole=self.whole.join(table, keys, "left"), pieces=pieces)
 
     def look_back(self, reach: int, *steps: WindowStep) -> Series:
@@ -243,7 +231,7 @@ class Series:
     def with_carry(self, carries: DataFrame) -> DataFrame:
         """The pieces' rows with the ``CARRY`` column that ``carries`` holds for their piece.
 
-        ``carries`` may list only pieces that touch a cut, so at most twice ``MAX_PIECES`` rows.
+        ``carries`` may list only pieces that touch a cut, so two rows per cut at most.
         """
         address = F.struct(*self.piece_keys)
         table = materialize(carries.select(address.alias("_address"), CARRY))
@@ -282,38 +270,3 @@ class Series:
             .withColumn(PIECE, F.explode(F.array_except("_following", F.array(PIECE))))
             .drop("_from_end", "_following")
         )
-
-
-def _find_long_series(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
-    """A test for the keys of the series to cut, if any, and the number of pieces to cut them in.
-
-    Only the longest series, twice as many as there are tasks, can exceed half a task's share of
-    the rows. Keys are told apart by hash, which covers nulls; a clash only cuts one series more.
-    """
-    spark = rows.sparkSession
-    tasks = task_count(spark)
-    setting = int(spark.conf.get(LONG_SERIES_ROWS, "0"))
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = dict(
-        rows.rollup(F.expr(key_hash).alias("key_hash"))
-        .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .take(1 + min(2 * tasks, MAX_LONG_SERIES))
-    )
-    share = counts.pop(None, 0) // tasks
-    limit = setting or min(max(share, NEVER_CUT_UP_TO), ALWAYS_CUT_ABOVE)
-    sizes = {f"{value}L": n_rows for value, n_rows in counts.items() if n_rows > limit}
-    if not sizes:
-        return None, 0
-    n_pieces = min(sum(sizes.values()) * PIECES_PER_TASK // max(limit, share), MAX_PIECES)
-    return F.expr(f"{key_hash} IN ({', '.join(sizes)})"), max(n_pieces, 2)
-
-
-def _cut(rows: DataFrame, sort_columns: Sequence[str], n_pieces: int) -> DataFrame:
-    """Number consecutive ranges of ``rows``.
-
-    Spark may pick other range bounds each time it runs the plan, so the numbers are checkpointed.
-    Sorting the ranges now leaves little to do for the sorts of later windows.
-    """
-    ranged = rows.repartitionByRange(n_pieces, *sort_columns).sortWithinPartitions(*sort_columns)
-    return materialize(ranged.withColumn(PIECE, F.spark_partition_id()))

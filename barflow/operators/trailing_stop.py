@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.signals import wants_market
+from barflow.operators.cutting import PIECE
 from barflow.operators.portfolio import INITIAL_CASH, require_cash
-from barflow.operators.series import PIECE, Series
+from barflow.operators.series import Series
 
 # A close must be below the stop level by more than this, relatively, to trigger it.
 STOP_TOLERANCE = 1e-12

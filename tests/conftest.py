@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from barflow.operators.series import LONG_SERIES_ROWS
+from barflow.operators.cutting import LONG_SERIES_ROWS
 from barflow.session import CHECKPOINT_DIR, build_session
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables

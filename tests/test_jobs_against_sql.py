@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barflow.operators.series import LONG_SERIES_ROWS
+from barflow.operators.cutting import LONG_SERIES_ROWS
 from barflow.plans.catalogue import jobs
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import write_tables

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barflow.operators import running, scans
+from barflow.operators import cutting, running, scans
 from barflow.operators.asof import asof_join
-from barflow.operators.series import PIECE, Series
+from barflow.operators.cutting import PIECE
+from barflow.operators.series import Series
 from tests.comparison import assert_same_rows
 from tests.rows import columns, frame, tuples
 
@@ -52,6 +53,14 @@ def test_short_series_are_not_cut(rows):
     assert Series.of(rows, ["key"], ["time", "id"]).pieces is None
 
 
+@pytest.mark.parametrize(("hot_rows", "is_cut"), [(100_000, False), (2_000_001, True)])
+def test_the_default_limit(spark, hot_rows, is_cut):
+    keys = spark.range(hot_rows + 50).select(F.greatest("id", F.lit(hot_rows - 1)).alias("key"))
+    found = cutting.find_long_series(keys, ["key"])
+    assert (found is not None) == is_cut
+    assert found is None or keys.where(found.is_long).count() == hot_rows
+
+
 def test_pieces_stay_small_despite_a_shared_time_and_many_copies(spark, records, cut_above):
     cut_above(20)
     series = Series.of(frame(spark, records + records[:1] * 500, SCHEMA), ["key"], ["time", "id"])
