@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import finite, is_price, simple_return
 from barflow.functions.times import DAY, HOUR, elapsed, floor_time
-from barflow.operators.frames import latest_rows, require_columns
+from barflow.operators import running
+from barflow.operators.frames import FEW_ROWS, latest_rows, require_columns
 from barflow.operators.series import Series
 
 # The columns that identify a bar.
@@ -65,6 +66,8 @@ def latest_bars(ticks: DataFrame, n: int = 100, symbols: Sequence[str] | None =
     order = _order(ticks)
     if symbols is not None:
         ticks = ticks.where(F.col("symbol").isin(*symbols))
+    if n > FEW_ROWS:
+        return tail(Series.of(ticks, ["symbol"], order), n)
     return latest_rows(ticks.dropDuplicates(["symbol", *order]), n, order=order)
 
 
@@ -120,4 +123,7 @@ def daily_returns(ticks: DataFrame) -> DataFrame:
 
 def tail(series: Series, n: int = 5) -> DataFrame:
     """The last ``n`` rows of every series, with ``recency`` counting from 1 for the newest."""
-    return series.each(lambda rows: latest_rows(rows, n, series.keys, series.order))
+    if n <= FEW_ROWS:
+        return series.each(lambda rows: latest_rows(rows, n, series.keys, series.order))
+    latest = series.reversed().running(recency=running.count()).where(F.col("recency") <= n)
+    return latest.with_columns(recency=F.col("recency").cast("int")).rows

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+FEW_ROWS = 1000
+
 
 def require_columns(present: Sequence[str], *required: str) -> None:
     """Raise ``ValueError`` unless all ``required`` column names are ``present``."""
@@ -47,8 +50,8 @@ def latest_rows(
 ) -> DataFrame:
     """The last ``n`` rows per key, with ``recency`` counting from 1 for the newest.
 
-    For ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, each task keeps only its own
-    last ``n`` before the shuffle, so a busy key costs no more than any other.
+    For ``n`` up to ``FEW_ROWS``, each task keeps only its own last ``n`` before the shuffle, so a
+    busy key costs no more than any other.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("recency", F.row_number().over(newest_first))

@@ -11,7 +11,6 @@ panel of symbols, and orders are added until the panel's results are good enough
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import varies
 from barflow.operators import running
+from barflow.operators.frames import no_rows
 from barflow.operators.series import Series
 from barflow.session import materialize, task_count
 
@@ -42,20 +42,22 @@ def nearest_symbols(returns: DataFrame, tolerance: float = 0.05, recall: float =
     The search ends when the share ``recall`` of the panel is within ``tolerance`` of its best
     possible correlation. A market that fits one stretch is searched exactly.
     """
+    if tolerance <= 0 or recall > 1:
+        raise ValueError("The search needs a positive tolerance and a recall of at most 1.")
     points = materialize(_complete_histories(materialize(returns.drop("close"))))
     n_points = points.count()
     if n_points <= SYMBOLS_PER_STRETCH:
         return _search(points, n_points, seeds=[0])
 
     attainable = materialize(_exact_for_panel(points))
-    found = []
-    for start in itertools.count(0, ORDERS_PER_PASS):
-        matches = _search(points, n_points, range(start, start + ORDERS_PER_PASS))
-        best = materialize(_best_matches(matches.unionByName(*found) if found else matches))
-        good = F.col("correlation") >= F.col("attainable") - tolerance
-        if best.join(attainable, "symbol").select(F.avg(good.cast("int"))).first()[0] >= recall:
-            return best
-        found = [best]
+    is_good = F.col("correlation") >= F.col("attainable") - tolerance
+    best, n_orders, panel_recall = no_rows(points.sparkSession, _MATCH_SCHEMA), 0, -1.0
+    while panel_recall < recall:
+        matches = _search(points, n_points, range(n_orders, n_orders + ORDERS_PER_PASS))
+        best = materialize(_best_matches(best.unionByName(matches)))
+        n_orders += ORDERS_PER_PASS
+        panel_recall = best.join(attainable, "symbol").agg(F.avg(is_good.cast("int"))).first()[0]
+    return best
 
 
 def _complete_histories(returns: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.cutting import PIECE
-from barflow.operators.frames import latest_rows
+from barflow.operators.frames import latest_rows, union_all
 from barflow.operators.series import CARRY, Series
+from barflow.session import materialize
 
 # Takes the earlier and the later steps, one per column of each array. It must be associative.
 Compose = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
@@ -29,17 +30,16 @@ _POSITION = "_position"
 def compose_earlier(series: Series, name: str, step: Sequence[Column], compose: Compose) -> Series:
     """Add the array ``name``: the composed steps of all earlier rows, null on the first row."""
     stepped = series.with_columns(**{_STEP: F.array(*step).cast("array<double>")})
-
-    def scan(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        return _scan(rows, series.window(partition), compose).withColumnRenamed(_STEP, name)
-
-    whole = scan(stepped.whole, series.keys)
-    if series.pieces is None:
-        return replace(series, whole=whole)
-
-    carries = _scan(_compose_pieces(stepped, compose), series.piece_window(), compose)
-    carries = carries.withColumnRenamed(_STEP, CARRY).where(F.col(CARRY).isNotNull())
-    return replace(series, whole=whole, pieces=scan(stepped.with_carry(carries), series.piece_keys))
+    scanned = replace(stepped, whole=_scan(stepped.whole, series.window(series.keys), compose))
+    if series.pieces is not None:
+        # Each piece is led by one extra row, whose step stands for all the pieces before it.
+        earlier_pieces = _scan(_compose_pieces(stepped, compose), series.piece_window(), compose)
+        leaders = materialize(earlier_pieces.where(F.col(_STEP).isNotNull()))
+        led = union_all([stepped.pieces.withColumn("_own", F.lit(True)), leaders])
+        leader_first = Window.partitionBy(*series.piece_keys).orderBy("_own", *series.ordering())
+        pieces = _scan(led, leader_first, compose).where("_own").drop("_own")
+        scanned = replace(scanned, pieces=pieces)
+    return scanned.map(lambda rows: rows.withColumnRenamed(_STEP, name))
 
 
 def compose_all(series: Series, name: str, step: Sequence[Column], compose: Compose) -> DataFrame:
@@ -101,51 +101,40 @@ def _reduce(
     )
 
     def last_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _scan_batches(batches, compose, own_row=True):
-            yield batch.filter(batch["_is_last"]).drop_columns("_is_last")
+        for batch, composed in _compose_batches(batches, compose):
+            is_last = batch["_is_last"].to_numpy(zero_copy_only=False)
+            result = _with_steps(batch, composed[:, 1:], is_last)
+            yield result.filter(is_last).drop_columns("_is_last")
 
     return numbered.mapInArrow(last_rows, rows.select(*keys, _STEP).schema.toNullable())
 
 
 def _scan(rows: DataFrame, window: WindowSpec, compose: Compose) -> DataFrame:
     """Replace each row's step by the composition of the steps before it in ``window``."""
+
+    def earlier_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, composed in _compose_batches(batches, compose):
+            yield _with_steps(batch, composed[:, :-1], batch[_POSITION].to_numpy() > 1)
+
     numbered = rows.withColumn(_POSITION, F.row_number().over(window))
-    return numbered.mapInArrow(
-        lambda batches: _scan_batches(batches, compose, own_row=False),
-        rows.drop(CARRY).schema.toNullable(),
-    )
+    return numbered.mapInArrow(earlier_steps, rows.schema.toNullable())
 
 
-def _scan_batches(
-    batches: Iterator[pa.RecordBatch], compose: Compose, own_row: bool
-) -> Iterator[pa.RecordBatch]:
-    """Scan rows that arrive sorted and numbered by a window, many series to a batch."""
-    unfinished = None
+def _compose_batches(
+    batches: Iterator[pa.RecordBatch], compose: Compose
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Compose the steps up to each row. Rows come sorted and numbered, many series to a batch.
+
+    Each result starts with an extra column for the row before the batch, whose series may go on.
+    """
+    composed = None
     for batch in batches:
-        steps = _to_matrix(batch[_STEP])
-        position = batch[_POSITION].to_numpy() - 1
-
-        # What precedes the first row of a stretch: a carry from other pieces, or the last batch.
-        earlier, has_earlier = np.zeros_like(steps), np.zeros(len(position), dtype=bool)
-        if CARRY in batch.schema.names:
-            has_earlier = (position == 0) & batch[CARRY].is_valid().to_numpy(zero_copy_only=False)
-            if has_earlier.any():
-                earlier[:, has_earlier] = _to_matrix(batch[CARRY].filter(has_earlier))
-        if position[0] > 0:
-            earlier[:, 0], has_earlier[0] = unfinished, True
-        steps[:, has_earlier] = compose(earlier[:, has_earlier], steps[:, has_earlier])
-
-        depth = np.minimum(position, np.arange(len(position)))
-        composed = _compose_prefixes(steps, depth, compose)
-        unfinished = composed[:, -1]
-        if own_row:
-            result = _to_lists(composed, np.ones(len(position), dtype=bool))
-        else:
-            shifted = np.where(depth > 0, np.roll(composed, 1, axis=1), earlier)
-            result = _to_lists(shifted, has_earlier | (depth > 0))
-
-        names = [name for name in batch.schema.names if name not in (_POSITION, CARRY)]
-        yield pa.record_batch({name: result if name == _STEP else batch[name] for name in names})
+        steps = batch[_STEP].flatten().to_numpy().reshape(len(batch), -1).T
+        before = steps[:, :1] if composed is None else composed[:, -1:]
+        n_earlier = np.concatenate([[0], batch[_POSITION].to_numpy() - 1])
+        depth = np.minimum(n_earlier, np.arange(len(n_earlier)))
+        composed = _compose_prefixes(np.hstack([before, steps]).copy(order="C"), depth, compose)
+        yield batch, composed
 
 
 def _compose_prefixes(steps: np.ndarray, depth: np.ndarray, compose: Compose) -> np.ndarray:
@@ -158,10 +147,9 @@ def _compose_prefixes(steps: np.ndarray, depth: np.ndarray, compose: Compose) ->
     return steps
 
 
-def _to_matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1).T.copy()
-
-
-def _to_lists(matrix: np.ndarray, present: np.ndarray) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum(present) * len(matrix)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.T[present].ravel(), mask=pa.array(~present))
+def _with_steps(batch: pa.RecordBatch, steps: np.ndarray, present: np.ndarray) -> pa.RecordBatch:
+    """The batch without its numbering, and with other ``steps``: null unless ``present``."""
+    offsets = np.concatenate([[0], np.cumsum(present) * len(steps)]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, steps.T[present].ravel(), mask=pa.array(~present))
+    names = [name for name in batch.schema.names if name != _POSITION]
+    return pa.record_batch({name: lists if name == _STEP else batch[name] for name in names})

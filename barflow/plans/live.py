@@ -5,6 +5,8 @@ Run one again with the same ``output`` to go on after a stop, or to take in rows
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.sources.payloads import read_payloads, tag_sources
@@ -35,10 +37,15 @@ def feature_store_refresh(
     return store.read("features").drop("day")
 
 
-def backtest_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extend the crossover backtest week by week from stored state, without replaying history."""
+def backtest_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, until: str = "9999-12-31"
+) -> DataFrame:
+    """Extend the crossover backtest week by week from stored state, without replaying history.
+
+    A stored week is final, so a recurring run should give a day of the last full week as ``until``.
+    """
     store = Store(spark, output)
-    accounts.resume_backtest(read_ticks(spark, data_dir), store)
+    accounts.resume_backtest(read_ticks(spark, data_dir), store, date.fromisoformat(until))
     return accounts.weekly_results(store)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barflow.functions.sentiment import label_action
 from barflow.functions.times import week_start
 from barflow.operators import running
-from barflow.operators.bars import priced_bars, priced_ticks, tail
+from barflow.operators.bars import BAR, priced_bars, priced_ticks, tail
 from barflow.operators.features import LONG_WINDOW
 from barflow.operators.frames import union_all
 from barflow.operators.portfolio import INITIAL_CASH, exchange_rate, positions
@@ -62,18 +62,13 @@ def trade_labels(batch: DataFrame, commit: Commit) -> None:
     commit.write(accounts=Upsert(advanced, ["symbol"]))
 
 
-def resume_backtest(ticks: DataFrame, store: Store, until: date | None = None) -> None:
-    """Run the crossover backtest for each calendar week that ``store`` does not have yet.
-
-    A stored week is final, so leave weeks that are still filling for later: ``until`` is the Monday
-    of the last week to run.
-    """
-    ticks = priced_ticks(ticks).select("symbol", "ts", "seq", "close")
+def resume_backtest(ticks: DataFrame, store: Store, until: date = date.max) -> None:
+    """Run the crossover backtest for each week up to that of ``until`` which ``store`` lacks."""
+    ticks = priced_ticks(ticks).select(*BAR, "close")
     monday = week_start(F.col("ts"))
-    for week, first_seq, last_seq in sorted(
-        ticks.groupBy(monday).agg(F.min("seq"), F.max("seq")).collect()
-    ):
-        if week.isoformat() > store.progress.get("week", "") and week <= (until or date.max):
+    weeks = ticks.groupBy(monday).agg(F.min("seq"), F.max("seq")).collect()
+    for week, first_seq, last_seq in sorted(weeks):
+        if week.isoformat() > store.progress.get("week", "") and week <= until:
             # The range of seq adds nothing to the filter, but lets the scan skip files.
             in_week = ticks.where((monday == week) & F.col("seq").between(first_seq, last_seq))
             with store.commit() as commit:

@@ -125,6 +125,13 @@ def test_latest_bars_of_chosen_symbols(spark):
     assert tuples(latest.select("recency", "close")) == [(1, 6), (2, 5)]
 
 
+def test_more_latest_bars_than_spark_can_rank_before_a_shuffle(spark, both_layouts):
+    ticks = hourly_ticks(spark, range(1100))
+    latest = columns(bars.latest_bars(ticks.union(ticks), 1001), "recency")
+    assert latest["recency"] == list(range(1, 1002))
+    assert latest["seq"] == list(range(1099, 98, -1))
+
+
 @pytest.mark.parametrize("arrange", [bars.price_series, bars.priced_bars, bars.interval_closes])
 def test_input_without_a_close_is_refused(spark, arrange):
     with pytest.raises(ValueError, match="'close'"):

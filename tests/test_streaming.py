@@ -146,6 +146,7 @@ def test_an_hour_closes_once_ten_minutes_after_its_end(spark):
         return tuples(store.read("bars").select("hour_start", "open", "close", "n_ticks"))
 
     store = Store(spark)
+    assert feed((1, 30, 30)) == []
     assert feed((1, 30, 30), (2, 10, 69)) == []
     assert feed((2, 10, 69), (3, 59, 70), (4, 70, 70)) == [(at(0), 2, 1, 2)]
     assert feed((3, 59, 70), (4, 70, 70), (5, 20, 21)) == [(at(0), 2, 1, 2)]
