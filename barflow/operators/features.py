@@ -7,6 +7,7 @@ warm-up; filtering afterwards keeps it but reads the whole history.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -17,24 +18,58 @@ from barflow.operators import running
 from barflow.operators.asof import OTHER, interleave
 from barflow.operators.bars import priced_ticks
 from barflow.operators.scans import greatest_earlier
-from barflow.operators.series import Series
+from barflow.operators.series import Series, WindowStep
 
 FEATURE_WINDOW = 5
 SHORT_WINDOW = 5
 LONG_WINDOW = 20
 
+# Moving averages add up blocks of closes whose lengths are the powers of this.
+_BLOCK_BASE = 5
 
-def _over_full_frame(statistic: Column, bars: WindowSpec, n: int) -> Column:
-    """Spark aggregates whatever part of a frame exists, so incomplete frames are blanked here."""
+
+def _require_window(n: int) -> None:
     if n < 1:
         raise ValueError(f"A window needs at least one bar, not {n}.")
+
+
+def _over_full_frame(statistic: Column, bars: WindowSpec, n: int) -> Column:
+    """Spark aggregates whatever part of a frame exists, so incomplete frames are blanked here."""
+    _require_window(n)
     frame = bars.rowsBetween(1 - n, 0)
     return F.when(F.count("close").over(frame) == n, statistic.over(frame))
 
 
-def trailing_mean(bars: WindowSpec, n: int) -> Column:
-    """The mean of the last ``n`` closes; null unless all of them are there."""
-    return _over_full_frame(F.sum("close"), bars, n) / n
+def moving_average_steps(**lengths: int) -> list[WindowStep]:
+    """Window steps that add, under each name, the mean of that many closes if all are there.
+
+    A sliding frame would add up all its closes anew for every bar. Instead, each step sums blocks
+    ``_BLOCK_BASE`` times as long as the last did, and a mean takes as many blocks of each size as
+    the digits of its length say. Its cost so grows only with the logarithm of that length.
+    """
+    _require_window(min(lengths.values()))
+    longest = max(lengths.values())
+
+    def step(size: int, bars: WindowSpec) -> dict[str, Column]:
+        block = F.col("close" if size == 1 else "_block_sum")
+        block_before = cache(lambda back: F.lag(block, back).over(bars) if back else block)
+
+        def blocks(start: int, stop: int) -> Column:
+            return sum(map(block_before, range(start, stop, size)), F.lit(0.0))
+
+        next_size, columns = size * _BLOCK_BASE, {}
+        for name, n in lengths.items():
+            if n >= size:
+                total = blocks(n % size, n % next_size) + (F.col(name) if size > 1 else 0)
+                columns[name] = total if n >= next_size else total / n
+        if next_size <= longest:
+            columns["_block_sum"] = blocks(0, next_size)
+        return columns
+
+    sizes = [1]
+    while sizes[-1] * _BLOCK_BASE <= longest:
+        sizes.append(sizes[-1] * _BLOCK_BASE)
+    return [partial(step, size) for size in sizes]
 
 
 def trailing_std(bars: WindowSpec, n: int) -> Column:
@@ -51,7 +86,7 @@ def feature_columns(bars: WindowSpec, window: int = FEATURE_WINDOW) -> dict[str,
     """The three features of a bar. The deviation is of prices, not of returns."""
     return {
         "returns": bar_return(bars),
-        "rolling_mean": trailing_mean(bars, window),
+        "rolling_mean": _over_full_frame(F.sum("close"), bars, window) / window,
         "rolling_std": trailing_std(bars, window),
     }
 

@@ -147,13 +147,17 @@ class Series:
         """Add window columns that depend on their own row and at most ``reach`` rows before it.
 
         Each step maps the series' window to new columns and may use those of the steps before.
-        ``reach`` must cover all steps together.
+        ``reach`` must cover all steps together. New columns named with a leading underscore are
+        scratch, and are dropped at the end.
         """
 
         def compute(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+            window, scratch = self.window(partition), []
             for step in steps:
-                rows = rows.withColumns(dict(step(self.window(partition))))
-            return rows
+                columns = dict(step(window))
+                rows = rows.withColumns(columns)
+                scratch += [name for name in columns if name.startswith("_")]
+            return rows.drop(*scratch) if scratch else rows
 
         whole = compute(self.whole, self.keys)
         if self.pieces is None:

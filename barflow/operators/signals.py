@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barflow.functions.sentiment import LABELS, label_action, scheduled_label
 from barflow.functions.signals import realised_direction, regime, regime_signal, threshold_rule
 from barflow.operators import running
-from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW, trailing_mean
+from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW, moving_average_steps
 from barflow.operators.scans import compose_earlier
 from barflow.operators.series import Series
 
@@ -24,7 +24,7 @@ def crossover_signals(series: Series, short: int = SHORT_WINDOW, long: int = LON
     """
     signalled = series.look_back(
         max(short, long),
-        lambda bars: {"short_ma": trailing_mean(bars, short), "long_ma": trailing_mean(bars, long)},
+        *moving_average_steps(short_ma=short, long_ma=long),
         lambda _: {"regime": regime(F.col("short_ma"), F.col("long_ma"))},
         lambda bars: {"previous_regime": F.lag("regime", 1, 0).over(bars)},
     )

@@ -131,7 +131,7 @@ def _trade_crossovers(bars: Series, settings: Sequence[Row], *by: str) -> DataFr
     }
     signalled = bars.look_back(
         max(lengths),
-        lambda window: {f"mean_{n}": features.trailing_mean(window, n) for n in lengths},
+        *features.moving_average_steps(**{f"mean_{n}": n for n in lengths}),
         lambda _: regimes,
         lambda window: {f"previous_{name}": F.lag(name, 1, 0).over(window) for name in regimes},
     )

@@ -66,6 +66,17 @@ def test_crossovers_signal_after_warm_up_and_again_after_a_tie(spark):
     assert result["signal"] == [None, None, "buy", None, None, "buy", "sell", None, "buy"]
 
 
+def test_moving_averages_of_any_length(spark, both_layouts):
+    closes = [None if n == 40 else math.sin(n) + 2 for n in range(200)]
+    lengths = {f"mean_{n}": n for n in (1, 2, 5, 6, 24, 25, 26, 130, 159, 10_000)}
+    steps = features.moving_average_steps(**lengths)
+    result = columns(series_of(spark, closes).look_back(9_999, *steps))
+    assert list(result)[4:] == list(lengths)
+    for name, n in lengths.items():
+        windows = (closes[end - n : end] if end >= n else [None] for end in range(1, 201))
+        assert result[name] == [None if None in w else approx(sum(w) / n) for w in windows]
+
+
 def test_warm_ups_stack(spark):
     rising = series_of(spark, range(1, 31))
     for series, first_signal in [(rising, 19), (features.rolling_features(rising), 23)]:
