@@ -37,6 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     sentiment = add_command("sentiment", "Do a whole sentiment run.", runs.run, mode="sentiment")
     sentiment.add_argument("source", nargs="?", help="ignored; this run always reads quotes")
+    for run in (backtest, sentiment):
+        run.add_argument("--symbols", nargs="+", help="default: every symbol")
+        run.add_argument("--bar-limit", type=int, help="latest bars to use; default: all")
 
     for name, job in jobs().items():
         _add_options(add_command(name, job.__doc__.splitlines()[0], job), job)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import backtests, charts, requests
-from barflow.operators.bars import price_series
+from barflow.operators.bars import latest_bars, price_series
 from barflow.operators.frames import latest_rows
 from barflow.plans.ingest import load_prices
 from barflow.session import cached, materialize
@@ -23,10 +25,15 @@ def run(
     mode: str,
     source: str | None = None,
     output: str | None = None,
+    *,
+    symbols: Sequence[str] | None = None,
+    bar_limit: int | None = None,
 ) -> DataFrame:
     """Do one whole run and return its main table. ``mode`` and ``source`` may be in any case.
 
-    Every run stores ``prices``, ``rejects`` and ``bars_loaded``. All its tables appear together.
+    It covers the whole history of every symbol, unless it is narrowed to some ``symbols`` or to the
+    latest ``bar_limit`` bars of each. Every run stores ``prices``, ``rejects`` and ``bars_loaded``,
+    and all its tables appear together.
 
     * ``backtest`` reads ``source``, by default quotes. It adds ``report``, ``chart``,
       ``equity_curve`` and ``equity_tail``.
@@ -39,10 +46,15 @@ def run(
     if source is None or mode == "sentiment":
         source = payloads.DEFAULT_SOURCE
     checked = payloads.checked_payloads(spark, data_dir, source.lower()).drop("candles")
+    if symbols is not None:
+        checked = checked.where(F.col("symbol").isin(*symbols))
+    prices = payloads.current_prices(checked)
+    if bar_limit is not None:
+        prices = latest_bars(prices, bar_limit).drop("recency")
 
     with Store(spark, output).commit() as commit:
         with cached(checked):
-            commit.write(prices=payloads.current_prices(checked), rejects=payloads.rejects(checked))
+            commit.write(prices=prices, rejects=payloads.rejects(checked))
         return _backtest(commit) if mode == "backtest" else _sentiment(commit)
 
 

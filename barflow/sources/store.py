@@ -3,7 +3,7 @@
 Every write goes to a new folder. A commit ends by adding a small manifest that lists the folders
 of each table and how far the job has come. So a job that stops halfway leaves the last commit in
 force, and a restart knows where to go on. Nothing is overwritten or deleted; folders that the
-newest manifest does not list can be expired by the owner. A store has one writer at a time.
+newest manifest does not list can be expired by the owner. A store serves one job at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,11 +39,14 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Delete the keys in ``removed``, then put ``rows`` in place of any with the same ``key``."""
+    """Put ``rows`` in place of any stored ones with the same ``key``.
+
+    A row that meets ``deletes`` removes its key instead, unless another of the ``rows`` has it too.
+    """
 
     rows: DataFrame
     key: Sequence[str]
-    removed: DataFrame | None = None
+    deletes: Column | bool = False
 
 
 class Tables:
@@ -134,11 +137,8 @@ class Commit(Tables):
         return {**table, "folders": folders}
 
     def _versioned(self, change: Upsert) -> DataFrame:
-        rows = change.rows.withColumn(_REMOVED, F.lit(False))
-        if change.removed is not None:
-            removed = change.removed.select(*change.key, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(removed, allowMissingColumns=True)
-        return rows.withColumn(_VERSION, F.lit(self._manifest["version"]).cast("long"))
+        version = F.lit(self._manifest["version"]).cast("long")
+        return change.rows.withColumns({_REMOVED: F.lit(change.deletes), _VERSION: version})
 
     def _write_folder(self, name: str, rows: DataFrame, merges: int) -> dict:
         path = new_folder(name, f"{self._manifest['version']:08d}")

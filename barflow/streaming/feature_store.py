@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import price_series
 from barflow.operators.features import FEATURE_WINDOW, feature_columns, is_complete
 from barflow.operators.frames import latest_rows
-from barflow.session import cached, materialize
+from barflow.session import materialize
 from barflow.sources.store import Append, Commit, Upsert
 from barflow.streaming.lookups import unseen, with_day
 
@@ -41,12 +41,11 @@ def refresh_features(batch: DataFrame, commit: Commit) -> None:
         lead_in_day = max(lead_in_day, summarised_until)
     context = stored.where(~_is_before(first_day)).unionByName(_last_before(stored, first_day))
 
-    with cached(_affected_bars(new, context)) as affected:
-        commit.write(
-            ticks=Append(new),
-            lead_in=_last_before(stored, lead_in_day),
-            features=Upsert(affected.where(is_complete()), _KEY, affected.where(~is_complete())),
-        )
+    commit.write(
+        ticks=Append(new),
+        lead_in=_last_before(stored, lead_in_day),
+        features=Upsert(_affected_bars(new, context), _KEY, deletes=~is_complete()),
+    )
     commit.progress["lead_in_day"] = lead_in_day
 
 

@@ -80,9 +80,10 @@ def update_sessions(batch: DataFrame, commit: Commit) -> None:
             .where(F.col("session_end") + SESSION_GAP >= F.col("first_new"))
             .drop("first_new")
         )
-        sessions = _join_spans(spans.unionByName(touched))
+        key = ["symbol", "session_start"]
+        changes = union_all([_join_spans(spans.unionByName(touched)), touched.select(*key)])
         commit.write(
-            sessions=Upsert(sessions, ["symbol", "session_start"], removed=touched),
+            sessions=Upsert(changes, key, deletes=F.col("n_ticks").isNull()),
             counted=Append(new.select("seq")),
         )
 

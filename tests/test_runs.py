@@ -44,6 +44,15 @@ def test_a_backtest_run_stores_all_its_tables(spark, odd_dir, tmp_path):
         assert_same_rows(store.read(name), run_sql(odd_dir, statement))
 
 
+def test_a_run_can_be_narrowed_to_a_symbols_latest_bars(spark, odd_dir, tmp_path):
+    narrowed = ["--symbols", "H", "--bar-limit", "30"]
+    report, store = execute(spark, odd_dir, tmp_path, "backtest", *narrowed)
+    latest = f"FROM ({ingest_sql.QUOTE_PRICES}) WHERE symbol = 'H' ORDER BY ts DESC LIMIT 30"
+    assert_same_rows(store.read("prices"), run_sql(odd_dir, latest))
+    assert 0 < report.count() <= 26
+    assert report.orderBy("ts").first().portfolio_value == pytest.approx(1000)
+
+
 def test_a_sentiment_run_reports_what_it_cannot_use(spark, tmp_path):
     # Both responses are made up for the test.
     quote = {"timestamp": "2024-01-01T00:00:00", "quote": {"USD": {"price": 1}}}

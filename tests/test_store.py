@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.session import CHECKPOINT_DIR, shared_folder
 from barflow.sources import store as store_module
@@ -14,12 +15,16 @@ def pairs(spark, **values):
     return frame(spark, values.items(), "key string, value long")
 
 
+def upsert(rows, deleted):
+    markers = pairs(rows.sparkSession, **dict.fromkeys(deleted))
+    return Upsert(rows.union(markers), ["key"], deletes=F.col("value").isNull())
+
+
 def test_replace_append_and_upsert(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    changes = [(pairs(spark, a=1, b=1, c=1), None), (pairs(spark, b=2), pairs(spark, b=0, c=0))]
-    for rows, removed in changes:
+    for rows, keys in [(pairs(spark, a=1, b=1, c=1), []), (pairs(spark, b=2), ["b", "c"])]:
         with store.commit() as commit:
-            commit.write(replaced=rows, appended=Append(rows), keyed=Upsert(rows, ["key"], removed))
+            commit.write(replaced=rows, appended=Append(rows), keyed=upsert(rows, deleted=keys))
 
     reopened = Store(spark, str(tmp_path))
     assert tuples(reopened.read("replaced")) == [("b", 2)]
@@ -57,9 +62,8 @@ def test_merging_folders_keeps_rows_and_deletions(spark, monkeypatch):
     store = Store(spark)
     for n in range(6):
         rows = pairs(spark, latest=n, **{f"k{n}": n}).coalesce(1)
-        removed = pairs(spark, k0=0) if n == 4 else None
         with store.commit() as commit:
-            commit.write(keyed=Upsert(rows, ["key"], removed), log=Append(rows))
+            commit.write(keyed=upsert(rows, deleted=["k0"] if n == 4 else []), log=Append(rows))
     assert tuples(store.read("keyed")) == [*((f"k{n}", n) for n in range(1, 6)), ("latest", 5)]
     assert store.read("log").count() == 12
     assert len({path.rsplit("/", 1)[0] for path in store.read("log").inputFiles()}) == 2

@@ -15,6 +15,8 @@ from barflow.sources.payloads import read_payloads, tag_sources
 from barflow.sources.store import Store
 from barflow.sources.tables import SCHEMAS, read_ticks
 from barflow.streaming import accounts, feature_store, ordered, price_store
+from barflow.streaming.runner import follow
+from barflow.streaming.ticks import update_sessions
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 from tests.rows import arrow_table, at, columns, frame, tuples
@@ -115,6 +117,25 @@ def test_a_backtest_goes_on_with_the_first_unfinished_week(spark, odd_dir, tmp_p
     assert_same_rows(run(), expected(odd_dir, live.backtest_resume))
 
 
+def test_a_running_stream_commits_each_batch_as_it_arrives(spark, tmp_path):
+    store = Store(spark)
+    stream = spark.readStream.schema(SCHEMAS["price_ticks"]).parquet(str(tmp_path))
+    query = follow(stream, store, update_sessions, processingTime="100 milliseconds")
+
+    def send(seq, hour):
+        tick = frame(spark, [(seq, "A", at(hour), 1, at(hour))], "price_ticks")
+        tick.coalesce(1).write.mode("append").parquet(str(tmp_path))
+        query.processAllAvailable()
+        return tuples(Store(spark, store.path).read("sessions").drop("symbol"))
+
+    try:
+        assert send(1, 0) == [(at(0), at(0), 1)]
+        assert send(2, 12) == [(at(0), at(0), 1), (at(12), at(12), 1)]
+        assert send(3, 6) == [(at(0), at(12), 3)]
+    finally:
+        query.stop()
+
+
 def test_downloads_that_come_again_change_nothing(spark, odd_dir):
     store, responses = Store(spark), tag_sources(read_payloads(spark, odd_dir))
     for batch in (responses.where("payload_id > 20"), responses, responses):
