@@ -101,7 +101,10 @@ def fit_states(moved: Series, max_iterations: int = 30, tolerance: float = 1e-4)
 
 
 def assign_states(moved: Series, model: StateModel) -> Series:
-    """Add ``turbulent_probability``, given all of the series' moves, and the likelier ``state``."""
+    """Add ``turbulent_probability`` and the likelier ``state``.
+
+    Both draw on the series' later moves too, so they describe the past and must not be traded on.
+    """
     move = F.col("move")
     likelihoods = [F.coalesce(_density(move, float(scale)), F.lit(1.0)) for scale in model.scales]
     # Entry (i, j): the chance of going from state i to j and then making this bar's move.

@@ -60,6 +60,7 @@ def fit(training: DataFrame) -> DataFrame:
         *(F.sum(f"n_{i}").alias(f"total_{i}") for i in places)
     )
     scores = F.array(*(F.log(F.col(f"n_{i}") / F.col(f"total_{i}")) for i in places))
+    # There are two rows of totals: one for the prior and one for all other terms.
     normalised = counts.join(F.broadcast(totals), (term == _PRIOR) == F.col("is_prior"))
     return normalised.select("term", scores.alias("log_likelihoods"))
 
@@ -68,6 +69,7 @@ def predict(notes: DataFrame, model: DataFrame) -> DataFrame:
     """Give each row of :func:`note_terms` its likeliest label, ``predicted``, and an ``action``."""
     scores = F.array(*(F.sum(F.col("log_likelihoods")[i]) for i in range(len(LABELS))))
     best = F.array_position(scores, F.array_max(scores)).cast("int")
+    # The model has at most one row per bucket, however many notes there are.
     return (
         notes.withColumn("term", F.explode("terms"))
         .join(F.broadcast(model), "term")

@@ -97,6 +97,7 @@ def _map_tiles(
     """Call ``compute`` on each tile: the histories of one or two blocks, sorted by symbol."""
     change = F.col("daily_return")
     day = F.struct(F.unix_date("trade_date").alias("day"), change)
+    # A history has one entry per calendar day, however many ticks its symbol has.
     histories = (
         returns.groupBy("symbol")
         .agg(F.collect_list(day).alias("history"), varies(change).alias("varies"))

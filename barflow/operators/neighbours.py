@@ -61,6 +61,7 @@ def nearest_symbols(returns: DataFrame, tolerance: float = 0.05, recall: float =
 
 
 def _complete_histories(returns: DataFrame) -> DataFrame:
+    """The eligible symbols, each with its ``history`` of one return per day."""
     change = F.col("daily_return")
     n_days = returns.select(F.count_distinct("trade_date")).scalar()
     by_date = F.sort_array(F.collect_list(F.struct("trade_date", change)))["daily_return"]

@@ -14,7 +14,7 @@ from barflow.sources.tables import read_table, read_ticks
 
 
 def _labelled(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_table(spark, data_dir, "labelled_bars").select(*BAR, "close", column)
+    return read_table(spark, data_dir, "labelled_bars", *BAR, "close", column)
 
 
 def threshold_backtest(

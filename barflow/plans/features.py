@@ -54,5 +54,5 @@ def time_window_features(spark: SparkSession, data_dir: str, hours: float = 24.0
 
 def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each note the price features that had really been published when it was posted."""
-    notes = read_table(spark, data_dir, "market_notes").select("note_id", "symbol", "posted_at")
+    notes = read_table(spark, data_dir, "market_notes", "note_id", "symbol", "posted_at")
     return features.features_as_known(notes, read_table(spark, data_dir, "price_ticks"))

@@ -93,14 +93,14 @@ def periodic_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sentiment label of each distinct labelled bar into an action."""
     action = sentiment.label_action(F.col("sentiment")).alias("action")
-    labels = read_table(spark, data_dir, "labelled_bars").select(*BAR, "sentiment")
+    labels = read_table(spark, data_dir, "labelled_bars", *BAR, "sentiment")
     return labels.distinct().select("*", action)
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sentiment label of each distinct note into an action and a two-line message."""
     label = F.col("sentiment")
-    labels = read_table(spark, data_dir, "market_notes").select("note_id", label).distinct()
+    labels = read_table(spark, data_dir, "market_notes", "note_id", "sentiment").distinct()
     return labels.withColumns(
         {"action": sentiment.label_action(label), "summary": sentiment.label_summary(label)}
     )

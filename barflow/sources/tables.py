@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.operators.frames import require_columns
+
 PAYLOAD_SCHEMA = "payload_id long, symbol string, stored_at timestamp_ntz, body string"
 
 SCHEMAS = {
@@ -36,14 +38,21 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Read one table, or some of its ``columns``, with its declared schema.
+
+    Raises ``ValueError`` if the files lack one of them, which Spark would silently read as null.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    wanted = columns or rows.columns
+    require_columns(spark.read.parquet(path).columns, *wanted)
+    return rows.select(*wanted)
 
 
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``price_ticks`` without the time of publication, which most jobs do not need."""
-    return read_table(spark, data_dir, "price_ticks").select("symbol", "ts", "seq", "close")
+    return read_table(spark, data_dir, "price_ticks", "symbol", "ts", "seq", "close")
 
 
 def stream_table(

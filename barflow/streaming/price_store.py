@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.frames import union_all
 from barflow.session import cached, materialize
 from barflow.sources import payloads
 from barflow.sources.klines import check_klines, decode_candles
@@ -24,10 +25,13 @@ def upsert_prices(batch: DataFrame, commit: Commit) -> None:
     The highest ``payload_id`` sets a price whenever it lands. ``payloads`` lists what has been
     taken in, so that a response that comes again is not counted again.
     """
-    by_source = {name: batch.where(F.col("source_name") == name) for name in payloads.DECODERS}
+    source = F.col("source_name")
+    by_source = {name: batch.where(source == name) for name in payloads.DECODERS}
+    strays = batch.where(~source.isin(*by_source)).withColumn("reason", F.lit("unknown_source"))
+    checked = union_all([payloads.check_sources(by_source), strays])
     identity = ["source_name", "payload_id"]
     seen = commit.read("payloads", batch.select(*identity).schema)
-    new = materialize(unseen(payloads.check_sources(by_source), seen, "payload_id", "source_name"))
+    new = materialize(unseen(checked, seen, "payload_id", "source_name"))
 
     sightings = with_day(payloads.downloaded_prices(new, "source_name", "stored_at"))
     prices = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -42,6 +43,19 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="class")
+def start_all(request):
+    """Call it with a function to start that for each ``name`` that the class will test.
+
+    Small Spark jobs mostly wait, so running several at a time shortens the suite a lot.
+    """
+    items = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield lambda function: {name: pool.submit(function, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def cut_above(spark):
     """Call it with a number of rows to have longer series cut into pieces during the test."""

@@ -1,7 +1,6 @@
 """Every job returns what DuckDB computes from the same tables, and nothing from empty tables."""
 
 import importlib
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,22 +17,8 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="class")
-def start_jobs(request):
-    """Starts the jobs that the class will test, several at a time, as small ones mostly wait."""
-    names = [
-        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
-    ]
-    pool = ThreadPoolExecutor(6)
-
-    def start(spark, data_dir):
-        def run(name):
-            return JOBS[name](spark, data_dir).toArrow()
-
-        return {name: pool.submit(run, name) for name in names}
-
-    yield start
-    pool.shutdown(cancel_futures=True)
+def on_tables(spark, data_dir):
+    return lambda name: JOBS[name](spark, data_dir).toArrow()
 
 
 def check(result, data_dir, name):
@@ -43,20 +28,20 @@ def check(result, data_dir, name):
 
 
 @pytest.fixture(scope="class")
-def sample_results(start_jobs, spark, sample_dir):
-    return start_jobs(spark, sample_dir)
+def sample_results(start_all, spark, sample_dir):
+    return start_all(on_tables(spark, sample_dir))
 
 
 @pytest.fixture(scope="class")
-def odd_results(start_jobs, spark, odd_dir):
+def odd_results(start_all, spark, odd_dir):
     session = spark.newSession()
     session.conf.set(LONG_SERIES_ROWS, "20")
-    return start_jobs(session, odd_dir)
+    return start_all(on_tables(session, odd_dir))
 
 
 @pytest.fixture(scope="class")
-def empty_results(start_jobs, spark, tmp_path_factory):
-    return start_jobs(spark, write_tables(tmp_path_factory.mktemp("empty")))
+def empty_results(start_all, spark, tmp_path_factory):
+    return start_all(on_tables(spark, write_tables(tmp_path_factory.mktemp("empty"))))
 
 
 class TestSampleTables:

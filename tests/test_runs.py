@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,14 @@ def test_an_unknown_mode_or_source_is_refused(spark, odd_dir, words):
         cli.parse_arguments([*words, "--data", "a", "--output", "b"])
 
 
+@pytest.mark.parametrize("job", [backtests.sentiment_backtest, backtests.portfolio_ledger])
+def test_a_table_without_a_close_is_refused(spark, odd_dir, tmp_path, job):
+    bars = pq.read_table(f"{odd_dir}/labelled_bars.parquet")
+    pq.write_table(bars.drop_columns("close"), tmp_path / "labelled_bars.parquet")
+    with pytest.raises(ValueError, match="no column 'close'"):
+        job(spark, str(tmp_path))
+
+
 def test_a_backtest_reads_quotes_by_default():
     assert cli.parse_arguments(["backtest", "--data", "a", "--output", "b"]).source == "quotes"
 

@@ -1,51 +1,14 @@
-"""Batch-by-batch jobs give one result, however rows are batched and wherever the job is stopped."""
+"""What batch-by-batch jobs have stored after each batch."""
 
-import random
-from datetime import date
-from functools import partial
-
-import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
-
-from barflow.plans import ingest_sql, live, live_sql
-from barflow.sources import store as store_module
+from barflow.plans import ingest_sql, live_sql
 from barflow.sources.payloads import read_payloads, tag_sources
 from barflow.sources.store import Store
-from barflow.sources.tables import SCHEMAS, read_ticks
+from barflow.sources.tables import SCHEMAS
 from barflow.streaming import accounts, feature_store, ordered, price_store
 from barflow.streaming.runner import follow
 from barflow.streaming.ticks import update_sessions
 from tests.comparison import assert_same_rows, run_sql
-from tests.odd_tables import odd_tables
-from tests.rows import arrow_table, at, columns, frame, tuples
-
-
-@pytest.fixture
-def crash(monkeypatch):
-    """Runs a job and stops it at its ``n``-th commit, just before or after that takes effect."""
-
-    def run_until(job, n, *, after):
-        add, commits = store_module._ManifestFolder.add, []
-
-        def fail(folder, manifest):
-            commits.append(manifest)
-            if len(commits) < n or after:
-                add(folder, manifest)
-            if len(commits) == n:
-                raise InterruptedError("stopped by the test")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(store_module._ManifestFolder, "add", fail)
-            with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
-                job()
-
-    return run_until
-
-
-def expected(data_dir, job):
-    return run_sql(data_dir, getattr(live_sql, job.__name__.upper()))
+from tests.rows import at, columns, frame, tuples
 
 
 def apply(store, job, batch):
@@ -53,70 +16,6 @@ def apply(store, job, batch):
         job(batch, commit)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        live.stream_candle_ingest,
-        live.stream_tick_cleanup,
-        live.stream_latest_signal,
-        live.stream_feed_sessions,
-        live.stream_note_fills,
-    ],
-)
-def test_rows_in_any_order_with_stops(spark, odd_dir, tmp_path, crash, job):
-    rng = random.Random(3)
-    tables = {
-        name: [(rng.randrange(3), row) for row in rows] for name, rows in odd_tables().items()
-    }
-
-    def land(part):
-        for name, rows in tables.items():
-            folder = tmp_path / f"{name}.parquet"
-            folder.mkdir(exist_ok=True)
-            chosen = arrow_table((row for n, row in rows if n == part), SCHEMAS[name])
-            pq.write_table(chosen, folder / f"{part}.parquet")
-
-    run = partial(job, spark, str(tmp_path), str(tmp_path / "store"))
-    land(0)
-    crash(run, 1, after=True)
-    land(1)
-    crash(run, 1, after=False)
-    land(2)
-    assert_same_rows(run(), expected(odd_dir, job))
-    assert Store(spark, str(tmp_path / "store")).progress["stream_batch"] == 2
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        live.stream_hourly_bars,
-        live.stream_crossover_alerts,
-        live.stream_paper_portfolio,
-        live.price_store_upsert,
-        live.feature_store_refresh,
-    ],
-)
-def test_other_batch_boundaries_with_stops(spark, odd_dir, tmp_path, crash, job):
-    run = partial(job, spark, odd_dir, str(tmp_path), n_batches=5)
-    crash(run, 2, after=True)
-    crash(run, 1, after=False)
-    crash(run, 2, after=False)
-    assert_same_rows(run(), expected(odd_dir, job))
-    assert_same_rows(run(), expected(odd_dir, job))
-
-
-def test_a_backtest_goes_on_with_the_first_unfinished_week(spark, odd_dir, tmp_path, crash):
-    store = Store(spark, str(tmp_path))
-    accounts.resume_backtest(read_ticks(spark, odd_dir), store, until=date(2024, 2, 26))
-    run = partial(live.backtest_resume, spark, odd_dir, str(tmp_path))
-    crash(run, 1, after=False)
-
-    without_history = read_ticks(spark, odd_dir).where(F.to_date("ts") >= "2024-03-04")
-    accounts.resume_backtest(without_history, store)
-    assert_same_rows(accounts.weekly_results(store), expected(odd_dir, live.backtest_resume))
-    assert_same_rows(run(), expected(odd_dir, live.backtest_resume))
-
-
 def test_a_running_stream_commits_each_batch_as_it_arrives(spark, tmp_path):
     store = Store(spark)
     stream = spark.readStream.schema(SCHEMAS["price_ticks"]).parquet(str(tmp_path))
@@ -140,12 +39,19 @@ def test_downloads_that_come_again_change_nothing(spark, odd_dir):
     store, responses = Store(spark), tag_sources(read_payloads(spark, odd_dir))
     for batch in (responses.where("payload_id > 20"), responses, responses):
         apply(store, price_store.upsert_prices, batch)
-    assert_same_rows(store.read("prices").drop("day"), expected(odd_dir, live.price_store_upsert))
+    expected = run_sql(odd_dir, live_sql.PRICE_STORE_UPSERT)
+    assert_same_rows(store.read("prices").drop("day"), expected)
     statements = (ingest_sql.KLINE_REJECTS, ingest_sql.QUOTE_REJECTS)
     rejected = [run_sql(odd_dir, statement) for statement in statements]
     assert store.read("rejects").count() == sum(map(len, rejected))
 
 
+def test_a_download_from_an_unknown_source_is_rejected(spark):
+    store, response = Store(spark), frame(spark, [(1, "A", at(0), "[]")], "kline_payloads")
+    apply(store, price_store.upsert_prices, tag_sources({"ticks": response}))
+    assert tuples(store.read("rejects").select("reason", "body")) == [("unknown_source", "[]")]
+
+
 def test_late_ticks_repair_and_delete_stored_features(spark):
     def refresh(*ticks):
         rows = [(seq, "A", at(24 * day), close, at(2400)) for seq, day, close in ticks]
