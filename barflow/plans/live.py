@@ -1,6 +1,6 @@
 """Jobs that build a stored table batch by batch. Each returns it once the input is used up.
 
-Run one again with the same ``output`` to go on after a stop, or to take in rows added since.
+Run one again with the same ``output`` to go on after a stop, or to take in later arrivals.
 """
 
 from __future__ import annotations

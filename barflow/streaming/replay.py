@@ -1,7 +1,7 @@
 """Feeds a table at rest to a batch-by-batch job in arrival order, for backfills and rebuilds.
 
 The table is cut into equally wide ranges of an arrival column. The store notes where the next range
-starts, so a stopped replay goes on from there, and a later one picks up the rows added since.
+starts, so a stopped replay goes on from there, and a later one picks up later arrivals.
 """
 
 from __future__ import annotations
@@ -60,10 +60,14 @@ def _pending_ranges(
         raise ValueError(f"A replay needs at least one batch, not {n_batches}.")
     is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
     number = epoch_micros(F.col(arrival)) if is_time else F.col(arrival)
-    lowest, highest = (bound or 0 for bound in rows.select(F.min(number), F.max(number)).first())
-
-    position = store.progress.get("replay") or {"start": lowest, "left": 0}
-    start, left = position["start"], position["left"] or n_batches
+    lowest, highest = rows.select(F.min(number), F.max(number)).first()
+    position = store.progress.get("replay", {})
+    if lowest is None:
+        # One empty batch, so that the job's tables exist.
+        yield rows, position
+        return
+
+    start, left = position.get("start", lowest), position.get("left") or n_batches
     while start <= highest:
         end = start + (highest - start) // left
         batch = rows.where(number.between(start, end))

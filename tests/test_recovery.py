@@ -16,7 +16,7 @@ from barflow.sources.tables import SCHEMAS, read_ticks
 from barflow.streaming import accounts
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import arrow_table
+from tests.rows import arrow_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +134,14 @@ def test_a_backtest_goes_on_with_the_first_unfinished_week(spark, odd_dir, tmp_p
     assert_same_rows(job(store.path), expected(odd_dir, "backtest_resume"))
 
 
+def test_a_rerun_takes_in_what_has_arrived_since(spark, odd_dir, tmp_path):
+    bars = odd_tables()["labelled_bars"]
+    for n, arrived in enumerate([[], [bar for bar in bars if bar[0] < 1000], bars]):
+        data_dir = write_tables(tmp_path / str(n), labelled_bars=arrived)
+        result = live.stream_paper_portfolio(spark, data_dir, str(tmp_path / "store"), n_batches=1)
+    assert_same_rows(result, expected(odd_dir, "stream_paper_portfolio"))
+
+
 def test_pieces_outlive_the_loss_of_all_shuffle_files_and_caches(spark, odd_dir, cut_above):
     cut_above(100)
     result = backtests.crossover_backtest(spark, odd_dir)
