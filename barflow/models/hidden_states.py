@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from barflow.functions.times import MICROSECOND, elapsed
 from barflow.operators import running
 from barflow.operators.frames import record
-from barflow.operators.scans import compose_earlier
+from barflow.operators.scans import Steps, compose_earlier
 from barflow.operators.series import Series
 from barflow.session import cached
 
@@ -105,26 +106,34 @@ def assign_states(moved: Series, model: StateModel) -> Series:
 
     Both draw on the series' later moves too, so they describe the past and must not be traded on.
     """
-    move = F.col("move")
-    likelihoods = [F.coalesce(_density(move, float(scale)), F.lit(1.0)) for scale in model.scales]
-    # Entry (i, j): the chance of going from state i to j and then making this bar's move.
-    step = {(i, j): float(model.transitions[i, j]) * likelihoods[j] for i in (0, 1) for j in (0, 1)}
+    # A bar's step holds the chance of going from one state to another and then making its move.
+    step = {}
+    for (i, start), (j, end) in product(enumerate(STATES), repeat=2):
+        likelihood = F.coalesce(_density(F.col("move"), float(model.scales[j])), F.lit(1.0))
+        step[_way(start, end)] = float(model.transitions[i, j]) * likelihood
 
-    with_past = compose_earlier(moved, "past", list(step.values()), _multiply)
+    with_past = compose_earlier(moved, "past", step, _chain)
     with_future = compose_earlier(
-        with_past.reversed(), "future", list(step.values()), lambda far, near: _multiply(near, far)
+        with_past.reversed(), "future", step, lambda far, near: _chain(near, far)
     ).reversed()
 
     past, future = F.col("past"), F.col("future")
-    start = model.long_run.tolist()
-    before = [
-        F.coalesce(start[0] * past[i] + start[1] * past[2 + i], F.lit(start[i])) for i in (0, 1)
-    ]
-    after = [F.coalesce(future[2 * j] + future[2 * j + 1], F.lit(1.0)) for j in (0, 1)]
-    calm, turbulent = ((before[0] * step[0, j] + before[1] * step[1, j]) * after[j] for j in (0, 1))
+    initial = dict(zip(STATES, model.long_run.tolist()))
+
+    def weight_before(state: str) -> Column:
+        arriving = sum(initial[start] * past[_way(start, state)] for start in STATES)
+        return F.coalesce(arriving, F.lit(initial[state]))
+
+    def weight(state: str) -> Column:
+        arriving = sum(weight_before(start) * step[_way(start, state)] for start in STATES)
+        leaving = sum(future[_way(state, end)] for end in STATES)
+        return arriving * F.coalesce(leaving, F.lit(1.0))
+
+    calm, turbulent = map(weight, STATES)
+    likelier = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return (
         with_future.with_columns(turbulent_probability=turbulent / (calm + turbulent))
-        .with_columns(state=F.lit(list(STATES))[(F.col("turbulent_probability") > 0.5).cast("int")])
+        .with_columns(state=likelier)
         .drop("past", "future")
     )
 
@@ -134,10 +143,18 @@ def _density(move: Column | np.ndarray, scale: float | np.ndarray) -> Column | n
     return (1 + (move / scale) ** 2 / DEGREES_OF_FREEDOM) ** (-(DEGREES_OF_FREEDOM + 1) / 2) / scale
 
 
-def _multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Products of 2 x 2 matrices, each listed row by row, rescaled so that none underflows."""
-    product = left[[0, 0, 2, 2]] * right[[0, 1, 0, 1]] + left[[1, 1, 3, 3]] * right[[2, 3, 2, 3]]
-    return product / product.sum(axis=0)
+def _way(start: str, end: str) -> str:
+    return f"{start}_to_{end}"
+
+
+def _chain(first: Steps, second: Steps) -> Steps:
+    """The chances across two stretches of bars, rescaled so that they never underflow."""
+    both = {
+        _way(start, end): sum(first[_way(start, via)] * second[_way(via, end)] for via in STATES)
+        for start, end in product(STATES, repeat=2)
+    }
+    total = sum(both.values())
+    return {way: chance / total for way, chance in both.items()}
 
 
 def _improve(model: StateModel, sequences: DataFrame) -> tuple[StateModel, float]:

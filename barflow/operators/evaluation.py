@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from barflow.operators.asof import asof_join
 from barflow.operators.bars import priced_ticks
 from barflow.operators.features import with_returns
 from barflow.operators.portfolio import INITIAL_CASH, positions, require_cash
-from barflow.operators.scans import compose_all
+from barflow.operators.scans import Steps, compose_all
 from barflow.operators.series import Series
 
 FEE_LEVELS_BPS = (0, 1, 10, 50)
@@ -189,20 +190,25 @@ def hindsight_best(
     """
     require_cash(initial_cash)
     kept, log_close = math.log1p(-fee), F.log("close")
-    step = [F.lit(0), kept - log_close, kept + log_close, F.lit(0), F.lit(1)]
-    best = F.col("best")
-    return compose_all(bars, "best", step, _compose_gains).select(
+    step = {
+        "n_bars": F.lit(1),
+        "cash_to_cash": F.lit(0),
+        "cash_to_units": kept - log_close,
+        "units_to_cash": kept + log_close,
+        "units_to_units": F.lit(0),
+    }
+    return compose_all(bars, step, _compose_gains).select(
         *bars.keys,
-        best[4].cast("long").alias("n_bars"),
-        (initial_cash * F.exp(best[0])).alias("best_value"),
+        F.col("n_bars").cast("long"),
+        (initial_cash * F.exp("cash_to_cash")).alias("best_value"),
     )
 
 
-def _compose_gains(earlier: np.ndarray, later: np.ndarray) -> list[np.ndarray]:
-    """A stretch is its table of gains, row by row, and its length."""
-    gains = [
-        np.maximum(earlier[2 * start] + later[end], earlier[2 * start + 1] + later[2 + end])
-        for start in range(2)
-        for end in range(2)
-    ]
-    return [*gains, earlier[4] + later[4]]
+def _compose_gains(earlier: Steps, later: Steps) -> Steps:
+    both = {"n_bars": earlier["n_bars"] + later["n_bars"]}
+    for start, end in product(("cash", "units"), repeat=2):
+        both[f"{start}_to_{end}"] = np.maximum(
+            earlier[f"{start}_to_cash"] + later[f"cash_to_{end}"],
+            earlier[f"{start}_to_units"] + later[f"units_to_{end}"],
+        )
+    return both

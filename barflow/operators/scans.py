@@ -1,13 +1,13 @@
 """Running computations over a :class:`Series` for which Spark has no window aggregate.
 
 A recurrence that looks sequential, such as an exponential average, can be split over tasks if its
-steps can be composed. Each row then supplies one step as a few numbers, and ``compose`` says how
-two adjoining stretches of steps make one.
+steps can be composed. Each row then supplies one step as a few named numbers, and ``compose`` says
+how two adjoining stretches of steps make one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -20,36 +20,41 @@ from barflow.operators.frames import latest_rows, union_all
 from barflow.operators.series import CARRY, Series
 from barflow.session import materialize
 
-# Takes the earlier and the later steps, one per column of each array. It must be associative.
-Compose = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+# Many steps at once: one array per name.
+Steps = Mapping[str, np.ndarray]
+# Takes the earlier and the later steps. It must be associative.
+Compose = Callable[[Steps, Steps], Steps]
+# The same for steps as the columns of a matrix, which is how they travel here.
+_ComposeColumns = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 _STEP = "_step"
 _POSITION = "_position"
 
 
-def compose_earlier(series: Series, name: str, step: Sequence[Column], compose: Compose) -> Series:
-    """Add the array ``name``: the composed steps of all earlier rows, null on the first row."""
-    stepped = series.with_columns(**{_STEP: F.array(*step).cast("array<double>")})
-    scanned = replace(stepped, whole=_scan(stepped.whole, series.window(series.keys), compose))
+def compose_earlier(
+    series: Series, name: str, step: Mapping[str, Column], compose: Compose
+) -> Series:
+    """Add the struct ``name``: the composed steps of all earlier rows, null on the first row."""
+    stepped, join, unpacked = _pack(series, step, compose)
+    scanned = replace(stepped, whole=_scan(stepped.whole, series.window(series.keys), join))
     if series.pieces is not None:
         # Each piece is led by one extra row, whose step stands for all the pieces before it.
-        earlier_pieces = _scan(_compose_pieces(stepped, compose), series.piece_window(), compose)
+        earlier_pieces = _scan(_compose_pieces(stepped, join), series.piece_window(), join)
         leaders = materialize(earlier_pieces.where(F.col(_STEP).isNotNull()))
         led = union_all([stepped.pieces.withColumn("_own", F.lit(True)), leaders])
         leader_first = Window.partitionBy(*series.piece_keys).orderBy("_own", *series.ordering())
-        pieces = _scan(led, leader_first, compose).where("_own").drop("_own")
-        scanned = replace(scanned, pieces=pieces)
-    return scanned.map(lambda rows: rows.withColumnRenamed(_STEP, name))
+        scanned = replace(scanned, pieces=_scan(led, leader_first, join).where("_own").drop("_own"))
+    return scanned.with_columns(**{name: unpacked}).drop(_STEP)
 
 
-def compose_all(series: Series, name: str, step: Sequence[Column], compose: Compose) -> DataFrame:
-    """One row per series, with the array ``name``: the composed steps of all its rows."""
-    stepped = series.with_columns(**{_STEP: F.array(*step).cast("array<double>")})
-    result = _reduce(stepped.whole, series.keys, series.window(series.keys), compose)
+def compose_all(series: Series, step: Mapping[str, Column], compose: Compose) -> DataFrame:
+    """One row per series, with the composed steps of all its rows under the names in ``step``."""
+    stepped, join, unpacked = _pack(series, step, compose)
+    result = _reduce(stepped.whole, series.keys, series.window(series.keys), join)
     if series.pieces is not None:
-        per_piece = _compose_pieces(stepped, compose)
-        result = result.unionByName(_reduce(per_piece, series.keys, series.piece_window(), compose))
-    return result.withColumnRenamed(_STEP, name)
+        per_piece = _compose_pieces(stepped, join)
+        result = result.unionByName(_reduce(per_piece, series.keys, series.piece_window(), join))
+    return result.withColumn(_STEP, unpacked).select(*series.keys, f"{_STEP}.*")
 
 
 def greatest_earlier(series: Series, name: str, value: str, k: int) -> Series:
@@ -84,13 +89,28 @@ def _greatest_earlier(
     return rows.withColumn(name, F.array_compact(F.array(*places))).drop("_contender", *places)
 
 
-def _compose_pieces(stepped: Series, compose: Compose) -> DataFrame:
+def _pack(
+    series: Series, step: Mapping[str, Column], compose: Compose
+) -> tuple[Series, _ComposeColumns, Column]:
+    """Put each step in one array. Also gives ``compose`` for arrays, and the array as a struct."""
+    names, packed = list(step), F.col(_STEP)
+
+    def compose_columns(earlier: np.ndarray, later: np.ndarray) -> list[np.ndarray]:
+        composed = compose(dict(zip(names, earlier)), dict(zip(names, later)))
+        return [composed[name] for name in names]
+
+    stepped = series.with_columns(**{_STEP: F.array(*step.values()).cast("array<double>")})
+    unpacked = F.struct(*(packed[i].alias(name) for i, name in enumerate(names)))
+    return stepped, compose_columns, F.when(packed.isNotNull(), unpacked)
+
+
+def _compose_pieces(stepped: Series, compose: _ComposeColumns) -> DataFrame:
     keys = stepped.piece_keys
     return _reduce(stepped.pieces, keys, stepped.window(keys), compose)
 
 
 def _reduce(
-    rows: DataFrame, keys: Sequence[str], window: WindowSpec, compose: Compose
+    rows: DataFrame, keys: Sequence[str], window: WindowSpec, compose: _ComposeColumns
 ) -> DataFrame:
     """One row per partition of ``window``, holding all its steps composed."""
     numbered = rows.select(
@@ -109,7 +129,7 @@ def _reduce(
     return numbered.mapInArrow(last_rows, rows.select(*keys, _STEP).schema.toNullable())
 
 
-def _scan(rows: DataFrame, window: WindowSpec, compose: Compose) -> DataFrame:
+def _scan(rows: DataFrame, window: WindowSpec, compose: _ComposeColumns) -> DataFrame:
     """Replace each row's step by the composition of the steps before it in ``window``."""
 
     def earlier_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +141,7 @@ def _scan(rows: DataFrame, window: WindowSpec, compose: Compose) -> DataFrame:
 
 
 def _compose_batches(
-    batches: Iterator[pa.RecordBatch], compose: Compose
+    batches: Iterator[pa.RecordBatch], compose: _ComposeColumns
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Compose the steps up to each row. Rows come sorted and numbered, many series to a batch.
 
@@ -137,7 +157,7 @@ def _compose_batches(
         yield batch, composed
 
 
-def _compose_prefixes(steps: np.ndarray, depth: np.ndarray, compose: Compose) -> np.ndarray:
+def _compose_prefixes(steps: np.ndarray, depth: np.ndarray, compose: _ComposeColumns) -> np.ndarray:
     """Compose each column with the ``depth`` columns before it, doubling the reach each pass."""
     reach = 1
     while reach <= depth.max():

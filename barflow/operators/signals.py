@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +11,11 @@ from barflow.functions.sentiment import LABELS, label_action, scheduled_label
 from barflow.functions.signals import realised_direction, regime, regime_signal, threshold_rule
 from barflow.operators import running
 from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW, moving_average_steps
-from barflow.operators.scans import compose_earlier
+from barflow.operators.scans import Steps, compose_earlier
 from barflow.operators.series import Series
 
+_EMAS = ("short_ema", "long_ema")
+
 
 def crossover_signals(series: Series, short: int = SHORT_WINDOW, long: int = LONG_WINDOW) -> Series:
     """Add ``short_ma``, ``long_ma``, their ``regime``, ``previous_regime`` and ``signal``.
@@ -71,21 +72,22 @@ def ema_crossover_signals(
     new one. Nothing signals until both spans have filled.
     """
     close, earlier = F.col("close"), F.col("_earlier")
-    weights = [2 / (short + 1), 2 / (long + 1)]
-    step = [F.lit(1), close, *(F.lit(1 - w) for w in weights), *(w * close for w in weights)]
-    n_earlier, first_close = F.coalesce(earlier[0], F.lit(0)), earlier[1]
-
-    before = [F.coalesce(earlier[2 + i] * first_close + earlier[4 + i], close) for i in range(2)]
-    after = [average + weight * (close - average) for average, weight in zip(before, weights)]
-
-    def regime_of(averages: list[Column], n_bars: Column) -> Column:
-        return F.when(n_bars >= max(short, long), regime(*averages)).otherwise(0)
-
+    step, before, after = {"n_bars": F.lit(1), "first_close": close}, {}, {}
+    for name, span in zip(_EMAS, (short, long)):
+        weight = 2 / (span + 1)
+        step |= {f"{name}_kept": F.lit(1 - weight), f"{name}_added": weight * close}
+        so_far = earlier[f"{name}_kept"] * earlier["first_close"] + earlier[f"{name}_added"]
+        before[name] = F.coalesce(so_far, close)
+        after[name] = before[name] + weight * (close - before[name])
+
+    def regime_of(averages: dict[str, Column], n_bars: Column) -> Column:
+        return F.when(n_bars >= max(short, long), regime(*averages.values())).otherwise(0)
+
+    n_earlier = F.coalesce(earlier["n_bars"], F.lit(0))
     return (
         compose_earlier(bars, "_earlier", step, _compose_averaging)
         .with_columns(
-            short_ema=after[0],
-            long_ema=after[1],
+            **after,
             regime=regime_of(after, n_earlier + 1),
             previous_regime=regime_of(before, n_earlier),
         )
@@ -94,12 +96,11 @@ def ema_crossover_signals(
     )
 
 
-def _compose_averaging(earlier: np.ndarray, later: np.ndarray) -> list[np.ndarray]:
-    """A stretch is its length, its first close, and per average the map x -> kept * x + added."""
-    kept, added = slice(2, 4), slice(4, 6)
-    return [
-        earlier[0] + later[0],
-        earlier[1],
-        *(later[kept] * earlier[kept]),
-        *(later[kept] * earlier[added] + later[added]),
-    ]
+def _compose_averaging(earlier: Steps, later: Steps) -> Steps:
+    """A stretch of bars turns an average ``x`` into ``kept * x + added``."""
+    both = {"n_bars": earlier["n_bars"] + later["n_bars"], "first_close": earlier["first_close"]}
+    for name in _EMAS:
+        kept, added = f"{name}_kept", f"{name}_added"
+        both[kept] = later[kept] * earlier[kept]
+        both[added] = later[kept] * earlier[added] + later[added]
+    return both

@@ -130,19 +130,23 @@ def small_batches(spark):
 
 def test_composition_keeps_order_across_pieces_and_batches(series, records, small_batches):
     def digits(earlier, later):
-        return [earlier[0] * later[0] % 1009, (earlier[1] * later[0] + later[1]) % 1009]
+        return {
+            "shift": earlier["shift"] * later["shift"] % 1009,
+            "number": (earlier["number"] * later["shift"] + later["number"]) % 1009,
+        }
 
     before, totals = {}, {}
     for group in in_order(records):
         state = None
         for key, _, n, _ in group:
-            before[n] = state
-            totals[key] = state = digits(state, [10, n]) if state else [10, n]
+            before[n], own = state, {"shift": 10, "number": n}
+            totals[key] = state = digits(state, own) if state else own
 
-    step = [F.lit(10), F.col("id")]
+    step = {"shift": F.lit(10), "number": F.col("id")}
     result = columns(scans.compose_earlier(series, "state", step, digits), "id")
     assert dict(zip(result["id"], result["state"])) == before
-    assert dict(scans.compose_all(series, "state", step, digits).collect()) == totals
+    composed = scans.compose_all(series, step, digits).toArrow().to_pylist()
+    assert {row.pop("key"): row for row in composed} == totals
 
 
 def test_greatest_earlier(series, records):
