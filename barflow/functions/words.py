@@ -7,9 +7,17 @@ for seconds while it builds Unicode tables.
 from __future__ import annotations
 
 import re
+import string
 from itertools import product
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def lower_to_ascii(text: Column) -> Column:
+    """``text`` with every letter lower-cased whose lower case is an ASCII letter."""
+    capitals = string.ascii_uppercase + "\N{KELVIN SIGN}"
+    return F.translate(text, capitals, capitals.lower())
 
 
 def is_word(text: Column, word: str) -> Column:

@@ -26,7 +26,7 @@ def bootstrap_mean_growth(
 ) -> DataFrame:
     """Per symbol with enough trades: ``mean_growth``, and the interval ``mean_low``, ``mean_high``.
 
-    ``trades`` has ``symbol``, ``trade_no`` and ``growth``. The same trades give the same interval.
+    ``trades`` has ``symbol``, ``trade_no`` and ``growth``. The same trades get the same draws.
     """
     block_size = TRADES_PER_BLOCK
     stored = materialize(trades.select("symbol", "trade_no", "growth"))
@@ -60,6 +60,7 @@ def bootstrap_mean_growth(
     per_symbol = per_block.groupBy("symbol").agg(
         F.sum("n").alias("n_trades"),
         F.sum("total").alias("total"),
+        # Adds up the blocks' sums resample by resample, without a row for each.
         F.sort_array(vector_to_array(Summarizer.sum(array_to_vector("sums")))).alias("sums"),
     )
     outside = int((resamples - 1) * (1 - confidence) / 2)

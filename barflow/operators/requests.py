@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.sentiment import LABELS, label_action, scheduled_label
+from barflow.functions.words import lower_to_ascii
 from barflow.operators import features, running
 from barflow.operators.asof import asof_join
 from barflow.operators.portfolio import INITIAL_CASH
@@ -28,8 +29,8 @@ _SERIES = ("source_name", "symbol")
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Settle each request's mode, source and limit, and name its ``fault`` if it cannot run."""
-    mode = F.lower("run_mode")
-    asked_for = F.when(mode == "backtest", F.lower("source_name"))
+    mode = lower_to_ascii(F.col("run_mode"))
+    asked_for = F.when(mode == "backtest", lower_to_ascii(F.col("source_name")))
     source = F.coalesce(asked_for, F.lit(DEFAULT_SOURCE))
     return requests.withColumns(
         {

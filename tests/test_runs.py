@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import cli
+from barflow.operators.requests import check_requests
 from barflow.plans import backtests, backtests_sql, ingest, ingest_sql, runs, runs_sql
 from barflow.plans.catalogue import jobs
 from barflow.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import START, tuples, write_tables
+from tests.rows import START, columns, frame, tuples, write_tables
 
 
 def execute(spark, data_dir, output, *words):
@@ -82,6 +83,13 @@ def test_a_table_without_a_close_is_refused(spark, odd_dir, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_requests_are_lower_cased_but_not_trimmed_or_normalised(spark):
+    typed = [("BAC\N{KELVIN SIGN}TEST", "Klines"), ("ſentiment", None), ("backtest", "quotes ")]
+    rows = [(n, START, mode, source, "A", None) for n, (mode, source) in enumerate(typed)]
+    checked = columns(check_requests(frame(spark, rows, "run_requests")), "request_id")
+    assert checked["fault"] == [None, "bad_mode", "bad_source"]
+
+
 def test_a_backtest_reads_quotes_by_default():
     assert cli.parse_arguments(["backtest", "--data", "a", "--output", "b"]).source == "quotes"
 
