@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.skew import spread_join
 from barflow.session import materialize
 
 
@@ -45,7 +46,7 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(grandparents, "parent", "left")
+    moved = spread_join(edges, grandparents, "parent", spread_by="node", how="left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
