@@ -12,7 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.llm import ragged
-from barflow.llm.documents import batch_function, text, with_fields
+from barflow.llm.batches import batch_function, share, with_fields
+from barflow.llm.documents import text
 from barflow.llm.pretokenise import Pretokeniser
 from barflow.llm.vocabulary import TokenCache
 
@@ -61,7 +62,7 @@ def read_ranks(ranks_file: Path | str) -> dict[bytes, int]:
 
 def share_encoder(spark: SparkSession, ranks_file: Path | str) -> Broadcast[Encoder]:
     """Broadcast an encoder, whose size is the vocabulary's. Workers keep its cache across tasks."""
-    return spark.sparkContext.broadcast(Encoder(read_ranks(ranks_file)))
+    return share(spark, Encoder(read_ranks(ranks_file)))
 
 
 class Encoder:
@@ -72,7 +73,7 @@ class Encoder:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         by_id = {rank: token for token, rank in ranks.items()}
         self._unknown_id = max(by_id) + 1
-        tokens = [by_id.get(rank, "�".encode()) for rank in range(self._unknown_id + 1)]
+        tokens = [by_id.get(rank, "\ufffd".encode()) for rank in range(self._unknown_id + 1)]
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([len(token) for token in tokens], np.int32)
         self._ranks = ranks

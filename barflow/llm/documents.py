@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barflow.llm.bloom import possibly_among
 from barflow.operators.frames import require_columns
+from barflow.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
+FOLDS = 4
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +35,11 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
     return spans.where(F.col("label") == F.col("highest")).drop("highest")
 
 
+def fold() -> Column:
+    """Which of ``FOLDS`` fixed, equally likely parts a ``doc_id`` is in. Null without an id."""
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS
+
+
 def text() -> Column:
     """The ``text`` to read: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -52,48 +55,38 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(text_bytes(), 256))
 
 
-def row_key(digest: Column) -> Column:
-    """A join key that is never null, and equal just for rows with equal ``doc_id`` and text.
+def row_key(digest: Column | str, doc_id: str = "doc_id") -> Column:
+    """A join key that is never null, and equal just for rows with equal id and text.
 
     It tells apart rows that share an id or have none, and spreads the copies of a text over tasks.
     """
-    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return F.concat(digest, doc_id.cast("binary"))
+    return F.concat(digest, F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))
 
 
-def kept_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a report with ``doc_id``, ``text_sha256`` and ``kept`` keeps.
+def fingerprints(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Each row's ``doc_id``, text ``digest``, a unique number ``row``, and further ``columns``.
 
-    Of rows with equal id and text one stays: the first by its other columns, written as JSON.
+    They are checkpointed, which also keeps the numbers from changing when a task is retried.
     """
-    kept = report.where("kept").select(row_key(F.unhex("text_sha256")).alias("key"))
-    rows = docs.select(F.struct("*").alias("row"), row_key(text_digest()).alias("key"))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    # Spark applies this limit in each task before the shuffle, so repeated rows do not pile up.
-    distinct = rows.withColumn("place", F.row_number().over(repeats)).where("place = 1")
-    return distinct.join(kept, "key", "left_semi").select("row.*")
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(docs.select("doc_id", text_digest().alias("digest"), row, *columns))
 
 
-def batch_function(
-    spark: SparkSession, function: Callable[..., pa.Array], return_type: str
-) -> Callable[..., Column]:
-    """Make a column function of one that maps Arrow arrays to an Arrow array.
+def kept_documents(docs: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a report with ``doc_id``, ``text_sha256`` and ``kept`` keeps.
 
-    Working on text takes many times its size in memory, so this also lowers the session's limit on
-    an Arrow batch to ``BATCH_BYTES``. A longer text ends its batch and is never cut.
+    Of rows with equal id and text at most one stays: the first by its other columns, as JSON. Only
+    the texts that may have to go are shuffled.
     """
-    limit = spark.conf.get(BATCH_BYTES_SETTING).removesuffix("b")
-    if not limit.isdigit() or int(limit) > BATCH_BYTES:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-    def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
-
-    on_batch.__name__ = function.__name__
-    return F.arrow_udf(on_batch, return_type)
-
+    verdicts = report.groupBy(row_key(F.unhex("text_sha256")).alias("key")).agg(
+        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+    )
+    losers = materialize(verdicts.where(~F.col("all_stay")))
+    rows = docs.select(F.struct("*").alias("row"), row_key(text_digest()).alias("key"))
+    may_go = possibly_among(losers.select("key"), F.col("key"))
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of ``struct`` as a column, in place of any column of that name."""
-    names = rows.select(struct).schema[0].dataType.names
-    return rows.withColumns({name: struct[name] for name in names})
+    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    # Spark applies this limit in each task before the shuffle, so repeated rows do not pile up.
+    firsts = rows.where(may_go).withColumn("place", F.row_number().over(repeats)).where("place = 1")
+    spared = firsts.join(losers.where(~F.col("one_stays")), "key", "left_anti")
+    return rows.where(~may_go).select("row.*").union(spared.select("row.*"))

@@ -31,7 +31,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # something visible, and an apostrophe before an ending of one or two letters.
 CLASSES = LETTER, NUMBER, SYMBOL, BLANK, LAST_SPACE, LAST_BLANK, QUOTE_1, QUOTE_2 = range(8)
 # States of the scanner. The first four mean "inside a run" of the class with that number.
-STATES = IN_LETTERS, IN_NUMBERS, IN_SYMBOLS, IN_BLANKS, AFTER_SPACE, CLOSED, OWES_1, OWES_2 = range(8)
+STATES = range(8)
+IN_LETTERS, IN_NUMBERS, IN_SYMBOLS, IN_BLANKS, AFTER_SPACE, CLOSED, OWES_1, OWES_2 = STATES
 
 _OPENS = {
     LETTER: IN_LETTERS,
@@ -61,7 +62,7 @@ def _class_table() -> np.ndarray:
     points[0xD800:0xE000] = 0
     data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
     bounds = np.append(np.flatnonzero(ragged.starts_character(data)), len(data))
-    characters = ragged.to_binary(data, bounds).cast(pa.string())
+    characters = ragged.to_strings(data, bounds)
     table = np.full(len(points), SYMBOL, np.uint8)
     table[np.asarray(pc.utf8_is_alpha(characters))] = LETTER
     table[np.asarray(pc.utf8_is_numeric(characters))] = NUMBER

@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -73,12 +74,36 @@ def words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.filter(is_word), bounds_of(is_word)[bounds]
 
 
+def to_objects(strings: pa.Array) -> list[bytes]:
+    """An array of strings or binary values that has no nulls, as Python objects."""
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def hashes(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string. Each distinct one is hashed once."""
+    coded = strings.dictionary_encode()
+    distinct = np.fromiter(map(xxh3_64_intdigest, to_objects(coded.dictionary)), np.uint64)
+    return distinct.take(coded.indices.to_numpy())
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit integers: the last step of SplitMix64."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
 def to_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Rows of bytes as an array of binary values."""
     buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def to_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rows of valid UTF-8 as an array of strings."""
+    return to_binary(data, bounds).view(pa.string())
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """Rows of values as an array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
 from barflow.llm import ragged
-from barflow.llm.documents import batch_function
+from barflow.llm.batches import batch_function
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 96 << 20
 # What Python spends on a dictionary entry of two bytes objects, besides their contents.
 ENTRY_BYTES = 130
 
@@ -33,7 +33,10 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class TokenCache:
-    """Encodes each distinct piece of text once. It starts afresh when it exceeds ``max_bytes``."""
+    """Encodes each distinct piece of text once.
+
+    Beyond ``max_bytes`` it forgets the later half of its pieces, since frequent ones come early.
+    """
 
     def __init__(
         self,
@@ -47,18 +50,19 @@ class TokenCache:
 
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> ragged.Ragged:
         """The token ids of texts, given their ``pieces`` and each text's ``bounds`` in those."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        unknown = [piece for piece in distinct if piece not in self._known]
-        for piece, ids in zip(unknown, self._encode(unknown), strict=True):
-            self._known[piece] = array("i", ids).tobytes()
-            self._bytes += ENTRY_BYTES + len(piece) + 4 * len(ids)
-
-        encoded = pa.array([self._known[piece] for piece in distinct], pa.large_binary())
-        data, byte_bounds = ragged.from_strings(encoded.take(coded.indices))
-        return data.view(np.int32), byte_bounds[bounds] // 4
+        distinct = ragged.to_objects(coded.dictionary)
+        encoded = list(map(self._known.get, distinct))
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(unknown, self._encode([distinct[i] for i in unknown]), strict=True):
+            encoded[place] = self._known[distinct[place]] = array("i", ids).tobytes()
+            self._bytes += ENTRY_BYTES + len(distinct[place]) + 4 * len(ids)
+        if self._bytes > self._max_bytes:
+            while self._bytes > self._max_bytes // 2:
+                self._bytes -= ENTRY_BYTES + sum(map(len, self._known.popitem()))
+
+        data, ends = ragged.from_strings(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        return data.view(np.int32), ends[bounds] // 4
 
 
 def ids_as_bytes(spark: SparkSession, token_ids: Column | str) -> Column:
