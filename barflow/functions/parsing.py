@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ _DECIMAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _NON_FINITE = r'(?i)\A\s*([+-]?(nan|inf|infinity)|"-?infinity")\s*\z'
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -24,20 +27,33 @@ _STRICT_JSON = {
 def _json_value(text: Column, schema: str) -> Column:
     """An array holding the one value that ``text`` consists of, or null.
 
-    ``from_json`` stops after the first value and forgives what follows. Wrapping the text in an
-    envelope makes it read to the end.
+    ``from_json`` stops after the first value and forgives what follows, so the text is wrapped in
+    an envelope that must be read to its end. The keys on both sides of it are its own digest, which
+    it cannot contain. So it can neither close the envelope nor open another unnoticed.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{schema}>, complete boolean, corrupt string",
-        _STRICT_JSON,
-    )
 
-    def unwrap(parsed: Column) -> Column:
-        intact = parsed["complete"] & parsed["corrupt"].isNull()
-        return F.when(intact & (F.size(parsed["values"]) == 1), parsed["values"])
+    def unwrap(text: Column, seal: Column) -> Column:
+        opening, closing = F.lit('{"entries":{"'), F.lit('":[]}}')
+        wrapped = F.concat(opening, seal, F.lit('":['), text, F.lit('],"'), seal, closing)
+        fields = f"entries map<string, array<{schema}>>, corrupt string"
+        return _given(F.from_json(wrapped, fields, _STRICT_JSON), lambda read: content(read, seal))
+
+    def content(envelope: Column, seal: Column) -> Column:
+        values = F.get(F.map_values(envelope["entries"]), 0)
+        is_sealed = F.map_keys(envelope["entries"]) == F.array(seal, seal)
+        return F.when(is_sealed & envelope["corrupt"].isNull() & (F.size(values) == 1), values)
+
+    return _given(text, lambda text: _given(F.sha2(text, 256), lambda seal: unwrap(text, seal)))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once."""
+    return F.transform(F.array(value), use)[0]
+
 
-    return F.transform(F.array(envelope), unwrap)[0]
+def quote_numbers(json: Column) -> Column:
+    """Valid ``json`` with every number in quotation marks, so that reading keeps its spelling."""
+    return F.regexp_replace(json, _STRING_OR_NUMBER, '"$1$2"')
 
 
 def parse_json(text: Column, schema: str) -> Column:

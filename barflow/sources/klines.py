@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.parsing import is_json, is_numeric, parse_finite, parse_json
+from barflow.functions.parsing import is_json, is_numeric, parse_finite, parse_json, quote_numbers
 from barflow.functions.times import from_epoch_micros
 from barflow.operators.frames import evaluate_once
 
@@ -28,6 +28,8 @@ CANDLE_FIELDS = {
 # The last millisecond of the year 9999.
 LATEST_OPEN_TIME = 253_402_300_799_999
 
+_CANDLES = "array<array<string>>"
+
 # JSON values of "code" that do not report an error.
 _NO_ERROR_CODES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -58,6 +60,18 @@ def _has_bad_price(candle: Column) -> Column:
     return close.isNotNull() & ~is_numeric(close)
 
 
+def _with_written_tails(candles: Column, body: Column) -> Column:
+    """The JSON reader respells bare fractions, so those that end a candle are read again as text."""
+
+    def restore(candle: Column, as_written: Column) -> Column:
+        n = len(CANDLE_FIELDS)
+        restored = F.concat(F.slice(candle, 1, n - 1), F.slice(as_written, n, 1))
+        return F.when(is_numeric(candle[n - 1]), restored).otherwise(candle)
+
+    respelled = F.zip_with(candles, parse_json(quote_numbers(body), _CANDLES), restore)
+    return F.when(body.rlike(r"[.eE-]\+?\d++\s*+\]"), respelled).otherwise(candles)
+
+
 def check_klines(payloads: DataFrame) -> DataFrame:
     """Parse and validate each response. One bad candle rejects its whole response.
 
@@ -71,7 +85,7 @@ def check_klines(payloads: DataFrame) -> DataFrame:
         .when(~F.to_json(error["code"]).isin(*_NO_ERROR_CODES), "api_error")
         .otherwise("bad_shape")
     )
-    parsed = evaluate_once(payloads, candles=parse_json(body, "array<array<string>>"))
+    parsed = evaluate_once(payloads, candles=parse_json(body, _CANDLES))
     judged = evaluate_once(
         parsed,
         reason=F.when(candles.isNull(), why_unreadable)
@@ -85,7 +99,7 @@ def check_klines(payloads: DataFrame) -> DataFrame:
             "body": F.when(reason.isNotNull(), body),
             "error_code": F.when(reason == "api_error", error["code"].cast("string")),
             "message": F.when(reason == "api_error", error["msg"]),
-            "candles": accepted,
+            "candles": F.when(reason.isNull(), _with_written_tails(candles, body)),
             "prices": F.transform(
                 accepted,
                 lambda c: F.struct(_start(c).alias("ts"), _field(c, "close").alias("close")),

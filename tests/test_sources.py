@@ -30,6 +30,12 @@ def quotes(*elements):
 
 
 NOT_JSON = [None, "", " ", "<html>", "[1,]", "{'a':1}", "[NaN]", "[01]", "[] x", "[]]}", "[],[]"]
+# Bodies that would be JSON if a reader pasted them between brackets of its own.
+NOT_JSON += [
+    start + rest.replace("AGAIN", start)
+    for start in ("1", f"[{candle()}]", quotes(quote()))
+    for rest in ('],"x":[1', '],"x":[', '],"x":[]}}', ']},"entries":{"x":[AGAIN', '],"values":[AGAIN')
+]
 
 
 def test_why_candle_responses_are_rejected(spark):
@@ -61,6 +67,15 @@ def test_why_candle_responses_are_rejected(spark):
     assert list(zip(bodies, reasons)) == cases
 
 
+def test_the_last_element_of_a_candle_keeps_its_spelling(spark):
+    written = ["0.10", "1e3", "-0", "1E+2", "7", '"2.50]"', r'"a\"1.0"', "null", "[1]"]
+    bodies = [f"[{candle(last=last)} ]" for last in written]
+    bodies.append(f"[{','.join(candle(last=last) for last in written)}]")
+    decoded = decode_candles(check_klines(responses(spark, bodies)))
+    expected = [*written[:5], "2.50]", 'a"1.0', None, "[1]"]
+    assert columns(decoded, "payload_id", "position")["ignore"] == expected * 2
+
+
 def test_the_sources_own_error_is_decoded(spark):
     bodies = [
         '{"code":-1121,"msg":"sp\\u00e4ter \\"x\\""}',
