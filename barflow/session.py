@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -45,15 +44,15 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints can go there.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to a
-    temporary folder.
+    A cluster must name it in ``spark.checkpoint.dir``. Only a local session falls back to a folder
+    in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="barflow-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
