@@ -9,11 +9,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.sources.payloads import read_payloads, tag_sources
+from barflow.operators.bars import BAR
+from barflow.sources.payloads import PAYLOAD_TABLES, tag_sources
 from barflow.sources.store import Store
-from barflow.sources.tables import read_table, read_ticks, stream_table
-from barflow.streaming import accounts, feature_store, note_fills, ordered, price_store, ticks
-from barflow.streaming.replay import DEFAULT_BATCHES, apply_in_batches, replay_as_stream
+from barflow.sources.tables import stream_table
+from barflow.streaming import (
+    accounts,
+    feature_store,
+    note_fills,
+    ordered,
+    price_store,
+    ticks,
+    weekly_backtest,
+)
+from barflow.streaming.replay import DEFAULT_BATCHES, Replay
 from barflow.streaming.runner import catch_up
 
 
@@ -21,20 +30,20 @@ def price_store_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Merge both sources' downloads into one stored price table, in the order they landed."""
-    store = Store(spark, output)
-    responses = tag_sources(read_payloads(spark, data_dir))
-    apply_in_batches(responses, "stored_at", store, price_store.upsert_prices, n_batches)
-    return store.read("prices").drop("day")
+    replay = Replay(Store(spark, output), data_dir, n_batches)
+    responses = tag_sources({source: replay.read(name) for source, name in PAYLOAD_TABLES.items()})
+    replay.apply(responses, "stored_at", ["payload_id", "source_name"], price_store.upsert_prices)
+    return replay.store.read("prices").drop("day")
 
 
 def feature_store_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep a stored table of rolling features current as ticks are published, even late."""
-    store = Store(spark, output)
-    feed = read_table(spark, data_dir, "price_ticks")
-    apply_in_batches(feed, "published_at", store, feature_store.refresh_features, n_batches)
-    return store.read("features").drop("day")
+    replay = Replay(Store(spark, output), data_dir, n_batches)
+    feed = replay.read("price_ticks")
+    replay.apply(feed, "published_at", ["seq"], feature_store.refresh_features)
+    return replay.store.read("features").drop("day")
 
 
 def backtest_resume(
@@ -42,11 +51,13 @@ def backtest_resume(
 ) -> DataFrame:
     """Extend the crossover backtest week by week from stored state, without replaying history.
 
-    A stored week is final, so a recurring run should give a day of the last full week as ``until``.
+    Weeks after that of the day ``until`` are left for a later run.
     """
-    store = Store(spark, output)
-    accounts.resume_backtest(read_ticks(spark, data_dir), store, date.fromisoformat(until))
-    return accounts.weekly_results(store)
+    replay = Replay(Store(spark, output), data_dir)
+    with replay.take_in(replay.read("price_ticks", *BAR, "close"), ["seq"]) as (new, commit):
+        weekly_backtest.add_ticks(new, commit)
+    weekly_backtest.trade_due_weeks(replay.store, date.fromisoformat(until))
+    return weekly_backtest.weekly_results(replay.store)
 
 
 def stream_candle_ingest(
@@ -80,7 +91,7 @@ def stream_feed_sessions(
     """Track each symbol's unbroken stretches of prices, so that halts and outages show."""
     store = Store(spark, output)
     catch_up(stream_table(spark, data_dir, "price_ticks"), store, ticks.update_sessions)
-    return store.read("sessions")
+    return store.read("sessions").drop("day")
 
 
 def stream_note_fills(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,50 +105,36 @@ def stream_note_fills(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_hourly_bars(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    n_batches: int = DEFAULT_BATCHES,
-    feed_ends: bool = True,
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Build hourly bars from the feed, closing each hour ten minutes after its end.
 
-    Turn ``feed_ends`` off if more ticks will follow; the last hours then stay open for them.
+    The table ``bars`` holds the closed hours. The result adds the open ones as they stand.
     """
-    store = Store(spark, output)
-    feed = read_table(spark, data_dir, "price_ticks")
-    replay_as_stream(feed, "published_at", store, ordered.close_hours, n_batches)
-    if feed_ends:
-        ordered.end_feed(store, ordered.close_hours)
-    return store.read("bars")
+    replay = Replay(Store(spark, output), data_dir, n_batches)
+    replay.stream(replay.read("price_ticks"), "published_at", ["seq"], ordered.close_hours)
+    return ordered.bars_so_far(replay.store)
 
 
 def stream_crossover_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    n_batches: int = DEFAULT_BATCHES,
-    feed_ends: bool = True,
+    spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Raise an alert, once and for good, whenever the moving averages cross on the feed.
 
-    Turn ``feed_ends`` off if more ticks will follow; the last minutes then wait for them.
+    The table ``alerts`` holds those that no tick can change. The result adds the last ten minutes'.
     """
-    store = Store(spark, output)
-    feed = read_table(spark, data_dir, "price_ticks")
-    replay_as_stream(feed, "published_at", store, ordered.raise_alerts, n_batches)
-    if feed_ends:
-        ordered.end_feed(store, ordered.raise_alerts)
-    return store.read("alerts")
+    replay = Replay(Store(spark, output), data_dir, n_batches)
+    replay.stream(replay.read("price_ticks"), "published_at", ["seq"], ordered.raise_alerts)
+    return ordered.alerts_so_far(replay.store)
 
 
 def stream_paper_portfolio(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep one paper account per symbol, trading sentiment labels as the bars arrive."""
-    store = Store(spark, output)
-    feed = read_table(spark, data_dir, "labelled_bars").drop("instruction")
-    replay_as_stream(feed, "seq", store, accounts.trade_labels, n_batches)
-    return store.read("accounts").select(
+    replay = Replay(Store(spark, output), data_dir, n_batches)
+    feed = replay.read("labelled_bars", *BAR, "close", "sentiment")
+    replay.stream(feed, "seq", ["seq"], accounts.trade_labels)
+    return replay.store.read("accounts").select(
         "symbol", "n_bars", "n_stale", "n_fills", "last_ts", "cash", "units", "portfolio_value"
     )

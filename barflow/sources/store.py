@@ -4,6 +4,8 @@ Every write goes to a new folder. A commit ends by adding a small manifest that
 of each table and how far the job has come. So a job that stops halfway leaves the last commit in
 force, and a restart knows where to go on. Nothing is overwritten or deleted; folders that the
 newest manifest does not list can be expired by the owner. A store serves one job at a time.
+
+A table that has a column ``day`` is partitioned by it, so a filter on it reads only those days.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from barflow.session import new_folder, shared_folder, side_by_side
 # This many folders of similar age are merged into one, to keep long-running tables quick to open.
 MERGE_FACTOR = 16
 
+_PARTITION = "day"
 _VERSION = "_version"
 _REMOVED = "_removed"
 
@@ -80,7 +83,10 @@ class Tables:
     def _read_folders(self, table: dict, folders: Sequence[dict]) -> DataFrame:
         """The rows of some of a table's folders; for a keyed table, the newest row of each key."""
         paths = [f"{self.path}/{folder['path']}" for folder in folders]
-        rows = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        schema = StructType.fromJson(table["schema"])
+        # The option lets each folder be the root of its own partitions.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*paths).select(schema.names)
         if not table["key"] or len(folders) == 1:
             return rows
         newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc(_VERSION), _REMOVED)
@@ -142,7 +148,10 @@ class Commit(Tables):
 
     def _write_folder(self, name: str, rows: DataFrame, merges: int) -> dict:
         path = new_folder(name, f"{self._manifest['version']:08d}")
-        rows.write.parquet(f"{self.path}/{path}")
+        writer = rows.write
+        if _PARTITION in rows.columns:
+            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{path}")
         return {"path": path, "merges": merges}
 
 

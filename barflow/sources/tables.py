@@ -50,6 +50,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return rows.select(*wanted)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``file_path``, size and time of change of each of a table's files, without opening any."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    facts = ("file_path", "file_size", "file_modification_time")
+    return files.select(*(f"_metadata.{fact}" for fact in facts))
+
+
 def read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``price_ticks`` without the time of publication, which most jobs do not need."""
     return read_table(spark, data_dir, "price_ticks", "symbol", "ts", "seq", "close")

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.sentiment import label_action
-from barflow.functions.times import week_start
 from barflow.operators import running
-from barflow.operators.bars import BAR, priced_bars, priced_ticks, tail
-from barflow.operators.features import LONG_WINDOW
+from barflow.operators.bars import priced_ticks
 from barflow.operators.frames import union_all
 from barflow.operators.portfolio import INITIAL_CASH, exchange_rate, positions
 from barflow.operators.series import Series
-from barflow.operators.signals import crossover_signals
-from barflow.session import cached, materialize
-from barflow.sources.store import Append, Commit, Store, Upsert
-from barflow.streaming import recent_bars
+from barflow.session import materialize
+from barflow.sources.store import Commit, Upsert
 from barflow.streaming.lookups import of_symbols_in
 
-_ACCOUNT = (
+ACCOUNT = (
     "symbol string, n_bars long, n_fills long, last_ts timestamp_ntz, last_close double,"
     " in_market boolean, cash double, units double, portfolio_value double"
 )
@@ -30,30 +24,30 @@ _ACCOUNT = (
 def trade_labels(batch: DataFrame, commit: Commit) -> None:
     """Trade labelled bars, which must arrive in ``seq`` order, on the table ``accounts``.
 
-    A bar that arrives after one with a later ``ts`` is stale: it is counted, but not traded.
+    A bar that arrives after one with a later ``ts`` is stale: it is counted, but not traded. One
+    that comes after its account has traded a higher ``seq`` is set aside in ``out_of_order``.
     """
-    bars = priced_ticks(batch).select(
-        "symbol", "seq", "ts", "close", label_action(F.col("sentiment")).alias("signal")
-    )
-    accounts = commit.read("accounts", f"{_ACCOUNT}, n_stale long, last_seq long")
-    openings = of_symbols_in(bars, accounts).select(
+    accounts = commit.read("accounts", f"{ACCOUNT}, n_stale long, last_seq long")
+    bars = priced_ticks(batch)
+    if "accounts" in commit.table_names:
+        accounts = materialize(of_symbols_in(bars, accounts))
+        seq, last_seq = F.col("seq"), F.col("last_seq")
+        placed = materialize(bars.join(accounts.select("symbol", last_seq), "symbol", "left"))
+        commit.write(out_of_order=Upsert(placed.where(seq < last_seq).distinct(), ["seq"]))
+        bars = placed.where(last_seq.isNull() | (seq > last_seq))
+
+    signal = label_action(F.col("sentiment")).alias("signal")
+    openings = accounts.select(
         "symbol",
         F.col("last_ts").alias("ts"),
         F.col("last_close").alias("close"),
         F.struct("*").alias("account"),
     )
-    # Openings have a null seq, so they sort first. What is not past their last seq is a repeat.
-    is_repeat = F.coalesce(F.col("seq") <= F.col("seen_until"), F.lit(False))
-    arrivals = (
-        Series.of(union_all([bars, openings]), ["symbol"], ["seq"])
-        .running(
-            seen_until=running.first(F.col("account.last_seq")),
-            newest=running.highest(F.col("ts")),
-        )
-        .where(~is_repeat)
-    )
+    # Openings have a null seq, so they sort first.
+    rows = union_all([bars.select("symbol", "seq", "ts", "close", signal), openings])
+    arrivals = Series.of(rows, ["symbol"], ["seq"]).running(newest=running.highest(F.col("ts")))
     is_stale = F.col("ts") < F.col("newest")
-    advanced = _advance(
+    advanced = advance(
         arrivals,
         skipped=is_stale,
         n_stale=_stored_count("n_stale") + F.count_if(is_stale),
@@ -62,49 +56,11 @@ def trade_labels(batch: DataFrame, commit: Commit) -> None:
     commit.write(accounts=Upsert(advanced, ["symbol"]))
 
 
-def resume_backtest(ticks: DataFrame, store: Store, until: date = date.max) -> None:
-    """Run the crossover backtest for each week up to that of ``until`` which ``store`` lacks."""
-    ticks = priced_ticks(ticks).select(*BAR, "close")
-    monday = week_start(F.col("ts"))
-    weeks = ticks.groupBy(monday).agg(F.min("seq"), F.max("seq")).collect()
-    for week, first_seq, last_seq in sorted(weeks):
-        if week.isoformat() > store.progress.get("week", "") and week <= until:
-            # The range of seq adds nothing to the filter, but lets the scan skip files.
-            in_week = ticks.where((monday == week) & F.col("seq").between(first_seq, last_seq))
-            with store.commit() as commit:
-                _trade_week(in_week, week, commit)
-                commit.progress["week"] = week.isoformat()
-
-
-def weekly_results(store: Store) -> DataFrame:
-    """What :func:`resume_backtest` has stored: each account after each week that it has bars."""
-    results = store.read("weekly_results", f"{_ACCOUNT}, regime int, week_start date")
-    return results.select(
-        "symbol", "week_start", "n_bars", "n_fills", "regime", "cash", "units", "portfolio_value"
-    )
-
-
-def _trade_week(ticks: DataFrame, week: date, commit: Commit) -> None:
-    """Put each symbol's stored last bars before the week's, so that its averages run on."""
-    accounts = commit.read("accounts", f"{_ACCOUNT}, regime int")
-    openings = recent_bars.recall(commit, ticks).join(
-        accounts.select("symbol", F.struct("*").alias("account")), "symbol"
-    )
-    bars = priced_bars(union_all([ticks, materialize(openings)]))
-    advanced = _advance(crossover_signals(bars), F.lit(False), regime=bars.latest("regime"))
-    with cached(advanced):
-        commit.write(
-            accounts=Upsert(advanced, ["symbol"]),
-            recent_bars=recent_bars.remember(tail(bars, LONG_WINDOW)),
-            weekly_results=Append(advanced.withColumn("week_start", F.lit(week))),
-        )
-
-
 def _stored_count(name: str) -> Column:
     return F.coalesce(F.max(F.col("account")[name]), F.lit(0))
 
 
-def _advance(bars: Series, skipped: Column, **further_state: Column) -> DataFrame:
+def advance(bars: Series, skipped: Column, **further_state: Column) -> DataFrame:
     """Trade the ``signal`` of new bars that are not ``skipped``, giving one account per series.
 
     A series that has an account already starts with old bars, which hold it as ``account``.

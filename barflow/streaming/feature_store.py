@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import price_series
 from barflow.operators.features import FEATURE_WINDOW, feature_columns, is_complete
-from barflow.operators.frames import latest_rows
+from barflow.operators.frames import union_all
 from barflow.session import materialize
 from barflow.sources.store import Append, Commit, Upsert
-from barflow.streaming.lookups import unseen, with_day
-
-# Ticks that are later than this are handled too, but make their batch read the whole history.
-USUAL_LATENESS_DAYS = 4
+from barflow.streaming.lookups import of_symbols_in, on_days_of, unseen, with_day
 
 _KEY = ("day", "symbol", "seq")
 _REACH = FEATURE_WINDOW - 1
@@ -23,42 +20,47 @@ def refresh_features(batch: DataFrame, commit: Commit) -> None:
     """Add a batch to the table ``ticks`` and bring ``features`` in line with it.
 
     Only bars with a new tick in their window are written, or deleted if it makes them incomplete.
-    To find those windows, the stored ticks from the batch's first day on are read, along with the
-    table ``lead_in``, which has each symbol's last few ticks from before a recent day.
+    The table ``tick_counts`` tells on which days of which symbols those windows lie, so a tick
+    costs the same however late it is.
     """
     batch = with_day(batch)
     stored = commit.read("ticks", batch.schema)
     new = materialize(unseen(batch, stored, "seq"))
-    first_day = new.select(F.unix_date(F.min("day"))).first()[0]
-    if first_day is None:
-        commit.write(features=Upsert(_affected_bars(new, new), _KEY))
-        return
-
-    lead_in_day = first_day - USUAL_LATENESS_DAYS
-    summarised_until = commit.progress.get("lead_in_day")
-    if summarised_until is not None and summarised_until <= first_day:
-        stored = stored.where(~_is_before(summarised_until)).unionByName(commit.read("lead_in"))
-        lead_in_day = max(lead_in_day, summarised_until)
-    context = stored.where(~_is_before(first_day)).unionByName(_last_before(stored, first_day))
-
+    new_counts = new.groupBy("symbol", F.col("day").alias("trade_date")).count()
+    ticks = new.withColumn("is_new", F.lit(True))
+    if "ticks" in commit.table_names:
+        days = materialize(_days_in_reach(new_counts, commit.read("tick_counts")))
+        ticks = union_all([ticks, materialize(on_days_of(days, stored))])
     commit.write(
         ticks=Append(new),
-        lead_in=_last_before(stored, lead_in_day),
-        features=Upsert(_affected_bars(new, context), _KEY, deletes=~is_complete()),
+        tick_counts=Append(new_counts),
+        features=Upsert(_affected_bars(ticks), _KEY, deletes=~is_complete()),
     )
-    commit.progress["lead_in_day"] = lead_in_day
-
 
-def _is_before(epoch_day: int) -> Column:
-    return F.col("day") < F.date_from_unix_date(F.lit(epoch_day))
 
-
-def _last_before(ticks: DataFrame, epoch_day: int) -> DataFrame:
-    return latest_rows(ticks.where(_is_before(epoch_day)), _REACH).drop("recency")
+def _days_in_reach(new_counts: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """Each ``symbol`` and ``day`` that fewer than ``_REACH`` ticks part from a day with new ones."""
+    both = union_all(
+        [new_counts.withColumn("is_new", F.lit(True)), of_symbols_in(new_counts, stored_counts)]
+    )
+    days = both.groupBy("symbol", F.col("trade_date").alias("day")).agg(
+        F.sum("count").alias("n_ticks"), F.max("is_new").alias("is_new")
+    )
+    forwards, backwards = (Window.partitionBy("symbol").orderBy(o("day")) for o in (F.asc, F.desc))
+    is_new, end = F.col("is_new"), F.col("end")
+    start = end - F.col("n_ticks")
+    since_new = start - F.max(F.when(is_new, end)).over(forwards)
+    until_new = F.min(F.when(is_new, start)).over(backwards) - end
+    return (
+        days.withColumn("end", F.sum("n_ticks").over(forwards))
+        .withColumn("distance", F.least(since_new, until_new))
+        .where(F.col("distance") < _REACH)
+        .select("symbol", "day")
+    )
 
 
-def _affected_bars(new: DataFrame, context: DataFrame) -> DataFrame:
-    """The features of the bars whose window holds a ``new`` tick, complete or not."""
+def _affected_bars(ticks: DataFrame) -> DataFrame:
+    """The features of the bars whose window holds a tick that ``is_new``, complete or not."""
 
     def compute(bars: WindowSpec) -> dict[str, Column]:
         frame = bars.rowsBetween(-_REACH, 0)
@@ -68,7 +70,6 @@ def _affected_bars(new: DataFrame, context: DataFrame) -> DataFrame:
             "is_affected": F.max("is_new").over(frame),
         }
 
-    ticks = new.withColumn("is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
     affected = price_series(ticks).look_back(_REACH, compute).where(F.col("is_affected"))
     return affected.select(
         "day", "symbol", "ts", "seq", "returns", "rolling_mean", "rolling_std", "known_at"

@@ -1,7 +1,7 @@
 """Ways for a batch to read only the part of a growing table that concerns it.
 
-Parquet statistics can skip files on dates and integers, but not on zone-less timestamps. So tables
-that are looked up by time also store a ``day`` column.
+Tables that are looked up by time have a ``day`` column, by which the store partitions them. Those
+that are looked up by message number rely on Parquet's statistics.
 """
 
 from __future__ import annotations
@@ -27,11 +27,18 @@ def of_symbols_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.join(batch.select("symbol").distinct(), "symbol", "left_semi")
 
 
+def on_days_of(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose ``symbol`` and ``day`` are ``wanted``. No other day is read."""
+    days = [day for (day,) in wanted.select("day").distinct().collect()]
+    return stored.where(F.col("day").isin(days)).join(wanted, ["symbol", "day"], "left_semi")
+
+
 def unseen(batch: DataFrame, seen: DataFrame, number: str, *also: str) -> DataFrame:
     """The distinct rows of ``batch`` that ``seen`` lacks, going by ``number`` and columns ``also``.
 
     Feeds number their rows roughly in order of arrival, so only a narrow range of ``seen`` is read.
     """
     key = [number, *also]
-    nearby = seen.where(F.col(number).between(*value_range(batch, number))).select(*key)
-    return batch.dropDuplicates(key).join(nearby, key, "left_anti")
+    for name in {number, "day"} & set(seen.columns):
+        seen = seen.where(F.col(name).between(*value_range(batch, name)))
+    return batch.dropDuplicates(key).join(seen.select(*key), key, "left_anti")

@@ -1,9 +1,12 @@
 """Jobs that write each result once, when the feed has moved past it.
 
-Ticks must arrive in ``published_at`` order. The latest such time is the feed's clock: what is still
-to come was published no earlier, so everything more than ``ALLOWED_DELAY`` behind the clock is
-settled. Ticks wait in the table ``waiting`` until then. Late ones go to the table ``late``, as do
-any that break the order and belong to a time that is already settled.
+Ticks must arrive in ``published_at`` order. The latest such time of a punctual tick is the feed's
+clock: what is still to come was published no earlier, so everything more than ``ALLOWED_DELAY``
+behind the clock is settled. Ticks wait in the table ``waiting`` until then. Late ones go to the
+table ``late``, as do any that break the order and belong to a time that is already settled.
+
+The end of a run settles nothing, so the next run can go on as if there had been none. What the
+waiting ticks amount to so far is added only when the results are read.
 """
 
 from __future__ import annotations
@@ -14,16 +17,14 @@ from pyspark.sql import functions as F
 from barflow.functions.times import HOUR, MICROSECOND, epoch_micros, floor_time
 from barflow.operators.bars import BAR, priced_bars, priced_ticks, tail
 from barflow.operators.features import LONG_WINDOW
-from barflow.operators.frames import no_rows
 from barflow.operators.quality import ALLOWED_DELAY, is_late
+from barflow.operators.series import Series
 from barflow.operators.signals import crossover_signals, signal_events
 from barflow.session import materialize
-from barflow.sources.store import Append, Commit, Store, Upsert
-from barflow.sources.tables import SCHEMAS
+from barflow.sources.store import Append, Commit, Tables, Upsert
 from barflow.streaming import recent_bars
-from barflow.streaming.runner import Apply
 
-_BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
+_BEFORE_ALL = -(2**63)
 _HOUR_MICROS = HOUR // MICROSECOND
 
 
@@ -32,63 +33,72 @@ def close_hours(batch: DataFrame, commit: Commit) -> None:
 
     A tick is late if it is published ``ALLOWED_DELAY`` or more after the end of its hour.
     """
-    was_settled, settled = _advance_clock(batch, commit)
-    hour_start = floor_time(F.col("ts"), HOUR)
-    hour_end = epoch_micros(hour_start + HOUR)
-    late = (F.col("published_at") >= hour_start + HOUR + ALLOWED_DELAY) | (hour_end <= was_settled)
-    timely, set_aside = _admit(batch, late)
+    hour_end = floor_time(F.col("ts"), HOUR) + HOUR
+    late = F.col("published_at") >= hour_end + ALLOWED_DELAY
+    was_settled, settled = _advance_clock(batch.where(~late), commit)
+    timely, set_aside = _admit(batch, late | (epoch_micros(hour_end) <= was_settled))
     if "bars" in commit.table_names and was_settled // _HOUR_MICROS == settled // _HOUR_MICROS:
         commit.write(waiting=Append(timely), late=set_aside)
         return
 
     ticks = commit.read("waiting", timely.schema).union(timely)
-    position = F.struct("ts", "seq")
-    bars = (
-        ticks.where(hour_end <= settled)
-        .groupBy("symbol", hour_start.alias("hour_start"))
-        .agg(
-            F.min_by("close", position).alias("open"),
-            F.max("close").alias("high"),
-            F.min("close").alias("low"),
-            F.max_by("close", position).alias("close"),
-            F.count_distinct("seq").alias("n_ticks"),
-        )
+    is_over = epoch_micros(hour_end) <= settled
+    commit.write(
+        bars=Append(_hourly(ticks.where(is_over))), waiting=ticks.where(~is_over), late=set_aside
     )
-    commit.write(bars=Append(bars), waiting=ticks.where(hour_end > settled), late=set_aside)
+
+
+def bars_so_far(store: Tables) -> DataFrame:
+    """The finished bars of :func:`close_hours`, and those of the hours that are still open."""
+    return store.read("bars").union(_hourly(store.read("waiting")))
 
 
 def raise_alerts(batch: DataFrame, commit: Commit) -> None:
     """Append the crossovers among newly settled bars to the table ``alerts``."""
-    was_settled, settled = _advance_clock(batch, commit)
+    was_settled, settled = _advance_clock(batch.where(~is_late()), commit)
     time = epoch_micros(F.col("ts"))
     timely, set_aside = _admit(batch, is_late() | (time < was_settled))
     ticks = commit.read("waiting", timely.schema).union(timely)
 
-    ready = ticks.where(time < settled)
-    bars = priced_bars(ready.unionByName(materialize(recent_bars.recall(commit, ready))))
-    alerts = signal_events(crossover_signals(bars)).where(time >= was_settled)
+    bars = _continued(commit, ticks.where(time < settled))
     commit.write(
-        alerts=Append(alerts.select(*BAR, "close", "short_ma", "long_ma", "signal")),
+        alerts=Append(_crossovers(bars, since=was_settled)),
         recent_bars=recent_bars.remember(tail(bars, LONG_WINDOW)),
         waiting=ticks.where(time >= settled),
         late=set_aside,
     )
 
 
-def end_feed(store: Store, apply: Apply) -> None:
-    """Declare the feed over and settle what is waiting. Any tick that still comes is late."""
-    if not store.progress.get("feed_ended"):
-        with store.commit() as commit:
-            commit.progress["feed_ended"] = True
-            apply(no_rows(store.spark, SCHEMAS["price_ticks"]), commit)
+def alerts_so_far(store: Tables) -> DataFrame:
+    """The alerts of :func:`raise_alerts`, and those that it will raise if no tick gets between."""
+    waiting = _continued(store, store.read("waiting"))
+    return store.read("alerts").union(_crossovers(waiting, since=store.progress["settled_until"]))
+
+
+def _hourly(ticks: DataFrame) -> DataFrame:
+    position = F.struct("ts", "seq")
+    return ticks.groupBy("symbol", floor_time(F.col("ts"), HOUR).alias("hour_start")).agg(
+        F.min_by("close", position).alias("open"),
+        F.max("close").alias("high"),
+        F.min("close").alias("low"),
+        F.max_by("close", position).alias("close"),
+        F.count_distinct("seq").alias("n_ticks"),
+    )
+
+
+def _continued(store: Tables, ticks: DataFrame) -> Series:
+    return priced_bars(ticks.unionByName(materialize(recent_bars.recall(store, ticks))))
+
+
+def _crossovers(bars: Series, since: int) -> DataFrame:
+    events = signal_events(crossover_signals(bars)).where(epoch_micros(F.col("ts")) >= since)
+    return events.select(*BAR, "close", "short_ma", "long_ma", "signal")
 
 
-def _advance_clock(batch: DataFrame, commit: Commit) -> tuple[int, int]:
-    """The time before which everything is settled, in microseconds, before and after ``batch``."""
+def _advance_clock(punctual: DataFrame, commit: Commit) -> tuple[int, int]:
+    """The time before which everything is settled, in microseconds, before and after a batch."""
     before = after = commit.progress.get("settled_until", _BEFORE_ALL)
-    if commit.progress.get("feed_ended"):
-        after = _AFTER_ALL
-    elif (clock := batch.select(epoch_micros(F.max("published_at"))).first()[0]) is not None:
+    if (clock := punctual.select(epoch_micros(F.max("published_at"))).first()[0]) is not None:
         after = max(before, clock - ALLOWED_DELAY // MICROSECOND)
     commit.progress["settled_until"] = after
     return before, after

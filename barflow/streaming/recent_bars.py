@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from barflow.sources.store import Tables, Upsert
 from barflow.streaming.lookups import of_symbols_in
 
-_SCHEMA = "symbol string, bars array<struct<ts: timestamp_ntz, seq: long, close: double>>"
+BARS = "bars array<struct<ts: timestamp_ntz, seq: long, close: double>>"
 
 
 def recall(store: Tables, ticks: DataFrame) -> DataFrame:
     """The stored bars of the symbols that ``ticks`` has."""
-    stored = of_symbols_in(ticks, store.read("recent_bars", _SCHEMA))
+    stored = of_symbols_in(ticks, store.read("recent_bars", f"symbol string, {BARS}"))
     return stored.select("symbol", F.inline("bars"))
 
 
+def pack(bars: DataFrame) -> DataFrame:
+    """A few ``bars`` per symbol as one row each, with the column ``BARS``."""
+    return bars.groupBy("symbol").agg(F.collect_list(F.struct("ts", "seq", "close")).alias("bars"))
+
+
 def remember(bars: DataFrame) -> Upsert:
     """The change that stores ``bars``, a few per symbol, in place of their symbols' old ones."""
-    packed = F.collect_list(F.struct("ts", "seq", "close")).alias("bars")
-    return Upsert(bars.groupBy("symbol").agg(packed), ["symbol"])
+    return Upsert(pack(bars), ["symbol"])

@@ -1,75 +1,117 @@
-"""Feeds a table at rest to a batch-by-batch job in arrival order, for backfills and rebuilds.
+"""Feeds tables at rest to a batch-by-batch job: every row once, however runs and files are cut.
 
-The table is cut into equally wide ranges of an arrival column. The store notes where the next range
-starts, so a stopped replay goes on from there, and a later one picks up later arrivals.
+The store lists the files that it has read and the keys of the rows that it has taken in. A run
+reads only new or changed files, and keeps only rows with a new key, whatever their arrival time.
+These are written once, partitioned into batches, and the store notes which batches are still due.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from barflow.functions.times import epoch_micros
-from barflow.sources.store import Store
+from barflow.operators.frames import no_rows, union_all
+from barflow.session import materialize, new_folder
+from barflow.sources.store import Append, Commit, Store
+from barflow.sources.tables import read_table, table_files
+from barflow.streaming.lookups import value_range
 from barflow.streaming.runner import Apply, catch_up
 
 DEFAULT_BATCHES = 3
 
-
-def apply_in_batches(
-    rows: DataFrame, arrival: str, store: Store, apply: Apply, n_batches: int = DEFAULT_BATCHES
-) -> None:
-    """Pass the ranges of ``rows`` to ``apply`` directly, one commit each."""
-    for batch, position in _pending_ranges(rows, arrival, store, n_batches):
-        with store.commit() as commit:
-            apply(batch, commit)
-            commit.progress["replay"] = position
-
-
-def replay_as_stream(
-    rows: DataFrame, arrival: str, store: Store, apply: Apply, n_batches: int = DEFAULT_BATCHES
-) -> None:
-    """Land the ranges of ``rows`` in a feed folder one by one, and stream each into ``apply``.
-
-    A file stream keeps no order within what it finds, so a range lands only after the last is read.
-    If a stop makes a range land twice, both copies are read in the same batch, as repeated rows.
-    """
-    feed = f"{store.path}/feed"
-
-    def read_feed() -> None:
-        catch_up(rows.sparkSession.readStream.schema(rows.schema).parquet(feed), store, apply)
-
-    pending = list(_pending_ranges(rows, arrival, store, n_batches))
-    for batch, position in pending:
-        batch.write.mode("append").parquet(feed)
-        with store.commit() as commit:
-            commit.progress["replay"] = position
-        read_feed()
-    if not pending:
-        read_feed()
-
-
-def _pending_ranges(
-    rows: DataFrame, arrival: str, store: Store, n_batches: int
-) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """The ranges that the store has not had yet, each with the position to note after it."""
-    if n_batches < 1:
-        raise ValueError(f"A replay needs at least one batch, not {n_batches}.")
-    is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
-    number = epoch_micros(F.col(arrival)) if is_time else F.col(arrival)
-    lowest, highest = rows.select(F.min(number), F.max(number)).first()
-    position = store.progress.get("replay", {})
-    if lowest is None:
-        # One empty batch, so that the job's tables exist.
-        yield rows, position
-        return
-
-    start, left = position.get("start", lowest), position.get("left") or n_batches
-    while start <= highest:
-        end = start + (highest - start) // left
-        batch = rows.where(number.between(start, end))
-        start, left = end + 1, left - 1
-        yield batch, {"start": start, "left": left}
+_BATCH = "arrival_batch"
+
+
+class Replay:
+    """One run's intake of the tables in ``data_dir`` into ``store``."""
+
+    def __init__(self, store: Store, data_dir: str, n_batches: int = DEFAULT_BATCHES) -> None:
+        if n_batches < 1:
+            raise ValueError(f"A replay needs at least one batch, not {n_batches}.")
+        self.store = store
+        self._data_dir = data_dir
+        self._n_batches = n_batches
+        self._new_files: list[DataFrame] = []
+
+    def read(self, name: str, *columns: str) -> DataFrame:
+        """A table's rows from the files that the store has not had in their present state."""
+        spark = self.store.spark
+        files = table_files(spark, self._data_dir, name)
+        rows = read_table(spark, self._data_dir, name, *columns)
+        if "replayed_files" in self.store.table_names:
+            files = files.join(self.store.read("replayed_files"), files.columns, "left_anti")
+            paths = [file.file_path for file in files.collect()]
+            rows = rows.where(F.col("_metadata.file_path").isin(paths))
+        self._new_files.append(files)
+        return rows
+
+    @contextmanager
+    def take_in(self, rows: DataFrame, key: Sequence[str]) -> Iterator[tuple[DataFrame, Commit]]:
+        """The ``rows`` with a new ``key``, and a commit that marks them and their files as had.
+
+        The key's first column is a number that rises roughly with arrival.
+        """
+        if "replayed_keys" in self.store.table_names:
+            nearby = F.col(key[0]).between(*value_range(rows, key[0]))
+            had = self.store.read("replayed_keys").where(nearby)
+            rows = materialize(rows.join(had, list(key), "left_anti"))
+        with self.store.commit() as commit:
+            commit.write(
+                replayed_files=Append(union_all(self._new_files)),
+                replayed_keys=Append(rows.select(*key)),
+            )
+            yield rows, commit
+
+    def apply(self, rows: DataFrame, arrival: str, key: Sequence[str], job: Apply) -> None:
+        """Pass the new ``rows`` to ``job`` in order of ``arrival``, one commit per batch."""
+        for folder in self._due_batches(rows, arrival, key, job):
+            with self.store.commit() as commit:
+                _ticking_off(job)(self.store.spark.read.schema(rows.schema).parquet(folder), commit)
+
+    def stream(self, rows: DataFrame, arrival: str, key: Sequence[str], job: Apply) -> None:
+        """Like :meth:`apply`, but through a file stream per batch, since one keeps no order."""
+        for folder in self._due_batches(rows, arrival, key, job):
+            stream = self.store.spark.readStream.schema(rows.schema).parquet(folder)
+            catch_up(stream, self.store, _ticking_off(job), name=new_folder("_replays", "stream"))
+
+    def _due_batches(
+        self, rows: DataFrame, arrival: str, key: Sequence[str], job: Apply
+    ) -> list[str]:
+        """Stage the new rows, and list the folders of all batches due, a stopped run's first."""
+        with self.take_in(rows, key) as (new, commit):
+            staged = self._stage(new, arrival)
+            if not staged and "due_batches" not in commit.progress:
+                # One empty batch, so that the job's tables exist.
+                job(no_rows(commit.spark, rows.schema), commit)
+            commit.progress.setdefault("due_batches", []).extend(staged)
+        return [f"{self.store.path}/{folder}" for folder in self.store.progress["due_batches"]]
+
+    def _stage(self, rows: DataFrame, arrival: str) -> list[str]:
+        """Write ``rows`` into batches of similar size, and return their folders within the store."""
+        is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
+        number = epoch_micros(F.col(arrival)) if is_time else F.col(arrival)
+        shares = [n / self._n_batches for n in range(self._n_batches)]
+        starts = rows.select(F.approx_percentile(number, shares)).first()[0]
+        if starts is None:
+            return []
+        folder = new_folder("feed", "rows")
+        batch = sum((number >= start).cast("int") for start in starts)
+        path = f"{self.store.path}/{folder}"
+        rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH).parquet(path)
+        files = self.store.spark.read.schema(rows.schema).parquet(path).inputFiles()
+        numbers = {int(re.findall(rf"{_BATCH}=(\d+)", file)[-1]) for file in files}
+        return [f"{folder}/{_BATCH}={number}" for number in sorted(numbers)]
+
+
+def _ticking_off(job: Apply) -> Apply:
+    def apply_due_batch(batch: DataFrame, commit: Commit) -> None:
+        job(batch, commit)
+        del commit.progress["due_batches"][0]
+
+    return apply_due_batch

@@ -11,29 +11,35 @@ from barflow.sources.store import Commit, Store
 
 Apply = Callable[[DataFrame, Commit], None]
 
+_STREAM = "_stream"
 
-def follow(stream: DataFrame, store: Store, apply: Apply, **trigger: str | bool) -> StreamingQuery:
+
+def follow(
+    stream: DataFrame, store: Store, apply: Apply, name: str = _STREAM, **trigger: str | bool
+) -> StreamingQuery:
     """Start feeding ``stream`` to ``apply``, one commit per micro-batch.
 
-    After a stop, call it again with the same store. Spark then repeats the last unconfirmed batch,
-    which is skipped if its commit went through. ``trigger`` is passed on to Spark.
+    After a stop, call it again with the same store and ``name``, the folder there in which Spark
+    notes its position. Spark then repeats the last unconfirmed batch, which is skipped if its commit
+    went through. ``trigger`` is passed on to Spark.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        if number > store.progress.get("stream_batch", -1):
+        progress = store.progress
+        if name != progress.get("stream", _STREAM) or number > progress.get("stream_batch", -1):
             with store.commit() as commit:
                 apply(batch, commit)
-                commit.progress["stream_batch"] = number
+                commit.progress.update(stream=name, stream_batch=number)
 
     writer = stream.writeStream.foreachBatch(commit_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.path}/_stream").start()
+    return writer.option("checkpointLocation", f"{store.path}/{name}").start()
 
 
-def catch_up(stream: DataFrame, store: Store, apply: Apply) -> None:
+def catch_up(stream: DataFrame, store: Store, apply: Apply, name: str = _STREAM) -> None:
     """:func:`follow` the stream until everything that has arrived so far is in the store."""
-    query = follow(stream, store, apply, availableNow=True)
+    query = follow(stream, store, apply, name, availableNow=True)
     try:
         query.awaitTermination()
     finally:

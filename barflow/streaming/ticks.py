@@ -18,7 +18,7 @@ from barflow.operators.signals import threshold_signals
 from barflow.session import cached
 from barflow.sources.store import Append, Commit, Tables, Upsert
 from barflow.streaming import recent_bars
-from barflow.streaming.lookups import unseen
+from barflow.streaming.lookups import unseen, value_range, with_day
 
 ROUTES = ("clean", "late", "bad_price")
 SESSION_GAP = timedelta(hours=6)
@@ -61,7 +61,7 @@ def update_sessions(batch: DataFrame, commit: Commit) -> None:
     New ticks are first reduced to one span per symbol and slot of that length, since nothing can
     break a session within a slot. Spans and stored sessions are then joined up where they are
     close, so a late tick can bridge two sessions. The table ``counted`` keeps repeats from counting
-    twice.
+    twice. A session is filed under the day of its end, so a batch never reads older ones.
     """
     ticks = priced_ticks(batch).select("seq", "symbol", "ts")
     with cached(unseen(ticks, commit.read("counted", "seq long"), "seq")) as new:
@@ -74,14 +74,16 @@ def update_sessions(batch: DataFrame, commit: Commit) -> None:
             )
             .drop("slot")
         )
+        first_time, _ = value_range(new, "ts")
         touched = (
-            commit.read("sessions", spans.schema)
+            commit.read("sessions", with_day(spans, "session_end").schema)
+            .where(F.col("day") >= (first_time - SESSION_GAP).cast("date"))
             .join(new.groupBy("symbol").agg(F.min("ts").alias("first_new")), "symbol")
             .where(F.col("session_end") + SESSION_GAP >= F.col("first_new"))
-            .drop("first_new")
         )
-        key = ["symbol", "session_start"]
-        changes = union_all([_join_spans(spans.unionByName(touched)), touched.select(*key)])
+        joined = with_day(_join_spans(spans.union(touched.select(spans.columns))), "session_end")
+        key = ["day", "symbol", "session_start"]
+        changes = union_all([joined, touched.select(*key)])
         commit.write(
             sessions=Upsert(changes, key, deletes=F.col("n_ticks").isNull()),
             counted=Append(new.select("seq")),

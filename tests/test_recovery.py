@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from functools import partial
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from barflow.plans import backtests, backtests_sql, live, live_sql
 from barflow.sources import store as store_module
 from barflow.sources.store import Store
-from barflow.sources.tables import SCHEMAS, read_ticks
-from barflow.streaming import accounts
+from barflow.sources.tables import SCHEMAS
+from barflow.streaming.replay import Replay
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import arrow_table, write_tables
+from tests.rows import arrow_table, at, columns, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -124,22 +125,93 @@ class TestOtherBatchBoundaries:
 
 
 def test_a_backtest_goes_on_with_the_first_unfinished_week(spark, odd_dir, tmp_path, crash):
-    store, job = Store(spark, str(tmp_path)), partial(live.backtest_resume, spark, odd_dir)
-    accounts.resume_backtest(read_ticks(spark, odd_dir), store, until=date(2024, 2, 26))
-    crash(job, store.path, 1, after=False)
-
-    without_history = read_ticks(spark, odd_dir).where(F.to_date("ts") >= "2024-03-04")
-    accounts.resume_backtest(without_history, store)
-    assert_same_rows(accounts.weekly_results(store), expected(odd_dir, "backtest_resume"))
-    assert_same_rows(job(store.path), expected(odd_dir, "backtest_resume"))
-
-
-def test_a_rerun_takes_in_what_has_arrived_since(spark, odd_dir, tmp_path):
-    bars = odd_tables()["labelled_bars"]
-    for n, arrived in enumerate([[], [bar for bar in bars if bar[0] < 1000], bars]):
-        data_dir = write_tables(tmp_path / str(n), labelled_bars=arrived)
-        result = live.stream_paper_portfolio(spark, data_dir, str(tmp_path / "store"), n_batches=1)
-    assert_same_rows(result, expected(odd_dir, "stream_paper_portfolio"))
+    output, job = str(tmp_path / "store"), partial(live.backtest_resume, spark, odd_dir)
+    assert job(output, until="2024-02-26").select(F.max("week_start")).first() == (date(2024, 2, 26),)
+    crash(job, output, 2, after=False)
+
+    without_history = live.backtest_resume(spark, write_tables(tmp_path / "empty"), output)
+    assert_same_rows(without_history, expected(odd_dir, "backtest_resume"))
+    assert_same_rows(job(output), expected(odd_dir, "backtest_resume"))
+
+
+# Each table's order of arrival, by the position of its column.
+ARRIVALS = {"price_ticks": 4, "kline_payloads": 2, "quote_payloads": 2, "labelled_bars": 0}
+
+
+@pytest.fixture(scope="class")
+def growing_runs(start_all, spark, tmp_path_factory):
+    """Each job runs on empty tables, on those cut in mid-week inside a tie, and on whole ones."""
+    whole, first_part = {}, {}
+    for name, place in ARRIVALS.items():
+        rows = sorted({row[0]: row for row in odd_tables()[name]}.values(), key=itemgetter(place))
+        cut = len(rows) * 3 // 5
+        if place:
+            rows[cut] = (*rows[cut][:place], rows[cut - 1][place], *rows[cut][place + 1 :])
+        whole[name], first_part[name] = rows + rows[::9], rows[:cut]
+
+    def run(name):
+        (root / name).mkdir()
+        for tables in ({}, first_part, whole):
+            data_dir = write_tables(root / name / "data", **tables)
+            result = getattr(live, name)(spark, data_dir, str(root / name / "store"))
+        return result, expected(data_dir, name)
+
+    root = tmp_path_factory.mktemp("growing")
+    return start_all(run)
+
+
+class TestRerunsOnGrowingTables:
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "backtest_resume",
+            "price_store_upsert",
+            "feature_store_refresh",
+            "stream_hourly_bars",
+            "stream_crossover_alerts",
+            "stream_paper_portfolio",
+        ],
+    )
+    def test_result(self, growing_runs, name):
+        assert_same_rows(*growing_runs[name].result())
+
+
+def test_a_late_tick_repairs_the_finished_weeks_of_its_own_symbol(spark, tmp_path):
+    output, closes = str(tmp_path / "store"), random.Random(4).choices(range(1, 50), k=240)
+    ticks = [(n, "AB"[n % 2], at(3 * n), close, at(3 * n)) for n, close in enumerate(closes)]
+    for rows in (ticks[:150] + ticks[151:], ticks):
+        data_dir = write_tables(tmp_path / "data", price_ticks=rows)
+        result = live.backtest_resume(spark, data_dir, output)
+    assert_same_rows(result, expected(data_dir, "backtest_resume"))
+    redone = tuples(Store(spark, output).read("due"))
+    assert redone == [(date(2024, 1, day), "A") for day in (15, 22, 29)]
+
+
+def test_a_bar_that_breaks_the_order_is_set_aside_and_a_repeat_is_not(spark, tmp_path):
+    output = str(tmp_path / "store")
+    for numbers in ([1, 3], [1, 2, 3, 4]):
+        bars = [(n, "A", at(n), n, "Bullish", None) for n in numbers]
+        data_dir = write_tables(tmp_path / "data", labelled_bars=bars)
+        result = live.stream_paper_portfolio(spark, data_dir, output, n_batches=1)
+    assert tuples(result.select("n_bars", "portfolio_value")) == [(3, 4000)]
+    assert tuples(Store(spark, output).read("out_of_order").select("seq")) == [(2,)]
+
+
+def test_batches_read_only_their_own_rows_and_a_rerun_only_new_files(spark, tmp_path):
+    def replay_with(numbers):
+        ticks = arrow_table([(n, "A", at(n), 1, at(n)) for n in numbers], SCHEMAS["price_ticks"])
+        pq.write_table(ticks, folder / f"from {numbers[0]}.parquet")
+        replay, batches = Replay(store, str(tmp_path), n_batches=5), []
+        rows = replay.read("price_ticks")
+        replay.apply(rows, "published_at", ["seq"], lambda batch, _: batches.append(batch))
+        files_read = [spark.read.parquet(*batch.inputFiles()) for batch in batches]
+        return rows.count(), [columns(files)["seq"] for files in files_read]
+
+    store, folder = Store(spark), tmp_path / "price_ticks.parquet"
+    folder.mkdir()
+    n_read, batches = replay_with(range(100, 200))
+    assert (n_read, len(batches), sum(batches, [])) == (100, 5, list(range(100, 200)))
+    assert replay_with([7, 150]) == (2, [[7]])
 
 
 def test_pieces_outlive_the_loss_of_all_shuffle_files_and_caches(spark, odd_dir, cut_above):

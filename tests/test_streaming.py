@@ -1,5 +1,8 @@
 """What batch-by-batch jobs have stored after each batch."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from barflow.plans import ingest_sql, live_sql
 from barflow.sources.payloads import read_payloads, tag_sources
 from barflow.sources.store import Store
@@ -25,7 +28,7 @@ def test_a_running_stream_commits_each_batch_as_it_arrives(spark, tmp_path):
         tick = frame(spark, [(seq, "A", at(hour), 1, at(hour))], "price_ticks")
         tick.coalesce(1).write.mode("append").parquet(str(tmp_path))
         query.processAllAvailable()
-        return tuples(Store(spark, store.path).read("sessions").drop("symbol"))
+        return tuples(Store(spark, store.path).read("sessions").drop("symbol", "day"))
 
     try:
         assert send(1, 0) == [(at(0), at(0), 1)]
@@ -66,6 +69,29 @@ def test_late_ticks_repair_and_delete_stored_features(spark):
     assert refresh((9, 25, None)) == {8: 7.2, 7: 8}
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "day", "days_needed"),
+    [
+        (feature_store.refresh_features, "features", 3, {"03", "04", "05"}),
+        (update_sessions, "sessions", 9, {"09", "10"}),
+    ],
+)
+def test_a_batch_for_one_day_opens_no_distant_partition(
+    spark, tmp_path, job, table, day, days_needed
+):
+    store = Store(spark, str(tmp_path))
+    history = [(n, "A", at(n), 1, at(n)) for n in range(240) if n % 24 < 12]
+    apply(store, job, frame(spark, history, "price_ticks"))
+    distant = [f for f in tmp_path.glob("*/*/day=*/*.parquet") if f.parent.name[-2:] not in days_needed]
+    for file in distant:
+        file.write_bytes(b"corrupted by the test")
+
+    apply(store, job, frame(spark, [(999, "A", at(24 * day + 0.5), 6, at(999))], "price_ticks"))
+    changed = "rolling_mean = 2" if table == "features" else "n_ticks = 13"
+    on_that_day = store.read(table).where(F.col("day") == at(24 * day).date())
+    assert distant and on_that_day.where(changed).count() == (5 if table == "features" else 1)
+
+
 def test_an_hour_closes_once_ten_minutes_after_its_end(spark):
     def feed(*ticks):
         rows = [(seq, "A", at(ts / 60), seq, at(published / 60)) for seq, ts, published in ticks]
@@ -78,8 +104,11 @@ def test_an_hour_closes_once_ten_minutes_after_its_end(spark):
     assert feed((2, 10, 69), (3, 59, 70), (4, 70, 70)) == [(at(0), 2, 1, 2)]
     assert feed((3, 59, 70), (4, 70, 70), (5, 20, 21)) == [(at(0), 2, 1, 2)]
     assert columns(store.read("late"))["seq"] == [3, 5]
-    ordered.end_feed(store, ordered.close_hours)
-    assert feed() == [(at(0), 2, 1, 2), (at(1), 4, 4, 1)]
+    assert feed((6, 75, 10**6)) == feed((7, 80, 80)) == [(at(0), 2, 1, 2)]
+    assert tuples(ordered.bars_so_far(store).select("hour_start", "open", "close", "n_ticks")) == [
+        (at(0), 2, 1, 2),
+        (at(1), 4, 7, 2),
+    ]
 
 
 def test_an_alert_waits_for_ticks_that_could_precede_it(spark):
