@@ -1,51 +1,42 @@
 """A backtest with a trailing stop, where every exit depends on the path since the last entry.
 
-All that a stretch of bars inherits from the past is whether the account is invested and, if so, its
-highest close since entry. That peak can only matter by stopping the account out at one of the
-stretch's new lows. So each piece of a series works out, in parallel, what happens for each of these
-few cases, and a second step walks over the pieces and picks the case that applies.
+Where a trade would end follows from its entry alone. So that is found for all buy signals at once,
+with array operations, and the trades that really happen are chained by pointer doubling.
+
+All that a piece of a long series inherits is the account's highest close since entry, if it is
+invested. Each piece is traded in parallel from cash and from an assumed peak. A walk over the
+pieces' outcomes then tells the true peaks, and the trading is repeated until they were the assumed
+ones. That takes one round, or two if a stop falls across a cut, unless such stops form a chain.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.functions.signals import wants_market
 from barflow.operators.cutting import PIECE
 from barflow.operators.portfolio import INITIAL_CASH, require_cash
-from barflow.operators.series import Series
+from barflow.operators.series import CARRY, Series
+from barflow.session import materialize
 
 # A close must be below the stop level by more than this, relatively, to trigger it.
 STOP_TOLERANCE = 1e-12
 
-_ACCOUNTS_PER_BATCH = 10_000
-
-
-class _Outcome(NamedTuple):
-    """What trading to the end of a stretch does. ``peak`` is 0 if the account ends in cash."""
-
-    holding_factor: float = 1.0
-    n_entries: float = 0.0
-    n_sells: float = 0.0
-    n_stops: float = 0.0
-    peak: float = 0.0
-
-    def then(self, later: _Outcome) -> _Outcome:
-        return _Outcome(
-            self.holding_factor * later.holding_factor,
-            self.n_entries + later.n_entries,
-            self.n_sells + later.n_sells,
-            self.n_stops + later.n_stops,
-            later.peak,
-        )
+_COUNTS = ("n_entries", "n_sells", "n_stops")
+# What trading to the end of a stretch does. ``peak`` is 0 if the account ends in cash.
+_OUTCOME = "struct<factor: double, n_entries: long, n_sells: long, n_stops: long, peak: double>"
+# An inherited peak matters only if it stops the account at ``floor``, the lowest close before the
+# stretch's own first reason to sell.
+_SUMMARY = (
+    f"assumed_peak double, floor double, last_close double,"
+    f" from_cash {_OUTCOME}, from_market {_OUTCOME}"
+)
 
 
 def trailing_stop_backtest(
@@ -59,110 +50,152 @@ def trailing_stop_backtest(
     if not 0 < stop_level <= 1:
         raise ValueError(f"The stop level must be above 0 and at most 1, not {stop_level}.")
     trigger = stop_level * (1 - STOP_TOLERANCE)
-    sort_keys = [(name, "ascending") for name in bars.order]
-
-    def summarise(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(sort_keys)
-        cases = _cases(rows["close"].to_pylist(), rows["wants"].to_pylist(), trigger)
-        piece = {"symbol": rows["symbol"][:1], PIECE: rows[PIECE][:1]}
-        return pa.table(piece | {name: [value] for name, value in cases.items()})
-
-    def summarise_all(rows: DataFrame) -> DataFrame:
-        wants = wants_market(F.col(signal)).alias("wants")
-        return (
-            rows.select("symbol", PIECE, *bars.order, "close", wants)
-            .groupBy("symbol", PIECE)
-            .applyInArrow(
-                summarise,
-                f"symbol string, {PIECE} int, from_cash array<double>, lows array<double>,"
-                " from_market array<array<double>>, last_close double",
-            )
-        )
+    bars = bars.with_columns(wants=wants_market(F.col(signal)))
 
-    summaries = summarise_all(bars.whole.withColumn(PIECE, F.lit(0)))
+    whole = _summarise(bars, bars.whole.withColumn(CARRY, F.lit(0.0)), bars.keys, trigger)
+    accounts = whole.select("symbol", "last_close", "from_cash.*")
     if bars.pieces is not None:
-        summaries = summaries.unionByName(summarise_all(bars.pieces))
-    accounts = (
-        summaries.repartition("symbol")
-        .sortWithinPartitions("symbol", PIECE)
-        .mapInArrow(
-            lambda batches: _settle_accounts(batches, trigger),
-            "symbol string, outcome array<double>, last_close double",
-        )
-    )
-    outcome = {name: F.col("outcome")[i] for i, name in enumerate(_Outcome._fields)}
-    in_market = outcome["peak"] > 0
-    unit_value = F.when(in_market, F.col("last_close")).otherwise(1.0)
+        accounts = accounts.unionByName(_trade_pieces(bars, trigger))
+    in_market = F.col("peak") > 0
+    final_value = initial_cash * F.col("factor") * F.when(in_market, F.col("last_close")).otherwise(1)
     return accounts.select(
-        "symbol",
-        *(outcome[name].cast("long").alias(name) for name in ("n_entries", "n_sells", "n_stops")),
-        in_market.alias("in_market"),
-        (initial_cash * outcome["holding_factor"] * unit_value).alias("final_value"),
+        "symbol", *_COUNTS, in_market.alias("in_market"), final_value.alias("final_value")
     )
 
 
-def _cases(closes: list[float], wants: list[bool | None], trigger: float) -> dict[str, object]:
-    """The outcomes of one stretch of bars, found in a single pass from its end.
+def _trade_pieces(bars: Series, trigger: float) -> DataFrame:
+    def walk(summaries: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([*_walk(summaries.sort_by(PIECE).to_pylist(), trigger)])
+
+    schema = (
+        f"symbol string, {PIECE} long, last_close double, {CARRY} double, is_settled boolean,"
+        f" outcome {_OUTCOME}"
+    )
+    rows = bars.pieces.withColumn(CARRY, F.lit(0.0))
+    while True:
+        summaries = _summarise(bars, rows, bars.piece_keys, trigger)
+        walked = materialize(summaries.groupBy("symbol").applyInArrow(walk, schema))
+        if walked.where(~F.col("is_settled")).isEmpty():
+            break
+        rows = bars.with_carry(walked.where(F.col(CARRY) > 0))
+    return walked.groupBy("symbol").agg(
+        F.max_by("last_close", PIECE).alias("last_close"),
+        F.max_by("outcome.peak", PIECE).alias("peak"),
+        F.product("outcome.factor").alias("factor"),
+        *(F.sum(F.col("outcome")[name]).alias(name) for name in _COUNTS),
+    )
+
+
+def _walk(summaries: list[dict], trigger: float) -> Iterator[dict]:
+    """For each piece in turn: the peak that it must assume, and the outcome that then applies."""
+    peak = 0.0
+    for piece in summaries:
+        needed = peak if piece["floor"] < peak * trigger else 0.0
+        is_settled = not peak or needed == piece["assumed_peak"]
+        outcome = piece["from_market" if peak else "from_cash"]
+        has_left = outcome["n_sells"] + outcome["n_stops"] > 0
+        peak = outcome["peak"] if has_left else max(outcome["peak"], peak)
+        if not is_settled and needed and not has_left:
+            # It does stop somewhere, so the best guess for the next piece is how cash would end.
+            peak = piece["from_cash"]["peak"]
+        yield {
+            **{name: piece[name] for name in ("symbol", PIECE, "last_close")},
+            **{CARRY: needed, "is_settled": is_settled, "outcome": outcome | {"peak": peak}},
+        }
+
+
+def _summarise(bars: Series, rows: DataFrame, keys: Sequence[str], trigger: float) -> DataFrame:
+    """One ``_SUMMARY`` for each stretch of ``rows`` with equal ``keys``."""
+    is_first = (F.row_number().over(bars.window(keys)) == 1).alias("is_first")
+    ordered = rows.select(*keys, "close", "wants", F.coalesce(CARRY, F.lit(0.0)).alias(CARRY), is_first)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_stretches(batches):
+            firsts = batch.filter(batch["is_first"])
+            yield pa.record_batch({key: firsts[key] for key in keys} | _trade(batch, trigger))
+
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_SUMMARY)])
+    return ordered.mapInArrow(summarise, schema.toNullable())
+
+
+def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches so that each ends where a stretch does."""
+    pending = []
+    for batch in batches:
+        firsts = np.flatnonzero(batch["is_first"])
+        if pending and len(firsts):
+            yield pa.concat_batches([*pending, batch[: firsts[-1]]])
+            pending, batch = [], batch[firsts[-1] :]
+        pending.append(batch)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _trade(bars: pa.RecordBatch, trigger: float) -> dict[str, np.ndarray | pa.Array]:
+    """The ``_SUMMARY`` columns for all stretches in ``bars``."""
+    # Each stretch gets a leading bar, on which an inherited position counts as entered at its peak.
+    firsts = np.flatnonzero(bars["is_first"])
+    assumed = bars[CARRY].to_numpy()[firsts]
+    closes = np.append(np.insert(bars["close"].to_numpy(), firsts, assumed), -np.inf)
+    wants = np.insert(bars["wants"].cast(pa.int8()).fill_null(-1).to_numpy(), firsts, -1)
+    leads, n = firsts + np.arange(len(firsts)), len(wants)
+    ends, bar = np.append(leads[1:], n), np.arange(n)
+    end_of = np.repeat(ends, ends - leads)
+
+    # A position leaves at the first sell, or the first close too far below any close since entry.
+    falls_at = _first_below(closes, bar + 1, closes[:-1] * trigger)
+    leaves_at = np.minimum(np.where(wants == 0, bar, falls_at), end_of)
+    exit_of = np.minimum.accumulate(leaves_at[::-1])[::-1]
+
+    entries = np.sort(np.concatenate([leads, np.flatnonzero(wants == 1)]))
+    exits, is_bought, none = exit_of[entries], wants[entries] == 1, len(entries)
+    is_closed = exits < end_of[entries]
+    is_sold = is_closed & (np.append(wants, -1)[exits] == 0)
+
+    def trade_after(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        following = np.searchsorted(entries, places, side="right")
+        return np.where(np.append(entries, n)[following] < limits, following, none)
+
+    # Each pass doubles the number of consecutive trades that an entry's figures stand for.
+    growth = np.where(is_closed, closes[exits], 1) / np.where(is_bought, closes[entries], 1)
+    left_open = np.where(is_closed, 0, end_of[entries] - entries)
+    factors = np.append(growth, 1)
+    sums = np.pad([is_bought, is_sold, is_closed & ~is_sold, left_open], [(0, 0), (0, 1)])
+    successors = np.append(trade_after(exits, end_of[entries]), none)
+    while (successors != none).any():
+        factors, sums = factors * factors[successors], sums + sums[:, successors]
+        successors = successors[successors]
+
+    def over_ranges(pick: np.ufunc, starts: np.ndarray, stops: np.ndarray, empty: float) -> np.ndarray:
+        picked = pick.reduceat(closes, np.column_stack([starts, stops]).ravel())[::2]
+        return np.where(starts < stops, picked, empty)
+
+    def outcome(first_trades: np.ndarray) -> pa.Array:
+        *counts, bars_held = sums[:, first_trades]
+        peaks = over_ranges(np.maximum, ends - bars_held, ends, 0.0)
+        return pa.StructArray.from_arrays(
+            [factors[first_trades], *counts, peaks], ["factor", *_COUNTS, "peak"]
+        )
 
-    ``from_cash`` applies to an account that arrives in cash. ``from_market`` has one outcome for
-    being stopped at each of ``lows``. The last of those is minus infinity, and stands for an
-    earlier peak that stops nothing.
-    """
-    end = len(closes)
-    from_cash = [_Outcome()] * (end + 1)
-    # The bars that set a new low when read from the current one, deepest first, and their closes.
-    low_bars: list[int] = []
-    lows: list[float] = []
-    # Where an account that holds units after the current bar would leave, and its peak if never.
-    exit_bar, peak = end, 0.0
-
-    def leave(bar: int) -> _Outcome:
-        if bar == end:
-            return _Outcome(peak=peak)
-        sold = float(wants[bar] is False)
-        return _Outcome(closes[bar], n_sells=sold, n_stops=1 - sold).then(from_cash[bar + 1])
-
-    for bar in reversed(range(end)):
-        close = closes[bar]
-        peak = max(peak, close)
-        if deep_enough := bisect_left(lows, close * trigger):
-            exit_bar = min(exit_bar, low_bars[deep_enough - 1])
-        deeper = bisect_left(lows, close)
-        low_bars[deeper:], lows[deeper:] = [bar], [close]
-
-        if wants[bar]:
-            from_cash[bar] = _Outcome(1 / close, n_entries=1.0).then(leave(exit_bar))
-        else:
-            from_cash[bar] = from_cash[bar + 1]
-        if wants[bar] is False:
-            exit_bar = bar
-
-    early_stops = [bar for bar in reversed(low_bars) if bar < exit_bar]
     return {
-        "from_cash": list(from_cash[0]),
-        "lows": [*(closes[bar] for bar in early_stops), float("-inf")],
-        "from_market": [list(leave(bar)) for bar in (*early_stops, exit_bar)],
-        "last_close": closes[-1],
+        "assumed_peak": assumed,
+        "floor": over_ranges(np.minimum, leads + 1, exit_of[leads + 1], np.inf),
+        "last_close": closes[ends - 1],
+        "from_cash": outcome(trade_after(leads, ends)),
+        "from_market": outcome(np.searchsorted(entries, leads)),
     }
 
 
-def _settle_accounts(batches: Iterator[pa.RecordBatch], trigger: float) -> Iterator[pa.RecordBatch]:
-    """Turn the pieces' cases, sorted by symbol and piece, into one outcome per symbol."""
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    accounts = (_settle(group, trigger) for _, group in groupby(pieces, itemgetter("symbol")))
-    while batch := list(islice(accounts, _ACCOUNTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch)
-
-
-def _settle(pieces: Iterable[dict], trigger: float) -> dict[str, object]:
-    account = _Outcome()
-    for piece in pieces:
-        if account.peak == 0:
-            outcome = _Outcome(*piece["from_cash"])
-        else:
-            case = next(i for i, low in enumerate(piece["lows"]) if low < account.peak * trigger)
-            outcome = _Outcome(*piece["from_market"][case])
-            if outcome.n_sells + outcome.n_stops == 0:
-                outcome = outcome._replace(peak=max(outcome.peak, account.peak))
-        account = account.then(outcome)
-    return {"symbol": piece["symbol"], "outcome": list(account), "last_close": piece["last_close"]}
+def _first_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """From each of ``starts`` on, the first place below its limit. The last value is below all.
+
+    Searches that do not end within their own pair of values go on among the pairs' minima.
+    """
+    if len(values) % 2:
+        values = np.append(values, -np.inf)
+    found = starts.copy()
+    goes_on = np.minimum(values[starts], values[starts | 1]) >= limits
+    if goes_on.any():
+        minima = np.minimum(values[::2], values[1::2])
+        found[goes_on] = 2 * _first_below(minima, starts[goes_on] // 2 + 1, limits[goes_on])
+    return found + (values[found] >= limits)

@@ -1,11 +1,15 @@
 """Jobs in which each bar depends on all before it, against plain loops over the bars."""
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
 from barflow.operators import trailing_stop
+from barflow.operators.cutting import PIECE
+from barflow.operators.series import CARRY
 from barflow.plans import common_sql
 from barflow.plans.backtests import trailing_stop_backtest
 from barflow.plans.evaluation import hindsight_best_value
@@ -96,10 +100,22 @@ def test_a_peak_stops_out_many_pieces_later(spark, tmp_path, cut_above):
 )
 def test_a_trailing_stop_is_the_same_wherever_the_series_is_cut(pieces):
     trigger = 0.95 * (1 - trailing_stop.STOP_TOLERANCE)
-    cases = [{"symbol": "A"} | trailing_stop._cases(*zip(*piece), trigger) for piece in pieces]
-    factor, *counts, peak = trailing_stop._settle(cases, trigger)["outcome"]
-
     closes, wants = zip(*(bar for piece in pieces for bar in piece))
+    is_first = [n == 0 for piece in pieces for n in range(len(piece))]
+    bars = {"close": closes, "wants": pa.array(wants, pa.bool_()), "is_first": is_first}
+    walked = [{CARRY: 0.0} for _ in pieces]
+    for _ in pieces:
+        assumed = [step[CARRY] for step, piece in zip(walked, pieces) for _ in piece]
+        traded = trailing_stop._trade(pa.record_batch(bars | {CARRY: assumed}), trigger)
+        names = {"symbol": ["A"] * len(pieces), PIECE: range(len(pieces))}
+        walked = list(trailing_stop._walk(pa.table(traded | names).to_pylist(), trigger))
+        if is_settled := all(step["is_settled"] for step in walked):
+            break
+    outcomes = pd.DataFrame(step["outcome"] for step in walked)
+    factor, peak = outcomes.factor.prod(), outcomes.peak.iloc[-1]
+    counts = outcomes[["n_entries", "n_sells", "n_stops"]].sum()
+
+    assert is_settled
     expected = loop_trailing_stop(closes, map({True: "buy", False: "sell"}.get, wants))
     assert (*counts, peak > 0, 1000 * factor * (closes[-1] if peak else 1)) == expected
 
