@@ -28,10 +28,14 @@ PIECE = "_piece"
 
 @dataclass(frozen=True)
 class Cutting:
-    """Which rows belong to a long series, and how many pieces to make of them all."""
+    """Which rows belong to a long series, and how many pieces to make of them all.
+
+    If the long series are too many to list, then ``is_listed`` is false and all count as long.
+    """
 
     is_long: Column
     n_pieces: int
+    is_listed: bool = True
 
     def cut(self, long_rows: DataFrame, sort_columns: Sequence[str]) -> DataFrame:
         """Add ``PIECE``, which numbers consecutive ranges of ``sort_columns``.
@@ -47,31 +51,37 @@ class Cutting:
 def find_long_series(rows: DataFrame, keys: Sequence[str]) -> Cutting | None:
     """Count the rows per key, and tell how to cut the long series if there are any.
 
-    It is enough to look at the longest, twice as many as there are tasks: no other can exceed half
-    a task's share. Keys are told apart by hash, which covers nulls; a clash only cuts one more.
+    Keys are told apart by hash, which covers nulls; a clash only cuts one more.
     """
     spark = rows.sparkSession
     cores, tasks = spark.sparkContext.defaultParallelism, task_count(spark)
+    setting = spark.conf.get(LONG_SERIES_ROWS, None)
+    least, most = (int(setting),) * 2 if setting else (NEVER_CUT_UP_TO, ALWAYS_CUT_ABOVE)
+    if least < 1:
+        raise ValueError(f"{LONG_SERIES_ROWS} must be positive, not {least}.")
+
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    # The total, and one series more than can be listed.
     counts = dict(
         rows.rollup(F.expr(key_hash).alias("key_hash"))
         .count()
+        .where(F.col("count") > least)
         .orderBy(F.desc("count"), "key_hash")
-        .take(1 + min(2 * tasks, MAX_LONG_SERIES))
+        .take(MAX_LONG_SERIES + 2)
     )
     n_rows = counts.pop(None, 0)
-    default_limit = min(max(n_rows // cores, NEVER_CUT_UP_TO), ALWAYS_CUT_ABOVE)
-    limit = int(spark.conf.get(LONG_SERIES_ROWS, str(default_limit)))
-    if limit < 1:
-        raise ValueError(f"{LONG_SERIES_ROWS} must be positive, not {limit}.")
-
+    limit = min(max(n_rows // cores, least), most)
     long_keys = [value for value, count in counts.items() if count > limit]
     if not long_keys:
         return None
-    n_long_rows = sum(counts[value] for value in long_keys)
-    to_fit_tasks = 2 * n_long_rows // max(limit, n_rows // tasks)
+
+    is_listed = len(long_keys) <= MAX_LONG_SERIES
+    n_long_rows = sum(counts[value] for value in long_keys) if is_listed else n_rows
+    to_fit_tasks = 2 * n_long_rows // min(max(limit, n_rows // tasks), max(limit, ALWAYS_CUT_ABOVE))
     to_balance_cores = min(PIECES_PER_CORE * cores, PIECES_PER_CORE * n_long_rows // limit)
+    listing = f"{key_hash} IN ({', '.join(f'{value}L' for value in long_keys)})"
     return Cutting(
-        is_long=F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in long_keys)})"),
+        is_long=F.expr(listing if is_listed else "true"),
         n_pieces=min(max(to_fit_tasks, to_balance_cores), MAX_PIECES),
+        is_listed=is_listed,
     )

@@ -9,7 +9,7 @@ import operator
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -26,11 +26,19 @@ class Running:
     merge: Callable[[Column, Column], Column]
     picks: str | None = None
     includes_own_row: bool = True
+    looks_ahead: bool = False
 
     def before(self) -> Running:
         """The same aggregate over the earlier rows only."""
         return replace(self, includes_own_row=False)
 
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        """The aggregate of ``value`` as each row of an ordered ``window`` sees it."""
+        if self.looks_ahead:
+            return F.lead(value).over(window)
+        end = Window.currentRow if self.includes_own_row else -1
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
+
 
 def total(value: Column) -> Running:
     """The sum of ``value``."""
@@ -70,3 +78,8 @@ def last(value: Column) -> Running:
 def previous(value: Column) -> Running:
     """The latest ``value`` on an earlier row."""
     return last(value).before()
+
+
+def following(*columns: str) -> Running:
+    """The ``columns`` of the next row as a struct, which is null on the last row."""
+    return replace(last(F.struct(*columns)), picks="first", looks_ahead=True)

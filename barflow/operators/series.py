@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.cutting import PIECE, Cutting, find_long_series
+from barflow.operators.frames import record
 from barflow.operators.running import Running
 from barflow.session import materialize
 
@@ -38,6 +39,8 @@ class Series:
     descending: bool = False
     pieces: DataFrame | None = None
     cutting: Cutting | None = None
+    # Whether a window has already dealt the pieces to their tasks.
+    is_dealt: bool = False
 
     @classmethod
     def of(
@@ -129,18 +132,20 @@ class Series:
         pieces = None
         if self.pieces is not None:
             pieces = self.cutting.cut(self.pieces.drop(PIECE), [*keys, *order])
-        return replace(self, keys=keys, order=order, descending=False, pieces=pieces)
+        return replace(self, keys=keys, order=order, descending=False, pieces=pieces, is_dealt=False)
 
     def attach(self, table: DataFrame) -> Series:
         """Left-join ``table``, which has at most one row per series.
 
-        Only its rows for the long series are broadcast, so at most ``cutting.MAX_LONG_SERIES``.
+        Only its rows for listed long series are broadcast, so at most ``cutting.MAX_LONG_SERIES``.
         """
         keys = list(self.keys)
         pieces = None
         if self.pieces is not None:
             of_long_series = table.where(self.cutting.is_long)
-            pieces = self.pieces.join(F.broadcast(of_long_series), keys, "left")
+            if self.cutting.is_listed:
+                of_long_series = F.broadcast(of_long_series)
+            pieces = self.pieces.join(of_long_series, keys, "left")
         return replace(self, whole=self.whole.join(table, keys, "left"), pieces=pieces)
 
     def look_back(self, reach: int, *steps: WindowStep) -> Series:
@@ -164,20 +169,19 @@ class Series:
             return replace(self, whole=whole)
         own = self.pieces.withColumn("_own", F.lit(True))
         borrowed = self._lead_in(max(reach, 1)).withColumn("_own", F.lit(False))
-        # Partitioned like the pieces, the borrowed rows join them without moving them again.
-        padded = own.unionByName(borrowed.repartition(*self.piece_keys))
-        pieces = compute(padded, self.piece_keys).where("_own").drop("_own")
-        return replace(self, whole=whole, pieces=pieces)
+        if self.is_dealt:
+            # Partitioned like the pieces, the borrowed rows join them without moving them again.
+            borrowed = borrowed.repartition(*self.piece_keys)
+        pieces = compute(own.unionByName(borrowed), self.piece_keys).where("_own").drop("_own")
+        return replace(self, whole=whole, pieces=pieces, is_dealt=True)
 
     def running(self, **aggregates: Running) -> Series:
-        """Add aggregates over all rows of the series up to each row."""
+        """Add aggregates over all rows of the series up to each row. They share one pass."""
 
-        def so_far(running: Running, partition: Sequence[str]) -> Column:
-            end = Window.currentRow if running.includes_own_row else -1
-            frame = self.window(partition).rowsBetween(Window.unboundedPreceding, end)
-            return running.aggregate(running.value).over(frame)
+        def so_far(partition: Sequence[str]) -> dict[str, Column]:
+            return {n: r.over(r.value, self.window(partition)) for n, r in aggregates.items()}
 
-        whole = self.whole.withColumns({n: so_far(r, self.keys) for n, r in aggregates.items()})
+        whole = self.whole.withColumns(so_far(self.keys))
         if self.pieces is None:
             return replace(self, whole=whole)
 
@@ -186,13 +190,11 @@ class Series:
             carried, own = F.col(CARRY)[name], F.col(name)
             both = carried.isNotNull() & own.isNotNull()
             merged[name] = F.coalesce(F.when(both, running.merge(carried, own)), own, carried)
-        earlier = self.piece_window().rowsBetween(Window.unboundedPreceding, -1)
-        pieces = (
-            self._with_other_pieces(aggregates, earlier, at_least=1)
-            .withColumns({n: so_far(r, self.piece_keys) for n, r in aggregates.items()})
-            .withColumns(merged)
-        )
-        return replace(self, whole=whole, pieces=pieces.drop(CARRY))
+        in_order = self.piece_window()
+        carries = {n: r.before().over(F.col(n), in_order) for n, r in aggregates.items()}
+        pieces = self._with_other_pieces(aggregates, carries).withColumns(so_far(self.piece_keys))
+        pieces = pieces.withColumns(merged).drop(CARRY)
+        return replace(self, whole=whole, pieces=pieces, is_dealt=True)
 
     def overall(self, **aggregates: Running) -> Series:
         """Add aggregates over all rows of the series to each of its rows."""
@@ -211,8 +213,9 @@ class Series:
             for name, running in aggregates.items()
         }
         all_pieces = self.piece_window().rowsBetween(*everything)
-        pieces = self._with_other_pieces(aggregates, all_pieces, at_least=2).withColumns(merged)
-        return replace(self, whole=whole, pieces=pieces.drop(CARRY))
+        carries = {n: r.aggregate(F.col(n)).over(all_pieces) for n, r in aggregates.items()}
+        pieces = self._with_other_pieces(aggregates, carries).withColumns(merged)
+        return replace(self, whole=whole, pieces=pieces.drop(CARRY), is_dealt=True)
 
     @property
     def piece_keys(self) -> tuple[str, ...]:
@@ -243,15 +246,15 @@ class Series:
         return joined.drop("_address")
 
     def _with_other_pieces(
-        self, aggregates: Mapping[str, Running], frame: WindowSpec, at_least: int
+        self, aggregates: Mapping[str, Running], carries: Mapping[str, Column]
     ) -> DataFrame:
-        """Carry in the aggregates over a ``frame`` of pieces, where it has ``at_least`` so many."""
+        """Aggregate each piece, and hand the ``carries`` of those results to series with several."""
         per_piece = self.pieces.groupBy(*self.piece_keys).agg(
             *(self._over_group(running).alias(name) for name, running in aggregates.items())
         )
-        carried = [r.aggregate(F.col(n)).over(frame).alias(n) for n, r in aggregates.items()]
-        carry = F.when(F.count("*").over(frame) >= at_least, F.struct(*carried))
-        return self.with_carry(per_piece.withColumn(CARRY, carry).where(F.col(CARRY).isNotNull()))
+        is_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
+        carried = per_piece.withColumn(CARRY, F.when(is_cut, record(**carries)))
+        return self.with_carry(carried.where(F.col(CARRY).isNotNull()))
 
     def _over_group(self, running: Running) -> Column:
         """``running`` as an aggregate over rows that come in no particular order."""
@@ -263,14 +266,20 @@ class Series:
     def _lead_in(self, reach: int) -> DataFrame:
         """For every piece, copies of the ``reach`` rows before it, filed under that piece.
 
-        After a filter they can come from several pieces, so the pieces' last rows are lined up
-        first. Each is then lent to the other pieces among the next ``reach`` rows in that line.
+        After a filter they can come from several pieces. So each piece's last rows are packed into
+        one, and a piece takes what it needs from the packs that start shortly before its own.
         """
         from_end = F.row_number().over(self.reversed().window(self.piece_keys))
+        values = self.pieces.drop(*self.piece_keys).columns
         tails = self.pieces.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
-        following = F.collect_set(PIECE).over(self.window(self.keys).rowsBetween(1, reach))
-        return materialize(
-            tails.withColumn("_following", following)
-            .withColumn(PIECE, F.explode(F.array_except("_following", F.array(PIECE))))
-            .drop("_from_end", "_following")
+        entry = F.struct((-F.col("_from_end")).alias("place"), F.struct(*values).alias("row"))
+        in_order = F.array_sort(F.collect_list(entry), lambda a, b: a["place"] - b["place"])
+        packs = tails.groupBy(*self.piece_keys).agg(in_order["row"].alias("_pack"))
+
+        start = F.sum(F.size("_pack")).over(self.piece_window()) - F.size("_pack")
+        nearby = Window.partitionBy(*self.keys).orderBy("_start").rangeBetween(-2 * reach, -1)
+        lined_up = packs.withColumn("_start", start).withColumn(
+            "_before", F.flatten(F.collect_list("_pack").over(nearby))
         )
+        lent = F.inline(F.slice(F.reverse("_before"), 1, reach))
+        return materialize(lined_up.select(*self.piece_keys, lent))

@@ -61,6 +61,17 @@ def test_the_default_limit(spark, hot_rows, is_cut):
     assert found is None or keys.where(found.is_long).count() == hot_rows
 
 
+@pytest.mark.parametrize("most_listed", [100, 10])
+def test_every_long_series_is_cut_however_many_there_are(spark, cut_above, monkeypatch, most_listed):
+    cut_above(20)
+    monkeypatch.setattr(cutting, "MAX_LONG_SERIES", most_listed)
+    series = Series.of(spark.range(90 * 21).withColumn("key", F.col("id") % 90), ["key"], ["id"])
+    assert series.whole.isEmpty() and series.cutting.is_listed == (most_listed >= 90)
+    doubles = spark.range(90).select(F.col("id").alias("key"), (2 * F.col("id")).alias("double"))
+    numbered = series.attach(doubles).running(n=running.count()).rows
+    assert numbered.where("n = id div 90 + 1 AND double = 2 * key").count() == 90 * 21
+
+
 def test_pieces_stay_small_despite_a_shared_time_and_many_copies(spark, records, cut_above):
     cut_above(20)
     series = Series.of(frame(spark, records + records[:1] * 500, SCHEMA), ["key"], ["time", "id"])
@@ -91,6 +102,7 @@ def test_running_and_overall_aggregates(series, rows, backwards):
         "lowest": running.lowest(value),
         "first": running.first(rare),
         "previous": running.previous(rare),
+        "following": running.following("id"),
     }
     window = plain_window(F.desc if backwards else F.asc)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -102,6 +114,7 @@ def test_running_and_overall_aggregates(series, rows, backwards):
         "lowest": F.min(value).over(window),
         "first": F.first(rare, True).over(window),
         "previous": F.last(rare, True).over(earlier),
+        "following": F.lead(F.struct("id")).over(window),
         "size": F.count("*").over(Window.partitionBy("key")),
     }
     result = (series.reversed() if backwards else series).running(**aggregates)
