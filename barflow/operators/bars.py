@@ -1,7 +1,8 @@
 """From raw ticks to ordered bars, and to closes on a regular clock.
 
 Ticks have ``symbol``, ``ts`` and ``close``. An optional ``seq`` orders ticks that share a time;
-rows equal in all three of ``symbol``, ``ts`` and ``seq`` are copies and count once.
+without it they are ordered by close. Rows equal in symbol, time and that order are copies and count
+once.
 """
 
 from __future__ import annotations
@@ -20,17 +21,19 @@ from barflow.operators.series import Series
 
 # The columns that identify a bar.
 BAR = ("symbol", "ts", "seq")
+_ORDER = BAR[1:]
 
 
-def _order(ticks: DataFrame) -> list[str]:
+def _sequenced(ticks: DataFrame) -> DataFrame:
+    """The ticks with a ``seq``: their own, or else a copy of the close that no step will alter."""
     require_columns(ticks.columns, "symbol", "ts", "close")
-    return ["ts", "seq"] if "seq" in ticks.columns else ["ts"]
+    return ticks if "seq" in ticks.columns else ticks.withColumn("seq", F.col("close"))
 
 
 def price_series(ticks: DataFrame) -> Series:
     """Every distinct tick as a bar. A NaN or infinite close becomes null but keeps its place."""
-    order = _order(ticks)
-    return Series.of(ticks.withColumn("close", finite(F.col("close"))), ["symbol"], order)
+    bars = _sequenced(ticks).withColumn("close", finite(F.col("close")))
+    return Series.of(bars, ["symbol"], _ORDER)
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
 
 def priced_bars(ticks: DataFrame) -> Series:
     """Every distinct tick with a finite, positive close as a bar. The others leave no trace."""
-    return Series.of(priced_ticks(ticks), ["symbol"], _order(ticks))
+    return Series.of(priced_ticks(_sequenced(ticks)), ["symbol"], _ORDER)
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def series_length(ticks: DataFrame) -> DataFrame:
     """Per symbol: its rows, distinct bars and priced bars, and the time that they cover."""
-    bars = ticks.groupBy("symbol", *_order(ticks), is_price(F.col("close")).alias("priced")).count()
+    bars = _sequenced(ticks).groupBy(*BAR, is_price(F.col("close")).alias("priced")).count()
     return bars.groupBy("symbol").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_bars"),
@@ -63,12 +66,16 @@ def series_length(ticks: DataFrame) -> DataFrame:
 
 def latest_bars(ticks: DataFrame, n: int = 100, symbols: Sequence[str] | None = None) -> DataFrame:
     """The latest ``n`` distinct ticks of every symbol, or of ``symbols``, with ``recency``."""
-    order = _order(ticks)
+    rows = _sequenced(ticks)
     if symbols is not None:
-        ticks = ticks.where(F.col("symbol").isin(*symbols))
+        rows = rows.where(F.col("symbol").isin(*symbols))
     if n > FEW_ROWS:
-        return tail(Series.of(ticks, ["symbol"], order), n)
-    return latest_rows(ticks.dropDuplicates(["symbol", *order]), n, order=order)
+        return tail(Series.of(rows, ["symbol"], _ORDER), n).select(*ticks.columns, "recency")
+    # Copies share a dense rank, so each task can prune by it before the only shuffle.
+    newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, _ORDER))
+    latest = rows.withColumn("recency", F.dense_rank().over(newest_first)).where(f"recency <= {n}")
+    is_copy = F.lag("recency", 1, 0).over(newest_first) == F.col("recency")
+    return latest.withColumn("_copy", is_copy).where("NOT _copy").select(*ticks.columns, "recency")
 
 
 def interval_closes(ticks: DataFrame, interval: timedelta = HOUR) -> DataFrame:
@@ -77,13 +84,12 @@ def interval_closes(ticks: DataFrame, interval: timedelta = HOUR) -> DataFrame:
     Empty intervals give no row. ``n_ticks`` counts the distinct ticks used; it costs a second
     shuffle, which Spark leaves out if the column is not selected.
     """
-    order = _order(ticks)
     return (
-        priced_ticks(ticks)
+        priced_ticks(_sequenced(ticks))
         .groupBy("symbol", floor_time(F.col("ts"), interval).alias("start"))
         .agg(
-            F.max_by("close", F.struct(*order)).alias("close"),
-            F.count_distinct(order[-1]).alias("n_ticks"),
+            F.max_by("close", F.struct(*_ORDER)).alias("close"),
+            F.count_distinct("seq").alias("n_ticks"),
         )
         .withColumnRenamed("start", "ts")
     )
