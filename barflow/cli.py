@@ -40,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     for run in (backtest, sentiment):
         run.add_argument("--symbols", nargs="+", help="default: every symbol")
         run.add_argument("--bar-limit", type=int, help="latest bars to use; default: all")
+    _add_options(backtest, runs.run)
 
     for name, job in jobs().items():
         _add_options(add_command(name, job.__doc__.splitlines()[0], job), job)

@@ -13,7 +13,8 @@ from barflow.functions.times import DAY
 from barflow.operators import features, running, signals
 from barflow.operators.asof import asof_join
 from barflow.operators.bars import priced_ticks
-from barflow.operators.portfolio import INITIAL_CASH, Strategy, final_results, ledger
+from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW
+from barflow.operators.portfolio import INITIAL_CASH, Strategy, final_results, ledger, require_cash
 from barflow.operators.series import Series
 
 # Results within this relative distance of each other rank as equal.
@@ -51,6 +52,32 @@ def score_predictions(backtest: DataFrame) -> DataFrame:
     )
 
 
+def threshold_summary(
+    series: Series, window: int = features.FEATURE_WINDOW, initial_cash: float = INITIAL_CASH
+) -> DataFrame:
+    """:func:`score_predictions` without the ledger behind it, in one pass after the features.
+
+    Each bar's own signal is scored on the next bar. The account shares in the move to that bar if
+    the last buy or sell among the earlier bars' signals was a buy.
+    """
+    require_cash(initial_cash)
+    signal, following = F.col("signal"), F.col("following")
+    bars = signals.threshold_signals(features.tradable_features(series, window)).running(
+        in_market=running.previous(F.when(signal != "hold", signal == "buy")),
+        following=running.following("close", "actual"),
+    )
+    predicts = (signal != "hold") & following.isNotNull()
+    n_predictions = F.count_if(predicts)
+    n_correct = F.count_if(predicts & (signal == following["actual"]))
+    growth = F.coalesce(F.when(F.col("in_market"), following["close"] / F.col("close")), F.lit(1.0))
+    return bars.aggregate(
+        n_predictions=n_predictions,
+        n_correct=n_correct,
+        accuracy=share(n_correct, n_predictions),
+        final_value=initial_cash * F.product(growth),
+    )
+
+
 def final_values(backtest: Series) -> DataFrame:
     """Per series of a ledger: the account after its last bar, any position valued at that close."""
     state = F.struct("ts", "cash", "units", F.col("portfolio_value").alias("final_value"))
@@ -71,12 +98,17 @@ def schedule_backtest(series: Series, initial_cash: float = INITIAL_CASH) -> Ser
     return ledger(scheduled, "action", initial_cash)
 
 
-def backtest_report(series: Series, initial_cash: float = INITIAL_CASH) -> Series:
+def backtest_report(
+    series: Series,
+    initial_cash: float = INITIAL_CASH,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+) -> Series:
     """:func:`schedule_backtest` with crossover markers, which are shown but not traded.
 
     The averages start after the features' warm-up, so a clean series first signals on bar 24.
     """
-    marked = signals.crossover_signals(features.tradable_features(series))
+    marked = signals.crossover_signals(features.tradable_features(series), short, long)
     return ledger(signals.periodic_schedule(marked), "action", initial_cash)
 
 
@@ -92,9 +124,14 @@ def sentiment_snapshot(series: Series, label: str | None = None) -> DataFrame:
     )
 
 
-def crossover_backtest(bars: Series, initial_cash: float = INITIAL_CASH) -> Series:
+def crossover_backtest(
+    bars: Series,
+    initial_cash: float = INITIAL_CASH,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+) -> Series:
     """Trade each crossover on its own bar."""
-    return ledger(signals.crossover_signals(bars), initial_cash=initial_cash)
+    return ledger(signals.crossover_signals(bars, short, long), initial_cash=initial_cash)
 
 
 def with_hold_value(bars: Series, initial_cash: float = INITIAL_CASH) -> Series:

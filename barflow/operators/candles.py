@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.times import HOUR, elapsed, floor_time
+from barflow.functions.times import HOUR, MILLISECOND, elapsed, floor_time
 from barflow.operators import running
 from barflow.operators.bars import priced_ticks
 from barflow.operators.frames import union_all
@@ -16,9 +17,6 @@ from barflow.operators.series import Series
 from barflow.session import materialize
 from barflow.sources.payloads import newest_download
 
-# An hourly candle closes on the last millisecond of its hour.
-CANDLE_LENGTH_MS = 3_599_999
-
 _PRICES = ("open", "high", "low", "close")
 _AMOUNTS = (
     "volume",
@@ -33,7 +31,7 @@ def _any(conditions: list[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def audit_candles(candles: DataFrame) -> DataFrame:
+def audit_candles(candles: DataFrame, interval: timedelta = HOUR) -> DataFrame:
     """One row per candle and ``fault`` that it has. A comparison with a null finds nothing."""
     low, high = F.col("low"), F.col("high")
     numbers = ("open_time", "close_time", *_PRICES, *_AMOUNTS)
@@ -44,14 +42,15 @@ def audit_candles(candles: DataFrame) -> DataFrame:
         "negative_amount": F.least(*_AMOUNTS) < 0,
         "taker_excess": (F.col("taker_buy_base_volume") > F.col("volume"))
         | (F.col("taker_buy_quote_volume") > F.col("quote_asset_volume")),
-        "bad_length": F.col("close_time") != F.col("open_time") + CANDLE_LENGTH_MS,
+        # A candle closes on the last millisecond of its interval.
+        "bad_length": F.col("close_time") != F.col("open_time") + (interval // MILLISECOND - 1),
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
     return candles.select("symbol", "ts", F.explode(found).alias("fault"), "payload_id")
 
 
 def daily_candles(candles: DataFrame) -> DataFrame:
-    """Roll hourly candles up by day, leaving out those with unusable prices or amounts."""
+    """Roll candles up by day, leaving out those with unusable prices or amounts."""
     unusable = _any(
         [F.col(name) <= 0 for name in _PRICES]
         + [F.col(name) < 0 for name in ("volume", "quote_asset_volume", "num_trades")]
@@ -72,15 +71,20 @@ def daily_candles(candles: DataFrame) -> DataFrame:
     )
 
 
-def candle_gaps(prices: DataFrame) -> DataFrame:
-    """One row per run of hours without a usable close, between two hours that have one."""
-    covered = priced_ticks(prices).select("symbol", floor_time(F.col("ts"), HOUR).alias("gap_end"))
-    after_previous = F.lag("gap_end").over(Window.partitionBy("symbol").orderBy("gap_end")) + HOUR
+def candle_gaps(prices: DataFrame, interval: timedelta = HOUR) -> DataFrame:
+    """One row per run of intervals without a usable close, between two that have one.
+
+    ``missing_hours`` is its length in whole hours.
+    """
+    start = floor_time(F.col("ts"), interval).alias("gap_end")
+    previous = F.lag("gap_end").over(Window.partitionBy("symbol").orderBy("gap_end"))
     return (
-        covered.distinct()
-        .select("symbol", after_previous.alias("gap_start"), "gap_end")
+        priced_ticks(prices)
+        .select("symbol", start)
+        .distinct()
+        .select("symbol", (previous + interval).alias("gap_start"), "gap_end")
+        .where(F.col("gap_start") < F.col("gap_end"))
         .withColumn("missing_hours", elapsed(F.col("gap_start"), F.col("gap_end"), HOUR))
-        .where(F.col("missing_hours") > 0)
     )
 
 
@@ -116,19 +120,22 @@ def candle_revisions(downloads: DataFrame) -> DataFrame:
 
 
 def reconcile_sources(
-    klines: DataFrame, quotes: DataFrame, instruments: DataFrame, tolerance: float = 0.01
+    klines: DataFrame,
+    quotes: DataFrame,
+    instruments: DataFrame,
+    tolerance: float = 0.01,
+    interval: timedelta = HOUR,
 ) -> DataFrame:
     """Put both sources' usable prices side by side, per instrument and ``price_time``.
 
-    A candle is stamped with its open time, so its close holds one hour later. Quotes are filed
-    under the instrument's ``asset``.
+    A candle is stamped with its open time, so its close holds one ``interval`` later. Quotes are
+    filed under the instrument's ``asset``.
     """
     from_klines = (
         priced_ticks(klines)
         .join(instruments, "symbol", "left_semi")
-        .select(
-            "symbol", (F.col("ts") + HOUR).alias("price_time"), F.col("close").alias("kline_close")
-        )
+        .withColumn("price_time", F.col("ts") + interval)
+        .select("symbol", "price_time", F.col("close").alias("kline_close"))
     )
     from_quotes = (
         priced_ticks(quotes)

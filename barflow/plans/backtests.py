@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions.prices import is_price
 from barflow.operators import backtests, portfolio, sweeps, trailing_stop
 from barflow.operators.bars import BAR, hourly_bars, price_series, priced_bars, tail
+from barflow.operators.features import FEATURE_WINDOW, LONG_WINDOW, SHORT_WINDOW
 from barflow.operators.portfolio import INITIAL_CASH
 from barflow.sources.store import Store, publish
 from barflow.sources.tables import read_table, read_ticks
@@ -36,10 +37,15 @@ def threshold_backtest(
         return commit.read("bars")
 
 
-def directional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def directional_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    window: int = FEATURE_WINDOW,
+    initial_cash: float = INITIAL_CASH,
+) -> DataFrame:
     """Sum up the threshold strategy per symbol: predictions, accuracy and final value."""
-    traded = backtests.threshold_backtest(price_series(read_ticks(spark, data_dir)))
-    return traded.each(backtests.score_predictions)
+    series = price_series(read_ticks(spark, data_dir))
+    return backtests.threshold_summary(series, window, initial_cash)
 
 
 def sentiment_backtest(
@@ -55,9 +61,14 @@ def sentiment_backtest(
     return publish(curve, "equity_curve", output)
 
 
-def equity_curve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def equity_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    initial_cash: float = INITIAL_CASH,
+) -> DataFrame:
     """Trade the repeating schedule, a baseline that ignores prices. Stores the ``equity_curve``."""
-    traded = backtests.schedule_backtest(price_series(read_ticks(spark, data_dir)))
+    traded = backtests.schedule_backtest(price_series(read_ticks(spark, data_dir)), initial_cash)
     curve = traded.select(*BAR, "step", "sentiment", "action", "portfolio_value")
     return publish(curve, "equity_curve", output)
 
@@ -92,24 +103,32 @@ def portfolio_ledger(
     return publish(ledger, "ledger", output, unpriced_bars=unpriced)
 
 
-def final_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_value(
+    spark: SparkSession, data_dir: str, initial_cash: float = INITIAL_CASH
+) -> DataFrame:
     """Value each symbol's account after the last of the labelled bars' instructions."""
     bars = priced_bars(_labelled(spark, data_dir, "instruction"))
-    return backtests.final_values(portfolio.ledger(bars, "instruction"))
+    return backtests.final_values(portfolio.ledger(bars, "instruction", initial_cash))
 
 
 def trailing_stop_backtest(
-    spark: SparkSession, data_dir: str, stop_level: float = 0.95
+    spark: SparkSession, data_dir: str, stop_level: float = 0.95, initial_cash: float = INITIAL_CASH
 ) -> DataFrame:
     """Trade the labelled bars' instructions, and stop out below ``stop_level`` times the peak."""
     bars = priced_bars(_labelled(spark, data_dir, "instruction"))
-    return trailing_stop.trailing_stop_backtest(bars, "instruction", stop_level)
+    return trailing_stop.trailing_stop_backtest(bars, "instruction", stop_level, initial_cash)
 
 
-def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossover_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+    initial_cash: float = INITIAL_CASH,
+) -> DataFrame:
     """Trade each moving-average crossover on its own bar, next to buying and holding."""
-    bars = backtests.with_hold_value(priced_bars(read_ticks(spark, data_dir)))
-    traded = backtests.crossover_backtest(bars)
+    bars = backtests.with_hold_value(priced_bars(read_ticks(spark, data_dir)), initial_cash)
+    traded = backtests.crossover_backtest(bars, initial_cash, short, long)
     return traded.select(*BAR, "close", "signal", "fill", "portfolio_value", "hold_value")
 
 

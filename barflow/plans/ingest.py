@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.times import MINUTE
 from barflow.operators import candles
 from barflow.session import cached, new_folder
 from barflow.sources import klines, landing, payloads
@@ -89,13 +90,16 @@ def payload_folder_ingest(
     return store.read("manifest")
 
 
-def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reconciliation(
+    spark: SparkSession, data_dir: str, interval_minutes: int = 60
+) -> DataFrame:
     """Compare the two sources' prices for each instrument, and show where one is off or absent."""
     responses = read_payloads(spark, data_dir)
     return candles.reconcile_sources(
         payloads.load_prices(responses["klines"], "klines"),
         payloads.load_prices(responses["quotes"], "quotes"),
         read_table(spark, data_dir, "instruments"),
+        interval=interval_minutes * MINUTE,
     )
 
 
@@ -105,16 +109,17 @@ def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.candle_revisions(downloads)
 
 
-def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of hourly candles that are missing or unusable, to download them again."""
-    return candles.candle_gaps(payloads.current_prices(checked_payloads(spark, data_dir, "klines")))
+def candle_gaps(spark: SparkSession, data_dir: str, interval_minutes: int = 60) -> DataFrame:
+    """Find the stretches of candles that are missing or unusable, to download them again."""
+    prices = payloads.current_prices(checked_payloads(spark, data_dir, "klines"))
+    return candles.candle_gaps(prices, interval_minutes * MINUTE)
 
 
-def candle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_audit(spark: SparkSession, data_dir: str, interval_minutes: int = 60) -> DataFrame:
     """Flag the loaded candles whose fields are missing or contradict each other."""
-    return candles.audit_candles(_current_candles(spark, data_dir))
+    return candles.audit_candles(_current_candles(spark, data_dir), interval_minutes * MINUTE)
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the loaded hourly candles up by day, with volume and volume-weighted price."""
+    """Roll the loaded candles up by day, with volume and volume-weighted price."""
     return candles.daily_candles(_current_candles(spark, data_dir))

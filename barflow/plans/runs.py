@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import backtests, charts, requests
-from barflow.operators.bars import latest_bars, price_series
+from barflow.operators.bars import latest_bars
+from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW
 from barflow.operators.frames import latest_rows
+from barflow.operators.portfolio import INITIAL_CASH
+from barflow.operators.series import Series
 from barflow.plans.ingest import load_prices
 from barflow.session import cached, materialize
 from barflow.sources import payloads
@@ -28,6 +31,9 @@ def run(
     *,
     symbols: Sequence[str] | None = None,
     bar_limit: int | None = None,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+    initial_cash: float = INITIAL_CASH,
 ) -> DataFrame:
     """Do one whole run and return its main table. ``mode`` and ``source`` may be in any case.
 
@@ -36,7 +42,7 @@ def run(
     and all its tables appear together.
 
     * ``backtest`` reads ``source``, by default quotes. It adds ``report``, ``chart``,
-      ``equity_curve`` and ``equity_tail``.
+      ``equity_curve`` and ``equity_tail``, for the given averages and starting cash.
     * ``sentiment`` always reads quotes. It adds ``snapshot``, and lists the symbols that have too
       few bars for one in ``short_series``.
     """
@@ -55,17 +61,20 @@ def run(
     with Store(spark, output).commit() as commit:
         with cached(checked):
             commit.write(prices=prices, rejects=payloads.rejects(checked))
-        return _backtest(commit) if mode == "backtest" else _sentiment(commit)
+        bars = commit.read("prices").select("symbol", "ts", "close")
+        series = Series.of(bars, ["symbol"], ["ts"], has_copies=False)
+        if mode == "sentiment":
+            return _sentiment(series, commit)
+        return _backtest(backtests.backtest_report(series, initial_cash, short, long), commit)
 
 
 def _bars_loaded(store: Store) -> DataFrame:
     return store.read("prices").groupBy("symbol").agg(F.count("*").alias("n_bars"))
 
 
-def _backtest(commit: Commit) -> DataFrame:
+def _backtest(traded: Series, commit: Commit) -> DataFrame:
     bar = ["symbol", "ts", "close"]
     indicators = ["returns", "rolling_mean", "rolling_std", "short_ma", "long_ma", "signal"]
-    traded = backtests.backtest_report(price_series(commit.read("prices").select(*bar)))
     commit.write(
         report=traded.select(*bar, *indicators, "action", "portfolio_value"),
         bars_loaded=_bars_loaded(commit),
@@ -80,8 +89,7 @@ def _backtest(commit: Commit) -> DataFrame:
     return report
 
 
-def _sentiment(commit: Commit) -> DataFrame:
-    series = price_series(commit.read("prices").select("symbol", "ts", "close"))
+def _sentiment(series: Series, commit: Commit) -> DataFrame:
     commit.write(snapshot=backtests.sentiment_snapshot(series), bars_loaded=_bars_loaded(commit))
     snapshot = commit.read("snapshot")
     commit.write(short_series=commit.read("bars_loaded").join(snapshot, "symbol", "left_anti"))

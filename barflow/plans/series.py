@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.functions.times import MINUTE
 from barflow.operators import bars, charts, quality
 from barflow.sources.tables import read_table, read_ticks
 
@@ -18,9 +19,10 @@ def series_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.series_length(read_ticks(spark, data_dir))
 
 
-def interval_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the ticks to one close per symbol and hour that has any."""
-    return bars.interval_closes(read_ticks(spark, data_dir)).withColumnRenamed("ts", "hour_start")
+def interval_closes(spark: SparkSession, data_dir: str, interval_minutes: int = 60) -> DataFrame:
+    """Reduce the ticks to one close per symbol and interval that has any, from ``hour_start``."""
+    closes = bars.interval_closes(read_ticks(spark, data_dir), interval_minutes * MINUTE)
+    return closes.withColumnRenamed("ts", "hour_start")
 
 
 def gap_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:

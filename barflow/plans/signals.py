@@ -47,32 +47,46 @@ def crossover_signals(
     return signalled.select(*BAR, "close", "short_ma", "long_ma", "regime", "signal")
 
 
-def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_averages(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
     """Give every bar its short and long moving average, null while they warm up."""
-    return crossover_signals(spark, data_dir).drop("regime", "signal")
+    return crossover_signals(spark, data_dir, short, long).drop("regime", "signal")
 
 
-def ma_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+def ma_regime(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
     """Tell for every bar whether its short average is above (1) or below (-1) the long one."""
-    return crossover_signals(spark, data_dir).select(*BAR, "regime")
+    return crossover_signals(spark, data_dir, short, long).select(*BAR, "regime")
 
 
-def regime_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_edges(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
     """List every change of regime, also those into a tie or a gap, which give no signal."""
-    signalled = signals.crossover_signals(price_series(read_ticks(spark, data_dir)))
+    signalled = signals.crossover_signals(price_series(read_ticks(spark, data_dir)), short, long)
     edges = signalled.where(F.col("regime") != F.col("previous_regime"))
     return edges.select(*BAR, "previous_regime", "regime", "signal")
 
 
-def signal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_events(
+    spark: SparkSession, data_dir: str, short: int = SHORT_WINDOW, long: int = LONG_WINDOW
+) -> DataFrame:
     """List when each symbol's averages over its complete bars crossed, and at what price."""
-    events = signals.signal_events(signals.crossover_signals(_featured(spark, data_dir)))
-    return events.select(*BAR, "close", "short_ma", "long_ma", "signal")
+    signalled = signals.crossover_signals(_featured(spark, data_dir), short, long)
+    return signals.signal_events(signalled).select(*BAR, "close", "short_ma", "long_ma", "signal")
 
 
-def chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def chart_series(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+) -> DataFrame:
     """Give the price line of the complete bars with buy and sell markers, stored as ``chart``."""
-    signalled = signals.crossover_signals(_featured(spark, data_dir))
+    signalled = signals.crossover_signals(_featured(spark, data_dir), short, long)
     return publish(signalled.select(*BAR, "close", *charts.markers()), "chart", output)
 
 

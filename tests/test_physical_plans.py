@@ -63,6 +63,22 @@ def test_rankings_are_cut_short_before_their_shuffle(spark, tiny_dir, plan_of, j
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, tiny_dir)))
 
 
+def test_recent_history_shuffles_only_what_each_task_has_not_pruned(spark, tiny_dir, plan_of):
+    steps = re.findall("Exchange|Partial", plan_of(series.recent_history(spark, tiny_dir)))
+    assert steps == ["Exchange", "Partial"]
+
+
+def test_scoring_a_cut_series_takes_few_jobs(spark, tiny_dir, cut_above):
+    cut_above(400)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "scoring")
+    try:
+        backtests.directional_accuracy(spark, tiny_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("scoring")) <= 18
+
+
 def test_hourly_bars_do_not_pay_for_an_unused_tick_count(spark, tiny_dir, plan_of):
     assert plan_of(evaluation.strategy_risk(spark, tiny_dir)).count("Exchange") == 2
 

@@ -12,7 +12,7 @@ from barflow.plans import backtests, backtests_sql, ingest, ingest_sql, runs, ru
 from barflow.plans.catalogue import jobs
 from barflow.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import START, columns, frame, tuples, write_tables
+from tests.rows import START, at, columns, frame, tuples, write_tables
 
 
 def execute(spark, data_dir, output, *words):
@@ -104,6 +104,49 @@ def test_a_job_without_tables_of_its_own_is_stored_under_its_name(spark, odd_dir
     assert store.read("recent_history").select(F.max("recency")).first() == (2,)
 
 
+@pytest.fixture(scope="module")
+def quarter_hours(tmp_path_factory) -> str:
+    """Eight closes a quarter of an hour apart in every table. The candles are made up for the test."""
+    closes, start, length = [4, 4, 4, 4, 4, 5, 10, 8], 1_704_067_200_000, 900_000
+    candles = [
+        [start + n * length, *[close] * 4, 1, start + (n + 1) * length - 1, 1, 1, 0, 0, 0]
+        for n, close in zip([0, 1, 2, 3, 4, 5, 6, 8], closes)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("quarter_hours"),
+        price_ticks=[(n, "A", at(n / 4), close, START) for n, close in enumerate(closes)],
+        labelled_bars=[(n, "A", at(n / 4), close, None, "buy") for n, close in enumerate(closes)],
+        kline_payloads=[(1, "A", START, json.dumps(candles))],
+    )
+
+
+@pytest.mark.parametrize(
+    ("command", "column", "expected"),
+    [
+        ("moving_averages --short 1 --long 7", "long_ma", [None] * 6 + [5, 39 / 7]),
+        ("ma_regime --short 1 --long 2", "regime", [0] * 5 + [1, 1, -1]),
+        ("regime_edges --short 1 --long 2", "seq", [5, 7]),
+        ("signal_events --short 1 --long 2", "signal", ["buy", "sell"]),
+        ("chart_series --short 1 --long 2", "buy_marker", [None, 5, None, None]),
+        (
+            "crossover_backtest --short 1 --long 2 --initial-cash 5",
+            "portfolio_value",
+            [5] * 6 + [10, 8],
+        ),
+        ("backtest klines --short 1 --long 2", "signal", [None, "buy", None, "sell"]),
+        ("backtest klines --initial-cash 4", "portfolio_value", [4, 5, 10, 8]),
+        ("directional_accuracy --initial-cash 7", "final_value", [7]),
+        ("final_value --initial-cash 3", "final_value", [6]),
+        ("interval_closes --interval-minutes 30", "close", [4, 4, 5, 8]),
+        ("candle_audit --interval-minutes 15", "fault", []),
+        ("candle_gaps --interval-minutes 15", "gap_start", [at(1.75)]),
+    ],
+)
+def test_options_reach_the_job(spark, quarter_hours, tmp_path, command, column, expected):
+    result, _ = execute(spark, quarter_hours, tmp_path, *command.split())
+    assert columns(result, result.columns[1])[column] == expected
+
+
 def test_a_rerun_leaves_the_same_tables(spark, odd_dir, tmp_path):
     for _ in range(2):
         manifest = ingest.payload_folder_ingest(spark, odd_dir, str(tmp_path))
