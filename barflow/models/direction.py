@@ -133,13 +133,20 @@ def accuracy(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def fit_weekly(examples: DataFrame, inputs: Sequence[str], memory_weeks: int = 4) -> DataFrame:
-    """One model per ``week_start`` but the first, fitted on the outcomes of the weeks before it."""
+def fit_weekly(examples: DataFrame, inputs: Sequence[str], memory_weeks: int = 0) -> DataFrame:
+    """One model per ``week_start`` but the first, fitted on the outcomes of the weeks before it.
+
+    A model learns from all of them, or from the last ``memory_weeks`` if that is not 0.
+    """
+    if memory_weeks < 0:
+        raise ValueError(f"A model cannot remember {memory_weeks} weeks.")
     spark = examples.sparkSession
     known_on = F.col("next_ts").cast("date")
 
     def fit_for(week: date) -> DataFrame:
-        training = examples.where((known_on >= week - memory_weeks * WEEK) & (known_on < week))
+        training = examples.where(known_on < week)
+        if memory_weeks:
+            training = training.where(known_on >= week - memory_weeks * WEEK)
         return fit(training, inputs).withColumn("week_start", F.lit(week))
 
     weeks = sorted(examples.select(week_start(F.col("ts"))).distinct().collect())

@@ -9,7 +9,7 @@ for turbulence. A bar with an unchanged price or time has no move, and leaves th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -22,13 +22,13 @@ from barflow.operators import running
 from barflow.operators.frames import record
 from barflow.operators.scans import Steps, compose_earlier
 from barflow.operators.series import Series
-from barflow.session import cached
+from barflow.session import materialize
 
 STATES = ("calm", "turbulent")
 DEGREES_OF_FREEDOM = 6
 
-# Training treats stretches of this many bars as separate sequences, so that a task can work on many
-# at once. Every move is used; only the one transition across each cut is not.
+# Training packs this many bars into a row, so that a task can work on many stretches at once. Each
+# is told the odds at both its ends, so the fit is the same for any length.
 BARS_PER_STRETCH = 256
 
 # Counts that are added to every estimate, so that little or no data gives a sane model.
@@ -42,6 +42,7 @@ class StateModel:
 
     transitions: np.ndarray
     scales: np.ndarray
+    converged: bool = False
 
     @property
     def long_run(self) -> np.ndarray:
@@ -57,6 +58,7 @@ class StateModel:
                 scale=float(self.scales[i]),
                 stay_probability=float(self.transitions[i, i]),
                 long_run_share=float(self.long_run[i]),
+                converged=self.converged,
             )
             for i, state in enumerate(STATES)
         ]
@@ -85,19 +87,20 @@ def with_moves(bars: Series) -> Series:
 def fit_states(moved: Series, max_iterations: int = 30, tolerance: float = 1e-4) -> StateModel:
     """Fit by expectation-maximisation, until the log-likelihood per move gains under ``tolerance``.
 
-    Each iteration is one pass over the cached moves, from which only nine sums come back.
+    The model has not ``converged`` if ``max_iterations`` end the fit before that. Only nine sums
+    come back from each iteration.
     """
     stretch = F.floor((F.col("bar_no") - 1) / BARS_PER_STRETCH).alias("stretch")
     in_order = F.sort_array(F.collect_list(F.struct("bar_no", "move")))["move"]
     stretches = moved.running(bar_no=running.count()).aggregate(stretch, moves=in_order)
+    sequences = Series.of(materialize(stretches), moved.keys, ["stretch"], has_copies=False)
 
     model, fit = StateModel(_PRIOR_TRANSITIONS, _PRIOR_SCALES), -np.inf
-    with cached(stretches.select("moves")) as sequences:
-        for _ in range(max_iterations):
-            previous_fit = fit
-            model, fit = _improve(model, sequences)
-            if fit - previous_fit < tolerance:
-                break
+    for _ in range(max_iterations):
+        previous_fit = fit
+        model, fit = _improve(model, sequences)
+        if fit - previous_fit < tolerance:
+            return replace(model, converged=True)
     return model
 
 
@@ -112,11 +115,6 @@ def assign_states(moved: Series, model: StateModel) -> Series:
         likelihood = F.coalesce(_density(F.col("move"), float(model.scales[j])), F.lit(1.0))
         step[_way(start, end)] = float(model.transitions[i, j]) * likelihood
 
-    with_past = compose_earlier(moved, "past", step, _chain)
-    with_future = compose_earlier(
-        with_past.reversed(), "future", step, lambda far, near: _chain(near, far)
-    ).reversed()
-
     past, future = F.col("past"), F.col("future")
     initial = dict(zip(STATES, model.long_run.tolist()))
 
@@ -132,7 +130,8 @@ def assign_states(moved: Series, model: StateModel) -> Series:
     calm, turbulent = map(weight, STATES)
     likelier = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return (
-        with_future.with_columns(turbulent_probability=turbulent / (calm + turbulent))
+        _with_surroundings(moved, step)
+        .with_columns(turbulent_probability=turbulent / (calm + turbulent))
         .with_columns(state=likelier)
         .drop("past", "future")
     )
@@ -157,14 +156,34 @@ def _chain(first: Steps, second: Steps) -> Steps:
     return {way: chance / total for way, chance in both.items()}
 
 
-def _improve(model: StateModel, sequences: DataFrame) -> tuple[StateModel, float]:
+def _with_surroundings(series: Series, step: dict[str, Column]) -> Series:
+    """Add the chances across all rows before each one as ``past``, and after it as ``future``."""
+    with_past = compose_earlier(series, "past", step, _chain)
+    backwards = with_past.reversed()
+    return compose_earlier(backwards, "future", step, lambda far, near: _chain(near, far)).reversed()
+
+
+def _improve(model: StateModel, sequences: Series) -> tuple[StateModel, float]:
     """One iteration: the next model, and the log-likelihood per move under the given one."""
+    ways = [_way(start, end) for start, end in product(STATES, repeat=2)]
+
+    @F.arrow_udf("array<double>")
+    def chances_across(moves: pa.Array) -> pa.Array:
+        chances = _chances_across(model, moves).ravel()
+        return pa.ListArray.from_arrays(range(0, len(chances) + 1, len(ways)), chances)
 
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"sums": [_expected_counts(model, batch["moves"])]})
+            past, future = (
+                np.column_stack(batch[name].flatten()).reshape(-1, 2, 2) for name in ("past", "future")
+            )
+            yield pa.record_batch({"sums": [_expected_counts(model, batch["moves"], past, future)]})
 
-    partial = sequences.mapInArrow(expected_counts, "sums array<double>")
+    step = {way: F.col("across")[i] for i, way in enumerate(ways)}
+    placed = _with_surroundings(sequences.with_columns(across=chances_across("moves")), step)
+    partial = placed.select("moves", "past", "future").mapInArrow(
+        expected_counts, "sums array<double>"
+    )
     sums = partial.select(*(F.sum(F.col("sums")[i]) for i in range(9))).first()
     switches, moves, squares, (log_likelihood,) = np.split([s or 0.0 for s in sums], [4, 6, 8])
 
@@ -176,33 +195,56 @@ def _improve(model: StateModel, sequences: DataFrame) -> tuple[StateModel, float
     return improved, log_likelihood / max(moves.sum(), 1)
 
 
-def _expected_counts(model: StateModel, sequences: pa.ListArray) -> np.ndarray:
-    """The forward-backward algorithm on many sequences at once; axes are bar, sequence and state.
-
-    Returns four expected transition counts, each state's expected moves and weighted squared moves,
-    and the log-likelihood.
-    """
+def _observations(model: StateModel, sequences: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """By bar, sequence and state: if the bar exists, if it has a move, that move, and its chance."""
     lengths = sequences.value_lengths().to_numpy()
     exists = np.arange(lengths.max())[:, None] < lengths
     moves = np.full(exists.shape, np.nan)
     moves.T[exists.T] = sequences.flatten().to_numpy(zero_copy_only=False)
     observed = ~np.isnan(moves)[..., None]
     moves = np.nan_to_num(moves)[..., None]
-    likelihoods = np.where(observed, _density(moves, model.scales), 1.0)
+    return exists[..., None], observed, moves, np.where(observed, _density(moves, model.scales), 1)
+
+
+def _chances_across(model: StateModel, sequences: pa.ListArray) -> np.ndarray:
+    """For each sequence, the rescaled chances of its moves from each state to each state."""
+    chances = np.eye(len(STATES))
+    for likelihood in _observations(model, sequences)[-1]:
+        chances = chances @ model.transitions * likelihood[:, None, :]
+        chances /= chances.sum(axis=(1, 2), keepdims=True)
+    return chances
+
+
+def _expected_counts(
+    model: StateModel, sequences: pa.ListArray, past: np.ndarray, future: np.ndarray
+) -> np.ndarray:
+    """The forward-backward algorithm on many sequences at once; axes are bar, sequence and state.
+
+    ``past`` and ``future`` are the chances across the rest of each series, and NaN at its ends.
+    Returns four expected transition counts, each state's expected moves and weighted squared moves,
+    and the log-likelihood.
+    """
+    exists, observed, moves, likelihoods = _observations(model, sequences)
+    before = model.long_run @ past
+    before /= before.sum(axis=1, keepdims=True)
+    after = np.nan_to_num(future.sum(axis=2), nan=1)
 
     forward, evidence = np.empty_like(likelihoods), np.empty_like(moves)
-    expected = model.long_run
+    expected = np.where(np.isnan(before), model.long_run, before @ model.transitions)
     for bar, likelihood in enumerate(likelihoods):
         joint = expected * likelihood
         evidence[bar] = joint.sum(axis=1, keepdims=True)
         forward[bar] = joint / evidence[bar]
         expected = forward[bar] @ model.transitions
 
-    backward, switches = np.ones_like(forward), np.zeros((2, 2))
-    for bar in range(len(moves) - 1, 0, -1):
-        arriving = likelihoods[bar] * backward[bar] / evidence[bar]
-        switches += forward[bar - 1].T @ (arriving * exists[bar, :, None])
-        backward[bar - 1] = arriving @ model.transitions.T
+    backward, switches = np.empty_like(forward), np.zeros((2, 2))
+    leaving = after / (forward[-1] * after).sum(axis=1, keepdims=True)
+    for bar in reversed(range(len(moves))):
+        backward[bar] = leaving
+        arriving = likelihoods[bar] * leaving / evidence[bar]
+        previous = forward[bar - 1] if bar else np.nan_to_num(before)
+        switches += previous.T @ (arriving * exists[bar])
+        leaving = arriving @ model.transitions.T
 
     occupancy = forward * backward * observed
     weights = (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + (moves / model.scales) ** 2)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,24 +41,22 @@ def nearest_symbols(returns: DataFrame, tolerance: float = 0.05, recall: float =
     """Per symbol with varying ``returns`` on every day: a ``neighbour`` and their correlation.
 
     The search ends when the share ``recall`` of the panel is within ``tolerance`` of its best
-    possible correlation. A market that fits one stretch is searched exactly.
+    possible correlation. A lone symbol has no neighbour, and no row.
     """
     if tolerance <= 0 or recall > 1:
         raise ValueError("The search needs a positive tolerance and a recall of at most 1.")
     points = materialize(_complete_histories(materialize(returns.drop("close"))))
     n_points = points.count()
-    if n_points <= SYMBOLS_PER_STRETCH:
-        return _search(points, n_points, seeds=[0])
-
     attainable = materialize(_exact_for_panel(points))
     is_good = F.col("correlation") >= F.col("attainable") - tolerance
-    best, n_orders, panel_recall = no_rows(points.sparkSession, _MATCH_SCHEMA), 0, -1.0
-    while panel_recall < recall:
-        matches = _search(points, n_points, range(n_orders, n_orders + ORDERS_PER_PASS))
+    best = no_rows(points.sparkSession, _MATCH_SCHEMA)
+    for first_seed in count(step=ORDERS_PER_PASS):
+        matches = _search(points, n_points, range(first_seed, first_seed + ORDERS_PER_PASS))
         best = materialize(_best_matches(best.unionByName(matches)))
-        n_orders += ORDERS_PER_PASS
-        panel_recall = best.join(attainable, "symbol").agg(F.avg(is_good.cast("int"))).first()[0]
-    return best
+        panel = best.join(attainable, "symbol")
+        n_good, n_panel = panel.select(F.count_if(is_good), F.count("*")).first()
+        if n_good >= recall * n_panel:
+            return best
 
 
 def _complete_histories(returns: DataFrame) -> DataFrame:
@@ -78,17 +77,17 @@ def _search(points: DataFrame, n_points: int, seeds: Sequence[int]) -> DataFrame
 
     def add_sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            matrix = _matrix(batch)
             for seed in seeds:
-                keyed = batch.append_column("sort_key", pa.array(_sort_keys(_matrix(batch), seed)))
-                yield keyed.append_column("seed", pa.repeat(seed, len(batch)))
+                keys = {"sort_key": _sort_keys(matrix, seed), "seed": pa.repeat(seed, len(batch))}
+                yield pa.record_batch({"symbol": batch["symbol"], **keys})
 
     def compare(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("symbol")
         return _best_among(stretch, stretch)
 
-    keyed = points.mapInArrow(
-        add_sort_keys, "symbol string, history array<double>, sort_key long, seed long"
-    ).withColumn("shuffle", F.xxhash64("seed", "symbol"))
+    keys = points.mapInArrow(add_sort_keys, "symbol string, sort_key long, seed long")
+    keyed = keys.withColumn("shuffle", F.xxhash64("seed", "symbol"))
     ordered = Series.of(
         materialize(keyed), ["seed"], ["sort_key", "shuffle", "symbol"], has_copies=False
     ).running(position=running.count())
@@ -96,7 +95,8 @@ def _search(points: DataFrame, n_points: int, seeds: Sequence[int]) -> DataFrame
     n_stretches = math.ceil(n_points / SYMBOLS_PER_STRETCH)
     stretch = F.floor((F.col("position") - 1) * n_stretches / n_points).alias("stretch")
     return (
-        ordered.select("seed", stretch, "symbol", "history")
+        ordered.select("seed", stretch, "symbol")
+        .join(points, "symbol")
         .repartition(task_count(points.sparkSession), "seed", "stretch")
         .groupBy("seed", "stretch")
         .applyInArrow(compare, _MATCH_SCHEMA)

@@ -39,10 +39,11 @@ def direction_classifier(
 
 
 def learned_strategy_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, memory_weeks: int = 0
 ) -> DataFrame:
     """Retrain on prices and notes every week, and trade each week on the model from before it.
 
+    Each model learns from all earlier weeks, or from the last ``memory_weeks`` if that is not 0.
     Stores the weekly ``models``, the returned ``equity_curve`` and the ``accuracy`` per week.
     """
     examples = direction.with_note_inputs(
@@ -51,7 +52,7 @@ def learned_strategy_backtest(
     )
     inputs = (*direction.PRICE_INPUTS, *direction.NOTE_INPUTS)
     with cached(examples), Store(spark, output).commit() as commit:
-        commit.write(models=direction.fit_weekly(examples, inputs))
+        commit.write(models=direction.fit_weekly(examples, inputs, memory_weeks))
         curve = direction.trade_predictions(examples, commit.read("models"), inputs).select(
             "symbol",
             F.col("ts").alias("hour_start"),
@@ -114,13 +115,15 @@ def symbol_behaviour_clusters(
     return publish(found.members, "members", output, centres=found.centres, scaling=found.scaling)
 
 
-def hidden_regime_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hidden_regime_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_iterations: int = 30
+) -> DataFrame:
     """Learn a calm and a turbulent state from all symbols, and give each priced bar its likelier.
 
-    Stores the ``model`` and the returned ``states``.
+    Stores the returned ``states``, and the ``model``, which says whether its fit ``converged``.
     """
     moved = hidden_states.with_moves(priced_bars(read_ticks(spark, data_dir)))
-    model = hidden_states.fit_states(moved)
+    model = hidden_states.fit_states(moved, max_iterations)
     states = hidden_states.assign_states(moved, model).select(
         *BAR, "close", "state", "turbulent_probability"
     )

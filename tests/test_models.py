@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from barflow.functions.sentiment import LABELS
-from barflow.models import behaviour, hidden_states
+from barflow.models import behaviour, direction, hidden_states
 from barflow.operators.bars import priced_bars
 from barflow.plans import common_sql as sql
 from barflow.plans import models
@@ -95,6 +95,20 @@ def test_the_learned_strategy_trades_its_predictions_without_look_ahead(spark, o
     assert_same_rows(altered.where(before).drop("went_up"), curve.where(before).drop("went_up"))
 
 
+def test_weekly_models_learn_from_all_history_unless_told_otherwise(spark):
+    # Prices rise all through the first week, and fall once in each of the six weeks after it.
+    hours = [*range(100), *range(168, 7 * 168, 168)]
+    rows = [(at(hour), at(hour + 1), 0) for hour in hours]
+    examples = frame(spark, rows, "ts timestamp_ntz, next_ts timestamp_ntz, mood double")
+    examples = examples.withColumn("went_up", F.to_date("ts") < "2024-01-08").coalesce(1)
+
+    def last_odds(**options):
+        weekly = direction.fit_weekly(examples, ["mood"], **options)
+        return math.exp(weekly.select(F.max_by("intercept", "week_start")).first()[0])
+
+    assert [last_odds(), last_odds(memory_weeks=4)] == approx([101 / 6, 1 / 5], rel=1e-3)
+
+
 def test_the_note_model_beats_the_commonest_label_on_held_out_notes(spark, sample_dir, tmp_path):
     usable = r"SELECT DISTINCT * FROM market_notes WHERE regexp_matches(body, '[\pL\pN]')"
     notes = run_sql(sample_dir, f"{usable} ORDER BY note_id").to_pandas()
@@ -200,6 +214,20 @@ def test_hidden_states_are_recovered_from_symbols_of_unlike_volatility(spark, tm
     model = columns(Store(spark, str(tmp_path / "store")).read("model"), "state")
     assert model["scale"][1] / model["scale"][0] == approx(4, rel=0.15)
     assert model["long_run_share"] == approx([2 / 3, 1 / 3], abs=0.06)
+    assert model["converged"] == [True, True]
+
+
+def test_the_fitted_states_do_not_depend_on_the_stretch_length(
+    spark, odd_dir, monkeypatch, cut_above
+):
+    moved, fitted = hidden_states.with_moves(priced_bars(read_ticks(spark, odd_dir))), []
+    cut_above(50)
+    for length in (10_000, 3):
+        monkeypatch.setattr(hidden_states, "BARS_PER_STRETCH", length)
+        fitted.append(hidden_states.fit_states(moved, max_iterations=2))
+    np.testing.assert_allclose(fitted[0].transitions, fitted[1].transitions)
+    np.testing.assert_allclose(fitted[0].scales, fitted[1].scales)
+    assert not fitted[0].converged
 
 
 def test_state_probabilities_equal_a_plain_forward_backward_pass(spark, odd_dir, both_layouts):
