@@ -69,7 +69,9 @@ def measure(docs: DataFrame) -> DataFrame:
     on its own, however long or often repeated, and nothing is shuffled.
     """
     content, words, lines = F.col("content"), F.col("words"), F.col("lines")
-    rows = docs.select(F.struct("*").alias("row"), text().alias("content"))
+    own = {f"own_{n}": name for n, name in enumerate(docs.drop(*COUNTS).columns)}
+    set_apart = [docs[f"`{name}`"].alias(alias) for alias, name in own.items()]
+    rows = docs.select(*set_apart, text().alias("content"))
     rows = evaluate_once(
         rows,
         words=F.regexp_extract_all(content, F.lit(_WORD), 0),
@@ -95,7 +97,7 @@ def measure(docs: DataFrame) -> DataFrame:
     counted = evaluate_once(
         rows, counts=record(**{name: counts[name].cast("long") for name in COUNTS})
     )
-    kept = [F.col("row")[name].alias(name) for name in docs.drop(*COUNTS).columns]
+    kept = [F.col(alias).alias(name) for alias, name in own.items()]
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     return counted.select(*kept, "counts.*").withColumn(
