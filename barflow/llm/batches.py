@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable
+from functools import wraps
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,27 @@ def batch_function(
     return F.arrow_udf(on_batch, return_type)
 
 
+def slices(texts: pa.Array, n_bytes: int) -> list[slice]:
+    """Consecutive ranges of whole ``texts``, each with about ``n_bytes``."""
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // n_bytes)) + 1
+    return [slice(start, end) for start, end in zip([0, *starts], [*starts, len(texts)])]
+
+
+def in_slices(function: Callable[..., pa.Array], n_bytes: int) -> Callable[..., pa.Array]:
+    """``function`` applied to :func:`slices` of its first array, and the same rows of the others.
+
+    Arrays with a number per character then stay in the processor's cache.
+    """
+
+    @wraps(function)
+    def sliced(*arrays: pa.Array) -> pa.Array:
+        parts = slices(arrays[0], n_bytes)
+        return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in parts])
+
+    return sliced
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of that name."""
     names = rows.select(struct).schema[0].dataType.names

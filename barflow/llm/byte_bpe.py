@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -12,11 +13,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.llm import ragged
-from barflow.llm.batches import batch_function, share, with_fields
+from barflow.llm.batches import batch_function, in_slices, share, with_fields
 from barflow.llm.documents import text
+from barflow.llm.pair_merging import SHORT_PIECE, PairMerger, encode_in_two_ways
 from barflow.llm.pretokenise import Pretokeniser
 from barflow.llm.vocabulary import TokenCache
 
+SLICE_BYTES = 256 << 10
+
 
 def encode(docs: DataFrame, ranks_file: Path | str) -> DataFrame:
     """Add each whole text's ``token_ids``, and ``token_offsets``: where each begins in its bytes.
@@ -36,7 +40,8 @@ def encode(docs: DataFrame, ranks_file: Path | str) -> DataFrame:
         )
 
     schema = "token_ids array<int>, token_offsets array<int>"
-    return with_fields(docs, batch_function(docs.sparkSession, encode_texts, schema)(text()))
+    encoded = batch_function(docs.sparkSession, in_slices(encode_texts, SLICE_BYTES), schema)
+    return with_fields(docs, encoded(text()))
 
 
 def decode(rows: DataFrame, ranks_file: Path | str) -> DataFrame:
@@ -77,6 +82,13 @@ class Encoder:
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([len(token) for token in tokens], np.int32)
         self._ranks = ranks
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._merger = PairMerger(
+            (ranks[token[:cut]], ranks[token[cut:]], rank, rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
         self._pretokeniser = Pretokeniser()
         self._cache = TokenCache(self._merge_all)
 
@@ -96,8 +108,14 @@ class Encoder:
         data, offsets = ragged.from_strings(self._tokens.take(ids))
         return ragged.to_binary(data, offsets[bounds])
 
-    def _merge_all(self, pieces: list[bytes]) -> list[list[int]]:
-        return [merge_pairs(piece, self._ranks) for piece in pieces]
+    def _merge_all(self, pieces: pa.Array) -> ragged.Ragged:
+        def together(short: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            data, bounds = ragged.from_strings(short)
+            return self._merger.merge(self._byte_ids[data], bounds)
+
+        suited = [len(p) <= SHORT_PIECE and p not in self._ranks for p in ragged.to_objects(pieces)]
+        singly = partial(merge_pairs, ranks=self._ranks)
+        return encode_in_two_ways(pieces, np.array(suited, bool), together, singly)
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -14,12 +14,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm import ragged
-from barflow.llm.batches import batch_function, with_fields
-from barflow.llm.byte_bpe import Encoder, share_encoder
+from barflow.llm.batches import batch_function, in_slices, with_fields
+from barflow.llm.byte_bpe import SLICE_BYTES, Encoder, share_encoder
 from barflow.llm.documents import text
 from barflow.operators.frames import record
 
@@ -85,8 +85,8 @@ def count_tokens(docs: DataFrame, ranks_file: Path | str, rule: str = "middle")
         return _attribute(shared.value, texts, sections, rule)
 
     schema = f"n_tokens long, sections array<struct<{_SECTION}, n_tokens: long, n_crossing: long>>"
-    counts: Column = batch_function(docs.sparkSession, attribute_tokens, schema)(text(), "sections")
-    return with_fields(docs, counts)
+    counts = batch_function(docs.sparkSession, in_slices(attribute_tokens, SLICE_BYTES), schema)
+    return with_fields(docs, counts(text(), "sections"))
 
 
 def _attribute(encoder: Encoder, texts: pa.Array, lists: pa.Array, rule: str) -> pa.Array:

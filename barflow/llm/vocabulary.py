@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from barflow.llm import ragged
@@ -39,9 +39,7 @@ class TokenCache:
     """
 
     def __init__(
-        self,
-        encode: Callable[[list[bytes]], Iterable[Sequence[int]]],
-        max_bytes: int = CACHE_BYTES,
+        self, encode: Callable[[pa.Array], ragged.Ragged], max_bytes: int = CACHE_BYTES
     ) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
@@ -52,17 +50,23 @@ class TokenCache:
         """The token ids of texts, given their ``pieces`` and each text's ``bounds`` in those."""
         coded = pieces.dictionary_encode()
         distinct = ragged.to_objects(coded.dictionary)
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode([distinct[i] for i in unknown]), strict=True):
-            encoded[place] = self._known[distinct[place]] = array("i", ids).tobytes()
-            self._bytes += ENTRY_BYTES + len(distinct[place]) + 4 * len(ids)
+        encoded = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        is_new = encoded.is_null()
+        learned = self._learn(coded.dictionary.filter(is_new))
+        encoded = pc.replace_with_mask(encoded, is_new, learned)
+        data, ends = ragged.from_strings(encoded.cast(pa.large_binary()).take(coded.indices))
+        return data.view(np.int32), ends[bounds] // 4
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        ids, bounds = self._encode(pieces)
+        encoded = ragged.to_binary(ids.astype(np.int32).view(np.uint8), 4 * bounds)
+        keys = ragged.to_objects(pieces)
+        self._known.update(zip(keys, ragged.to_objects(encoded), strict=True))
+        self._bytes += ENTRY_BYTES * len(keys) + sum(map(len, keys)) + 4 * len(ids)
         if self._bytes > self._max_bytes:
             while self._bytes > self._max_bytes // 2:
                 self._bytes -= ENTRY_BYTES + sum(map(len, self._known.popitem()))
-
-        data, ends = ragged.from_strings(pa.array(encoded, pa.large_binary()).take(coded.indices))
-        return data.view(np.int32), ends[bounds] // 4
+        return encoded
 
 
 def ids_as_bytes(spark: SparkSession, token_ids: Column | str) -> Column:

@@ -1,45 +1,80 @@
-"""Fast encoding with a ``tokenizers`` vocabulary that never merges across words.
+"""Fast encoding with a ``tokenizers`` vocabulary of lower-case, byte-level BPE with word ends.
 
 Such a vocabulary drops white space, and splits letters from the punctuation after them. A text's
-ids are then those of its words, one after the other, so the library sees each distinct word once.
+ids are then those of its words, one after the other, so each distinct word is encoded once. Words
+of Latin-1 letters need no more preparation than lower-casing, and are merged in bulk. The library
+encodes all others.
 """
 
 from __future__ import annotations
 
+import json
 import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barflow.llm import ragged
+from barflow.llm.pair_merging import SHORT_PIECE, PairMerger, encode_in_two_ways
 from barflow.llm.vocabulary import TokenCache
 
-_PROBE = "It's one  word,\tthen\n\nanother. So, etc. <|endoftext|> 12.5"
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_LATIN_LETTERS = [chr(point) for point in range(256) if chr(point).isalpha()]
+_PROBE = "It's one  Word,\tthen\n\nanother. 12.5 " + " ".join(2 * c for c in _LATIN_LETTERS)
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_LAST_LATIN_BYTE = 0xC3
 
 
 class WordTokenizer:
     """Gives the ids that the library gives for whole texts, without adding special tokens."""
 
     def __init__(self, tokenizer_file: Path | str) -> None:
-        self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        model = json.loads(definition)["model"]
+        if not (word_end := model.get("end_of_word_suffix")):
+            raise ValueError(f"The tokens of {tokenizer_file} depend on what surrounds a word.")
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+
+        ids = model["vocab"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        self._merger = PairMerger((ids[a], ids[b], n, ids[a + b]) for n, (a, b) in enumerate(pairs))
+        self._inner_ids, self._final_ids = (
+            np.array([ids.get(symbol + end, 0) for symbol in _byte_symbols()])
+            for end in ("", word_end)
+        )
         self._cache = TokenCache(self._encode_words)
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self._encode_words([_PROBE.encode()])[0]:
-            raise ValueError(f"The tokens of {tokenizer_file} depend on what surrounds a word.")
+        if self.encode(pa.array([_PROBE]))[0].tolist() != self._ask_library(_PROBE.encode()):
+            raise ValueError(f"{tokenizer_file} prepares its words in another way than expected.")
 
     def encode(self, texts: pa.Array) -> ragged.Ragged:
         """The token ids of each text."""
         data, bounds = ragged.from_strings(texts)
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-        stops = stops[_IS_LETTER[data[stops - 1]]]
+        stops = stops[_IS_ASCII_LETTER[data[stops - 1]]]
         spaced = np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds)
         return self._cache.encode(*ragged.words(ragged.to_strings(*spaced)))
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
-        # One word at a time, because the library's batch calls would start a thread per core.
-        encode = self._tokenizer.encode
-        return [encode(word.decode(), add_special_tokens=False).ids for word in words]
+    def _encode_words(self, words: pa.Array) -> ragged.Ragged:
+        data, bounds = ragged.from_strings(words)
+        is_latin = np.maximum.reduceat(data, bounds[:-1]) <= _LAST_LATIN_BYTE
+        is_plain = is_latin & np.asarray(pc.utf8_is_alpha(words)) & (np.diff(bounds) <= SHORT_PIECE)
+        return encode_in_two_ways(words, is_plain, self._merge_plain, self._ask_library)
+
+    def _merge_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = ragged.from_strings(pc.utf8_lower(words))
+        ids, lasts = self._inner_ids[data], bounds[1:] - 1
+        ids[lasts] = self._final_ids[data[lasts]]
+        return self._merger.merge(ids, bounds)
+
+    def _ask_library(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+
+def _byte_symbols() -> list[str]:
+    """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
+    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return [chr(256 + invisible.index(byte) if byte in invisible else byte) for byte in range(256)]
