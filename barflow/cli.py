@@ -53,8 +53,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         default = parameter.default
         if default is parameter.empty or default is None:
             continue
-        is_flag = isinstance(default, bool)
-        kind = {"action": argparse.BooleanOptionalAction} if is_flag else {"type": type(default)}
+        is_list = isinstance(default, tuple)
+        kind = {"nargs": "+", "type": type(default[0])} if is_list else {"type": type(default)}
         option = f"--{name.replace('_', '-')}"
         command.add_argument(option, default=default, help="default: %(default)s", **kind)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.prices import finite, is_price, simple_return
-from barflow.functions.times import DAY, HOUR, elapsed, floor_time
+from barflow.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time
 from barflow.operators import running
 from barflow.operators.frames import FEW_ROWS, latest_rows, require_columns
 from barflow.operators.series import Series
@@ -95,6 +95,21 @@ def interval_closes(ticks: DataFrame, interval: timedelta = HOUR) -> DataFrame:
     )
 
 
+def closes_at_intervals(ticks: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """Like :func:`interval_closes` for several ``interval_minutes`` in one scan, from midnight."""
+    if min(minutes, default=0) < 1:
+        raise ValueError(f"Intervals must be at least a minute long, not {list(minutes)}.")
+    midnight, length = floor_time(F.col("ts"), DAY), F.col("interval_minutes")
+    minute = elapsed(midnight, F.col("ts"), MINUTE)
+    return (
+        priced_ticks(_sequenced(ticks))
+        .withColumn("interval_minutes", F.explode(F.lit(sorted(set(minutes)))))
+        .groupBy("symbol", length, (midnight + (minute - minute % length) * MINUTE).alias("start"))
+        .agg(F.max_by("close", F.struct(*_ORDER)).alias("close"))
+        .withColumnRenamed("start", "ts")
+    )
+
+
 def hourly_bars(ticks: DataFrame) -> Series:
     """The hourly closes as bars. The calendar bounds their number, so no series needs cutting."""
     return Series.bounded(interval_closes(ticks).drop("n_ticks"), ["symbol"], ["ts"])

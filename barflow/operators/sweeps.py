@@ -19,7 +19,7 @@ from barflow.functions.times import week_start
 from barflow.operators import features, running
 from barflow.operators.backtests import RESULT_TOLERANCE
 from barflow.operators.frames import union_all
-from barflow.operators.portfolio import INITIAL_CASH, Strategy, final_results
+from barflow.operators.portfolio import INITIAL_CASH, Strategy, final_results, ledger
 from barflow.operators.series import Series
 from barflow.session import materialize
 
@@ -101,6 +101,47 @@ def walk_forward(bars: Series, configs: DataFrame) -> DataFrame:
     )
 
 
+def best_crossover_runs(closes: DataFrame, configs: DataFrame) -> DataFrame:
+    """Per symbol of ``closes`` at several ``interval_minutes``: the run whose cash grew most.
+
+    Among runs that tie, the shortest interval is chosen, and then the lowest ``config_id``.
+    """
+    bars = Series.bounded(closes, ["symbol", "interval_minutes"], ["ts"])
+    results = _sweep(configs, "crossover", lambda settings: _trade_crossovers(bars, settings))
+    runs = Window.partitionBy("symbol")
+    setting = ["interval_minutes", "config_id", "short_window", "long_window", "initial_cash"]
+    return (
+        results.withColumn("best", F.max("growth").over(runs))
+        .where(~exceeds(F.col("best"), F.col("growth"), RESULT_TOLERANCE))
+        .withColumn("place", F.row_number().over(runs.orderBy(*setting)))
+        .where(F.col("place") == 1)
+        .select("symbol", *setting, _final_value())
+    )
+
+
+def trade_chosen_runs(closes: DataFrame, choices: DataFrame) -> DataFrame:
+    """Every bar of the :func:`best_crossover_runs`, with its averages, signal and value."""
+    chosen = closes.join(choices, ["symbol", "interval_minutes"])
+    windows = {"short_ma": "short_window", "long_ma": "long_window"}
+
+    def trade(settings: Sequence[Row]) -> DataFrame:
+        lengths = sorted({length for pair in settings for length in pair})
+        means = F.map_from_arrays(F.lit(lengths), F.array(*(f"_mean_{n}" for n in lengths)))
+        rows = chosen.where(F.array(*windows.values()).isin([F.lit(list(s)) for s in settings]))
+        signalled = Series.bounded(rows, ["symbol"], ["ts"]).look_back(
+            max(lengths),
+            *features.moving_average_steps(**{f"_mean_{n}": n for n in lengths}),
+            lambda _: {name: means[F.col(length)] for name, length in windows.items()},
+            lambda _: {"_regime": regime(F.col("short_ma"), F.col("long_ma"))},
+            lambda bars: {"_previous": F.lag("_regime", 1, 0).over(bars)},
+            lambda _: {"signal": regime_signal(F.col("_regime"), F.col("_previous"))},
+        )
+        value = F.col("portfolio_value") * F.col("initial_cash")
+        return ledger(signalled, initial_cash=1.0).with_columns(portfolio_value=value).rows
+
+    return _in_passes(choices.select(*windows.values()), trade)
+
+
 def _final_value() -> Column:
     return (F.col("initial_cash") * F.col("growth")).alias("final_value")
 
@@ -111,16 +152,18 @@ def _sweep(
     """Call ``trade`` on groups of distinct window settings, and join its results to the configs."""
     windows = list(SHORTEST_WINDOWS[strategy])
     usable = check_configs(configs, strategy).where(F.col("skip_reason").isNull())
-    pending = usable.select(*windows).distinct().toLocalIterator()
+    return _in_passes(usable.select(*windows), trade).join(usable, windows)
+
 
-    passes = []
+def _in_passes(windows: DataFrame, trade: Callable[[Sequence[Row]], DataFrame]) -> DataFrame:
+    pending, passes = windows.distinct().toLocalIterator(), []
     while settings := list(islice(pending, SETTINGS_PER_PASS)):
         if passes:
             passes[-1] = materialize(passes[-1])
         passes.append(trade(settings))
     if not passes:
-        passes = [trade([Row(**{window: DEFAULTS[window] for window in windows})]).limit(0)]
-    return union_all(passes).join(usable, windows)
+        passes = [trade([Row(**{name: DEFAULTS[name] for name in windows.columns})]).limit(0)]
+    return union_all(passes)
 
 
 def _trade_crossovers(bars: Series, settings: Sequence[Row], *by: str) -> DataFrame:

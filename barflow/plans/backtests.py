@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.prices import is_price
-from barflow.operators import backtests, portfolio, sweeps, trailing_stop
-from barflow.operators.bars import BAR, hourly_bars, price_series, priced_bars, tail
+from barflow.operators import backtests, charts, portfolio, sweeps, trailing_stop
+from barflow.operators.bars import (
+    BAR,
+    closes_at_intervals,
+    hourly_bars,
+    price_series,
+    priced_bars,
+    tail,
+)
 from barflow.operators.features import FEATURE_WINDOW, LONG_WINDOW, SHORT_WINDOW
 from barflow.operators.portfolio import INITIAL_CASH
+from barflow.session import materialize
 from barflow.sources.store import Store, publish
 from barflow.sources.tables import read_table, read_ticks
 
@@ -170,3 +180,33 @@ def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each symbol's best crossover config of one week and measure it on the next."""
     configs = read_table(spark, data_dir, "strategy_configs")
     return sweeps.walk_forward(hourly_bars(read_ticks(spark, data_dir)), configs)
+
+
+def tuned_backtest_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval_minutes: Sequence[int] = (15, 60, 240),
+) -> DataFrame:
+    """Try every crossover config at several bar intervals, and show each symbol's best run.
+
+    Stores the returned ``report``, its ``chart`` and ``equity_curve``, each symbol's setting and
+    final value as ``choices``, and the ``skipped_configs``. The choice is made in hindsight.
+    """
+    configs = read_table(spark, data_dir, "strategy_configs")
+    closes = materialize(closes_at_intervals(read_ticks(spark, data_dir), interval_minutes))
+    with Store(spark, output).commit() as commit:
+        commit.write(
+            choices=sweeps.best_crossover_runs(closes, configs),
+            skipped_configs=sweeps.skipped_configs(configs, "crossover"),
+        )
+        bars = sweeps.trade_chosen_runs(closes, commit.read("choices"))
+        run = ["symbol", F.col("ts").alias("bar_start"), "interval_minutes", "config_id"]
+        lines = ["close", "short_ma", "long_ma", *charts.markers()]
+        commit.write(report=bars.select(*run, *lines, "portfolio_value"))
+        report = commit.read("report")
+        commit.write(
+            chart=report.drop("portfolio_value"),
+            equity_curve=report.select("symbol", "bar_start", "portfolio_value"),
+        )
+        return report

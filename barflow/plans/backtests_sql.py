@@ -88,10 +88,10 @@ _CONFIGS = """(
     WHERE isfinite(initial_cash) AND initial_cash > 0)"""
 
 
-def _crossover_ledgers(bars: str) -> str:
+def _crossover_ledgers(bars: str, order: str = _PER_CONFIG) -> str:
     runs = f"(FROM {bars}, {_CONFIGS} WHERE strategy = 'crossover' AND least(n_short, n_long) >= 1)"
-    signalled = sql.crossovers(runs, "n_short", "n_long", _PER_CONFIG)
-    return sql.ledger(signalled, cash="initial_cash", order=_PER_CONFIG)
+    signalled = sql.crossovers(runs, "n_short", "n_long", order)
+    return sql.ledger(signalled, cash="initial_cash", order=order)
 
 
 def _threshold_ledgers() -> str:
@@ -124,3 +124,26 @@ WALK_FORWARD_SELECTION = f"""
         QUALIFY train.growth * (1 + 1e-9)
             >= max(train.growth) OVER (PARTITION BY test.symbol, test.week_start))
     FROM best QUALIFY config_id = min(config_id) OVER (PARTITION BY symbol, week_start)"""
+
+_INTERVAL_BARS = f"""(
+    SELECT symbol, interval_minutes, start AS ts, 0 AS seq, last(close ORDER BY ts, seq) AS close
+    FROM (
+        SELECT *, time_bucket(to_minutes(interval_minutes), ts) AS start
+        FROM {sql.bars()}, (VALUES (15), (60), (240)) intervals (interval_minutes))
+    GROUP BY symbol, interval_minutes, start)"""
+_PER_RUN = "WINDOW w AS (PARTITION BY config_id, symbol, interval_minutes ORDER BY ts)"
+
+TUNED_BACKTEST_REPORT = f"""
+    WITH bars AS {_crossover_ledgers(_INTERVAL_BARS, _PER_RUN)},
+    best AS (
+        SELECT symbol, interval_minutes, config_id,
+            last(portfolio_value / initial_cash ORDER BY ts) AS growth
+        FROM bars GROUP BY symbol, interval_minutes, config_id
+        QUALIFY growth * (1 + 1e-9) >= max(growth) OVER (PARTITION BY symbol)),
+    chosen AS (
+        FROM best
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY interval_minutes, config_id) = 1)
+    SELECT symbol, ts AS bar_start, interval_minutes, config_id, close, short_ma, long_ma,
+        if(signal = 'buy', close, NULL) AS buy_marker,
+        if(signal = 'sell', close, NULL) AS sell_marker, portfolio_value
+    FROM bars JOIN chosen USING (symbol, interval_minutes, config_id)"""

@@ -9,9 +9,14 @@ from barflow.operators import evaluation
 from barflow.operators.backtests import crossover_backtest
 from barflow.operators.bars import hourly_bars, price_series, priced_bars
 from barflow.operators.bootstrap import bootstrap_mean_growth
+from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW
 from barflow.operators.features import tradable_features
+from barflow.operators.repaint import audit_repainting
 from barflow.operators.series import Series
 from barflow.operators.signals import crossover_signals
+from barflow.session import cached
+from barflow.sources import payloads
+from barflow.sources.store import publish
 from barflow.sources.tables import read_table, read_ticks
 
 
@@ -65,3 +70,19 @@ def channel_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def hindsight_best_value(spark: SparkSession, data_dir: str, fee: float = 0.001) -> DataFrame:
     """Compute the most that any all-in, all-out strategy could have made, as a ceiling."""
     return evaluation.hindsight_best(priced_bars(read_ticks(spark, data_dir)), fee)
+
+
+def signal_repaint_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+) -> DataFrame:
+    """Show which crossovers on a download's newest candle vanish, appear or reverse in the end.
+
+    Stores the returned ``audit``, and the responses that could not be loaded as ``rejects``.
+    """
+    with cached(payloads.checked_payloads(spark, data_dir, "klines").drop("candles")) as checked:
+        audit = audit_repainting(payloads.downloaded_prices(checked), short, long)
+        return publish(audit, "audit", output, rejects=payloads.rejects(checked))

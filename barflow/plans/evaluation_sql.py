@@ -1,6 +1,7 @@
 """The results of :mod:`barflow.plans.evaluation` in DuckDB SQL."""
 
 from barflow.plans import common_sql as sql
+from barflow.plans.ingest_sql import DOWNLOADED_PRICES, KLINE_PRICES
 
 _CROSSOVERS = sql.crossovers(sql.bars())
 _HOURLY_LEDGER = sql.ledger(sql.crossovers(sql.closes("hour")))
@@ -79,3 +80,31 @@ CHANNEL_HIT_RATE = f"""
         count(*) FILTER (CASE action WHEN 'BUY' THEN change > 0 ELSE change < 0 END) AS n_correct,
         n_correct / greatest(n_scored, 1) AS accuracy
     FROM moves GROUP BY channel, action"""
+
+
+def repaint_audit(short: int, long: int) -> str:
+    """The audit for two windows, by rebuilding the whole live series of every payload."""
+    per_payload = "WINDOW w AS (PARTITION BY payload_id ORDER BY ts)"
+    return f"""
+        WITH seen AS (FROM ({DOWNLOADED_PRICES}) WHERE source_name = 'klines'),
+        newest AS (SELECT payload_id, symbol, max(ts) AS ts FROM seen GROUP BY ALL),
+        known AS (
+            SELECT newest.payload_id, seen.ts,
+                last(close ORDER BY seen.payload_id, item_no) AS close
+            FROM newest JOIN seen
+                ON seen.symbol = newest.symbol AND seen.payload_id <= newest.payload_id
+            GROUP BY ALL)
+        SELECT newest.*, live.close AS live_close, live.regime AS live_regime,
+            live.signal AS live_signal, final.close AS final_close, final.regime AS final_regime,
+            final.signal AS final_signal,
+            CASE WHEN live.signal = final.signal THEN 'confirmed'
+                WHEN live.signal <> final.signal THEN 'reversed'
+                WHEN live.signal IS NOT NULL THEN 'withdrawn'
+                WHEN final.signal IS NOT NULL THEN 'missed' ELSE 'quiet' END AS outcome
+        FROM newest
+        JOIN {sql.crossovers("known", short, long, per_payload)} live USING (payload_id, ts)
+        JOIN {sql.crossovers(f"(SELECT *, 0 AS seq FROM ({KLINE_PRICES}))", short, long)} final
+            USING (symbol, ts)"""
+
+
+SIGNAL_REPAINT_AUDIT = repaint_audit(5, 20)

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import correlation, market, neighbours
 from barflow.operators.backtests import label_backtest
 from barflow.operators.bars import daily_returns, price_series, priced_bars
+from barflow.operators.features import LONG_WINDOW, SHORT_WINDOW
+from barflow.operators.portfolio import INITIAL_CASH
+from barflow.operators.shared_capital import trade_shared_capital
 from barflow.operators.signals import crossover_signals
+from barflow.sources.store import publish
 from barflow.sources.tables import read_table, read_ticks
 
 
@@ -24,6 +28,23 @@ def book_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.book_daily_value(label_backtest(price_series(bars)), instruments)
 
 
+def shared_capital_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    short: int = SHORT_WINDOW,
+    long: int = LONG_WINDOW,
+    initial_cash: float = INITIAL_CASH,
+) -> DataFrame:
+    """Spread one account daily over all symbols in a rising regime; halted holdings stay locked.
+
+    Stores the returned ``holdings``, and the ``equity_curve``, which also has the days in cash.
+    """
+    signalled = crossover_signals(priced_bars(read_ticks(spark, data_dir)), short, long)
+    account = trade_shared_capital(signalled, initial_cash)
+    return publish(account.holdings, "holdings", output, equity_curve=account.equity_curve)
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str, n_places: int = 10) -> DataFrame:
     """List each day's biggest gainers and losers."""
     return market.top_movers(daily_returns(read_ticks(spark, data_dir)), n_places)
