@@ -158,9 +158,9 @@ def _chain(first: Steps, second: Steps) -> Steps:
 
 def _with_surroundings(series: Series, step: dict[str, Column]) -> Series:
     """Add the chances across all rows before each one as ``past``, and after it as ``future``."""
-    with_past = compose_earlier(series, "past", step, _chain)
-    backwards = with_past.reversed()
-    return compose_earlier(backwards, "future", step, lambda far, near: _chain(near, far)).reversed()
+    backwards = compose_earlier(series, "past", step, _chain).reversed()
+    with_future = compose_earlier(backwards, "future", step, lambda far, near: _chain(near, far))
+    return with_future.reversed()
 
 
 def _improve(model: StateModel, sequences: Series) -> tuple[StateModel, float]:
@@ -175,7 +175,8 @@ def _improve(model: StateModel, sequences: Series) -> tuple[StateModel, float]:
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             past, future = (
-                np.column_stack(batch[name].flatten()).reshape(-1, 2, 2) for name in ("past", "future")
+                np.column_stack(batch[name].flatten()).reshape(-1, 2, 2)
+                for name in ("past", "future")
             )
             yield pa.record_batch({"sums": [_expected_counts(model, batch["moves"], past, future)]})
 
@@ -196,7 +197,7 @@ def _improve(model: StateModel, sequences: Series) -> tuple[StateModel, float]:
 
 
 def _observations(model: StateModel, sequences: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """By bar, sequence and state: if the bar exists, if it has a move, that move, and its chance."""
+    """By bar, sequence and state: if the bar exists and has a move, that move, and its chance."""
     lengths = sequences.value_lengths().to_numpy()
     exists = np.arange(lengths.max())[:, None] < lengths
     moves = np.full(exists.shape, np.nan)

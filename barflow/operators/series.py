@@ -132,7 +132,7 @@ class Series:
         pieces = None
         if self.pieces is not None:
             pieces = self.cutting.cut(self.pieces.drop(PIECE), [*keys, *order])
-        return replace(self, keys=keys, order=order, descending=False, pieces=pieces, is_dealt=False)
+        return Series(self.whole, keys, order, pieces=pieces, cutting=self.cutting)
 
     def attach(self, table: DataFrame) -> Series:
         """Left-join ``table``, which has at most one row per series.
@@ -248,7 +248,7 @@ class Series:
     def _with_other_pieces(
         self, aggregates: Mapping[str, Running], carries: Mapping[str, Column]
     ) -> DataFrame:
-        """Aggregate each piece, and hand the ``carries`` of those results to series with several."""
+        """Aggregate each piece, and hand on the ``carries`` of those results across cuts."""
         per_piece = self.pieces.groupBy(*self.piece_keys).agg(
             *(self._over_group(running).alias(name) for name, running in aggregates.items())
         )

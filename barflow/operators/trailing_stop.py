@@ -34,7 +34,7 @@ _OUTCOME = "struct<factor: double, n_entries: long, n_sells: long, n_stops: long
 # An inherited peak matters only if it stops the account at ``floor``, the lowest close before the
 # stretch's own first reason to sell.
 _SUMMARY = (
-    f"assumed_peak double, floor double, last_close double,"
+    "assumed_peak double, floor double, last_close double,"
     f" from_cash {_OUTCOME}, from_market {_OUTCOME}"
 )
 
@@ -57,7 +57,8 @@ def trailing_stop_backtest(
     if bars.pieces is not None:
         accounts = accounts.unionByName(_trade_pieces(bars, trigger))
     in_market = F.col("peak") > 0
-    final_value = initial_cash * F.col("factor") * F.when(in_market, F.col("last_close")).otherwise(1)
+    unit_value = F.when(in_market, F.col("last_close")).otherwise(1.0)
+    final_value = initial_cash * F.col("factor") * unit_value
     return accounts.select(
         "symbol", *_COUNTS, in_market.alias("in_market"), final_value.alias("final_value")
     )
@@ -107,7 +108,7 @@ def _walk(summaries: list[dict], trigger: float) -> Iterator[dict]:
 def _summarise(bars: Series, rows: DataFrame, keys: Sequence[str], trigger: float) -> DataFrame:
     """One ``_SUMMARY`` for each stretch of ``rows`` with equal ``keys``."""
     is_first = (F.row_number().over(bars.window(keys)) == 1).alias("is_first")
-    ordered = rows.select(*keys, "close", "wants", F.coalesce(CARRY, F.lit(0.0)).alias(CARRY), is_first)
+    ordered = rows.select(*keys, "close", "wants", CARRY, is_first).fillna({CARRY: 0.0})
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_stretches(batches):
@@ -166,20 +167,20 @@ def _trade(bars: pa.RecordBatch, trigger: float) -> dict[str, np.ndarray | pa.Ar
         factors, sums = factors * factors[successors], sums + sums[:, successors]
         successors = successors[successors]
 
-    def over_ranges(pick: np.ufunc, starts: np.ndarray, stops: np.ndarray, empty: float) -> np.ndarray:
+    def extremes(pick: np.ufunc, starts: np.ndarray, stops: np.ndarray, empty: float) -> np.ndarray:
         picked = pick.reduceat(closes, np.column_stack([starts, stops]).ravel())[::2]
         return np.where(starts < stops, picked, empty)
 
     def outcome(first_trades: np.ndarray) -> pa.Array:
         *counts, bars_held = sums[:, first_trades]
-        peaks = over_ranges(np.maximum, ends - bars_held, ends, 0.0)
+        peaks = extremes(np.maximum, ends - bars_held, ends, 0.0)
         return pa.StructArray.from_arrays(
             [factors[first_trades], *counts, peaks], ["factor", *_COUNTS, "peak"]
         )
 
     return {
         "assumed_peak": assumed,
-        "floor": over_ranges(np.minimum, leads + 1, exit_of[leads + 1], np.inf),
+        "floor": extremes(np.minimum, leads + 1, exit_of[leads + 1], np.inf),
         "last_close": closes[ends - 1],
         "from_cash": outcome(trade_after(leads, ends)),
         "from_market": outcome(np.searchsorted(entries, leads)),

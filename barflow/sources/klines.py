@@ -61,7 +61,7 @@ def _has_bad_price(candle: Column) -> Column:
 
 
 def _with_written_tails(candles: Column, body: Column) -> Column:
-    """The JSON reader respells bare fractions, so those that end a candle are read again as text."""
+    """The JSON reader respells bare fractions, so those that end a candle are read anew."""
 
     def restore(candle: Column, as_written: Column) -> Column:
         n = len(CANDLE_FIELDS)

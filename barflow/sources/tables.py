@@ -51,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``file_path``, size and time of change of each of a table's files, without opening any."""
+    """The ``file_path``, size and time of change of a table's files, without opening any."""
     files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
     facts = ("file_path", "file_size", "file_modification_time")
     return files.select(*(f"_metadata.{fact}" for fact in facts))

@@ -39,7 +39,7 @@ def refresh_features(batch: DataFrame, commit: Commit) -> None:
 
 
 def _days_in_reach(new_counts: DataFrame, stored_counts: DataFrame) -> DataFrame:
-    """Each ``symbol`` and ``day`` that fewer than ``_REACH`` ticks part from a day with new ones."""
+    """Each ``symbol`` and ``day`` within ``_REACH`` ticks of a day that has new ones."""
     both = union_all(
         [new_counts.withColumn("is_new", F.lit(True)), of_symbols_in(new_counts, stored_counts)]
     )

@@ -93,7 +93,7 @@ class Replay:
         return [f"{self.store.path}/{folder}" for folder in self.store.progress["due_batches"]]
 
     def _stage(self, rows: DataFrame, arrival: str) -> list[str]:
-        """Write ``rows`` into batches of similar size, and return their folders within the store."""
+        """Write ``rows`` into batches of similar size, and return their folders in the store."""
         is_time = isinstance(rows.schema[arrival].dataType, TimestampNTZType)
         number = epoch_micros(F.col(arrival)) if is_time else F.col(arrival)
         shares = [n / self._n_batches for n in range(self._n_batches)]

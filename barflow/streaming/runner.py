@@ -20,8 +20,8 @@ def follow(
     """Start feeding ``stream`` to ``apply``, one commit per micro-batch.
 
     After a stop, call it again with the same store and ``name``, the folder there in which Spark
-    notes its position. Spark then repeats the last unconfirmed batch, which is skipped if its commit
-    went through. ``trigger`` is passed on to Spark.
+    notes its position. Spark then repeats the last unconfirmed batch, which is skipped if its
+    commit went through. ``trigger`` is passed on to Spark.
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:

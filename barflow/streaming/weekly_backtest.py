@@ -29,7 +29,7 @@ _KEY = ["day", "symbol"]
 
 
 def add_ticks(ticks: DataFrame, commit: Commit) -> None:
-    """Store new ``ticks``, and list in the table ``due`` the weeks that their symbols must trade."""
+    """Store new ``ticks``, and list the weeks that their symbols must trade in ``due``."""
     ticks = with_day(priced_ticks(ticks).select(*BAR, "close"))
     new = ticks.select(week_start(F.col("ts")).alias("day"), "symbol").distinct()
     unfinished = commit.read("due", new.schema).where(F.col("day").isin(_due_weeks(commit)))
@@ -39,11 +39,11 @@ def add_ticks(ticks: DataFrame, commit: Commit) -> None:
     states = commit.read("weeks", _STATE)
     traded = states.select(*_KEY).join(restarts, "symbol")
     is_valid = F.col("day") < F.col("restart")
-    last_valid = materialize(traded.where(is_valid).groupBy("symbol").agg(F.max("day").alias("day")))
+    last_valid = traded.where(is_valid).groupBy("symbol").agg(F.max("day").alias("day"))
     commit.write(
         ticks=Append(ticks),
         due=changed.union(traded.where(~is_valid).select(*_KEY)).distinct(),
-        openings=on_days_of(last_valid, states).drop("day"),
+        openings=on_days_of(materialize(last_valid), states).drop("day"),
     )
     due_weeks = commit.read("due").select("day").distinct().collect()
     commit.progress["due_weeks"] = sorted(week.isoformat() for (week,) in due_weeks)
@@ -78,7 +78,8 @@ def _trade_week(week: date, commit: Commit) -> None:
     lead_in = openings.join(symbols, "symbol", "left_semi").select(
         "symbol", F.inline("bars"), F.struct(*openings.drop("bars").columns).alias("account")
     )
-    bars = priced_bars(materialize(union_all([in_week.join(symbols, "symbol", "left_semi"), lead_in])))
+    ticks = in_week.join(symbols, "symbol", "left_semi")
+    bars = priced_bars(materialize(union_all([ticks, lead_in])))
 
     accounts = advance(crossover_signals(bars), F.lit(False), regime=bars.latest("regime"))
     states = materialize(accounts.join(recent_bars.pack(tail(bars, LONG_WINDOW)), "symbol"))

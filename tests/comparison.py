@@ -10,17 +10,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barflow.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of ``statement``, with each table in ``data_dir`` as a view."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'").fetchall()
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'").fetchall()
         return pa.table(connection.sql(statement))
 
 

@@ -126,7 +126,8 @@ class TestOtherBatchBoundaries:
 
 def test_a_backtest_goes_on_with_the_first_unfinished_week(spark, odd_dir, tmp_path, crash):
     output, job = str(tmp_path / "store"), partial(live.backtest_resume, spark, odd_dir)
-    assert job(output, until="2024-02-26").select(F.max("week_start")).first() == (date(2024, 2, 26),)
+    first_weeks = job(output, until="2024-02-26")
+    assert first_weeks.select(F.max("week_start")).first() == (date(2024, 2, 26),)
     crash(job, output, 2, after=False)
 
     without_history = live.backtest_resume(spark, write_tables(tmp_path / "empty"), output)

@@ -106,7 +106,7 @@ def test_a_job_without_tables_of_its_own_is_stored_under_its_name(spark, odd_dir
 
 @pytest.fixture(scope="module")
 def quarter_hours(tmp_path_factory) -> str:
-    """Eight closes a quarter of an hour apart in every table. The candles are made up for the test."""
+    """Tables of eight closes a quarter of an hour apart. The candles are made up for the test."""
     closes, start, length = [4, 4, 4, 4, 4, 5, 10, 8], 1_704_067_200_000, 900_000
     candles = [
         [start + n * length, *[close] * 4, 1, start + (n + 1) * length - 1, 1, 1, 0, 0, 0]

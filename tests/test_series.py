@@ -62,7 +62,7 @@ def test_the_default_limit(spark, hot_rows, is_cut):
 
 
 @pytest.mark.parametrize("most_listed", [100, 10])
-def test_every_long_series_is_cut_however_many_there_are(spark, cut_above, monkeypatch, most_listed):
+def test_any_number_of_long_series_is_cut(spark, cut_above, monkeypatch, most_listed):
     cut_above(20)
     monkeypatch.setattr(cutting, "MAX_LONG_SERIES", most_listed)
     series = Series.of(spark.range(90 * 21).withColumn("key", F.col("id") % 90), ["key"], ["id"])

@@ -32,9 +32,9 @@ def quotes(*elements):
 NOT_JSON = [None, "", " ", "<html>", "[1,]", "{'a':1}", "[NaN]", "[01]", "[] x", "[]]}", "[],[]"]
 # Bodies that would be JSON if a reader pasted them between brackets of its own.
 NOT_JSON += [
-    start + rest.replace("AGAIN", start)
+    start + rest.replace("*", start)
     for start in ("1", f"[{candle()}]", quotes(quote()))
-    for rest in ('],"x":[1', '],"x":[', '],"x":[]}}', ']},"entries":{"x":[AGAIN', '],"values":[AGAIN')
+    for rest in ('],"x":[1', '],"x":[', '],"x":[]}}', ']},"entries":{"x":[*', '],"values":[*')
 ]
 
 

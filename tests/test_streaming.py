@@ -82,7 +82,8 @@ def test_a_batch_for_one_day_opens_no_distant_partition(
     store = Store(spark, str(tmp_path))
     history = [(n, "A", at(n), 1, at(n)) for n in range(240) if n % 24 < 12]
     apply(store, job, frame(spark, history, "price_ticks"))
-    distant = [f for f in tmp_path.glob("*/*/day=*/*.parquet") if f.parent.name[-2:] not in days_needed]
+    files = tmp_path.glob("*/*/day=*/*.parquet")
+    distant = [file for file in files if file.parent.name[-2:] not in days_needed]
     for file in distant:
         file.write_bytes(b"corrupted by the test")
 

@@ -11,8 +11,8 @@ from tests.rows import START, at, tuples, write_tables
 
 
 def ticks(*, step=1, **closes):
-    rows = [(symbol, n * step, c) for symbol, values in closes.items() for n, c in enumerate(values)]
-    return [(seq, symbol, at(hour), close, at(hour)) for seq, (symbol, hour, close) in enumerate(rows)]
+    rows = [(name, at(n * step), c) for name in closes for n, c in enumerate(closes[name])]
+    return [(seq, symbol, ts, close, ts) for seq, (symbol, ts, close) in enumerate(rows)]
 
 
 def candles(payload_id, closes):
@@ -33,7 +33,8 @@ ROUND_TRIP = [10] * 19 + [20, 20, 1, 1, 1, 1]
 
 
 def test_strategy_risk(spark, tmp_path):
-    result = evaluation.strategy_risk(spark, write_tables(tmp_path, price_ticks=ticks(A=ROUND_TRIP)))
+    data_dir = write_tables(tmp_path, price_ticks=ticks(A=ROUND_TRIP))
+    result = evaluation.strategy_risk(spark, data_dir)
     # One return of -0.95 among 24 has a mean of -0.95 / 24 and a deviation of 0.95 / sqrt(24).
     assert tuples(result) == [("A", 25, 4 / 25, approx(1 / 20), approx(-1 / math.sqrt(24)))]
 
@@ -47,9 +48,10 @@ def test_fee_sensitivity(spark, tmp_path):
 
 
 def test_walk_forward_selection(spark, tmp_path):
-    # Four bars a week. Config 1 buys at 2 and sells at 4; config 2 buys there and sells at 6.
+    # Four bars a week. Configs 1 and 3 buy at 2 and sell at the second 4, where config 2 first buys.
     prices = ticks(A=[1, 2, 4, 8, 4, 2, 6, 6], step=42)
-    configs = [(n, "crossover", *pair, None, None) for n, pair in enumerate([(1, 2), (2, 1)] * 2, 1)]
+    windows = [(1, 2), (2, 1), (1, 2)]
+    configs = [(n, "crossover", *pair, None, None) for n, pair in enumerate(windows, 1)]
     data_dir = write_tables(tmp_path, price_ticks=prices, strategy_configs=configs)
     result = backtests.walk_forward_selection(spark, data_dir)
     assert tuples(result) == [("A", date(2024, 1, 8), 1, 4, 0.5)]
@@ -71,7 +73,7 @@ def test_channel_hit_rate(spark, tmp_path):
     # The calls see 1 to 2, 3 to 2, 2 to 2, no start, no end, and for the seller 3 to 2.
     calls = [(0, "x", "Bullish"), (12, "x", "Bullish"), (24, "x", "Bullish"), (-1, "x", "Bullish")]
     calls += [(36, "x", "Bullish"), (13, None, "Bearish"), (0, "x", "Neutral")]
-    notes = [(n, "A", at(hour), channel, label, "") for n, (hour, channel, label) in enumerate(calls)]
+    notes = [(n, "A", at(hour), *call, "") for n, (hour, *call) in enumerate(calls)]
     prices = ticks(A=[1, 3, 2, 2], step=12)
     data_dir = write_tables(tmp_path, price_ticks=prices, market_notes=notes * 2)
     assert tuples(evaluation.channel_hit_rate(spark, data_dir)) == [
