@@ -2,7 +2,7 @@
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). As there, a
 set is first replaced by a fixed number of its tokens, a sketch. All sets start in one bucket. Each
-bucket draws a few samples of token positions, and sets that share the sampled tokens follow the same
+bucket draws a few samples of token positions, and sets that share the sampled tokens follow one
 path into a smaller bucket. Small buckets are searched by brute force, and large ones split again.
 A run loses a similar pair with a known chance, so it is repeated until the target recall is met.
 """
@@ -72,7 +72,7 @@ class SearchPlan:
 def candidate_links(
     sets: DataFrame, plan: SearchPlan, small_bucket: int = SMALL_BUCKET
 ) -> DataFrame:
-    """Links (``id``, ``other``) that connect the ``sets`` which may be similar, by their ``sketch``.
+    """Links (``id``, ``other``) that connect the ``sets`` whose ``sketch`` is similar.
 
     A bucket gives at most one link per member. All runs advance together, in the same jobs.
 

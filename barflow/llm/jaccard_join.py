@@ -31,7 +31,7 @@ def similarity_classes(
     small_bucket: int = SMALL_BUCKET,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``kept``, ``text_sha256``.
+    """Per row: ``doc_id``, ``class_id``, ``n_links``, ``class_size``, ``kept``, ``text_sha256``.
 
     Two rows are linked if their whole texts are at least ``threshold`` similar, and ``n_links``
     counts a row's links, those to exact copies too. No link is false. One at the threshold is found
@@ -65,7 +65,7 @@ def similarity_classes(
 def _read_sets(
     docs: DataFrame, texts: DataFrame, groups: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The ``id``, ``group``, ``weight`` and ``shingles`` of each distinct text that is in a group."""
+    """The ``id``, ``group``, ``weight`` and ``shingles`` of each distinct text in a group."""
     members = groups.union(groups.select("parent", "parent").distinct()).toDF("id", "group")
     keyed = texts.select("id", "weight", row_key("digest", "best.doc_id").alias("key"))
     wanted = materialize(members.join(keyed, "id"))

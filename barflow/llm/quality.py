@@ -115,7 +115,7 @@ def calibrate(
     """Choose a cutoff for each value of ``stratum``, from ``labels`` that are 1 for good documents.
 
     With probability ``confidence``, in all strata at once, the cutoffs reject at most ``risk`` of
-    the good documents that pass the base rules, provided that the labelled ones are a random sample.
+    the good documents that pass the base rules, if the labelled ones are a random sample.
     A stratum with too few labels for that, about a hundred by default, gets no row.
 
     A row has the ``stratum``, the ``scales`` of the rules, the ``cutoff`` and its evidence. Null is

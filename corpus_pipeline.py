@@ -38,12 +38,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and bring ``n_chars`` in line. Every row stays, and so does a null."""
-    masked = redact_pii(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    length = F.when(F.col("n_chars").isNotNull(), F.coalesce(F.length("text"), "n_chars"))
-    return masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    """Mask personal data and recount ``n_chars``. Other rows, also null ones, stay the same."""
+    masked = redact_pii(docs.select("text", F.struct("*").alias("row")))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    outcome = F.when(F.col("text") != F.col("row.text"), row).otherwise(F.col("row"))
+    return masked.select(outcome.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +72,3 @@ def write_corpus(folder, docs: Iterable[tuple], labels: Iterable[tuple] = ()) ->
 def read_rows(data_dir: str, table: str = "documents") -> list[dict]:
     """A table's rows in order of ``doc_id``."""
     return pq.read_table(f"{data_dir}/{table}.parquet").sort_by("doc_id").to_pylist()
-
-
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """The result of a DuckDB ``statement`` over ``documents``."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return pa.table(connection.sql(statement))

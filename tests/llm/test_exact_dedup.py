@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from barflow.llm import exact_dedup, jobs, jobs_sql
 from barflow.llm.documents import kept_documents
 from barflow.llm.perfect_hash import PerfectHash
-from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, bag, documents, run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import ODD_TEXTS, bag, documents
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 100, 50_000])

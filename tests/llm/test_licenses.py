@@ -1,4 +1,4 @@
-"""Licence templates against regular expressions over words. The notices are made up for the tests."""
+"""Licence templates against regular expressions. The notices are made up for the tests."""
 
 import re
 
@@ -29,8 +29,9 @@ BSD = """
  {}
  * THIS SOFTWARE IS PROVIDED BY THE EXAMPLE COMPANY ``AS IS'' AND SO ON
 """
-THIRD_CLAUSE = """3. Neither the name of Example Ltd nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission."""
+THIRD_CLAUSE = """3. Neither the name of Example Ltd nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written permission.
+"""
 
 
 def joined(parts):
@@ -55,7 +56,7 @@ TEMPLATES = st.builds(
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(TEMPLATES, min_size=1, max_size=2), st.lists(st.text("abcz", max_size=8), max_size=3))
+@given(st.lists(TEMPLATES, min_size=1, max_size=2), st.lists(st.text("abcz", max_size=8)))
 def test_the_automaton_finds_the_longest_match_at_every_word(templates, texts):
     automaton = TemplateAutomaton([("label", markup) for markup, _ in templates])
     bounds = np.cumsum([0, *map(len, texts)])
@@ -72,7 +73,8 @@ def test_the_automaton_finds_the_longest_match_at_every_word(templates, texts):
 
 
 @pytest.mark.parametrize(
-    "markup", ["", "a <<endOptional>>", "a <<beginOptional>> b", "<<beginOptional>>a<<endOptional>>"]
+    "markup",
+    ["", "a <<endOptional>>", "a <<beginOptional>> b", "<<beginOptional>>a<<endOptional>>"],
 )
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError, match="'broken'"):

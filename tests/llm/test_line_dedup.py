@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barflow.llm import bloom, jobs, jobs_sql
 from barflow.llm.line_dedup import remove_repeated_lines
-from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, run_sql
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 
 def test_the_twice_seen_filter_holds_all_repeats_and_few_others(spark):
@@ -38,7 +38,7 @@ def brute_force(rows, first):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    shared = {k: first(ids - {None}) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= 3}
+    shared = {k: first(ids - {None}) for k, ids in holders.items() if len(k) > 19 and len(ids) > 2}
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if shared.get(key(line), doc_id) == doc_id]

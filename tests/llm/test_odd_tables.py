@@ -25,6 +25,7 @@ JOBS = {
         jobs.exact_duplicates,
     )
 }
+NULLABLE = {"doc_id", "class_id", "keep_id", "first_word", "last_word", "severity", "cutoff"}
 UNRULY = [(None, None, None, None, None), (1, "a second text", "en", "web", -1)] * 2 + [
     (n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)
 ]
@@ -58,5 +59,4 @@ class TestUnrulyTables:
     def test_every_row_is_reported(self, unruly_results, name):
         result = unruly_results[name].result()
         assert Counter(result["doc_id"].to_pylist()) == Counter(row[0] for row in UNRULY)
-        optional = {"doc_id", "class_id", "keep_id", "first_word", "last_word", "severity", "cutoff"}
-        assert {name for name in result.column_names if result[name].null_count} <= optional
+        assert {name for name in result.column_names if result[name].null_count} <= NULLABLE

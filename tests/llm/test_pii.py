@@ -1,4 +1,4 @@
-"""Finding and masking personal data. Every address, number and key here is made up for the tests."""
+"""Finding and masking personal data. Every address, number and key is made up for the tests."""
 
 import re
 from hashlib import sha256
@@ -43,7 +43,8 @@ def spans_of(text):
     return pii.scan(pa.array([text]))[0][1]
 
 
-FRAGMENTS = [*"@@...++-- ()aZ_é\n019", "a@b.c", "1.2.3", "255", "256", "0000", "4242 4242", "+1 234"]
+FRAGMENTS = [*"@@...++-- ()aZ_é\n019"]
+FRAGMENTS += ["a@b.c", "1.2.3", "255", "256", "0000", "4242 4242", "+1 234"]
 
 
 @settings(max_examples=3000, deadline=None, database=None)

@@ -29,7 +29,7 @@ def examples():
 
 def train(spark, examples, **options):
     docs = documents(spark, [(doc_id, text) for doc_id, text, _ in examples])
-    labels = frame(spark, [(doc_id, label) for doc_id, _, label in examples], "doc_id long, label int")
+    labels = frame(spark, [(n, label) for n, _, label in examples], "doc_id long, label int")
     return toxicity.train(docs, labels, **options)
 
 
