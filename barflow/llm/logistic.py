@@ -23,13 +23,16 @@ def fit(
 
     A feature's value is its entry in ``scales`` where it is present, and otherwise 0.
     """
+    features, entries = features.astype(np.intp), np.empty(len(rows))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = parameters[:-1], parameters[-1]
-        log_odds = np.bincount(rows, (weights * scales)[features], len(labels)) + bias
+        (weights * scales).take(features, out=entries, mode="clip")
+        log_odds = np.bincount(rows, entries, len(labels)) + bias
         errors = probability(log_odds) - labels
         loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
-        slopes = scales * np.bincount(features, errors[rows], len(scales)) + penalty * weights
+        errors.take(rows, out=entries, mode="clip")
+        slopes = scales * np.bincount(features, entries, len(scales)) + penalty * weights
         return loss + penalty / 2 * weights @ weights, np.append(slopes, errors.sum())
 
     parameters = _minimise(loss_and_gradient, np.zeros(len(scales) + 1))

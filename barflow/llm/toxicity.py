@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm import logistic, ragged
-from barflow.llm.batches import batch_function, share
+from barflow.llm.batches import batch_function, in_slices, share, slices
 from barflow.llm.bloom import possibly_among
 from barflow.llm.documents import agreed_labels, text
 from barflow.session import materialize
@@ -31,6 +31,7 @@ THRESHOLD = 0.3
 MIN_EVIDENCE = 10.83
 MAX_FEATURES = 1 << 15
 
+_SLICE_BYTES = 64 << 10
 _COUNT_SHARDS = 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -85,17 +86,16 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
     A null or empty text is scored by the bias alone. Every row is scored on its own, however long
     or often repeated, and nothing is shuffled.
     """
-    shared = share(docs.sparkSession, model)
+    shared = share(docs.sparkSession, (model.weights, model.weights != 0, model.bias))
 
     def score_texts(texts: pa.Array) -> pa.Array:
-        weights = shared.value.weights
-        rows, grams = distinct_grams(texts, wanted=weights != 0)
-        log_odds = np.bincount(rows, weights[grams], len(texts)) + shared.value.bias
-        return pa.array(logistic.probability(log_odds))
+        weights, is_feature, bias = shared.value
+        rows, grams = distinct_grams(texts, is_feature)
+        return pa.array(logistic.probability(np.bincount(rows, weights[grams], len(texts)) + bias))
 
-    scores = batch_function(docs.sparkSession, score_texts, "double")(text())
+    scores = batch_function(docs.sparkSession, in_slices(score_texts, _SLICE_BYTES), "double")
     predicted = (F.col("score") >= threshold).cast("int")
-    return docs.withColumn("score", scores).withColumn("predicted", predicted)
+    return docs.withColumn("score", scores(text())).withColumn("predicted", predicted)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -124,7 +124,7 @@ def distinct_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts tell the classes apart best, in order, and their log-count ratios."""
+    """The buckets that tell the classes apart best, in order, and their log-count ratios."""
     seen = np.flatnonzero(clean + toxic)
     counts = np.array([clean[seen], toxic[seen]], float)
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
@@ -142,7 +142,7 @@ def _count_grams(examples: DataFrame) -> np.ndarray:
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, everything = np.zeros(2 * BUCKETS, np.int32), np.ones(BUCKETS, bool)
-        for batch in batches:
+        for batch in (b[part] for b in batches for part in slices(b["text"], _SLICE_BYTES)):
             rows, grams = distinct_grams(batch["text"], everything)
             np.add.at(counts, batch["label"].to_numpy()[rows] * BUCKETS + grams, np.int32(1))
         for shard, part in enumerate(np.split(counts, _COUNT_SHARDS)):
@@ -157,7 +157,8 @@ def _count_grams(examples: DataFrame) -> np.ndarray:
         yield pa.record_batch({"shard": [key[0].as_py()], "counts": [total.tobytes()]})
 
     schema = "shard long, counts binary"
-    totals = examples.mapInArrow(count_in_task, schema).groupBy("shard").applyInArrow(add_up, schema)
+    partial = examples.mapInArrow(count_in_task, schema)
+    totals = partial.groupBy("shard").applyInArrow(add_up, schema)
     counts = np.zeros((_COUNT_SHARDS, 2 * BUCKETS // _COUNT_SHARDS), np.int64)
     for shard, total in totals.collect():
         counts[shard] = np.frombuffer(total, np.int64)
@@ -177,7 +178,8 @@ def _sample(
         return ragged.to_lists(grams.astype(np.int32), np.searchsorted(rows, range(len(texts) + 1)))
 
     lot = F.xxhash64("doc_id", "text")
-    found = batch_function(examples.sparkSession, list_features, "array<int>")("text")
+    listing = in_slices(list_features, _SLICE_BYTES)
+    found = batch_function(examples.sparkSession, listing, "array<int>")("text")
     drawn = examples.where(F.pmod(lot, n_examples) < size)
     listed = materialize(drawn.select(lot.alias("lot"), "label", found.alias("grams")))
     sample = listed.orderBy("lot").limit(size).toArrow()
