@@ -27,8 +27,8 @@ HASH_BITS = 21
 BUCKETS = 1 << HASH_BITS
 THRESHOLD = 0.3
 
-# An n-gram is a feature if a G-test tells its two rates apart at the 0.1% level.
-MIN_EVIDENCE = 10.83
+# An n-gram is a feature if a G-test tells its two rates apart at the 1% level.
+MIN_EVIDENCE = 6.63
 MAX_FEATURES = 1 << 15
 
 _SLICE_BYTES = 64 << 10
