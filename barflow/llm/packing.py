@@ -25,10 +25,10 @@ from barflow.llm.documents import text
 from barflow.llm.word_tokenizer import WordTokenizer
 
 CAPACITY = 2048
-# The most pieces that one task packs.
-SHARD_PIECES = 1 << 15
+# The most pieces that one task holds, not counting those that fill a sequence alone.
+SHARD_PIECES = 10_000
 
-_OUTPUT_ROWS = 1024
+_OUTPUT_ROWS = 256
 
 
 def cut_pieces(
@@ -62,10 +62,9 @@ def cut_pieces(
     )
 
 
-def shard_count(docs: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> int:
-    """Enough shards for the pieces of ``docs``, even if every byte of text were a token."""
-    most_pieces = docs.select(F.sum(F.floor(F.octet_length(text()) / capacity) + 1)).first()[0]
-    return (most_pieces or 0) // shard_pieces + 1
+def shard_count(docs: DataFrame, shard_pieces: int = SHARD_PIECES) -> int:
+    """Enough shards for the pieces of ``docs``, each of which has at most one that is not full."""
+    return docs.count() // shard_pieces + 1
 
 
 def pack(pieces: DataFrame, n_shards: int, capacity: int = CAPACITY) -> DataFrame:
@@ -78,22 +77,20 @@ def pack(pieces: DataFrame, n_shards: int, capacity: int = CAPACITY) -> DataFram
     pieces = pieces.drop("sequence_id", "offset")
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.concat_batches(batches)
-        batches.clear()
-        keys = [(name, "ascending") for name in ("doc_id", "piece")]
-        by_id = pc.sort_indices(rows, keys).to_numpy()
-        order, sequences, offsets = _place(rows["length"].fill_null(0).to_numpy()[by_id], capacity)
         first_id = TaskContext.get().partitionId() << 32
-        for start in range(0, len(order), _OUTPUT_ROWS):
-            part = slice(start, start + _OUTPUT_ROWS)
-            unfit = sequences[part] < 0
-            yield (
-                rows.take(by_id[order[part]])
-                .append_column("sequence_id", pa.array(first_id + sequences[part], mask=unfit))
-                .append_column("offset", pa.array(offsets[part], mask=unfit))
-            )
+        for rows in _full_ones_first(batches, capacity):
+            by_id = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")])
+            lengths = rows["length"].fill_null(0).take(by_id).to_numpy()
+            order, sequences, offsets = _place(lengths, capacity)
+            for start in range(0, len(order), _OUTPUT_ROWS):
+                part = slice(start, start + _OUTPUT_ROWS)
+                unfit = sequences[part] < 0
+                yield (
+                    rows.take(by_id.take(order[part]))
+                    .append_column("sequence_id", pa.array(first_id + sequences[part], mask=unfit))
+                    .append_column("offset", pa.array(offsets[part], mask=unfit))
+                )
+            first_id += sequences.max(initial=-1) + 1
 
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return pieces.repartition(n_shards).mapInArrow(pack_shard, schema)
@@ -151,6 +148,17 @@ def minimum_slack_bins(lengths: list[int], capacity: int) -> Iterator[list[int]]
         yield from [content] * repeats
 
 
+def _full_ones_first(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pass on the pieces that need no partner as they come, and then all others together."""
+    waiting = []
+    for batch in batches:
+        is_full = batch["length"].fill_null(0).to_numpy() == capacity
+        waiting.append(batch.filter(~is_full))
+        yield batch.filter(is_full)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows in packed order, with their sequence and offset. Unfit rows have sequence -1."""
     fits = (lengths >= 1) & (lengths <= capacity)
@@ -163,4 +171,4 @@ def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
         for length in content:
             places.append((waiting[length].pop(), sequence, offset))
             offset += length
-    return tuple(np.array(places, np.int64).T)
+    return tuple(np.array(places, np.int64).reshape(-1, 3).T)

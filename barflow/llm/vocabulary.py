@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, SparkSession
 
 from barflow.llm import ragged
@@ -16,9 +17,10 @@ from barflow.llm.batches import batch_function
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-CACHE_BYTES = 96 << 20
-# What Python spends on a dictionary entry of two bytes objects, besides their contents.
-ENTRY_BYTES = 130
+# An entry of the cache takes 64 bytes. Its key is a piece, padded with zeros, and its length.
+CACHE_ENTRIES = 1 << 20
+_KEY_BYTES, _MOST_IDS = 24, 9
+_ENTRY = np.dtype([("key", "u8", _KEY_BYTES // 8), ("n_ids", "i4"), ("ids", "i4", _MOST_IDS)])
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -33,40 +35,52 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class TokenCache:
-    """Encodes each distinct piece of text once.
+    """Encodes each distinct piece of a batch once, and remembers short ones for later batches.
 
-    Beyond ``max_bytes`` it forgets the later half of its pieces, since frequent ones come early.
+    Each piece has one place in a table of fixed size, and displaces whatever was there.
     """
 
     def __init__(
-        self, encode: Callable[[pa.Array], ragged.Ragged], max_bytes: int = CACHE_BYTES
+        self, encode: Callable[[pa.Array], ragged.Ragged], n_entries: int = CACHE_ENTRIES
     ) -> None:
         self._encode = encode
-        self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._n_entries = n_entries
+        self._table: np.ndarray | None = None
 
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> ragged.Ragged:
         """The token ids of texts, given their ``pieces`` and each text's ``bounds`` in those."""
+        if self._table is None:
+            self._table = np.zeros(self._n_entries, _ENTRY)
         coded = pieces.dictionary_encode()
-        distinct = ragged.to_objects(coded.dictionary)
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        is_new = encoded.is_null()
-        learned = self._learn(coded.dictionary.filter(is_new))
-        encoded = pc.replace_with_mask(encoded, is_new, learned)
-        data, ends = ragged.from_strings(encoded.cast(pa.large_binary()).take(coded.indices))
-        return data.view(np.int32), ends[bounds] // 4
-
-    def _learn(self, pieces: pa.Array) -> pa.Array:
-        ids, bounds = self._encode(pieces)
-        encoded = ragged.to_binary(ids.astype(np.int32).view(np.uint8), 4 * bounds)
-        keys = ragged.to_objects(pieces)
-        self._known.update(zip(keys, ragged.to_objects(encoded), strict=True))
-        self._bytes += ENTRY_BYTES * len(keys) + sum(map(len, keys)) + 4 * len(ids)
-        if self._bytes > self._max_bytes:
-            while self._bytes > self._max_bytes // 2:
-                self._bytes -= ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        return encoded
+        keys, fits = _keys(coded.dictionary)
+        places = reduce(lambda mixed, word: ragged.scramble(mixed + word), keys.T, 0)
+        places = (places % self._n_entries).astype(np.intp)
+        entries = self._table.take(places)
+        is_new = ~fits | (entries["key"] != keys).any(axis=1)
+        new_ids, new_bounds = self._encode(coded.dictionary.filter(is_new))
+
+        ids = np.concatenate([entries["ids"].ravel(), new_ids], dtype=np.int32)
+        starts, counts = _MOST_IDS * np.arange(len(keys)), entries["n_ids"].astype(np.intp)
+        starts[is_new], counts[is_new] = entries["ids"].size + new_bounds[:-1], np.diff(new_bounds)
+
+        kept = np.flatnonzero(is_new & fits & (counts <= _MOST_IDS))
+        learned = np.empty(len(kept), _ENTRY)
+        learned["key"], learned["n_ids"] = keys[kept], counts[kept]
+        learned["ids"] = ids.take(starts[kept, None] + np.arange(_MOST_IDS), mode="clip")
+        self._table.put(places[kept], learned)
+
+        starts, counts = (values.take(coded.indices.to_numpy()) for values in (starts, counts))
+        return ids.take(ragged.ranges(starts, counts)), ragged.bounds_of(counts)[bounds]
+
+
+def _keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's key as a row of integers, and whether all of the piece fits in it."""
+    data, bounds = ragged.from_strings(pieces)
+    lengths = np.minimum(np.diff(bounds), _KEY_BYTES)
+    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[bounds[:-1]]
+    keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < _KEY_BYTES
 
 
 def ids_as_bytes(spark: SparkSession, token_ids: Column | str) -> Column:

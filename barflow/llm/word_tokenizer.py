@@ -22,9 +22,15 @@ from barflow.llm.pair_merging import SHORT_PIECE, PairMerger, encode_in_two_ways
 from barflow.llm.vocabulary import TokenCache
 
 _LATIN_LETTERS = [chr(point) for point in range(256) if chr(point).isalpha()]
-_PROBE = "It's one  Word,\tthen\n\nanother. 12.5 " + " ".join(2 * c for c in _LATIN_LETTERS)
-_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _LAST_LATIN_BYTE = 0xC3
+_PROBE = "It's one  Word,\tthen\n\nanother. 12.5 " + " ".join(2 * c for c in _LATIN_LETTERS)
+
+# Bars are left out, because they stand inside special tokens.
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation.replace("|", "") for byte in range(256))
+# By the last two bytes of some text, whether it ends on a Latin-1 letter.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+_ENDS_LETTER[:, list(string.ascii_letters.encode())] = True
+_ENDS_LETTER[_LAST_LATIN_BYTE, [c.encode()[1] for c in _LATIN_LETTERS if c >= "À"]] = True
 
 
 class WordTokenizer:
@@ -47,16 +53,13 @@ class WordTokenizer:
             for end in ("", word_end)
         )
         self._cache = TokenCache(self._encode_words)
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self._ask_library(_PROBE.encode()):
+        by_word, _ = self._encode_words(_words(pa.array([_PROBE]))[0])
+        if by_word.tolist() != self._ask_library(_PROBE.encode()):
             raise ValueError(f"{tokenizer_file} prepares its words in another way than expected.")
 
     def encode(self, texts: pa.Array) -> ragged.Ragged:
         """The token ids of each text."""
-        data, bounds = ragged.from_strings(texts)
-        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-        stops = stops[_IS_ASCII_LETTER[data[stops - 1]]]
-        spaced = np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds)
-        return self._cache.encode(*ragged.words(ragged.to_strings(*spaced)))
+        return self._cache.encode(*_words(texts))
 
     def _encode_words(self, words: pa.Array) -> ragged.Ragged:
         data, bounds = ragged.from_strings(words)
@@ -74,6 +77,15 @@ class WordTokenizer:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split at white space, and between a letter and the punctuation after it."""
+    data, bounds = ragged.from_strings(texts)
+    cuts = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_IS_PUNCTUATION), bool)) + 2
+    cuts = cuts[_ENDS_LETTER[data[cuts - 2], data[cuts - 1]]]
+    spaced = np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds)
+    return ragged.words(ragged.to_strings(*spaced))
+
+
 def _byte_symbols() -> list[str]:
     """How byte-level vocabularies spell each byte: as itself if visible, else from U+0100 on."""
     invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]

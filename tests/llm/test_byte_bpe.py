@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 import tiktoken
@@ -62,16 +63,20 @@ def test_long_pieces_merge_as_in_the_library(ranks_file, library):
     assert found == [library.encode_ordinary(text) for text in texts]
 
 
-def test_a_full_cache_forgets_pieces_but_still_encodes_them():
+@pytest.mark.parametrize(("n_entries", "n_asked_again"), [(1, 6), (1 << 16, 3)])
+def test_the_cache_encodes_again_only_what_it_has_no_room_for(n_entries, n_asked_again):
     def encode(pieces):
-        asked.extend(pieces.to_pylist())
-        return ragged.from_strings(pieces)
+        asked.append(len(pieces))
+        return ragged.from_strings(pc.replace_substring(pieces, "-", ""))
 
-    asked, cache = [], TokenCache(encode, max_bytes=300)
+    asked, cache = [], TokenCache(encode, n_entries)
+    pieces = [b"a", b"a\0", b"a", b"-" * 22 + b"b", b"-" * 23 + b"c", b"-" * 23 + b"d"]
+    pieces += [b"e" * 9, b"f" * 10]
     for _ in range(2):
-        ids, bounds = cache.encode(pa.array([b"a", b"bc", b"a", b"d"]), np.array([0, 3, 3, 4]))
-        assert (bytes(ids.tolist()), bounds.tolist()) == (b"abcad", [0, 4, 4, 5])
-    assert asked == [b"a", b"bc", b"d", b"bc", b"d"]
+        ids, bounds = cache.encode(pa.array(pieces), np.array([0, 3, 3, 8]))
+        assert bytes(ids.tolist()) == b"".join(pieces).replace(b"-", b"")
+        assert bounds.tolist() == [0, 4, 4, 26]
+    assert asked == [7, n_asked_again]
 
 
 def test_the_job_encodes_like_the_library_and_back(spark, mixed_dir, mixed_texts, library):

@@ -47,7 +47,7 @@ def fills(packed, capacity):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.text("..,,''  \n\x0b\x1cßÉµsStΣİé́ 1!<|", max_size=20), max_size=5))
+@given(st.lists(st.text("..,,''  \n\x0b\x1cßÉµ×sStΣİé́ 1!<|", max_size=20), max_size=5))
 def test_encoding_word_by_word_changes_no_id(word_tokenizer, encode, texts):
     ids, bounds = word_tokenizer.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == list(map(encode, texts))
@@ -94,7 +94,7 @@ def test_sequences_hold_the_tokens_of_repeated_and_unnamed_rows(spark, tokenizer
     rng = random.Random(1)
     rows = [(n, " ".join(prose(rng, n))) for n in range(40)] + [(None, None), (7, "again")] * 30
     docs = documents(spark, rows)
-    n_shards = packing.shard_count(docs, 32, shard_pieces=100)
+    n_shards = packing.shard_count(docs, shard_pieces=30)
     packed = packing.pack(packing.cut_pieces(docs, tokenizer_file, 32), n_shards, 32)
     assert n_shards > 1 and len(fills(packed, 32)) > n_shards
 
