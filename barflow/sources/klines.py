@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.parsing import is_json, is_numeric, parse_finite, parse_json, quote_numbers
 from barflow.functions.times import from_epoch_micros
-from barflow.operators.frames import evaluate_once
+from barflow.operators.frames import evaluate_once, record
 
 # The elements of a candle in the order in which the source sends them, with the type of each.
 CANDLE_FIELDS = {
@@ -43,21 +43,27 @@ def _field(candle: Column, name: str) -> Column:
     return parse_finite(text) if kind == "double" else text.try_cast(kind)
 
 
-def _start(candle: Column) -> Column:
-    return from_epoch_micros(_field(candle, "open_time") * 1000)
+def _start(open_time: Column) -> Column:
+    return from_epoch_micros(open_time * 1000)
 
 
-def _has_bad_shape(candle: Column) -> Column:
-    return candle.isNull() | (F.size(candle) != len(CANDLE_FIELDS))
+def _read_candle(candle: Column) -> Column:
+    """All that validation and the price table need of a candle, converted once."""
+    return record(
+        has_shape=candle.isNotNull() & (F.size(candle) == len(CANDLE_FIELDS)),
+        open_time=_field(candle, "open_time"),
+        close=_field(candle, "close"),
+        close_text=_text(candle, "close"),
+    )
 
 
-def _has_bad_time(candle: Column) -> Column:
-    return ~F.coalesce(_field(candle, "open_time").between(0, LATEST_OPEN_TIME), F.lit(False))
+def _has_bad_time(reading: Column) -> Column:
+    return ~F.coalesce(reading["open_time"].between(0, LATEST_OPEN_TIME), F.lit(False))
 
 
-def _has_bad_price(candle: Column) -> Column:
-    close = _text(candle, "close")
-    return close.isNotNull() & ~is_numeric(close)
+def _has_bad_price(reading: Column) -> Column:
+    text = reading["close_text"]
+    return reading["close"].isNull() & text.isNotNull() & ~is_numeric(text)
 
 
 def _with_written_tails(candles: Column, body: Column) -> Column:
@@ -87,25 +93,22 @@ def check_klines(payloads: DataFrame) -> DataFrame:
     )
     parsed = evaluate_once(payloads, candles=parse_json(body, _CANDLES))
     judged = evaluate_once(
-        parsed,
+        evaluate_once(parsed, readings=F.transform(candles, _read_candle)),
         reason=F.when(candles.isNull(), why_unreadable)
-        .when(F.exists(candles, _has_bad_shape), "bad_shape")
-        .when(F.exists(candles, _has_bad_time), "bad_time")
-        .when(F.exists(candles, _has_bad_price), "bad_price"),
+        .when(F.exists("readings", lambda reading: ~reading["has_shape"]), "bad_shape")
+        .when(F.exists("readings", _has_bad_time), "bad_time")
+        .when(F.exists("readings", _has_bad_price), "bad_price"),
     )
-    accepted = F.when(reason.isNull(), candles)
+    prices = F.transform("readings", lambda r: record(ts=_start(r["open_time"]), close=r["close"]))
     return judged.withColumns(
         {
             "body": F.when(reason.isNotNull(), body),
             "error_code": F.when(reason == "api_error", error["code"].cast("string")),
             "message": F.when(reason == "api_error", error["msg"]),
             "candles": F.when(reason.isNull(), _with_written_tails(candles, body)),
-            "prices": F.transform(
-                accepted,
-                lambda c: F.struct(_start(c).alias("ts"), _field(c, "close").alias("close")),
-            ),
+            "prices": F.when(reason.isNull(), prices),
         }
-    )
+    ).drop("readings")
 
 
 def decode_candles(checked: DataFrame) -> DataFrame:
@@ -121,6 +124,6 @@ def decode_candles(checked: DataFrame) -> DataFrame:
         "payload_id",
         "symbol",
         "position",
-        _start(candle).alias("ts"),
+        _start(_field(candle, "open_time")).alias("ts"),
         *(_field(candle, name).alias(name) for name in CANDLE_FIELDS),
     )
