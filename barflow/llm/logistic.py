@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+from barflow.llm import ragged
+
 MAX_STEPS = 300
 TOLERANCE = 1e-6
 _MEMORY = 10
 
 
+class Examples(NamedTuple):
+    """A block of examples: the numbers of their ``features`` as ragged rows, and their labels."""
+
+    features: np.ndarray
+    bounds: np.ndarray
+    labels: np.ndarray
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def fit(
-    rows: np.ndarray, features: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """The weights and the bias, where example ``rows[i]`` has feature ``features[i]``.
-
-    A feature's value is its entry in ``scales`` where it is present, and otherwise 0.
-    """
-    features, entries = features.astype(np.intp), np.empty(len(rows))
+def fit(blocks: Sequence[Examples], scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias. A feature's value is its entry in ``scales`` if it is present."""
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = parameters[:-1], parameters[-1]
-        (weights * scales).take(features, out=entries, mode="clip")
-        log_odds = np.bincount(rows, entries, len(labels)) + bias
-        errors = probability(log_odds) - labels
-        loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
-        errors.take(rows, out=entries, mode="clip")
-        slopes = scales * np.bincount(features, entries, len(scales)) + penalty * weights
-        return loss + penalty / 2 * weights @ weights, np.append(slopes, errors.sum())
+        effects = weights * scales
+        loss, gradient = penalty / 2 * weights @ weights, np.append(penalty * weights, 0)
+        for features, bounds, labels in blocks:
+            rows, features = ragged.owners(bounds), features.astype(np.intp)
+            log_odds = np.bincount(rows, effects.take(features), len(labels)) + bias
+            errors = probability(log_odds) - labels
+            loss += np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
+            gradient[:-1] += scales * np.bincount(features, errors.take(rows), len(scales))
+            gradient[-1] += errors.sum()
+        return loss, gradient
 
     parameters = _minimise(loss_and_gradient, np.zeros(len(scales) + 1))
     return parameters[:-1], float(parameters[-1])

@@ -33,6 +33,7 @@ MAX_FEATURES = 1 << 15
 
 _SLICE_BYTES = 64 << 10
 _COUNT_SHARDS = 64
+_BLOCK_EXAMPLES = 512
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -71,10 +72,8 @@ def train(
     features, ratios = log_count_ratios(*counts)
     n_examples, n_entries = examples.count(), int(counts[:, features].sum())
     size = max(min(max_examples, max_entries * n_examples // max(n_entries, 1)), 1)
-    rows, grams, sample_labels = _sample(examples, features, size, n_examples)
 
-    columns = np.searchsorted(features, grams)
-    fitted, bias = logistic.fit(rows, columns, ratios, sample_labels, penalty)
+    fitted, bias = logistic.fit(_sample(examples, features, size, n_examples), ratios, penalty)
     weights = np.zeros(BUCKETS, np.float32)
     weights[features] = fitted * ratios
     return ToxicityModel(weights, bias)
@@ -125,16 +124,19 @@ def distinct_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the classes apart best, in order, and their log-count ratios."""
-    seen = np.flatnonzero(clean + toxic)
-    counts = np.array([clean[seen], toxic[seen]], float)
-    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    surprise = np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))
-    evidence = 2 * (counts * surprise).sum(axis=0)
-    strongest = np.sort(np.argsort(-evidence, kind="stable")[:MAX_FEATURES])
-    chosen = strongest[evidence[strongest] >= MIN_EVIDENCE]
+    shares = np.array([[clean.sum()], [toxic.sum()]]) / (clean.sum() + toxic.sum())
+
+    def g_statistic(buckets: np.ndarray) -> np.ndarray:
+        counts = np.array([clean[buckets], toxic[buckets]])
+        surprise = np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))
+        return 2 * (counts * surprise).sum(axis=0)
+
+    seen = np.array_split(np.flatnonzero((clean > 0) | (toxic > 0)), _COUNT_SHARDS)
+    telling = np.concatenate([part[g_statistic(part) >= MIN_EVIDENCE] for part in seen])
+    chosen = np.sort(telling[np.argsort(-g_statistic(telling), kind="stable")[:MAX_FEATURES]])
     # Two added occurrences are split by the classes' sizes, so that they favour neither.
-    clean_rate, toxic_rate = counts[:, chosen] / shares + 2
-    return seen[chosen], np.log(toxic_rate / clean_rate)
+    clean_rate, toxic_rate = np.array([clean[chosen], toxic[chosen]]) / shares + 2
+    return chosen, np.log(toxic_rate / clean_rate)
 
 
 def _count_grams(examples: DataFrame) -> np.ndarray:
@@ -167,21 +169,25 @@ def _count_grams(examples: DataFrame) -> np.ndarray:
 
 def _sample(
     examples: DataFrame, features: np.ndarray, size: int, n_examples: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For up to ``size`` examples: pairs of row and feature, and each row's label."""
+) -> list[logistic.Examples]:
+    """Up to ``size`` examples, each with the places of its n-grams in ``features``."""
     is_feature = np.zeros(BUCKETS, bool)
     is_feature[features] = True
     shared = share(examples.sparkSession, is_feature)
 
     def list_features(texts: pa.Array) -> pa.Array:
         rows, grams = distinct_grams(texts, shared.value)
-        return ragged.to_lists(grams.astype(np.int32), np.searchsorted(rows, range(len(texts) + 1)))
+        places = np.searchsorted(features, grams).astype(np.int16)
+        return ragged.to_lists(places, np.searchsorted(rows, range(len(texts) + 1)))
+
+    def as_block(batch: pa.RecordBatch) -> logistic.Examples:
+        places, bounds = ragged.from_lists(batch["features"])
+        return logistic.Examples(places.to_numpy(), bounds, batch["label"].to_numpy())
 
     lot = F.xxhash64("doc_id", "text")
     listing = in_slices(list_features, _SLICE_BYTES)
-    found = batch_function(examples.sparkSession, listing, "array<int>")("text")
+    found = batch_function(examples.sparkSession, listing, "array<short>")("text")
     drawn = examples.where(F.pmod(lot, n_examples) < size)
-    listed = materialize(drawn.select(lot.alias("lot"), "label", found.alias("grams")))
-    sample = listed.orderBy("lot").limit(size).toArrow()
-    grams, bounds = ragged.from_lists(sample["grams"].combine_chunks())
-    return ragged.owners(bounds), grams.to_numpy(), sample["label"].to_numpy()
+    listed = materialize(drawn.select(lot.alias("lot"), "label", found.alias("features")))
+    sample = listed.orderBy("lot").limit(size).toArrow().combine_chunks()
+    return [as_block(batch) for batch in sample.to_batches(_BLOCK_EXAMPLES)]

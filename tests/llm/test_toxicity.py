@@ -50,8 +50,9 @@ def test_only_telling_grams_get_a_ratio():
 
 def test_the_linear_fit_reaches_the_observed_rates():
     labels = np.array([1] * 10 + [0] * 90 + [1] * 80 + [0] * 20)
-    rows, scales = np.arange(100, 200), np.array([2.0])
-    (weight,), bias = logistic.fit(rows, np.zeros(100, int), scales, labels, penalty=1e-6)
+    without = logistic.Examples(np.zeros(0), np.zeros(101, int), labels[:100])
+    having = logistic.Examples(np.zeros(100), np.arange(101), labels[100:])
+    (weight,), bias = logistic.fit([without, having], np.array([2.0]), penalty=1e-6)
     rates = logistic.probability(np.array([bias, bias + 2 * weight]))
     assert rates == pytest.approx([0.1, 0.8], abs=1e-3)
 
