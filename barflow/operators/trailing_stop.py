@@ -6,7 +6,7 @@ with array operations, and the trades that really happen are chained by pointer
 All that a piece of a long series inherits is the account's highest close since entry, if it is
 invested. Each piece is traded in parallel from cash and from an assumed peak. A walk over the
 pieces' outcomes then tells the true peaks, and the trading is repeated until they were the assumed
-ones. That takes one round, or two if a stop falls across a cut, unless such stops form a chain.
+ones. That takes one pass, or two if a stop falls across a cut, unless such stops form a chain.
 """
 
 from __future__ import annotations

@@ -62,6 +62,19 @@ def start_all(request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def lose_executors(spark):
+    """Call it to drop all shuffle files and cached blocks, as the loss of every executor would."""
+
+    def lose():
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    return lose
+
+
 @pytest.fixture
 def cut_above(spark):
     """Call it with a number of rows to have longer series cut into pieces during the test."""

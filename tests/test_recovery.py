@@ -215,12 +215,8 @@ def test_batches_read_only_their_own_rows_and_a_rerun_only_new_files(spark, tmp_
     assert replay_with([7, 150]) == (2, [[7]])
 
 
-def test_pieces_outlive_the_loss_of_all_shuffle_files_and_caches(spark, odd_dir, cut_above):
+def test_pieces_outlive_the_loss_of_all_executors(spark, odd_dir, cut_above, lose_executors):
     cut_above(100)
     result = backtests.crossover_backtest(spark, odd_dir)
-
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
+    lose_executors()
     assert_same_rows(result, run_sql(odd_dir, backtests_sql.CROSSOVER_BACKTEST))

@@ -48,7 +48,7 @@ def test_fee_sensitivity(spark, tmp_path):
 
 
 def test_walk_forward_selection(spark, tmp_path):
-    # Four bars a week. Configs 1 and 3 buy at 2 and sell at the second 4, where config 2 first buys.
+    # Four bars a week. Configs 1 and 3 buy at 2 and sell at the second 4, where config 2 buys.
     prices = ticks(A=[1, 2, 4, 8, 4, 2, 6, 6], step=42)
     windows = [(1, 2), (2, 1), (1, 2)]
     configs = [(n, "crossover", *pair, None, None) for n, pair in enumerate(windows, 1)]
