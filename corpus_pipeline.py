@@ -7,6 +7,8 @@ return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from barflow.llm.exact_dedup import deduplicate
 from barflow.llm.jaccard_join import similarity_classes
 from barflow.llm.pii import redact_pii
 from barflow.llm.toxicity import drop_toxic
-from barflow.session import new_folder, shared_folder
+from barflow.session import build_session, new_folder, shared_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)

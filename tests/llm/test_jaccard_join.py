@@ -86,6 +86,16 @@ def test_a_higher_target_costs_more_paths():
         SearchPlan.reaching(0.8, 1)
 
 
-def test_the_job_equals_brute_force(spark, mixed_dir, mixed_texts):
+def test_the_job_equals_brute_force_though_executors_are_lost_after_every_step(
+    spark, mixed_dir, mixed_texts, lose_executors, monkeypatch
+):
+    frames = type(spark.range(0))
+
+    def checkpoint_then_lose(rows, checkpoint=frames.checkpoint):
+        saved = checkpoint(rows)
+        lose_executors()
+        return saved
+
+    monkeypatch.setattr(frames, "checkpoint", checkpoint_then_lose)
     expected = Counter(brute_force([*enumerate(mixed_texts)]))
     assert bag(jobs.near_duplicates(spark, mixed_dir), *REPORT) == expected
