@@ -17,7 +17,7 @@ from barflow.llm import bloom, ragged
 from barflow.llm.batches import batch_function
 from barflow.llm.documents import WHITE_SPACE, row_key, text, text_digest
 from barflow.operators.frames import evaluate_once
-from barflow.operators.skew import with_group_totals
+from barflow.operators.skew import spread_join
 from barflow.session import materialize
 
 
@@ -39,17 +39,15 @@ def remove_repeated_lines(
     read whole. ``max_filter_words`` bounds the broadcast filter and has no effect on the result.
     """
     suspects = materialize(_suspected_lines(docs, min_length, max_filter_words))
-    counted = with_group_totals(
-        suspects.groupBy("line", "doc_id").agg(F.lit(1).alias("one")),
-        "line",
-        spread_by="doc_id",
-        n_documents=(F.sum, "one"),
-        first_id=(F.max if keep_largest_id else F.min, "doc_id"),
+    counted = suspects.groupBy("line").agg(
+        F.count_distinct(F.struct("doc_id")).alias("n_documents"),
+        (F.max if keep_largest_id else F.min)("doc_id").alias("first_id"),
     )
-    is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    holder = F.struct("line", "doc_id").alias("holder")
-    losers = counted.where((F.col("n_documents") >= min_documents) & ~is_first).select(holder)
-    dropped = suspects.select(holder, "key", "number").join(losers, "holder", "left_semi")
+    # Once the lines are counted, their digests are enough to tell their holders.
+    digest = F.unhex(F.sha2("line", 256))
+    shared = counted.where(F.col("n_documents") >= min_documents).withColumn("line", digest)
+    held = spread_join(suspects.withColumn("line", digest), shared, "line", spread_by="key")
+    dropped = held.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
     return _without_lines(docs, dropped.groupBy("key").agg(F.collect_set("number").alias("drop")))
 
 
