@@ -6,7 +6,7 @@ with the logarithm of a component's size rather than its diameter, and the edges
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.skew import spread_join
@@ -20,9 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     downwards = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
-    edges = materialize(downwards.where(F.col("node") != F.col("parent")).distinct())
+    edges = materialize(_small_star(downwards.where(F.col("node") != F.col("parent"))))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
@@ -39,19 +39,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where(F.col("is_child") & (F.col("degree") > 1)).isEmpty()
 
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours on to its least neighbour."""
-    grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
+    """Hand each node's greater neighbours, however many, on to its least neighbour."""
+    grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
     moved = spread_join(edges, grandparents, "parent", spread_by="node", how="left")
-    return moved.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_least_parents(edges), "node")
+    joined = edges.withColumn("least", F.min("parent").over(Window.partitionBy("node")))
     return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
