@@ -44,7 +44,7 @@ def links_within_groups(
     """
     is_core = F.col("is_core")
     load = F.greatest(F.size("difference") / SHINGLES_PER_SET, F.lit(1.0)) / block_sets
-    members = with_group_totals(
+    totalled = with_group_totals(
         _differences(sets, threshold),
         "group",
         spread_by="id",
@@ -53,6 +53,7 @@ def links_within_groups(
         core_weight=(F.sum, F.when(is_core, F.col("weight"))),
         other=(F.min, F.when(is_core, F.col("id"))),
     )
+    members = materialize(totalled)
     n_links = (F.col("core_weight") - F.col("weight")).alias("n_links")
     in_core = members.where(is_core).select("id", "other", n_links)
 
@@ -82,7 +83,8 @@ def _differences(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "group", F.array_distinct(elected).alias("consensus")
     )
 
-    added, lacking = F.array_except("shingles", "consensus"), F.array_except("consensus", "shingles")
+    added = F.array_except("shingles", "consensus")
+    lacking = F.array_except("consensus", "shingles")
     reduced = spread_join(sets, consensus, "group", spread_by="id").withColumns(
         {"size": F.size("shingles").cast("long"), "difference": F.concat(added, lacking)}
     )
@@ -156,10 +158,10 @@ def _by_value(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return items.to_numpy()[order], ragged.owners(bounds)[order]
 
 
-def _holders(wanted: np.ndarray, values: np.ndarray, owners: np.ndarray, n_lists: int) -> np.ndarray:
-    """A matrix of lists by ``wanted`` values, with 1 where the list holds the value."""
+def _holders(wanted: np.ndarray, values: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """A matrix of ``n`` lists by ``wanted`` values, with 1 where the list holds the value."""
     starts = np.searchsorted(values, wanted)
     counts = np.searchsorted(values, wanted, side="right") - starts
-    matrix = np.zeros((n_lists, len(wanted)), np.float32)
+    matrix = np.zeros((n, len(wanted)), np.float32)
     matrix[owners[ragged.ranges(starts, counts)], np.repeat(np.arange(len(wanted)), counts)] = 1
     return matrix
