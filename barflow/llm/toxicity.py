@@ -1,8 +1,9 @@
 """A linear classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
 See Wang and Manning, "Baselines and Bigrams" (2012). A text is lower-cased, its ASCII punctuation
-becomes spaces, and each of its n-grams counts once, so an insult weighs the same in any length of
-text. The ratios are counted over all labelled rows; only the last, linear fit uses a sample.
+becomes spaces, and an n-gram counts once, and once more whenever its occurrences double. So abuse
+weighs more than a passing mention, and the same in any length of text. The ratios are counted over
+all labelled rows; only the last, linear fit uses a sample.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ HASH_BITS = 21
 BUCKETS = 1 << HASH_BITS
 THRESHOLD = 0.3
 
-# An n-gram is a feature if a G-test tells its two rates apart at the 1% level.
-MIN_EVIDENCE = 6.63
+# An n-gram is a feature if a G-test tells its two rates apart at the 0.1% level.
+MIN_EVIDENCE = 10.83
 MAX_FEATURES = 1 << 15
 
 _SLICE_BYTES = 64 << 10
@@ -89,7 +90,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
 
     def score_texts(texts: pa.Array) -> pa.Array:
         weights, is_feature, bias = shared.value
-        rows, grams = distinct_grams(texts, is_feature)
+        rows, grams = counted_grams(texts, is_feature)
         return pa.array(logistic.probability(np.bincount(rows, weights[grams], len(texts)) + bias))
 
     scores = batch_function(docs.sparkSession, in_slices(score_texts, _SLICE_BYTES), "double")
@@ -103,8 +104,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("predicted") == 0).select("row.*")
 
 
-def distinct_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and the bucket of an n-gram, among ``wanted`` buckets."""
+def counted_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text's row and the bucket of an n-gram, among ``wanted`` buckets, in order.
+
+    A pair that occurs n times is listed as often as n has binary digits.
+    """
     data, byte_bounds = ragged.from_strings(pc.utf8_lower(texts))
     data = np.frombuffer(data.tobytes().translate(_SPACED), np.uint8)
     padded = pc.binary_join_element_wise(" ", ragged.to_strings(data, byte_bounds), " ", "")
@@ -118,8 +122,10 @@ def distinct_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.
             starts = starts[owners[starts] == owners[starts + size - 1]]
             pairs.append(owners[starts] << HASH_BITS | buckets[starts])
     ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[ragged.run_starts(ordered)]
-    return distinct >> HASH_BITS, distinct & (BUCKETS - 1)
+    firsts = np.flatnonzero(ragged.run_starts(ordered))
+    _, n_digits = np.frexp(np.diff(firsts, append=len(ordered)))
+    listed = np.repeat(ordered[firsts], n_digits)
+    return listed >> HASH_BITS, listed & (BUCKETS - 1)
 
 
 def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,12 +146,12 @@ def log_count_ratios(clean: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray,
 
 
 def _count_grams(examples: DataFrame) -> np.ndarray:
-    """For each label and bucket, the number of examples that have it."""
+    """For each label and bucket, how often :func:`counted_grams` lists it in the examples."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, everything = np.zeros(2 * BUCKETS, np.int32), np.ones(BUCKETS, bool)
         for batch in (b[part] for b in batches for part in slices(b["text"], _SLICE_BYTES)):
-            rows, grams = distinct_grams(batch["text"], everything)
+            rows, grams = counted_grams(batch["text"], everything)
             np.add.at(counts, batch["label"].to_numpy()[rows] * BUCKETS + grams, np.int32(1))
         for shard, part in enumerate(np.split(counts, _COUNT_SHARDS)):
             if part.any():
@@ -176,7 +182,7 @@ def _sample(
     shared = share(examples.sparkSession, is_feature)
 
     def list_features(texts: pa.Array) -> pa.Array:
-        rows, grams = distinct_grams(texts, shared.value)
+        rows, grams = counted_grams(texts, shared.value)
         places = np.searchsorted(features, grams).astype(np.int16)
         return ragged.to_lists(places, np.searchsorted(rows, range(len(texts) + 1)))
 

@@ -2,13 +2,23 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from barflow.llm import jobs, logistic, toxicity
-from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, numbered, prose, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    bag,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    read_rows,
+    write_corpus,
+)
 from tests.rows import frame
 
 INSULTS = ["zorgwump", "quuxtwit", "vyrmsnout"]
@@ -33,13 +43,14 @@ def train(spark, examples, **options):
     return toxicity.train(docs, labels, **options)
 
 
-def test_grams_count_once_per_text_and_never_span_two():
-    texts = ["abab abab", "", "é", "ab", "ABAB,abab"]
-    rows, grams = toxicity.distinct_grams(pa.array(texts), np.ones(toxicity.BUCKETS, bool))
+def test_grams_count_once_per_doubling_and_never_span_two_texts():
+    texts = ["abab abab", "", "é", "ab", "a" * 11, "ab" * 500, "ABAB,abab"]
+    rows, grams = toxicity.counted_grams(pa.array(texts), np.ones(toxicity.BUCKETS, bool))
     for row, padded in enumerate(f" {text} " for text in texts[:-1]):
-        expected = {padded[i : i + n] for n in (4, 5, 6) for i in range(len(padded) - n + 1)}
-        assert (rows == row).sum() == len(expected)
-    assert grams[rows == 0].tolist() == grams[rows == 4].tolist()
+        found = Counter(padded[i : i + n] for n in (4, 5, 6) for i in range(len(padded) - n + 1))
+        expected = sorted(count.bit_length() for count in found.values())
+        assert sorted(Counter(grams[rows == row]).values()) == expected
+    assert grams[rows == 0].tolist() == grams[rows == len(texts) - 1].tolist()
 
 
 def test_only_telling_grams_get_a_ratio():
@@ -84,6 +95,26 @@ def test_a_model_from_a_sample_of_odd_rows_reads_whole_texts(spark, examples):
     assert bag(kept, "doc_id", "score") == {(n, "own"): 2 for n in range(len(ODD_TEXTS) + 1)}
 
 
+def test_abuse_is_told_from_a_passing_mention(spark):
+    rng = random.Random(11)
+
+    def saying(n_times):
+        words = prose(rng, 40, "abcdef") + ["zorgwump"] * n_times
+        return " ".join(rng.sample(words, len(words)))
+
+    model = train(spark, [(n, saying(1 if n % 4 else 8), int(n % 4 == 0)) for n in range(400)])
+    scored = by_id(toxicity.score(numbered(spark, map(saying, [0, 1, 8, 100])), model))
+    assert [row["predicted"] for row in scored] == [0, 0, 1, 1]
+
+
+def test_a_few_hundred_labels_catch_most_held_out_toxic_samples(spark, sample_dir):
+    truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
+    scored = jobs.toxicity_scores(spark, sample_dir).where("held_out").collect()
+    outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in scored)
+    assert outcomes[1, 1] > 2 * outcomes[1, 0]
+    assert outcomes[0, 0] > 40 * outcomes[0, 1]
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_labels_of_one_kind_give_a_constant_score(spark, label):
     model = train(spark, [(1, "some words", label)])
