@@ -1,9 +1,17 @@
 """Counts exactly, within groups of candidates, the sets that reach a Jaccard similarity.
 
 Pairs never become rows. Each set is reduced to its difference from its group's consensus, which is
-small for a near copy and still gives exact distances. Sets within half the allowed distance of the
-consensus are the group's core: by the triangle inequality they are all linked, without comparing.
-Only the rest, the rim, is compared with the group, in tiles of bounded size.
+small for a near copy and still gives exact distances. The distance that a pair may have is the sum
+of two allowances, each a fixed share of one set's size. That sorts a group into three zones:
+
+* the core differs from the consensus within its allowance, so all its sets are linked;
+* the fringe exceeds its allowance by private shingles, those in no other set's difference, so none
+  of its sets are linked with each other;
+* the rim is the rest.
+
+Only pairs of different zones or of the rim are compared, in tiles of bounded size. Private shingles
+are sought in crowds: groups with more than a block outside the core, whose tiles would grow with
+the square of their size. There, one set also stands in for all that differ from it only privately.
 """
 
 from __future__ import annotations
@@ -30,6 +38,8 @@ SHINGLES_PER_SET = 256
 # The consensus is the majority among this many members. Any choice gives the same result.
 VOTERS = 7
 
+_SET = ("group", "id", "weight", "size", "difference", "n_private")
+_ZONES = ("core", "rim", "fringe")
 _RARE = 16
 _MATRIX_COLUMNS = 1024
 
@@ -42,27 +52,51 @@ def links_within_groups(
     The result has a few rows per ``id``. Their ``n_links`` add up to the weight of all other sets
     that are similar to it, and the links from ``id`` to ``other`` connect what similarity connects.
     """
-    is_core = F.col("is_core")
-    load = F.greatest(F.size("difference") / SHINGLES_PER_SET, F.lit(1.0)) / block_sets
-    totalled = with_group_totals(
-        _differences(sets, threshold),
-        "group",
-        spread_by="id",
-        rim_load=(F.sum, F.when(is_core, 0.0).otherwise(load)),
-        core_load=(F.sum, F.when(is_core, load).otherwise(0.0)),
-        core_weight=(F.sum, F.when(is_core, F.col("weight"))),
-        other=(F.min, F.when(is_core, F.col("id"))),
-    )
-    members = materialize(totalled)
-    n_links = (F.col("core_weight") - F.col("weight")).alias("n_links")
-    in_core = members.where(is_core).select("id", "other", n_links)
+    members = _in_zones(_differences(sets), threshold, block_sets)
+    is_crowd = F.col("rim_blocks") > 1
+    links = _links(members.where(~is_crowd), threshold)
+    if not (crowds := members.where(is_crowd)).isEmpty():
+        links = links.union(_links_in_crowds(crowds.select(*_SET), threshold, block_sets))
+    return materialize(links)
+
+
+def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links within each core, and those that the tiles find."""
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare(tile.combine_chunks().to_batches()[0], threshold)
 
+    n_links = (F.col("core_weight") - F.col("weight")).alias("n_links")
+    in_core = members.where(_is_in("core")).select("id", "other", n_links)
     tiles = _tiles(members).groupBy("group", "low", "high")
-    compared = tiles.applyInArrow(compare_tile, "id long, other long, n_links long")
-    return materialize(in_core.union(compared))
+    return in_core.union(tiles.applyInArrow(compare_tile, "id long, other long, n_links long"))
+
+
+def _links_in_crowds(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Link one stand-in for each shape of set, and hand its links on to the others of that shape.
+
+    Sets of one shape are equally far from any third set, and their private shingles apart.
+    """
+    shape = F.sha2(F.to_json(F.struct("group", "size", "n_private", "difference")), 256)
+    shaped = with_group_totals(
+        materialize(_without_private_shingles(sets).withColumn("shape", F.unhex(shape))),
+        "shape",
+        spread_by="id",
+        stand_in=(F.min, "id"),
+        shape_weight=(F.sum, "weight"),
+    )
+    shaped, stands_in = materialize(shaped), F.col("id") == F.col("stand_in")
+    stand_ins = shaped.where(stands_in).withColumn("weight", F.col("shape_weight")).select(*_SET)
+    between = materialize(_links(_in_zones(stand_ins, threshold, block_sets), threshold))
+
+    totals = between.groupBy(F.col("id").alias("stand_in")).agg(F.sum("n_links").alias("n_links"))
+    are_alike = _is_similar(F.col("size"), F.col("n_private"), threshold)
+    own_shape = F.when(are_alike, F.col("shape_weight") - F.col("weight")).otherwise(0)
+    other_shapes = F.coalesce(F.when(~stands_in, F.col("n_links")), F.lit(0))
+    handed_on = spread_join(shaped, totals, "stand_in", spread_by="id", how="left").select(
+        "id", F.col("stand_in").alias("other"), (own_shape + other_shapes).alias("n_links")
+    )
+    return between.union(handed_on.where(F.col("n_links") > 0))
 
 
 def _is_similar(sizes: Numbers, distance: Numbers, threshold: Fraction) -> Numbers:
@@ -70,8 +104,8 @@ def _is_similar(sizes: Numbers, distance: Numbers, threshold: Fraction) -> Numbe
     return (sizes - distance) * threshold.denominator >= (sizes + distance) * threshold.numerator
 
 
-def _differences(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Replace ``shingles`` by their ``size`` and ``difference``, and say if the set ``is_core``."""
+def _differences(sets: DataFrame) -> DataFrame:
+    """Replace ``shingles`` by their ``size`` and their ``difference`` from the consensus."""
     voters = latest_rows(sets, VOTERS, keys=["group"], order=["id"]).groupBy("group")
     ballots = voters.agg(
         F.flatten(F.collect_list("shingles")).alias("unsorted"),
@@ -86,20 +120,66 @@ def _differences(sets: DataFrame, threshold: Fraction) -> DataFrame:
     added = F.array_except("shingles", "consensus")
     lacking = F.array_except("consensus", "shingles")
     reduced = spread_join(sets, consensus, "group", spread_by="id").withColumns(
-        {"size": F.size("shingles").cast("long"), "difference": F.concat(added, lacking)}
+        {
+            "size": F.size("shingles").cast("long"),
+            "difference": F.concat(added, lacking),
+            "n_private": F.lit(0),
+        }
+    )
+    return materialize(reduced.select(*_SET))
+
+
+def _without_private_shingles(sets: DataFrame) -> DataFrame:
+    """Take the shingles that no other of its group has out of each difference, and count them."""
+    held = sets.select("group", "id", F.explode("difference").alias("shingle"))
+    holders = held.groupBy("group", "shingle").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    lists = holders.where("n = 1").groupBy("id").agg(F.collect_list("shingle").alias("private"))
+    private = F.coalesce("private", F.array())
+    shared = F.sort_array(F.array_except("difference", private))
+    joined = sets.join(lists, "id", "left")
+    return joined.withColumns({"difference": shared, "n_private": F.size(private)}).select(*_SET)
+
+
+def _is_in(zone: str) -> Column:
+    return F.col("zone") == zone
+
+
+def _in_zones(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Add each set's ``zone``, the number of blocks that each zone fills, and the core's totals."""
+    size, n_private, n_shared = F.col("size"), F.col("n_private"), F.size("difference")
+    zone = (
+        F.when(_is_similar(size, n_private + n_shared, threshold), "core")
+        .when(_is_similar(size, n_private, threshold), "rim")
+        .otherwise("fringe")
     )
-    sizes = F.col("size") + F.size("consensus")
-    is_core = _is_similar(sizes, F.size("difference"), (1 + threshold) / 2).alias("is_core")
-    return materialize(reduced.select("group", "id", "weight", "size", "difference", is_core))
+    # Whole numbers add up the same in any order, so a retried task arrives at the same blocks.
+    load = F.greatest(n_shared, F.lit(SHINGLES_PER_SET))
+    totalled = with_group_totals(
+        sets.withColumn("zone", zone),
+        "group",
+        spread_by="id",
+        **{name: (F.sum, F.when(_is_in(name), load).otherwise(0)) for name in _ZONES},
+        core_weight=(F.sum, F.when(_is_in("core"), F.col("weight"))),
+        other=(F.min, F.when(_is_in("core"), F.col("id"))),
+    )
+    block_load = block_sets * SHINGLES_PER_SET
+    blocks = {f"{name}_blocks": F.ceil(F.col(name) / block_load) for name in _ZONES}
+    return materialize(totalled.withColumns(blocks).drop(*_ZONES))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Copy each set into its tiles: the pairs of blocks of which the ``low`` one is in the rim."""
-    n_rim, n_core, is_core = F.ceil("rim_load"), F.ceil("core_load"), F.col("is_core")
+    """Copy each set into its tiles: the pairs of blocks but those within the core or the fringe."""
+    n_core, n_rim, n_fringe = (F.col(f"{name}_blocks") for name in _ZONES)
     lot = F.xxhash64("id")
-    block = F.when(is_core, n_rim + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_rim))
-    partners = F.sequence(F.lit(0), F.when(is_core, n_rim).otherwise(n_rim + n_core) - 1)
-    paired = members.where(n_rim > 0).withColumns({"block": block, "partner": F.explode(partners)})
+    block = (
+        F.when(_is_in("core"), F.pmod(lot, n_core))
+        .when(_is_in("rim"), n_core + F.pmod(lot, n_rim))
+        .otherwise(n_core + n_rim + F.pmod(lot, n_fringe))
+    )
+    first = F.when(_is_in("core"), n_core).otherwise(0)
+    last = n_core + n_rim + F.when(_is_in("fringe"), 0).otherwise(n_fringe) - 1
+    partners = F.explode(F.sequence(first, last))
+    paired = members.where(first <= last).withColumns({"block": block, "partner": partners})
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return paired.select(
         "group",
@@ -107,7 +187,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         high.alias("high"),
         (F.col("block") == low).alias("is_left"),
         (F.col("block") == high).alias("is_right"),
-        *("id", "weight", "size", "difference"),
+        *("id", "weight", "size", "difference", "n_private"),
     )
 
 
@@ -116,7 +196,7 @@ def _compare(tile: pa.RecordBatch, threshold: Fraction) -> pa.Table:
     ids, weights, sizes = (tile[name].to_numpy() for name in ("id", "weight", "size"))
     left, right = (np.flatnonzero(tile[side]) for side in ("is_left", "is_right"))
     differences = tile["difference"]
-    lengths = np.diff(ragged.from_lists(differences)[1])
+    lengths = np.diff(ragged.from_lists(differences)[1]) + tile["n_private"].to_numpy()
     shared = _overlaps(differences.take(left), differences.take(right))
     distances = lengths[left, None] + lengths[right] - 2 * shared
     linked = _is_similar(sizes[left, None] + sizes[right], distances, threshold)

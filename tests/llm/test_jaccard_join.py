@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barflow.llm import jobs, shingles
+from barflow.llm import group_links, jobs, shingles
 from barflow.llm.chosen_path import SearchPlan
 from barflow.llm.jaccard_join import similarity_classes
 from tests.llm.corpus import ODD_TEXTS, bag, documents, numbered, prose
@@ -55,6 +55,35 @@ def test_classes_and_link_counts_equal_brute_force(spark, sizes):
     assert bag(report, *REPORT) == Counter(brute_force(rows))
 
 
+def filled_in_form(rng, form):
+    """One word of its own, in one of a few places."""
+    place = rng.choice([0, 1, 20, 21, 40])
+    return [*form[:place], *prose(rng, 1, "qrstuvwxyz"), *form[place + 1 :]]
+
+
+def page_with_boilerplate(rng, boilerplate):
+    """Too many words of its own to be like another page, after a varying part of the same text."""
+    return boilerplate[rng.randrange(6) : 60 - rng.randrange(6)] + prose(rng, rng.randint(8, 11))
+
+
+@pytest.mark.parametrize("vary", [filled_in_form, page_with_boilerplate])
+def test_a_crowd_is_linked_exactly_without_comparing_all_its_pairs(spark, monkeypatch, vary):
+    rng, tile_rows = random.Random(7), []
+
+    def count_tile_rows(members, make_tiles=group_links._tiles):
+        tile_rows.append((tiles := make_tiles(members)).count())
+        return tiles
+
+    monkeypatch.setattr(group_links, "_tiles", count_tile_rows)
+    common = prose(rng, 60)
+    rows = [*enumerate(map(" ".join, [common, *(vary(rng, common) for _ in range(500))]))]
+    rows += rows[:20]
+    report = similarity_classes(documents(spark, rows), block_sets=20)
+    assert bag(report, *REPORT) == Counter(brute_force(rows))
+    # Comparing all pairs would put each row in 25 tiles.
+    assert sum(tile_rows) < 3 * len(rows)
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_it_never(spark):
     rng = random.Random(5)
     originals = [prose(rng, 54) for _ in range(3_000)]
