@@ -25,6 +25,8 @@ BITS_PER_HASH = 8
 # The most that is ever broadcast: 32 MB. It lets 3% of strangers pass at 32 million hashes, and
 # more beyond that, which costs the exact steps after it time but never changes their result.
 MAX_WORDS = 1 << 22
+# With more hashes per word than this, a filter lets most strangers pass.
+FULL_LOAD = 20
 # A task merges this many words of the filters at a time.
 SHARD_WORDS = 1 << 18
 # A task sends off its part of the filters when it has gathered this many hashes.
@@ -45,19 +47,23 @@ class BloomFilter:
         return self.words.take(hashes & (len(self.words) - 1)) & bits == bits
 
 
-def possibly_among(keys: DataFrame, key: Column) -> Column:
+def possibly_among(keys: DataFrame, key: Column, max_words: int = MAX_WORDS) -> Column:
     """A condition that holds where ``key`` is in the only column of ``keys``, and rarely elsewhere.
 
-    It keeps wide rows out of a join in which they cannot match. ``keys`` is read twice.
+    It keeps wide rows out of a join in which they cannot match. ``keys`` is read twice. If they
+    would fill ``max_words``, the condition is plainly true, so that Spark neither probes a useless
+    filter nor scans for the rows that fail it.
     """
-    spark = keys.sparkSession
+    spark, n_keys = keys.sparkSession, keys.count()
+    if n_keys > FULL_LOAD * max_words:
+        return F.lit(True)
 
     def choose_bits(hashes: pa.Array) -> pa.Array:
         return pa.array(_bits(hashes.to_numpy()))
 
     word = F.xxhash64(*keys.columns)
     bits = batch_function(spark, choose_bits, "long")(word)
-    shared = _fold_and_share(keys.select(word.alias("word"), bits.alias("bits")), MAX_WORDS)
+    shared = _fold_and_share(keys.select(word.alias("word"), bits.alias("bits")), n_keys, max_words)
 
     def probe_filter(hashes: pa.Array) -> pa.Array:
         return pa.array(shared.value.may_hold(hashes.to_numpy()))
@@ -86,8 +92,8 @@ def seen_twice(
             yield _touched_words(hashes, n_words)
 
     parts = rows.mapInArrow(fill, _PART)
-    twice = parts.groupBy("shard").applyInArrow(_merge_shard, "word long, bits long")
-    return _fold_and_share(materialize(twice), max_words)
+    twice = materialize(parts.groupBy("shard").applyInArrow(_merge_shard, "word long, bits long"))
+    return _fold_and_share(twice, twice.count(), max_words)
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
@@ -151,9 +157,9 @@ def _merge_shard(
     yield pa.record_batch({"word": key[0].as_py() * SHARD_WORDS + words, "bits": twice[words]})
 
 
-def _fold_and_share(entries: DataFrame, max_words: int) -> Broadcast[BloomFilter]:
+def _fold_and_share(entries: DataFrame, n_entries: int, max_words: int) -> Broadcast[BloomFilter]:
     """Gather rows of ``word`` and ``bits`` into a filter with about two of them per word."""
-    words = np.zeros(_power_of_two(min(entries.count() // 2, max_words)), np.int64)
+    words = np.zeros(_power_of_two(min(n_entries // 2, max_words)), np.int64)
     place = F.col("word").bitwiseAND(len(words) - 1).alias("place")
     folded = entries.groupBy(place).agg(F.bit_or("bits").alias("bits")).toArrow()
     words[folded["place"].to_numpy()] = folded["bits"].to_numpy()

@@ -30,6 +30,16 @@ def test_a_join_filter_passes_all_keys_and_few_others(spark):
     assert passed >= set(range(0, 100_000, 50)) and len(passed) < 2_100
 
 
+def test_a_join_filter_that_would_be_full_costs_neither_probes_nor_a_scan(spark, capsys):
+    ids = spark.range(1_000)
+    may_match = bloom.possibly_among(spark.range(100), F.col("id"), max_words=4)
+    both_ways = ids.where(may_match).union(ids.where(~may_match))
+    both_ways.explain()
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and plan.count("Range") == 1
+    assert ids.where(may_match).count() == 1_000
+
+
 def brute_force(rows, first):
     def key(line):
         return line.encode().strip().lower().decode()
