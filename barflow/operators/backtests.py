@@ -58,23 +58,49 @@ def threshold_summary(
     """:func:`score_predictions` without the ledger behind it, in one pass after the features.
 
     Each bar's own signal is scored on the next bar. The account shares in the move to that bar if
-    the last buy or sell among the earlier bars' signals was a buy.
+    the last buy or sell among the earlier bars' signals was a buy. Each piece of a series is summed
+    up alone. That leaves open only its last bar and the moves before its first buy or sell, which
+    are settled from the neighbouring summaries.
     """
     require_cash(initial_cash)
-    signal, following = F.col("signal"), F.col("following")
-    bars = signals.threshold_signals(features.tradable_features(series, window)).running(
-        in_market=running.previous(F.when(signal != "hold", signal == "buy")),
-        following=running.following("close", "actual"),
-    )
+    signal, in_market, following = F.col("signal"), F.col("in_market"), F.col("following")
+    wants = F.when(signal != "hold", signal == "buy")
     predicts = (signal != "hold") & following.isNotNull()
-    n_predictions = F.count_if(predicts)
-    n_correct = F.count_if(predicts & (signal == following["actual"]))
-    growth = F.coalesce(F.when(F.col("in_market"), following["close"] / F.col("close")), F.lit(1.0))
-    return bars.aggregate(
+    is_correct = predicts & (signal == following["outcome"]["actual"])
+    move = following["outcome"]["close"] / F.col("close")
+
+    def factor(applies: Column, value: Column) -> Column:
+        return F.coalesce(F.when(applies, value), F.lit(1.0))
+
+    def summarise(bars: Series) -> DataFrame:
+        return (
+            bars.with_columns(outcome=F.struct("close", "actual"))
+            .running(in_market=running.previous(wants), following=running.following("outcome"))
+            .totals(
+                n_predictions=running.count(predicts),
+                n_correct=running.count(is_correct),
+                growth=running.product(factor(in_market, move)),
+                early_growth=running.product(factor(in_market.isNull(), move)),
+                outcome=running.first(F.col("outcome")),
+                last_bar=running.last(F.struct("close", "signal", "in_market")),
+            )
+            .select("*", "last_bar.*")
+        )
+
+    signalled = signals.threshold_signals(features.tradable_features(series, window))
+    pieces = signalled.condense(summarise).running(
+        was_in=running.previous(F.coalesce(wants, in_market)),
+        following=running.following("outcome"),
+    )
+    n_predictions = F.sum("n_predictions") + F.count_if(predicts)
+    n_correct = F.sum("n_correct") + F.count_if(is_correct)
+    early = factor(F.col("was_in"), F.col("early_growth"))
+    last = factor(F.coalesce(in_market, "was_in"), move)
+    return pieces.aggregate(
         n_predictions=n_predictions,
         n_correct=n_correct,
         accuracy=share(n_correct, n_predictions),
-        final_value=initial_cash * F.product(growth),
+        final_value=initial_cash * F.product(early * F.col("growth") * last),
     )
 
 

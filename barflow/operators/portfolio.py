@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from barflow.functions.prices import is_price
 from barflow.functions.signals import wants_market
 from barflow.operators import running
 from barflow.operators.frames import record, require_columns
-from barflow.operators.series import Series
+from barflow.operators.series import CARRY, Series
 
 INITIAL_CASH = 1000.0
 
@@ -29,18 +29,19 @@ def require_cash(initial_cash: float) -> None:
         raise ValueError(f"Starting cash must be finite and positive, not {initial_cash}.")
 
 
-def positions(bars: Series, signal: str = "signal") -> Series:
+def positions(bars: Series, signal: str = "signal", starts_in: Column | bool = False) -> Series:
     """Add ``was_in_market``, ``in_market`` and ``fill``: buy or sell where a trade happens.
 
-    The ``signal`` column may say buy or sell in any case. Anything else holds.
+    The ``signal`` column may say buy or sell in any case. Anything else holds. ``starts_in`` says
+    whether the account is invested before the first of them.
     """
     was_in, is_in = F.col("was_in_market"), F.col("in_market")
     return (
         bars.with_columns(in_market=wants_market(F.col(signal)))
         .running(was_in_market=running.previous(is_in))
-        .with_columns(was_in_market=F.coalesce(was_in, F.lit(False)))
+        .with_columns(was_in_market=F.coalesce(was_in, F.lit(starts_in)))
         .with_columns(in_market=F.coalesce(is_in, was_in))
-        .with_columns(fill=F.when(is_in != was_in, F.when(is_in, "buy").otherwise("sell")))
+        .with_columns(fill=_fill(was_in, is_in))
     )
 
 
@@ -57,27 +58,84 @@ def ledger(bars: Series, signal: str = "signal", initial_cash: float = INITIAL_C
     """
     require_columns(bars.columns, "close", signal)
     require_cash(initial_cash)
-    close, fill, in_market = F.col("close"), F.col("fill"), F.col("in_market")
-    price = F.when(is_price(close), close).otherwise(
+    traded = _trade(replace(bars, pieces=None), signal, _new_account())
+    if bars.pieces is not None:
+        opened = bars.apart(bars.with_carry(_opening_accounts(bars, signal)))
+        pieces = _trade(opened, signal, F.coalesce(CARRY, _new_account())).rows.drop(CARRY)
+        traded = replace(traded, pieces=pieces, is_dealt=True)
+
+    in_market, holding = F.col("in_market"), initial_cash * F.col("_holding")
+    return (
+        traded.with_columns(
+            entry_price=F.when(in_market, F.col("entry_price")),
+            cash=F.when(in_market, 0.0).otherwise(holding),
+            units=F.when(in_market, holding).otherwise(0.0),
+        )
+        .with_columns(portfolio_value=F.col("cash") + F.col("units") * _price())
+        .drop("_holding")
+    )
+
+
+def _price() -> Column:
+    close = F.col("close")
+    return F.when(is_price(close), close).otherwise(
         F.raise_error(F.format_string("Cannot trade at a close of %s.", close))
     )
-    holding = initial_cash * F.col("_holding")
+
+
+def _fill(was_in: Column, is_in: Column) -> Column:
+    return F.when(is_in != was_in, F.when(is_in, "buy").otherwise("sell"))
+
+
+def _if_bought(price: Column) -> Column:
+    return F.when(F.col("fill") == "buy", price)
+
+
+def _new_account() -> Column:
+    return record(in_market=False, holding=1.0, entry_price=F.lit(None).cast("double"))
+
+
+def _trade(bars: Series, signal: str, opening: Column) -> Series:
+    """Add positions, ``entry_price`` and ``_holding``, going on from the ``opening`` account."""
     return (
-        positions(bars, signal)
+        positions(bars, signal, opening["in_market"])
         .running(
-            _holding=running.product(exchange_rate(price)),
-            entry_price=running.last(F.when(fill == "buy", close)),
+            _holding=running.product(exchange_rate(_price())),
+            entry_price=running.last(_if_bought(F.col("close"))),
         )
         .with_columns(
-            entry_price=F.when(in_market, F.col("entry_price")),
-            cash=F.when(in_market, 0.0).otherwise(holding),
-            units=F.when(in_market, holding).otherwise(0.0),
+            _holding=opening["holding"] * F.col("_holding"),
+            entry_price=F.coalesce("entry_price", opening["entry_price"]),
         )
-        .with_columns(portfolio_value=F.col("cash") + F.col("units") * price)
-        .drop("_holding")
     )
 
 
+def _opening_accounts(bars: Series, signal: str) -> DataFrame:
+    """For each piece after a cut, the account that it starts with, from one pass over the pieces.
+
+    Only a piece's first buy or sell may or may not fill. After it, the position is known.
+    """
+    wants, first = wants_market(F.col(signal)), F.col("first_order")
+    summaries = positions(bars.apart(bars.pieces), signal, starts_in=wants).totals(
+        first_order=running.first(F.when(wants.isNotNull(), record(wants=wants, price=_price()))),
+        ends_in=running.last(wants),
+        later_rate=running.product(exchange_rate(_price())),
+        later_entry=running.last(_if_bought(F.col("close"))),
+    )
+    was_in = F.coalesce("was_in", F.lit(False))
+    accounts = (
+        bars.of_pieces(summaries)
+        .running(was_in=running.previous(F.col("ends_in")))
+        .with_columns(in_market=was_in, fill=_fill(was_in, first["wants"]))
+        .running(
+            holding=running.product(exchange_rate(first["price"]) * F.col("later_rate")).before(),
+            entry_price=running.previous(F.coalesce("later_entry", _if_bought(first["price"]))),
+        )
+        .where(F.col("holding").isNotNull())
+    )
+    return accounts.rows.withColumn(CARRY, F.struct("in_market", "holding", "entry_price"))
+
+
 @dataclass(frozen=True)
 class Strategy:
     """One of several accounts that trade side by side in :func:`final_results`.

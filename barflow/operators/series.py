@@ -101,6 +101,20 @@ class Series:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.each(lambda rows: rows.groupBy(*self.keys, *by).agg(*named))
 
+    def totals(self, **aggregates: Running) -> DataFrame:
+        """One row per series, with what the running ``aggregates`` come to at its end."""
+        return self.aggregate(**{name: self._over_group(r) for name, r in aggregates.items()})
+
+    def condense(self, summarise: Callable[[Series], DataFrame]) -> Series:
+        """Short series of one row per piece, which ``summarise`` makes as for a series of its own.
+
+        An uncut series is a single piece. Nothing crosses a cut, so the pieces are read only once.
+        """
+        rows = summarise(replace(self, pieces=None)).withColumn(PIECE, F.lit(0))
+        if self.pieces is not None:
+            rows = rows.unionByName(summarise(self.apart(self.pieces)))
+        return self.of_pieces(rows)
+
     def latest(self, value: Column | str) -> Column:
         """Aggregate: ``value`` on the row that is highest in ``order``."""
         return F.max_by(value, F.struct(*self.order))
@@ -222,6 +236,14 @@ class Series:
         """The columns that identify one piece of one series."""
         return (*self.keys, PIECE)
 
+    def apart(self, pieces: DataFrame) -> Series:
+        """The rows of ``pieces`` with each piece as a series of its own."""
+        return Series(pieces, self.piece_keys, self.order, self.descending)
+
+    def of_pieces(self, summaries: DataFrame) -> Series:
+        """A table with one row per piece, as each series' pieces in order."""
+        return Series(summaries, self.keys, (PIECE,), self.descending)
+
     def ordering(self, names: Sequence[str] | None = None) -> list[Column]:
         """Sort expressions for ``names``, by default ``order``, in the series' direction."""
         direction = F.desc if self.descending else F.asc
@@ -249,9 +271,7 @@ class Series:
         self, aggregates: Mapping[str, Running], carries: Mapping[str, Column]
     ) -> DataFrame:
         """Aggregate each piece, and hand on the ``carries`` of those results across cuts."""
-        per_piece = self.pieces.groupBy(*self.piece_keys).agg(
-            *(self._over_group(running).alias(name) for name, running in aggregates.items())
-        )
+        per_piece = self.apart(self.pieces).totals(**aggregates)
         is_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
         carried = per_piece.withColumn(CARRY, F.when(is_cut, record(**carries)))
         return self.with_carry(carried.where(F.col(CARRY).isNotNull()))

@@ -76,7 +76,7 @@ def test_scoring_a_cut_series_takes_few_jobs(spark, tiny_dir, cut_above):
         backtests.directional_accuracy(spark, tiny_dir).collect()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert len(context.statusTracker().getJobIdsForGroup("scoring")) <= 18
+    assert len(context.statusTracker().getJobIdsForGroup("scoring")) <= 14
 
 
 def test_hourly_bars_do_not_pay_for_an_unused_tick_count(spark, tiny_dir, plan_of):

@@ -1,6 +1,7 @@
 """Accounts: cases worked out by hand, and rules that hold for any input."""
 
 import math
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pytest import approx
 from barflow.operators import backtests, signals, sweeps
 from barflow.operators.bars import price_series, priced_bars
 from barflow.operators.portfolio import ledger
+from barflow.operators.series import Series
 from barflow.plans.backtests import crossover_sweep, portfolio_ledger
 from barflow.plans.backtests_sql import CROSSOVER_SWEEP
 from barflow.sources.tables import read_table, read_ticks
@@ -76,6 +78,36 @@ def test_fills_alternate_and_keep_their_bars_value(spark, odd_dir, both_layouts)
         assert account.portfolio_value.tolist() == approx(before.tolist(), rel=1e-12)
 
 
+def test_one_hand_over_carries_an_account_through_pieces_without_orders(
+    spark, cut_above, monkeypatch
+):
+    rng, hand_overs = random.Random(1), []
+
+    def count_hand_over(series, carries, with_carry=Series.with_carry):
+        hand_overs.append(carries)
+        return with_carry(series, carries)
+
+    monkeypatch.setattr(Series, "with_carry", count_hand_over)
+    orders = [None] * 30 + rng.choices(["buy", "sell", None], [1, 1, 12], k=370)
+    ticks = hourly_ticks(spark, [rng.uniform(1, 2) for _ in orders], signal=orders)
+    whole = ledger(priced_bars(ticks)).rows
+    cut_above(20)
+    assert_same_rows(ledger(priced_bars(ticks)).rows, whole)
+    assert len(hand_overs) == 1
+
+
+def test_summaries_of_pieces_add_up_to_the_whole_ledgers_score(spark, cut_above):
+    rng, closes = random.Random(2), [1.0]
+    for step in rng.choices([1, 1.1, 0.9], [10, 1, 1], k=400):
+        closes.append(closes[-1] * step)
+    closes[100:140] = [None] * 40
+    ticks = hourly_ticks(spark, closes)
+    whole = backtests.threshold_backtest(price_series(ticks)).each(backtests.score_predictions)
+    assert whole.first().n_predictions > 20
+    cut_above(20)
+    assert_same_rows(backtests.threshold_summary(price_series(ticks)), whole)
+
+
 def test_later_bars_never_change_earlier_rows(spark, odd_dir):
     ticks, early = read_ticks(spark, odd_dir), F.to_date("ts") < "2024-03-04"
     assert_same_rows(
