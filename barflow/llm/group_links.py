@@ -10,8 +10,8 @@ of two allowances, each a fixed share of one set's size. That sorts a group into
 * the rim is the rest.
 
 Only pairs of different zones or of the rim are compared, in tiles of bounded size. Private shingles
-are sought in crowds: groups with more than a block outside the core, whose tiles would grow with
-the square of their size. There, one set also stands in for all that differ from it only privately.
+are sought in crowds: groups with many blocks outside the core, whose tiles would grow with the
+square of their size. There, one set also stands in for all that differ from it only privately.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 # A tile compares two blocks. A block has about this many sets, or fewer if they differ a lot.
 BLOCK_SETS = 1024
 SHINGLES_PER_SET = 256
+# Seeking private shingles shuffles a set about as often as copying it into this many tiles does, so
+# it pays only for a larger rim. The result is the same either way.
+CROWD_BLOCKS = 8
 # The consensus is the majority among this many members. Any choice gives the same result.
 VOTERS = 7
 
@@ -53,7 +56,7 @@ def links_within_groups(
     that are similar to it, and the links from ``id`` to ``other`` connect what similarity connects.
     """
     members = _in_zones(_differences(sets), threshold, block_sets)
-    is_crowd = F.col("rim_blocks") > 1
+    is_crowd = F.col("rim_blocks") > CROWD_BLOCKS
     links = _links(members.where(~is_crowd), threshold)
     if not (crowds := members.where(is_crowd)).isEmpty():
         links = links.union(_links_in_crowds(crowds.select(*_SET), threshold, block_sets))

@@ -41,7 +41,7 @@ def edited(rng, words, n_edits):
     return words
 
 
-@pytest.mark.parametrize("sizes", [{}, {"small_bucket": 6, "block_sets": 40}])
+@pytest.mark.parametrize("sizes", [{}, {"small_bucket": 6, "block_sets": 40}, {"block_sets": 6}])
 def test_classes_and_link_counts_equal_brute_force(spark, sizes):
     rng = random.Random(4)
     template, passage, chain = prose(rng, 200), prose(rng, 60), prose(rng, 500)
