@@ -1,20 +1,26 @@
-"""Decides which series are too long for one task, and cuts them into consecutive pieces."""
+"""Decides how many tasks share the series, and cuts the long ones into consecutive pieces."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.session import materialize, task_count
 
 # Series with more rows than this setting are cut. If it is not set, the limit is one core's share
-# of all rows, kept within these bounds.
+# of all rows or the rows of one task, whichever is less, but at least this many.
 LONG_SERIES_ROWS = "spark.barflow.longSeriesRows"
 NEVER_CUT_UP_TO = 100_000
-ALWAYS_CUT_ABOVE = 2_000_000
+
+# A task sorts all its rows, often several times over. So it gets about as many as this setting
+# says, and a larger input makes more tasks instead of larger ones.
+TASK_ROWS = "spark.barflow.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # These two bound everything that is collected or broadcast for long series, whatever the input.
 MAX_LONG_SERIES = 50_000
@@ -26,6 +32,14 @@ PIECES_PER_CORE = 6
 PIECE = "_piece"
 
 
+class RowCounts(NamedTuple):
+    """The number of all rows, and by key hash that of each series with more than ``limit``."""
+
+    total: int
+    limit: int
+    long: dict[int, int]
+
+
 @dataclass(frozen=True)
 class Cutting:
     """Which rows belong to a long series, and how many pieces to make of them all.
@@ -34,6 +48,7 @@ class Cutting:
     """
 
     is_long: Column
+    n_rows: int
     n_pieces: int
     is_listed: bool = True
 
@@ -48,40 +63,77 @@ class Cutting:
         return materialize(in_order.withColumn(PIECE, F.spark_partition_id()))
 
 
-def find_long_series(rows: DataFrame, keys: Sequence[str]) -> Cutting | None:
-    """Count the rows per key, and tell how to cut the long series if there are any.
+def deal(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition ``rows`` by ``keys`` over enough tasks for ``n_rows``; few are left to Spark.
+
+    Spark itself goes by compressed bytes, and never exceeds ``spark.sql.shuffle.partitions``.
+    """
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """The tasks that ``n_rows`` need, equally many for each core; ``None`` if one would do."""
+    task_rows = _task_rows(spark)
+    if n_rows <= task_rows:
+        return None
+    cores = spark.sparkContext.defaultParallelism
+    return cores * ceil(n_rows / (cores * task_rows))
+
+
+def count_rows(rows: DataFrame, keys: Sequence[str]) -> RowCounts:
+    """Count the rows per key, in one job.
 
     Keys are told apart by hash, which covers nulls; a clash only cuts one more.
     """
     spark = rows.sparkSession
-    cores, tasks = spark.sparkContext.defaultParallelism, task_count(spark)
     setting = spark.conf.get(LONG_SERIES_ROWS, None)
-    least, most = (int(setting),) * 2 if setting else (NEVER_CUT_UP_TO, ALWAYS_CUT_ABOVE)
+    least, most = (int(setting),) * 2 if setting else (NEVER_CUT_UP_TO, _task_rows(spark))
     if least < 1:
         raise ValueError(f"{LONG_SERIES_ROWS} must be positive, not {least}.")
 
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # The total, and one series more than can be listed.
     counts = dict(
-        rows.rollup(F.expr(key_hash).alias("key_hash"))
+        rows.rollup(F.expr(_key_hash(keys)).alias("key_hash"))
         .count()
-        .where(F.col("count") > least)
+        .where((F.col("count") > least) | F.col("key_hash").isNull())
         .orderBy(F.desc("count"), "key_hash")
         .take(MAX_LONG_SERIES + 2)
     )
     n_rows = counts.pop(None, 0)
-    limit = min(max(n_rows // cores, least), most)
-    long_keys = [value for value, count in counts.items() if count > limit]
-    if not long_keys:
+    limit = max(min(n_rows // spark.sparkContext.defaultParallelism, most), least)
+    return RowCounts(n_rows, limit, {key: n for key, n in counts.items() if n > limit})
+
+
+def find_long_series(
+    rows: DataFrame, keys: Sequence[str], counts: RowCounts | None = None
+) -> Cutting | None:
+    """Tell how to cut the long series if there are any. Counts the rows unless given ``counts``."""
+    n_rows, limit, long = counts or count_rows(rows, keys)
+    if not long:
         return None
 
-    is_listed = len(long_keys) <= MAX_LONG_SERIES
-    n_long_rows = sum(counts[value] for value in long_keys) if is_listed else n_rows
-    to_fit_tasks = 2 * n_long_rows // min(max(limit, n_rows // tasks), max(limit, ALWAYS_CUT_ABOVE))
+    spark = rows.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, task_count(spark)
+    is_listed = len(long) <= MAX_LONG_SERIES
+    n_long_rows = sum(long.values()) if is_listed else n_rows
+    to_fit_tasks = 2 * n_long_rows // min(max(limit, n_rows // tasks), ceil(_task_rows(spark) / 2))
     to_balance_cores = min(PIECES_PER_CORE * cores, PIECES_PER_CORE * n_long_rows // limit)
-    listing = f"{key_hash} IN ({', '.join(f'{value}L' for value in long_keys)})"
+    listing = f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in long)})"
     return Cutting(
         is_long=F.expr(listing if is_listed else "true"),
+        n_rows=n_long_rows,
         n_pieces=min(max(to_fit_tasks, to_balance_cores), MAX_PIECES),
         is_listed=is_listed,
     )
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _task_rows(spark: SparkSession) -> int:
+    task_rows = int(spark.conf.get(TASK_ROWS, None) or DEFAULT_TASK_ROWS)
+    if task_rows < 1:
+        raise ValueError(f"{TASK_ROWS} must be positive, not {task_rows}.")
+    return task_rows

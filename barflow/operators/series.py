@@ -8,7 +8,8 @@ the run time of the whole job. A :class:`Series` therefore holds two DataFrames:
   run per piece, and the little that must cross a cut (a few rows, or a running total) is handed
   over through a small table.
 
-Both give the same results, so operators are written once and never see the difference.
+Both give the same results, so operators are written once and never see the difference. Both are
+dealt to as many tasks as their rows need, so that a task does not grow with the input.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barflow.operators.cutting import PIECE, Cutting, find_long_series
-from barflow.operators.frames import record
+from barflow.operators.cutting import PIECE, Cutting, count_rows, deal, find_long_series, tasks_for
+from barflow.operators.frames import record, union_all
 from barflow.operators.running import Running
 from barflow.session import materialize
 
@@ -41,6 +42,8 @@ class Series:
     cutting: Cutting | None = None
     # Whether a window has already dealt the pieces to their tasks.
     is_dealt: bool = False
+    # The rows that the series were built from, if they were counted.
+    n_rows: int = 0
 
     @classmethod
     def of(
@@ -51,8 +54,13 @@ class Series:
         Rows equal in ``keys`` and ``order`` are taken to be copies, and one of them is kept.
         ``rows`` is evaluated up to three times, so materialize it first if that is costly.
         """
-        cutting = find_long_series(rows, keys)
-        series = cls.bounded(rows.where(~cutting.is_long) if cutting else rows, keys, order)
+        counts = count_rows(rows, keys)
+        cutting = find_long_series(rows, keys, counts)
+        short, n_short_rows = rows, counts.total
+        if cutting:
+            short, n_short_rows = rows.where(~cutting.is_long), counts.total - cutting.n_rows
+        whole = deal(short, keys, n_short_rows)
+        series = cls(whole, tuple(keys), tuple(order), n_rows=counts.total)
         if has_copies:
             # Sorted for the windows to come, the copies in a short series already lie together.
             window = series.window(keys)
@@ -146,7 +154,9 @@ class Series:
         pieces = None
         if self.pieces is not None:
             pieces = self.cutting.cut(self.pieces.drop(PIECE), [*keys, *order])
-        return Series(self.whole, keys, order, pieces=pieces, cutting=self.cutting)
+        return Series(
+            self.whole, keys, order, pieces=pieces, cutting=self.cutting, n_rows=self.n_rows
+        )
 
     def attach(self, table: DataFrame) -> Series:
         """Left-join ``table``, which has at most one row per series.
@@ -181,12 +191,9 @@ class Series:
         whole = compute(self.whole, self.keys)
         if self.pieces is None:
             return replace(self, whole=whole)
-        own = self.pieces.withColumn("_own", F.lit(True))
         borrowed = self._lead_in(max(reach, 1)).withColumn("_own", F.lit(False))
-        if self.is_dealt:
-            # Partitioned like the pieces, the borrowed rows join them without moving them again.
-            borrowed = borrowed.repartition(*self.piece_keys)
-        pieces = compute(own.unionByName(borrowed), self.piece_keys).where("_own").drop("_own")
+        led = self.with_columns(_own=F.lit(True)).pieces_and(borrowed)
+        pieces = compute(led, self.piece_keys).where("_own").drop("_own")
         return replace(self, whole=whole, pieces=pieces, is_dealt=True)
 
     def running(self, **aggregates: Running) -> Series:
@@ -257,6 +264,21 @@ class Series:
         """For a table with one row per piece: each series' pieces in order."""
         return Window.partitionBy(*self.keys).orderBy(*self.ordering([PIECE]))
 
+    def pieces_and(self, extra: DataFrame) -> DataFrame:
+        """The pieces' rows and a few ``extra`` ones, ready for a window over each piece."""
+        if not self.is_dealt:
+            return deal(union_all([self.pieces, extra]), self.piece_keys, self.cutting.n_rows)
+        # Partitioned like the pieces, the extra rows join them without moving them again.
+        n_tasks = tasks_for(extra.sparkSession, self.cutting.n_rows)
+        partitioning = (n_tasks, *self.piece_keys) if n_tasks else self.piece_keys
+        return union_all([self.pieces, extra.repartition(*partitioning)])
+
+    def dealt_pieces(self) -> DataFrame:
+        """The pieces' rows, ready for a window over each piece."""
+        if self.is_dealt:
+            return self.pieces
+        return deal(self.pieces, self.piece_keys, self.cutting.n_rows)
+
     def with_carry(self, carries: DataFrame) -> DataFrame:
         """The pieces' rows with the ``CARRY`` column that ``carries`` holds for their piece.
 
@@ -264,7 +286,7 @@ class Series:
         """
         address = F.struct(*self.piece_keys)
         table = materialize(carries.select(address.alias("_address"), CARRY))
-        joined = self.pieces.join(F.broadcast(table), address == F.col("_address"), "left")
+        joined = self.dealt_pieces().join(F.broadcast(table), address == F.col("_address"), "left")
         return joined.drop("_address")
 
     def _with_other_pieces(

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barflow.operators.cutting import LONG_SERIES_ROWS
+from barflow.operators.cutting import LONG_SERIES_ROWS, TASK_ROWS
 from barflow.session import CHECKPOINT_DIR, build_session
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
@@ -82,6 +82,13 @@ def cut_above(spark):
     spark.conf.unset(LONG_SERIES_ROWS)
 
 
+@pytest.fixture
+def rows_per_task(spark):
+    """Call it with a number of rows to have tasks of about that size during the test."""
+    yield lambda rows: spark.conf.set(TASK_ROWS, str(rows))
+    spark.conf.unset(TASK_ROWS)
+
+
 @pytest.fixture(params=["whole", "in pieces"])
 def both_layouts(request, cut_above):
     """Runs a test once with whole series, and once with series of over 20 rows in pieces."""

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.plans import backtests, evaluation, features, ingest, market, series, signals
+from barflow.plans.features_sql import TIME_WINDOW_FEATURES
+from tests.comparison import assert_same_rows, run_sql
+from tests.rows import at, write_tables
 
 
 @pytest.fixture
@@ -51,6 +54,30 @@ def test_long_series_are_windowed_by_piece_and_not_shuffled_per_step(
     assert long_branch.count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_more_ticks_make_more_tasks_and_not_larger_ones(spark, tmp_path, cut_above, rows_per_task):
+    ticks = [(n, f"S{n % 800}" if n % 2 else "HOT", at(n), 1 + n % 7, at(n)) for n in range(8000)]
+    data_dir = write_tables(tmp_path, price_ticks=ticks)
+    cut_above(1000)
+    rows_per_task(125)
+    result = features.time_window_features(spark, data_dir)
+    tasks = result.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < 500
+    assert_same_rows(result, run_sql(data_dir, TIME_WINDOW_FEATURES))
+
+
+def test_series_that_are_dealt_to_many_tasks_still_move_once(
+    spark, tiny_dir, plan_of, cut_above, rows_per_task
+):
+    expected = backtests.crossover_backtest(spark, tiny_dir)
+    cut_above(400)
+    rows_per_task(300)
+    result = backtests.crossover_backtest(spark, tiny_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning.*, ([A-Z_]+),", plan_of(result))
+    # The short series, the pieces, and the few rows that each piece borrows.
+    assert shuffles == ["REPARTITION_BY_NUM"] * 3
+    assert_same_rows(result, expected)
+
+
 def test_a_symbol_filter_and_the_needed_columns_reach_the_scan(spark, tiny_dir, plan_of):
     events = signals.signal_events(spark, tiny_dir).where(F.col("symbol") == "A")
     plan = plan_of(events, "formatted")
