@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,10 @@ from barflow.session import new_folder, shared_folder, side_by_side
 # This many folders of similar age are merged into one, to keep long-running tables quick to open.
 MERGE_FACTOR = 16
 
+COMPRESSION = "zstd"
+# Rows are worth a shuffle by day if their files would otherwise be smaller than this on average.
+FILE_ROWS = 5_000
+
 _PARTITION = "day"
 _VERSION = "_version"
 _REMOVED = "_removed"
@@ -35,9 +40,10 @@ _REMOVED = "_removed"
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table."""
+    """Add ``rows`` to a table. Unless ``regroup``, they are not first shuffled by day."""
 
     rows: DataFrame
+    regroup: bool = True
 
 
 @dataclass(frozen=True)
@@ -45,11 +51,20 @@ class Upsert:
     """Put ``rows`` in place of any stored ones with the same ``key``.
 
     A row that meets ``deletes`` removes its key instead, unless another of the ``rows`` has it too.
+    ``regroup`` is as in :class:`Append`.
     """
 
     rows: DataFrame
     key: Sequence[str]
     deletes: Column | bool = False
+    regroup: bool = True
+
+
+def is_scattered(rows: DataFrame) -> bool:
+    """Whether ``rows`` would make small files if each task wrote its own days. Runs one job."""
+    files = rows.select(_PARTITION, F.spark_partition_id().alias("task"))
+    sizes = files.groupBy(*files.columns).count()
+    return (sizes.select(F.avg("count")).first()[0] or 0) < FILE_ROWS
 
 
 class Tables:
@@ -89,9 +104,25 @@ class Tables:
         rows = reader.parquet(*paths).select(schema.names)
         if not table["key"] or len(folders) == 1:
             return rows
-        newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc(_VERSION), _REMOVED)
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+        days = _days_written_once(rows) if _PARTITION in table["key"] else []
+        if not days:
+            return _newest(rows, table["key"])
+        # Nothing can have replaced the rows of those days, so they need no shuffle.
+        is_settled = F.coalesce(F.col(_PARTITION).cast("string").isin(days), F.lit(False))
+        return rows.where(is_settled).unionByName(_newest(rows.where(~is_settled), table["key"]))
+
+
+def _days_written_once(rows: DataFrame) -> list[str]:
+    """The days that only one of the folders behind ``rows`` has, going by the files' paths."""
+    partitions = {tuple(path.split("/")[-3:-1]) for path in rows.inputFiles()}
+    counts = Counter(partition.removeprefix(f"{_PARTITION}=") for _, partition in partitions)
+    return sorted(day for day, n_folders in counts.items() if n_folders == 1)
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION), _REMOVED)
+    ranked = rows.withColumn("_age", F.row_number().over(newest_first))
+    return ranked.where(F.col("_age") == 1).drop("_age")
 
 
 class Store(Tables):
@@ -133,7 +164,8 @@ class Commit(Tables):
             rows, folders = change, []
 
         table = {"schema": rows.schema.jsonValue(), "key": key}
-        folders = [*folders, self._write_folder(name, rows, merges=0)]
+        regroup = isinstance(change, DataFrame) or change.regroup
+        folders = [*folders, self._write_folder(name, rows, merges=0, regroup=regroup)]
         while len(folders) >= MERGE_FACTOR:
             older, newest = folders[:-MERGE_FACTOR], folders[-MERGE_FACTOR:]
             if newest[0]["merges"] != newest[-1]["merges"]:
@@ -146,12 +178,13 @@ class Commit(Tables):
         version = F.lit(self._manifest["version"]).cast("long")
         return change.rows.withColumns({_REMOVED: F.lit(change.deletes), _VERSION: version})
 
-    def _write_folder(self, name: str, rows: DataFrame, merges: int) -> dict:
+    def _write_folder(self, name: str, rows: DataFrame, merges: int, regroup: bool = True) -> dict:
         path = new_folder(name, f"{self._manifest['version']:08d}")
         writer = rows.write
         if _PARTITION in rows.columns:
-            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self.path}/{path}")
+            grouped = rows.hint("rebalance", _PARTITION) if regroup else rows
+            writer = grouped.write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{path}", compression=COMPRESSION)
         return {"path": path, "merges": merges}
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.functions.prices import finite
 from barflow.operators.bars import price_series
 from barflow.operators.features import FEATURE_WINDOW, feature_columns, is_complete
 from barflow.operators.frames import union_all
-from barflow.session import materialize
-from barflow.sources.store import Append, Commit, Upsert
-from barflow.streaming.lookups import of_symbols_in, on_days_of, unseen, with_day
+from barflow.session import cached, materialize
+from barflow.sources.store import Append, Commit, Upsert, is_scattered
+from barflow.streaming.lookups import of_symbols_in, on_days_of, unseen_with_copies, with_day
 
 _KEY = ("day", "symbol", "seq")
+_COLUMNS = ("day", "symbol", "ts", "seq", "returns", "rolling_mean", "rolling_std", "known_at")
 _REACH = FEATURE_WINDOW - 1
 
 
@@ -21,21 +23,29 @@ def refresh_features(batch: DataFrame, commit: Commit) -> None:
 
     Only bars with a new tick in their window are written, or deleted if it makes them incomplete.
     The table ``tick_counts`` tells on which days of which symbols those windows lie, so a tick
-    costs the same however late it is.
+    costs the same however late it is. The shuffle that lines up a large batch as series also drops
+    its copies, and all three tables are written from there.
     """
     batch = with_day(batch)
-    stored = commit.read("ticks", batch.schema)
-    new = materialize(unseen(batch, stored, "seq"))
-    new_counts = new.groupBy("symbol", F.col("day").alias("trade_date")).count()
-    ticks = new.withColumn("is_new", F.lit(True))
+    ticks = batch.withColumn("is_new", F.lit(True))
     if "ticks" in commit.table_names:
-        days = materialize(_days_in_reach(new_counts, commit.read("tick_counts")))
+        stored = commit.read("ticks")
+        ticks = unseen_with_copies(ticks, stored, "seq")
+        # Copies count here, but only on days with new ticks, across which no distance is measured.
+        days = materialize(_days_in_reach(_daily_counts(ticks), commit.read("tick_counts")))
         ticks = union_all([ticks, materialize(on_days_of(days, stored))])
-    commit.write(
-        ticks=Append(new),
-        tick_counts=Append(new_counts),
-        features=Upsert(_affected_bars(ticks), _KEY, deletes=~is_complete()),
-    )
+    with cached(_affected_bars(ticks)) as bars:
+        regroup = is_scattered(bars)
+        new = bars.where("is_new").withColumn("close", F.col("given_close")).select(batch.columns)
+        commit.write(
+            ticks=Append(new, regroup),
+            tick_counts=Append(_daily_counts(new)),
+            features=Upsert(bars.select(*_COLUMNS), _KEY, ~is_complete(), regroup),
+        )
+
+
+def _daily_counts(ticks: DataFrame) -> DataFrame:
+    return ticks.groupBy("symbol", F.col("day").alias("trade_date")).count()
 
 
 def _days_in_reach(new_counts: DataFrame, stored_counts: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def _days_in_reach(new_counts: DataFrame, stored_counts: DataFrame) -> DataFrame
 
 
 def _affected_bars(ticks: DataFrame) -> DataFrame:
-    """The features of the bars whose window holds a tick that ``is_new``, complete or not."""
+    """The bars whose window holds a tick that ``is_new``, with features, complete or not."""
 
     def compute(bars: WindowSpec) -> dict[str, Column]:
         frame = bars.rowsBetween(-_REACH, 0)
@@ -70,7 +80,9 @@ def _affected_bars(ticks: DataFrame) -> DataFrame:
             "is_affected": F.max("is_new").over(frame),
         }
 
-    affected = price_series(ticks).look_back(_REACH, compute).where(F.col("is_affected"))
-    return affected.select(
-        "day", "symbol", "ts", "seq", "returns", "rolling_mean", "rolling_std", "known_at"
-    )
+    # A series blanks NaN and infinite closes, but ticks are stored as they came.
+    close = F.col("close")
+    blanked = F.when(finite(close).isNull(), close)
+    series = price_series(ticks.drop("day").withColumn("given_close", blanked))
+    affected = series.look_back(_REACH, compute).where(F.col("is_affected"))
+    return with_day(affected.rows).withColumn("given_close", F.coalesce(close, "given_close"))

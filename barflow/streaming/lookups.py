@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A lookup broadcasts at most this many pairs of symbol and day, and joins the rest by shuffle.
+BROADCAST_PAIRS = 500_000
+
 
 def with_day(rows: DataFrame, time: str = "ts") -> DataFrame:
     """Add ``day``, the date of ``time``."""
@@ -28,9 +31,21 @@ def of_symbols_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def on_days_of(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``stored`` whose ``symbol`` and ``day`` are ``wanted``. No other day is read."""
-    days = [day for (day,) in wanted.select("day").distinct().collect()]
-    return stored.where(F.col("day").isin(days)).join(wanted, ["symbol", "day"], "left_semi")
+    """The rows of ``stored`` whose ``symbol`` and ``day`` are ``wanted``. No other day is read.
+
+    A few quiet symbols can reach back to any day. So the least wanted days are filtered as they
+    are read, and the history is not shuffled for their sake.
+    """
+    day, key = F.col("day"), ["symbol", "day"]
+    rare, common, n_pairs = [], [], 0
+    for date, count in sorted(wanted.groupBy(day).count().collect(), key=lambda row: row[1]):
+        n_pairs += count
+        (rare if n_pairs <= BROADCAST_PAIRS else common).append(date)
+    few = F.broadcast(wanted.where(day.isin(rare)).select(*key))
+    found = stored.where(day.isin(rare)).join(few, key, "left_semi")
+    if common:
+        found = found.unionByName(stored.where(day.isin(common)).join(wanted, key, "left_semi"))
+    return found
 
 
 def unseen(batch: DataFrame, seen: DataFrame, number: str, *also: str) -> DataFrame:
@@ -39,6 +54,19 @@ def unseen(batch: DataFrame, seen: DataFrame, number: str, *also: str) -> DataFr
     Feeds number their rows roughly in order of arrival, so only a narrow range of ``seen`` is read.
     """
     key = [number, *also]
+    nearby = _near(batch, seen, number)
+    return batch.dropDuplicates(key).join(nearby.select(*key), key, "left_anti")
+
+
+def unseen_with_copies(batch: DataFrame, seen: DataFrame, number: str) -> DataFrame:
+    """Like :func:`unseen`, but keeps copies, so rows outside the range of ``seen`` do not move."""
+    nearby = _near(batch, seen, number).select(number)
+    in_doubt = F.coalesce(F.col(number).between(*value_range(nearby, number)), F.lit(False))
+    checked = batch.where(in_doubt).join(nearby, number, "left_anti")
+    return batch.where(~in_doubt).unionByName(checked)
+
+
+def _near(batch: DataFrame, seen: DataFrame, number: str) -> DataFrame:
     for name in {number, "day"} & set(seen.columns):
         seen = seen.where(F.col(name).between(*value_range(batch, name)))
-    return batch.dropDuplicates(key).join(seen.select(*key), key, "left_anti")
+    return seen

@@ -18,7 +18,7 @@ from pyspark.sql.types import TimestampNTZType
 from barflow.functions.times import epoch_micros
 from barflow.operators.frames import no_rows, union_all
 from barflow.session import materialize, new_folder
-from barflow.sources.store import Append, Commit, Store
+from barflow.sources.store import COMPRESSION, Append, Commit, Store
 from barflow.sources.tables import read_table, table_files
 from barflow.streaming.lookups import value_range
 from barflow.streaming.runner import Apply, catch_up
@@ -103,7 +103,8 @@ class Replay:
         folder = new_folder("feed", "rows")
         batch = sum((number >= start).cast("int") for start in starts)
         path = f"{self.store.path}/{folder}"
-        rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH).parquet(path)
+        writer = rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH)
+        writer.parquet(path, compression=COMPRESSION)
         files = self.store.spark.read.schema(rows.schema).parquet(path).inputFiles()
         numbers = {int(re.findall(rf"{_BATCH}=(\d+)", file)[-1]) for file in files}
         return [f"{folder}/{_BATCH}={number}" for number in sorted(numbers)]

@@ -1,5 +1,6 @@
 """The result store, and the shared folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +33,24 @@ def test_replace_append_and_upsert(spark, tmp_path):
     assert tuples(reopened.read("keyed")) == [("a", 1), ("b", 2)]
 
 
+def test_only_days_that_several_commits_wrote_are_shuffled_for_reading(spark, capsys):
+    first, second, third = (date(2024, 1, n) for n in (1, 2, 3))
+    store = Store(spark)
+    for rows in (
+        [(first, "a", 1), (first, "b", None), (second, "c", 1), (second, "d", 1), (None, "e", 1)],
+        [(second, "c", 2), (second, "d", None), (None, "e", 2), (third, "f", 2)],
+    ):
+        changes = frame(spark, rows, "day date, key string, value long")
+        with store.commit() as commit:
+            commit.write(table=Upsert(changes, ["day", "key"], deletes=F.col("value").isNull()))
+
+    current = store.read("table").drop("day")
+    current.explain()
+    unshuffled, shuffled = capsys.readouterr().out.split("Exchange")
+    assert "FileScan" in unshuffled and "PartitionFilters: [NOT" in shuffled
+    assert tuples(current) == [("a", 1), ("c", 2), ("e", 2), ("f", 2)]
+
+
 def test_a_failed_commit_leaves_no_trace(spark, tmp_path):
     publish(pairs(spark, a=1), "table", str(tmp_path))
     store = Store(spark, str(tmp_path))

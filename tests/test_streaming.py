@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.plans import ingest_sql, live_sql
+from barflow.sources import store as store_module
 from barflow.sources.payloads import read_payloads, tag_sources
 from barflow.sources.store import Store
 from barflow.sources.tables import SCHEMAS
-from barflow.streaming import accounts, feature_store, ordered, price_store
+from barflow.streaming import accounts, feature_store, lookups, ordered, price_store
 from barflow.streaming.runner import follow
 from barflow.streaming.ticks import update_sessions
 from tests.comparison import assert_same_rows, run_sql
@@ -69,6 +70,40 @@ def test_late_ticks_repair_and_delete_stored_features(spark):
     assert refresh((9, 25, None)) == {8: 7.2, 7: 8}
 
 
+@pytest.mark.parametrize("file_rows", [1, 1000])
+def test_ticks_are_stored_once_and_unchanged_with_or_without_a_shuffle_by_day(
+    spark, monkeypatch, file_rows
+):
+    monkeypatch.setattr(store_module, "FILE_ROWS", file_rows)
+    closes = [float("inf"), None, 3, 4, 5, 6, 7, 8]
+    ticks = [(n, "A", at(6 * n), close, at(n)) for n, close in enumerate(closes)]
+    store = Store(spark)
+    for batch in (ticks[1:6:2] * 2, ticks + ticks[5:]):
+        apply(store, feature_store.refresh_features, frame(spark, batch, "price_ticks"))
+    assert tuples(store.read("ticks").drop("day")) == ticks
+    counts = store.read("tick_counts").groupBy("trade_date").sum("count")
+    assert tuples(counts) == [(at(0).date(), 4), (at(24).date(), 4)]
+    assert tuples(store.read("features").select("seq", "rolling_mean")) == [(6, 5), (7, 6)]
+
+
+@pytest.mark.parametrize(("most_pairs", "is_shuffled"), [(3, False), (1, True), (0, True)])
+def test_history_is_not_shuffled_to_look_up_a_few_of_its_days(
+    spark, monkeypatch, capsys, most_pairs, is_shuffled
+):
+    monkeypatch.setattr(lookups, "BROADCAST_PAIRS", most_pairs)
+    history = [(symbol, at(24 * day).date()) for symbol in "ABC" for day in range(3)]
+    wanted = [history[0], history[1], history[4]]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = (frame(spark, rows, "symbol string, day date") for rows in (wanted, history))
+        found = lookups.on_days_of(*tables)
+        found.explain()
+        assert ("Exchange hashpartitioning" in capsys.readouterr().out) == is_shuffled
+        assert tuples(found) == wanted
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize(
     ("job", "table", "day", "days_needed"),
     [
