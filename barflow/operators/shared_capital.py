@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.operators.cutting import deal
 from barflow.operators.portfolio import INITIAL_CASH, require_cash
 from barflow.operators.series import Series
 from barflow.session import materialize
@@ -36,6 +37,9 @@ def trade_shared_capital(signalled: Series, initial_cash: float = INITIAL_CASH)
     day, close, is_bought = F.col("trade_date"), F.col("close"), F.col("is_bought")
     last = signalled.latest(F.struct("close", (F.col("regime") == 1).alias("is_bought")))
     closings = signalled.aggregate(F.col("ts").cast("date").alias("trade_date"), last=last)
+    if signalled.pieces is not None:
+        # The days of a cut series have to meet. Without one, all stay in the tasks of their bars.
+        closings = deal(closings, ["symbol"], signalled.n_rows)
     days = Window.partitionBy("symbol").orderBy("trade_date")
     daily = materialize(
         closings.select("symbol", day, "last.*").withColumns(

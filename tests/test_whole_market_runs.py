@@ -2,14 +2,18 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
 from pytest import approx
 
 from barflow.operators import repaint
+from barflow.operators.bars import priced_bars
+from barflow.operators.shared_capital import trade_shared_capital
+from barflow.operators.signals import crossover_signals
 from barflow.plans import backtests, evaluation, evaluation_sql, market
 from barflow.plans import common_sql as sql
 from barflow.sources.store import Store
 from tests.comparison import assert_same_rows, ordered_frame, run_sql
-from tests.rows import at, tuples, write_tables
+from tests.rows import at, frame, tuples, write_tables
 
 
 def loop_shared_account(bars, cash):
@@ -72,3 +76,20 @@ def test_tuning_counts_intervals_from_midnight_and_reports_its_choice(spark, tmp
     assert tuples(store.read("choices")) == [("A", 420, 2, 1, 2, 10, 20)]
     assert tuples(store.read("skipped_configs").select("config_id")) == [(1,)]
     assert store.read("chart").count() == store.read("equity_curve").count() == 3
+
+
+def test_the_shared_account_spreads_many_symbols_over_many_tasks(
+    spark, both_layouts, rows_per_task
+):
+    def holdings():
+        bars = priced_bars(frame(spark, quiet + busy, "price_ticks"))
+        return trade_shared_capital(crossover_signals(bars, 1, 2)).holdings
+
+    quiet = [(n, f"S{n // 4}", at(24 * (n % 4)), 1 + n, at(n)) for n in range(2400)]
+    busy = [(n, "BUSY", at(n - 2400), n, at(n)) for n in range(2400, 2490)]
+    expected = holdings()
+    rows_per_task(80)
+    result = holdings()
+    tasks = result.withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 1804 and tasks.value_counts().max() < 160
+    assert_same_rows(result, expected)
