@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import MICROSECOND, elapsed
 from barflow.operators import running
-from barflow.operators.frames import record
-from barflow.operators.scans import Steps, compose_earlier
-from barflow.operators.series import Series
+from barflow.operators.frames import record, union_all
+from barflow.operators.scans import Steps, compose_around, compose_sides
+from barflow.operators.series import CARRY, Series
 from barflow.session import materialize
 
 STATES = ("calm", "turbulent")
@@ -88,17 +88,17 @@ def fit_states(moved: Series, max_iterations: int = 30, tolerance: float = 1e-4)
     """Fit by expectation-maximisation, until the log-likelihood per move gains under ``tolerance``.
 
     The model has not ``converged`` if ``max_iterations`` end the fit before that. Only nine sums
-    come back from each iteration.
+    come back from each iteration, and the moves stay where they were packed before the first.
     """
-    stretch = F.floor((F.col("bar_no") - 1) / BARS_PER_STRETCH).alias("stretch")
-    in_order = F.sort_array(F.collect_list(F.struct("bar_no", "move")))["move"]
-    stretches = moved.running(bar_no=running.count()).aggregate(stretch, moves=in_order)
-    sequences = Series.of(materialize(stretches), moved.keys, ["stretch"], has_copies=False)
+    packed = replace(moved, whole=_pack_moves(replace(moved, pieces=None)))
+    if moved.pieces is not None:
+        pieces = _pack_moves(moved.apart(moved.dealt_pieces()))
+        packed = replace(packed, pieces=pieces, is_dealt=True)
 
     model, fit = StateModel(_PRIOR_TRANSITIONS, _PRIOR_SCALES), -np.inf
     for _ in range(max_iterations):
         previous_fit = fit
-        model, fit = _improve(model, sequences)
+        model, fit = _improve(model, packed)
         if fit - previous_fit < tolerance:
             return replace(model, converged=True)
     return model
@@ -130,7 +130,7 @@ def assign_states(moved: Series, model: StateModel) -> Series:
     calm, turbulent = map(weight, STATES)
     likelier = F.when(F.col("turbulent_probability") > 0.5, "turbulent").otherwise("calm")
     return (
-        _with_surroundings(moved, step)
+        compose_around(moved, ("past", "future"), step, _chain)
         .with_columns(turbulent_probability=turbulent / (calm + turbulent))
         .with_columns(state=likelier)
         .drop("past", "future")
@@ -156,35 +156,78 @@ def _chain(first: Steps, second: Steps) -> Steps:
     return {way: chance / total for way, chance in both.items()}
 
 
-def _with_surroundings(series: Series, step: dict[str, Column]) -> Series:
-    """Add the chances across all rows before each one as ``past``, and after it as ``future``."""
-    backwards = compose_earlier(series, "past", step, _chain).reversed()
-    with_future = compose_earlier(backwards, "future", step, lambda far, near: _chain(near, far))
-    return with_future.reversed()
+def _ways() -> list[str]:
+    return [_way(start, end) for start, end in product(STATES, repeat=2)]
 
 
-def _improve(model: StateModel, sequences: Series) -> tuple[StateModel, float]:
-    """One iteration: the next model, and the log-likelihood per move under the given one."""
-    ways = [_way(start, end) for start, end in product(STATES, repeat=2)]
+def _chain_columns(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    return list(_chain(dict(zip(_ways(), first)), dict(zip(_ways(), second))).values())
+
+
+def _pack_moves(short: Series) -> DataFrame:
+    """One stored row per series, none of them long, with its moves as a list of ``stretches``."""
+
+    def in_order(place: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, value)))[value]
+
+    stretch = F.floor((F.col("bar_no") - 1) / BARS_PER_STRETCH).alias("stretch")
+    numbered = short.running(bar_no=running.count())
+    stretches = numbered.aggregate(stretch, moves=in_order("bar_no", "move"))
+    return materialize(
+        stretches.groupBy(*short.keys).agg(in_order("stretch", "moves").alias("stretches"))
+    )
+
+
+def _with_surroundings(model: StateModel, packed: Series) -> DataFrame:
+    """All ``stretches``, with the chances across the ``past`` and ``future`` beyond their piece."""
 
     @F.arrow_udf("array<double>")
-    def chances_across(moves: pa.Array) -> pa.Array:
-        chances = _chances_across(model, moves).ravel()
-        return pa.ListArray.from_arrays(range(0, len(chances) + 1, len(ways)), chances)
+    def chances_across(stretches: pa.Array) -> pa.Array:
+        nothing = np.full((len(stretches), len(_ways())), np.nan)
+        chances = _link_stretches(model, stretches, nothing, nothing)[-1].ravel()
+        return pa.ListArray.from_arrays(range(0, len(chances) + 1, len(_ways())), chances)
+
+    no_chances = F.lit(None).cast(f"struct<{', '.join(f'{way} double' for way in _ways())}>")
+    whole = packed.whole.select("stretches", no_chances.alias("past"), no_chances.alias("future"))
+    if packed.pieces is None:
+        return whole
+    across = packed.pieces.select(*packed.piece_keys, chances_across("stretches").alias("across"))
+    step = {way: F.col("across")[i] for i, way in enumerate(_ways())}
+    placed = compose_around(packed.of_pieces(across), ("past", "future"), step, _chain)
+    pieces = packed.with_carry(placed.rows.withColumn(CARRY, F.struct("past", "future")))
+    return union_all([whole, pieces.select("stretches", f"{CARRY}.*")])
+
+
+def _link_stretches(
+    model: StateModel, pieces: pa.ListArray, past: np.ndarray, future: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chances across all before each stretch, across all after it, and up to each piece's end.
+
+    ``past`` and ``future`` are those beyond each piece. Chances are NaN where a series ends.
+    """
+    lengths = pieces.value_lengths().to_numpy() + 2
+    last = np.cumsum(lengths) - 1
+    first = last - lengths + 1
+    own = np.delete(np.arange(lengths.sum()), np.concatenate([first, last]))
+    steps, no_bars = np.empty((lengths.sum(), past.shape[1])), np.eye(len(STATES)).ravel()
+    steps[own] = _chances_across(model, pieces.flatten()).reshape(len(own), -1)
+    steps[first], steps[last] = (np.where(np.isnan(end), no_bars, end) for end in (past, future))
+    before, after = (side.T for side in compose_sides(steps.T, lengths, _chain_columns))
+    before[first + 1], after[last - 1] = past, future
+    return before[own].reshape(-1, 2, 2), after[own].reshape(-1, 2, 2), before[last]
+
+
+def _improve(model: StateModel, packed: Series) -> tuple[StateModel, float]:
+    """One iteration: the next model, and the log-likelihood per move under the given one."""
 
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            past, future = (
-                np.column_stack(batch[name].flatten()).reshape(-1, 2, 2)
-                for name in ("past", "future")
-            )
-            yield pa.record_batch({"sums": [_expected_counts(model, batch["moves"], past, future)]})
+            beyond = (np.column_stack(batch[name].flatten()) for name in ("past", "future"))
+            past, future, _ = _link_stretches(model, batch["stretches"], *beyond)
+            sums = _expected_counts(model, batch["stretches"].flatten(), past, future)
+            yield pa.record_batch({"sums": [sums]})
 
-    step = {way: F.col("across")[i] for i, way in enumerate(ways)}
-    placed = _with_surroundings(sequences.with_columns(across=chances_across("moves")), step)
-    partial = placed.select("moves", "past", "future").mapInArrow(
-        expected_counts, "sums array<double>"
-    )
+    partial = _with_surroundings(model, packed).mapInArrow(expected_counts, "sums array<double>")
     sums = partial.select(*(F.sum(F.col("sums")[i]) for i in range(9))).first()
     switches, moves, squares, (log_likelihood,) = np.split([s or 0.0 for s in sums], [4, 6, 8])
 
@@ -210,8 +253,10 @@ def _observations(model: StateModel, sequences: pa.ListArray) -> tuple[np.ndarra
 def _chances_across(model: StateModel, sequences: pa.ListArray) -> np.ndarray:
     """For each sequence, the rescaled chances of its moves from each state to each state."""
     chances = np.eye(len(STATES))
-    for likelihood in _observations(model, sequences)[-1]:
-        chances = chances @ model.transitions * likelihood[:, None, :]
+    exists, *_, likelihoods = _observations(model, sequences)
+    for is_bar, likelihood in zip(exists, likelihoods):
+        further = chances @ model.transitions * likelihood[:, None, :]
+        chances = np.where(is_bar[:, None], further, chances)
         chances /= chances.sum(axis=(1, 2), keepdims=True)
     return chances
 
@@ -239,13 +284,14 @@ def _expected_counts(
         expected = forward[bar] @ model.transitions
 
     backward, switches = np.empty_like(forward), np.zeros((2, 2))
-    leaving = after / (forward[-1] * after).sum(axis=1, keepdims=True)
+    at_end = forward[sequences.value_lengths().to_numpy() - 1, np.arange(len(sequences))]
+    leaving = after / (at_end * after).sum(axis=1, keepdims=True)
     for bar in reversed(range(len(moves))):
         backward[bar] = leaving
         arriving = likelihoods[bar] * leaving / evidence[bar]
         previous = forward[bar - 1] if bar else np.nan_to_num(before)
         switches += previous.T @ (arriving * exists[bar])
-        leaving = arriving @ model.transitions.T
+        leaving = np.where(exists[bar], arriving @ model.transitions.T, leaving)
 
     occupancy = forward * backward * observed
     weights = (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + (moves / model.scales) ** 2)

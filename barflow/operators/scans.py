@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.cutting import PIECE
-from barflow.operators.frames import latest_rows, union_all
+from barflow.operators.frames import latest_rows, record, union_all
 from barflow.operators.series import CARRY, Series
 from barflow.session import materialize
 
@@ -29,13 +29,14 @@ _ComposeColumns = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 _STEP = "_step"
 _POSITION = "_position"
+_SIDES = ("_steps_before", "_steps_after")
 
 
 def compose_earlier(
     series: Series, name: str, step: Mapping[str, Column], compose: Compose
 ) -> Series:
     """Add the struct ``name``: the composed steps of all earlier rows, null on the first row."""
-    stepped, join, unpacked = _pack(series, step, compose)
+    stepped, join, unpack = _pack(series, step, compose)
     scanned = replace(stepped, whole=_scan(stepped.whole, series.window(series.keys), join))
     if series.pieces is not None:
         # Each piece is led by one extra row, whose step stands for all the pieces before it.
@@ -44,17 +45,58 @@ def compose_earlier(
         led = union_all([stepped.pieces.withColumn("_own", F.lit(True)), leaders])
         leader_first = Window.partitionBy(*series.piece_keys).orderBy("_own", *series.ordering())
         scanned = replace(scanned, pieces=_scan(led, leader_first, join).where("_own").drop("_own"))
-    return scanned.with_columns(**{name: unpacked}).drop(_STEP)
+    return scanned.with_columns(**{name: unpack(_STEP)}).drop(_STEP)
+
+
+def compose_around(
+    series: Series, names: tuple[str, str], step: Mapping[str, Column], compose: Compose
+) -> Series:
+    """Add two structs: the composed steps of all earlier rows and of all later ones, or null.
+
+    Both come from one pass, for which a task holds one short series or one piece at a time.
+    """
+    stepped, join, unpack = _pack(series, step, compose)
+    scanned = replace(stepped, whole=_scan_around(stepped.whole, series.window(series.keys), join))
+    if series.pieces is not None:
+        # Each piece gets an extra row at either end, whose step stands for all the pieces beyond.
+        beyond = _scan_around(_compose_pieces(stepped, join), series.piece_window(), join)
+        ends = [record(_end=end, **{_STEP: F.col(side)}) for end, side in zip((-1, 1), _SIDES)]
+        extra = beyond.select(*series.piece_keys, F.inline(F.array(*ends)))
+        extra = materialize(extra.where(F.col(_STEP).isNotNull()))
+        framed = stepped.with_columns(_end=F.lit(0)).pieces_and(extra)
+        in_frame = Window.partitionBy(*series.piece_keys).orderBy("_end", *series.ordering())
+        pieces = _scan_around(framed, in_frame, join).where(F.col("_end") == 0).drop("_end")
+        scanned = replace(scanned, pieces=pieces, is_dealt=False)
+    return scanned.with_columns(**dict(zip(names, map(unpack, _SIDES)))).drop(*_SIDES)
+
+
+def compose_sides(
+    steps: np.ndarray, lengths: np.ndarray, compose: _ComposeColumns
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each column of ``steps``, those before it composed and those after it; NaN if none.
+
+    The columns form consecutive runs of the given ``lengths``, and nothing crosses between runs.
+    """
+    n_before = np.arange(steps.shape[1]) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    n_after = np.repeat(lengths, lengths) - n_before - 1
+    up_to = _compose_prefixes(steps.copy(order="C"), n_before, compose)
+    down_to = _compose_prefixes(
+        steps[:, ::-1].copy(order="C"), n_after[::-1], lambda far, near: compose(near, far)
+    )
+    return (
+        np.where(n_before > 0, np.roll(up_to, 1, axis=1), np.nan),
+        np.where(n_after > 0, np.roll(down_to[:, ::-1], -1, axis=1), np.nan),
+    )
 
 
 def compose_all(series: Series, step: Mapping[str, Column], compose: Compose) -> DataFrame:
     """One row per series, with the composed steps of all its rows under the names in ``step``."""
-    stepped, join, unpacked = _pack(series, step, compose)
+    stepped, join, unpack = _pack(series, step, compose)
     result = _reduce(stepped.whole, series.keys, series.window(series.keys), join)
     if series.pieces is not None:
         per_piece = _compose_pieces(stepped, join)
         result = result.unionByName(_reduce(per_piece, series.keys, series.piece_window(), join))
-    return result.withColumn(_STEP, unpacked).select(*series.keys, f"{_STEP}.*")
+    return result.withColumn(_STEP, unpack(_STEP)).select(*series.keys, f"{_STEP}.*")
 
 
 def greatest_earlier(series: Series, name: str, value: str, k: int) -> Series:
@@ -91,22 +133,26 @@ def _greatest_earlier(
 
 def _pack(
     series: Series, step: Mapping[str, Column], compose: Compose
-) -> tuple[Series, _ComposeColumns, Column]:
-    """Put each step in one array. Also gives ``compose`` for arrays, and the array as a struct."""
-    names, packed = list(step), F.col(_STEP)
+) -> tuple[Series, _ComposeColumns, Callable[[str], Column]]:
+    """Put each step in one array. Also gives ``compose`` for arrays, and a way back to structs."""
+    names = list(step)
+
+    def unpack(column: str) -> Column:
+        packed = F.col(column)
+        fields = (packed[i].alias(name) for i, name in enumerate(names))
+        return F.when(packed.isNotNull(), F.struct(*fields))
 
     def compose_columns(earlier: np.ndarray, later: np.ndarray) -> list[np.ndarray]:
         composed = compose(dict(zip(names, earlier)), dict(zip(names, later)))
         return [composed[name] for name in names]
 
     stepped = series.with_columns(**{_STEP: F.array(*step.values()).cast("array<double>")})
-    unpacked = F.struct(*(packed[i].alias(name) for i, name in enumerate(names)))
-    return stepped, compose_columns, F.when(packed.isNotNull(), unpacked)
+    return stepped, compose_columns, unpack
 
 
 def _compose_pieces(stepped: Series, compose: _ComposeColumns) -> DataFrame:
     keys = stepped.piece_keys
-    return _reduce(stepped.pieces, keys, stepped.window(keys), compose)
+    return _reduce(stepped.dealt_pieces(), keys, stepped.window(keys), compose)
 
 
 def _reduce(
@@ -140,6 +186,39 @@ def _scan(rows: DataFrame, window: WindowSpec, compose: _ComposeColumns) -> Data
     return numbered.mapInArrow(earlier_steps, rows.schema.toNullable())
 
 
+def _scan_around(rows: DataFrame, window: WindowSpec, compose: _ComposeColumns) -> DataFrame:
+    """Replace each row's step by the compositions of those before and after it in ``window``."""
+
+    def both_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _unsplit(batches):
+            is_first = batch[_POSITION].to_numpy() == 1
+            lengths = np.diff(np.flatnonzero(is_first), append=len(batch))
+            steps = batch[_STEP].flatten().to_numpy().reshape(len(batch), -1).T
+            sides = compose_sides(steps, lengths, compose)
+            result = batch.drop_columns([_STEP, _POSITION])
+            for name, side, is_end in zip(_SIDES, sides, (is_first, np.roll(is_first, -1))):
+                result = result.append_column(name, _as_lists(side, ~is_end))
+            yield result
+
+    no_steps = F.lit(None).cast("array<double>")
+    schema = rows.drop(_STEP).withColumns(dict.fromkeys(_SIDES, no_steps)).schema
+    numbered = rows.withColumn(_POSITION, F.row_number().over(window))
+    return numbered.mapInArrow(both_sides, schema.toNullable())
+
+
+def _unsplit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted and numbered rows, in batches that each end where a series does."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_start = len(batch) - batch[_POSITION][-1].as_py()
+        if last_start > 0 or (last_start == 0 and held):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(max(last_start, 0)))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _compose_batches(
     batches: Iterator[pa.RecordBatch], compose: _ComposeColumns
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -169,7 +248,11 @@ def _compose_prefixes(steps: np.ndarray, depth: np.ndarray, compose: _ComposeCol
 
 def _with_steps(batch: pa.RecordBatch, steps: np.ndarray, present: np.ndarray) -> pa.RecordBatch:
     """The batch without its numbering, and with other ``steps``: null unless ``present``."""
-    offsets = np.concatenate([[0], np.cumsum(present) * len(steps)]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, steps.T[present].ravel(), mask=pa.array(~present))
+    lists = _as_lists(steps, present)
     names = [name for name in batch.schema.names if name != _POSITION]
     return pa.record_batch({name: lists if name == _STEP else batch[name] for name in names})
+
+
+def _as_lists(steps: np.ndarray, present: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(present) * len(steps)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, steps.T[present].ravel(), mask=pa.array(~present))

@@ -230,6 +230,40 @@ def test_the_fitted_states_do_not_depend_on_the_stretch_length(
     assert not fitted[0].converged
 
 
+def test_the_fitted_states_do_not_depend_on_how_series_are_cut_and_dealt(
+    spark, odd_dir, monkeypatch, cut_above, rows_per_task
+):
+    def fit():
+        moved = hidden_states.with_moves(priced_bars(read_ticks(spark, odd_dir)))
+        model = hidden_states.fit_states(moved, max_iterations=2)
+        return model, hidden_states.assign_states(moved, model).rows
+
+    monkeypatch.setattr(hidden_states, "BARS_PER_STRETCH", 7)
+    whole, expected = fit()
+    cut_above(100)
+    rows_per_task(100)
+    in_pieces, states = fit()
+    np.testing.assert_allclose(in_pieces.transitions, whole.transitions)
+    np.testing.assert_allclose(in_pieces.scales, whole.scales)
+    assert_same_rows(states, expected)
+
+
+def test_moves_are_not_shuffled_per_iteration_or_direction(spark, odd_dir, capsys):
+    context, n_jobs = spark.sparkContext, []
+    moved = hidden_states.with_moves(priced_bars(read_ticks(spark, odd_dir)))
+    for n in (1, 2):
+        context.setLocalProperty("spark.jobGroup.id", f"fit {n}")
+        try:
+            model = hidden_states.fit_states(moved, max_iterations=n)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(f"fit {n}")))
+    # One job for the tasks' sums, and one to add them up.
+    assert n_jobs[1] - n_jobs[0] == 2
+    hidden_states.assign_states(moved, model).rows.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_state_probabilities_equal_a_plain_forward_backward_pass(spark, odd_dir, both_layouts):
     model = hidden_states.StateModel(np.array([[0.9, 0.1], [0.3, 0.7]]), np.array([1.0, 4.0]))
     moved = hidden_states.with_moves(priced_bars(read_ticks(spark, odd_dir)))

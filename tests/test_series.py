@@ -162,6 +162,24 @@ def test_composition_keeps_order_across_pieces_and_batches(series, records, smal
     assert {row.pop("key"): row for row in composed} == totals
 
 
+def test_composition_on_both_sides_keeps_order(rows, records, both_layouts, small_batches):
+    def span(group):
+        return {"first": group[0][2], "last": group[-1][2], "n": len(group)} if group else None
+
+    def join(earlier, later):
+        return {"first": earlier["first"], "last": later["last"], "n": earlier["n"] + later["n"]}
+
+    expected = {
+        row[2]: (span(group[:place]), span(group[place + 1 :]))
+        for group in in_order(records)
+        for place, row in enumerate(group)
+    }
+    series = Series.of(rows, ["key"], ["time", "id"])
+    step = {"first": F.col("id"), "last": F.col("id"), "n": F.lit(1)}
+    result = columns(scans.compose_around(series, ("before", "after"), step, join), "id")
+    assert dict(zip(result["id"], zip(result["before"], result["after"]))) == expected
+
+
 def test_greatest_earlier(series, records):
     expected = {
         row[2]: sorted((value for *_, value in group[:place] if value), reverse=True)[:3]
