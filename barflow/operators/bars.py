tuned_backtest_report: sort fewer rows in each task

Symptom: Tasks sorted more rows as the price history grew, so large runs spilled to disk.
Evidence: Each scan task sorted one copy of its ticks per bar interval (185 MB in a task on 4.05 million ticks), and all later sorts ran in a fixed number of partitions.
Fix: Sort the ticks once by symbol and day, thinning busy symbols first; size the partitions of every sort from row counts; join and trade the chosen runs in one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2100 -> 1688 s, shuffle 4.87 -> 2.95 GB, spill 1.76 -> 0.00 GB, read 1.87 -> 2.68 GB, longest task 55 -> 9 s, peak JVM execution memory of a task 906 -> 220 MB; at 6 GB of input CPU 9808 -> 7496 s, shuffle 30.80 -> 17.80 GB, spill 10.38 -> 0.00 GB, read 11.23 -> 16.08 GB, longest task 54 -> 10 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 1728 -> 1668 s, shuffle 4.27 -> 2.55 GB, spill 1.76 -> 0.00 GB, read 1.69 -> 2.49 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 906 -> 221 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from barflow.functions.prices import finite, is_price, simple_return
 from barflow.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time
 from barflow.operators import running
+from barflow.operators.cutting import count_rows, deal, find_long_series
 from barflow.operators.frames import FEW_ROWS, latest_rows, require_columns
 from barflow.operators.series import Series
 
@@ -96,17 +98,35 @@ def interval_closes(ticks: DataFrame, interval: timedelta = HOUR) -> DataFrame:
 
 
 def closes_at_intervals(ticks: DataFrame, minutes: Sequence[int]) -> DataFrame:
-    """Like :func:`interval_closes` for several ``interval_minutes`` in one scan, from midnight."""
+    """Like :func:`interval_closes` for several ``interval_minutes``, counted from midnight.
+
+    One sort serves all lengths, as a tick closes those of its intervals that the next tick is not
+    in. Runs one job that counts the ticks, so that more of them make more tasks.
+    """
     if min(minutes, default=0) < 1:
         raise ValueError(f"Intervals must be at least a minute long, not {list(minutes)}.")
-    midnight, length = floor_time(F.col("ts"), DAY), F.col("interval_minutes")
-    minute = elapsed(midnight, F.col("ts"), MINUTE)
+    symbol_day, midnight = ["symbol", "midnight"], F.col("midnight")
+    minute_of_day = elapsed(midnight, F.col("ts"), MINUTE)
+    dated = priced_ticks(_sequenced(ticks)).withColumn("midnight", floor_time(F.col("ts"), DAY))
+    counts = count_rows(ticks, ["symbol"])
+    if busy := find_long_series(ticks, ["symbol"], counts):
+        # One day of a busy symbol could fill a task, so it brings only the last tick of each slot.
+        slot = F.floor(minute_of_day / gcd(*minutes))
+        slotted = dated.where(busy.is_long).withColumn("slot", slot)
+        thinned = latest_rows(slotted, 1, [*symbol_day, "slot"]).select(dated.columns)
+        dated = dated.where(~busy.is_long).union(thinned)
+
+    in_order = Window.partitionBy(*symbol_day).orderBy(*_ORDER)
+    length = F.col("interval_minutes")
+    start, next_start = (F.col(name) - F.col(name) % length for name in ("minute", "next_minute"))
     return (
-        priced_ticks(_sequenced(ticks))
+        deal(dated, symbol_day, counts.total)
+        .withColumn("minute", minute_of_day)
+        .withColumn("next_minute", F.lead("minute").over(in_order))
+        .withColumn("ends_day", F.lead("close").over(in_order).isNull())
         .withColumn("interval_minutes", F.explode(F.lit(sorted(set(minutes)))))
-        .groupBy("symbol", length, (midnight + (minute - minute % length) * MINUTE).alias("start"))
-        .agg(F.max_by("close", F.struct(*_ORDER)).alias("close"))
-        .withColumnRenamed("start", "ts")
+        .where(F.col("ends_day") | (next_start != start))
+        .select("symbol", length, (midnight + start * MINUTE).alias("ts"), "close")
     )
 
 

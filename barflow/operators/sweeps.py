@@ -25,6 +25,9 @@ from barflow.session import materialize
 
 SETTINGS_PER_PASS = 24
 
+# The columns that identify one series among closes at several intervals.
+INTERVAL_SERIES = ("symbol", "interval_minutes")
+
 DEFAULTS = {
     "short_window": features.SHORT_WINDOW,
     "long_window": features.LONG_WINDOW,
@@ -105,8 +108,9 @@ def best_crossover_runs(closes: DataFrame, configs: DataFrame) -> DataFrame:
     """Per symbol of ``closes`` at several ``interval_minutes``: the run whose cash grew most.
 
     Among runs that tie, the shortest interval is chosen, and then the lowest ``config_id``.
+    Closes that are partitioned by symbol are traded and compared where they are.
     """
-    bars = Series.bounded(closes, ["symbol", "interval_minutes"], ["ts"])
+    bars = Series.bounded(closes, INTERVAL_SERIES, ["ts"])
     results = _sweep(configs, "crossover", lambda settings: _trade_crossovers(bars, settings))
     runs = Window.partitionBy("symbol")
     setting = ["interval_minutes", "config_id", "short_window", "long_window", "initial_cash"]
@@ -120,15 +124,19 @@ def best_crossover_runs(closes: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def trade_chosen_runs(closes: DataFrame, choices: DataFrame) -> DataFrame:
-    """Every bar of the :func:`best_crossover_runs`, with its averages, signal and value."""
-    chosen = closes.join(choices, ["symbol", "interval_minutes"])
+    """Every bar of the :func:`best_crossover_runs`, with its averages, signal and value.
+
+    Closes that are partitioned by ``INTERVAL_SERIES`` are joined and traded where they are.
+    """
+    # A task holds one choice for each of its symbols, and sorts only the chosen closes.
+    chosen = closes.join(choices.hint("shuffle_hash"), list(INTERVAL_SERIES))
     windows = {"short_ma": "short_window", "long_ma": "long_window"}
 
     def trade(settings: Sequence[Row]) -> DataFrame:
         lengths = sorted({length for pair in settings for length in pair})
         means = F.map_from_arrays(F.lit(lengths), F.array(*(f"_mean_{n}" for n in lengths)))
         rows = chosen.where(F.array(*windows.values()).isin([F.lit(list(s)) for s in settings]))
-        signalled = Series.bounded(rows, ["symbol"], ["ts"]).look_back(
+        signalled = Series.bounded(rows, INTERVAL_SERIES, ["ts"]).look_back(
             max(lengths),
             *features.moving_average_steps(**{f"_mean_{n}": n for n in lengths}),
             lambda _: {name: means[F.col(length)] for name, length in windows.items()},

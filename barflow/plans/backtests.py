@@ -17,6 +17,7 @@ from barflow.operators.bars import (
     priced_bars,
     tail,
 )
+from barflow.operators.cutting import deal
 from barflow.operators.features import FEATURE_WINDOW, LONG_WINDOW, SHORT_WINDOW
 from barflow.operators.portfolio import INITIAL_CASH
 from barflow.session import materialize
@@ -195,12 +196,14 @@ def tuned_backtest_report(
     """
     configs = read_table(spark, data_dir, "strategy_configs")
     closes = materialize(closes_at_intervals(read_ticks(spark, data_dir), interval_minutes))
+    n_closes = closes.count()
     with Store(spark, output).commit() as commit:
         commit.write(
-            choices=sweeps.best_crossover_runs(closes, configs),
+            choices=sweeps.best_crossover_runs(deal(closes, ["symbol"], n_closes), configs),
             skipped_configs=sweeps.skipped_configs(configs, "crossover"),
         )
-        bars = sweeps.trade_chosen_runs(closes, commit.read("choices"))
+        by_series = deal(closes, sweeps.INTERVAL_SERIES, n_closes)
+        bars = sweeps.trade_chosen_runs(by_series, commit.read("choices"))
         run = ["symbol", F.col("ts").alias("bar_start"), "interval_minutes", "config_id"]
         lines = ["close", "short_ma", "long_ma", *charts.markers()]
         commit.write(report=bars.select(*run, *lines, "portfolio_value"))

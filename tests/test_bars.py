@@ -1,5 +1,7 @@
 """Which ticks count as bars of their own."""
 
+import pytest
+
 from barflow.operators import bars
 from tests.rows import START, at, frame, tuples
 
@@ -19,3 +21,34 @@ def test_very_many_copies_of_the_newest_tick_count_once(spark):
         "'A' AS symbol", "TIMESTAMP_NTZ '2024-01-01' AS ts", "least(id, 9) AS seq", "1D AS close"
     )
     assert tuples(bars.latest_bars(ticks, 3).select("recency", "seq")) == [(1, 9), (2, 8), (3, 7)]
+
+
+@pytest.mark.parametrize("busy_above", [2, 100])
+def test_closes_at_intervals_that_do_not_nest_with_copies_and_nulls(spark, cut_above, busy_above):
+    rows = [
+        ("A", at(5), 1, 1),
+        ("A", at(6), 3, 2),
+        ("A", at(6), 2, 3),
+        ("A", at(7), 4, 4),
+        ("A", at(8), 5, float("nan")),
+        ("A", at(31), 6, 5),
+        ("A", None, 7, 6),
+        ("B", None, 8, 7),
+        ("B", None, 9, 8),
+        (None, at(0), 10, 9),
+    ]
+    ticks = frame(spark, rows * 2, "symbol string, ts timestamp_ntz, seq long, close double")
+    cut_above(busy_above)
+    assert tuples(bars.closes_at_intervals(ticks, [420, 300, 420])) == [
+        ("A", 300, at(5), 4),
+        ("A", 300, at(29), 5),
+        ("A", 300, None, 6),
+        ("A", 420, at(0), 2),
+        ("A", 420, at(7), 4),
+        ("A", 420, at(31), 5),
+        ("A", 420, None, 6),
+        ("B", 300, None, 8),
+        ("B", 420, None, 8),
+        (None, 300, at(0), 9),
+        (None, 420, at(0), 9),
+    ]

@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators.bars import closes_at_intervals
 from barflow.plans import backtests, evaluation, features, ingest, market, series, signals
+from barflow.plans.backtests_sql import TUNED_BACKTEST_REPORT
 from barflow.plans.features_sql import TIME_WINDOW_FEATURES
+from barflow.sources.store import Store
+from barflow.sources.tables import read_ticks
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import at, write_tables
 
@@ -78,6 +82,30 @@ def test_series_that_are_dealt_to_many_tasks_still_move_once(
     assert_same_rows(result, expected)
 
 
+def test_ticks_are_sorted_once_for_all_intervals(spark, tiny_dir, plan_of):
+    plan = plan_of(closes_at_intervals(read_ticks(spark, tiny_dir), [15, 60, 240]))
+    assert re.findall("Generate|Sort|Exchange", plan) == ["Generate", "Sort", "Exchange"]
+
+
+def test_a_busy_symbol_is_thinned_out_before_its_ticks_meet(spark, tiny_dir, plan_of, cut_above):
+    cut_above(400)
+    plan = plan_of(closes_at_intervals(read_ticks(spark, tiny_dir), [15, 60, 240]))
+    assert re.findall("Exchange|Partial", plan) == ["Exchange", "Exchange", "Partial"]
+
+
+def test_tuning_spreads_more_bars_over_more_tasks(spark, tmp_path, cut_above, rows_per_task):
+    ticks = [(n, f"S{n % 800}" if n % 5 else "HOT", at(n / 400), n, at(0)) for n in range(4000)]
+    configs = [(1, "crossover", 1, 2, None, 10), (2, "crossover", 2, 3, None, 10)]
+    data_dir = write_tables(tmp_path / "data", price_ticks=ticks, strategy_configs=configs)
+    cut_above(100)
+    rows_per_task(300)
+    report = backtests.tuned_backtest_report(spark, data_dir, str(tmp_path))
+    assert_same_rows(report, run_sql(data_dir, TUNED_BACKTEST_REPORT))
+    # Each task writes one file.
+    for table in (report, Store(spark, str(tmp_path)).read("choices")):
+        assert len(table.inputFiles()) > 25
+
+
 def test_a_symbol_filter_and_the_needed_columns_reach_the_scan(spark, tiny_dir, plan_of):
     events = signals.signal_events(spark, tiny_dir).where(F.col("symbol") == "A")
     plan = plan_of(events, "formatted")
