@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barflow.functions.prices import finite, is_price, simple_return
 from barflow.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time
 from barflow.operators import running
-from barflow.operators.cutting import count_rows, deal, find_long_series
+from barflow.operators.cutting import RowCounts, count_rows, deal, find_long_series
 from barflow.operators.frames import FEW_ROWS, latest_rows, require_columns
 from barflow.operators.series import Series
 
@@ -32,10 +32,10 @@ def _sequenced(ticks: DataFrame) -> DataFrame:
     return ticks if "seq" in ticks.columns else ticks.withColumn("seq", F.col("close"))
 
 
-def price_series(ticks: DataFrame) -> Series:
+def price_series(ticks: DataFrame, counts: RowCounts | None = None) -> Series:
     """Every distinct tick as a bar. A NaN or infinite close becomes null but keeps its place."""
     bars = _sequenced(ticks).withColumn("close", finite(F.col("close")))
-    return Series.of(bars, ["symbol"], _ORDER)
+    return Series.of(bars, ["symbol"], _ORDER, counts=counts)
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
     return cores * ceil(n_rows / (cores * task_rows))
 
 
-def count_rows(rows: DataFrame, keys: Sequence[str]) -> RowCounts:
-    """Count the rows per key, in one job.
+def count_rows(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> RowCounts:
+    """Count the rows per key, in one job. A column ``weight`` says how many each stands for.
 
     Keys are told apart by hash, which covers nulls; a clash only cuts one more.
     """
@@ -95,7 +95,7 @@ def count_rows(rows: DataFrame, keys: Sequence[str]) -> RowCounts:
     # The total, and one series more than can be listed.
     counts = dict(
         rows.rollup(F.expr(_key_hash(keys)).alias("key_hash"))
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .where((F.col("count") > least) | F.col("key_hash").isNull())
         .orderBy(F.desc("count"), "key_hash")
         .take(MAX_LONG_SERIES + 2)

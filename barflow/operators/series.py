@@ -20,7 +20,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barflow.operators.cutting import PIECE, Cutting, count_rows, deal, find_long_series, tasks_for
+from barflow.operators.cutting import (
+    PIECE,
+    Cutting,
+    RowCounts,
+    count_rows,
+    deal,
+    find_long_series,
+    tasks_for,
+)
 from barflow.operators.frames import record, union_all
 from barflow.operators.running import Running
 from barflow.session import materialize
@@ -47,14 +55,21 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, has_copies: bool = True
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        has_copies: bool = True,
+        counts: RowCounts | None = None,
     ) -> Series:
         """Arrange ``rows`` as series, cutting the long ones. Runs one job that counts rows per key.
 
         Rows equal in ``keys`` and ``order`` are taken to be copies, and one of them is kept.
         ``rows`` is evaluated up to three times, so materialize it first if that is costly.
+        Known ``counts`` save that job. They only size tasks and pieces, so they may be too high.
         """
-        counts = count_rows(rows, keys)
+        counts = counts or count_rows(rows, keys)
         cutting = find_long_series(rows, keys, counts)
         short, n_short_rows = rows, counts.total
         if cutting:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import finite
 from barflow.operators.bars import price_series
+from barflow.operators.cutting import RowCounts, count_rows
 from barflow.operators.features import FEATURE_WINDOW, feature_columns, is_complete
 from barflow.operators.frames import union_all
 from barflow.session import cached, materialize
@@ -24,17 +25,24 @@ def refresh_features(batch: DataFrame, commit: Commit) -> None:
     Only bars with a new tick in their window are written, or deleted if it makes them incomplete.
     The table ``tick_counts`` tells on which days of which symbols those windows lie, so a tick
     costs the same however late it is. The shuffle that lines up a large batch as series also drops
-    its copies, and all three tables are written from there.
+    its copies, and all three tables are written from there. All that must be known before that
+    shuffle comes from one summary of the batch.
     """
     batch = with_day(batch)
-    ticks = batch.withColumn("is_new", F.lit(True))
+    ticks, counts = batch.withColumn("is_new", F.lit(True)), None
     if "ticks" in commit.table_names:
         stored = commit.read("ticks")
-        ticks = unseen_with_copies(ticks, stored, "seq")
-        # Copies count here, but only on days with new ticks, across which no distance is measured.
-        days = materialize(_days_in_reach(_daily_counts(ticks), commit.read("tick_counts")))
+        seq_range = F.array(F.min("seq"), F.max("seq")).alias("seq_range")
+        summary = materialize(_daily_counts(batch, seq_range))
+        extremes = summary.select(
+            F.col("trade_date").alias("day"), F.explode("seq_range").alias("seq")
+        )
+        ticks = unseen_with_copies(ticks, stored, "seq", extremes)
+        # Repeats count here, but only on the batch's days, across which no distance is measured.
+        days = materialize(_days_in_reach(summary, commit.read("tick_counts")))
         ticks = union_all([ticks, materialize(on_days_of(days, stored))])
-    with cached(_affected_bars(ticks)) as bars:
+        counts = count_rows(days, ["symbol"], weight="n_ticks")
+    with cached(_affected_bars(ticks, counts)) as bars:
         regroup = is_scattered(bars)
         new = bars.where("is_new").withColumn("close", F.col("given_close")).select(batch.columns)
         commit.write(
@@ -44,15 +52,16 @@ def refresh_features(batch: DataFrame, commit: Commit) -> None:
         )
 
 
-def _daily_counts(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy("symbol", F.col("day").alias("trade_date")).count()
+def _daily_counts(ticks: DataFrame, *also: Column) -> DataFrame:
+    days = ticks.groupBy("symbol", F.col("day").alias("trade_date"))
+    return days.agg(F.count("*").alias("count"), *also)
 
 
 def _days_in_reach(new_counts: DataFrame, stored_counts: DataFrame) -> DataFrame:
-    """Each ``symbol`` and ``day`` within ``_REACH`` ticks of a day that has new ones."""
-    both = union_all(
-        [new_counts.withColumn("is_new", F.lit(True)), of_symbols_in(new_counts, stored_counts)]
-    )
+    """``n_ticks`` per ``symbol`` and ``day`` within ``_REACH`` ticks of a day that has new ones."""
+    # A task holds its share of the batch's symbols, instead of sorting the counts of all history.
+    earlier = of_symbols_in(new_counts.hint("shuffle_hash"), stored_counts)
+    both = union_all([new_counts.withColumn("is_new", F.lit(True)), earlier])
     days = both.groupBy("symbol", F.col("trade_date").alias("day")).agg(
         F.sum("count").alias("n_ticks"), F.max("is_new").alias("is_new")
     )
@@ -65,11 +74,11 @@ def _days_in_reach(new_counts: DataFrame, stored_counts: DataFrame) -> DataFrame
         days.withColumn("end", F.sum("n_ticks").over(forwards))
         .withColumn("distance", F.least(since_new, until_new))
         .where(F.col("distance") < _REACH)
-        .select("symbol", "day")
+        .select("symbol", "day", "n_ticks")
     )
 
 
-def _affected_bars(ticks: DataFrame) -> DataFrame:
+def _affected_bars(ticks: DataFrame, counts: RowCounts | None) -> DataFrame:
     """The bars whose window holds a tick that ``is_new``, with features, complete or not."""
 
     def compute(bars: WindowSpec) -> dict[str, Column]:
@@ -83,6 +92,6 @@ def _affected_bars(ticks: DataFrame) -> DataFrame:
     # A series blanks NaN and infinite closes, but ticks are stored as they came.
     close = F.col("close")
     blanked = F.when(finite(close).isNull(), close)
-    series = price_series(ticks.drop("day").withColumn("given_close", blanked))
+    series = price_series(ticks.drop("day").withColumn("given_close", blanked), counts)
     affected = series.look_back(_REACH, compute).where(F.col("is_affected"))
     return with_day(affected.rows).withColumn("given_close", F.coalesce(close, "given_close"))

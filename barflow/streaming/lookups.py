@@ -6,6 +6,8 @@ that are looked up by message number rely on Parquet's statistics.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,16 @@ def with_day(rows: DataFrame, time: str = "ts") -> DataFrame:
 
 def value_range(batch: DataFrame, name: str) -> tuple[Column, Column]:
     """The least and greatest value of a column as literals, which are null for an empty batch."""
-    kind = batch.schema[name].dataType
-    lowest, highest = batch.select(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.lit(lowest).cast(kind), F.lit(highest).cast(kind)
+    return _value_ranges(batch, [name])[name]
+
+
+def _value_ranges(batch: DataFrame, names: Sequence[str]) -> dict[str, tuple[Column, Column]]:
+    """The :func:`value_range` of each of several columns, from one scan."""
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in names]
+    return {
+        name: tuple(F.lit(end).cast(batch.schema[name].dataType) for end in pair)
+        for name, pair in zip(names, batch.select(ends).first())
+    }
 
 
 def of_symbols_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,15 +67,21 @@ def unseen(batch: DataFrame, seen: DataFrame, number: str, *also: str) -> DataFr
     return batch.dropDuplicates(key).join(nearby.select(*key), key, "left_anti")
 
 
-def unseen_with_copies(batch: DataFrame, seen: DataFrame, number: str) -> DataFrame:
-    """Like :func:`unseen`, but keeps copies, so rows outside the range of ``seen`` do not move."""
-    nearby = _near(batch, seen, number).select(number)
-    in_doubt = F.coalesce(F.col(number).between(*value_range(nearby, number)), F.lit(False))
+def unseen_with_copies(
+    batch: DataFrame, seen: DataFrame, number: str, extremes: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`unseen`, but keeps copies, so rows outside the range of ``seen`` do not move.
+
+    A few rows with the batch's ``extremes`` of ``number`` and ``day`` save a scan of the batch.
+    """
+    nearby = _near(batch if extremes is None else extremes, seen, number).select(number)
+    in_doubt = F.col(number).between(*value_range(nearby, number))
     checked = batch.where(in_doubt).join(nearby, number, "left_anti")
-    return batch.where(~in_doubt).unionByName(checked)
+    return batch.where(~F.coalesce(in_doubt, F.lit(False))).unionByName(checked)
 
 
 def _near(batch: DataFrame, seen: DataFrame, number: str) -> DataFrame:
-    for name in {number, "day"} & set(seen.columns):
-        seen = seen.where(F.col(name).between(*value_range(batch, name)))
+    names = [name for name in (number, "day") if name in seen.columns]
+    for name, ends in _value_ranges(batch, names).items():
+        seen = seen.where(F.col(name).between(*ends))
     return seen

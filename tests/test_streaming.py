@@ -20,6 +20,20 @@ def apply(store, job, batch):
         job(batch, commit)
 
 
+def scans_of_batch(store, job, ticks):
+    """Apply ``ticks`` as one batch, and tell how many times over the job has read them."""
+    reads = store.spark.sparkContext.accumulator(0)
+
+    def count(chunks):
+        for chunk in chunks:
+            reads.add(chunk.num_rows)
+            yield chunk
+
+    batch = frame(store.spark, ticks, "price_ticks").coalesce(1)
+    apply(store, job, batch.mapInArrow(count, batch.schema))
+    return reads.value / len(ticks)
+
+
 def test_a_running_stream_commits_each_batch_as_it_arrives(spark, tmp_path):
     store = Store(spark)
     stream = spark.readStream.schema(SCHEMAS["price_ticks"]).parquet(str(tmp_path))
@@ -70,6 +84,28 @@ def test_late_ticks_repair_and_delete_stored_features(spark):
     assert refresh((9, 25, None)) == {8: 7.2, 7: 8}
 
 
+@pytest.mark.parametrize(("long_above", "n_scans"), [(1000, 2), (20, 3)])
+def test_a_feature_refresh_reads_its_batch_twice_and_once_more_for_long_series(
+    spark, cut_above, long_above, n_scans
+):
+    store, ticks = Store(spark), [(n, "A", at(n), n, at(n)) for n in range(1, 61)]
+    apply(store, feature_store.refresh_features, frame(spark, ticks[:30], "price_ticks"))
+    cut_above(long_above)
+    assert scans_of_batch(store, feature_store.refresh_features, ticks[30:]) == n_scans
+    assert columns(store.read("features"))["rolling_mean"] == list(range(3, 59))
+
+
+def test_a_feature_refresh_takes_empty_and_repeated_batches_and_null_keys(spark):
+    ticks = [(n, "A", at(24 * n), n, at(n)) for n in range(1, 8)]
+    odd = [(8, None, at(0), 1, at(8)), (9, "B", None, 1, at(9)), (None, "C", at(0), 1, None)]
+    store = Store(spark)
+    for batch in (ticks[:6], [], ticks[5:6] * 5 + ticks[6:] + odd, ticks):
+        apply(store, feature_store.refresh_features, frame(spark, batch, "price_ticks"))
+    assert tuples(store.read("ticks").drop("day")) == ticks + odd
+    assert columns(store.read("tick_counts"), "count")["count"] == [1] * 10
+    assert tuples(store.read("features").select("seq", "rolling_mean")) == [(5, 3), (6, 4), (7, 5)]
+
+
 @pytest.mark.parametrize("file_rows", [1, 1000])
 def test_ticks_are_stored_once_and_unchanged_with_or_without_a_shuffle_by_day(
     spark, monkeypatch, file_rows
