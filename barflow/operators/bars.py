stream_crossover_alerts: find alerts and recent bars in one pass

Symptom: Each batch was read up to seven times, and its bars were shuffled and sorted twice.
Evidence: The clock, the symbol list, the row count and each of four tables scanned the batch; 4.05 million ticks took 39.5 million rows read.
Fix: Take the clock, symbols and task sizes from one summary, late and waiting ticks from one scan, and alerts and recent bars from one window pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1337 -> 1208 s, shuffle 2.73 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.07 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5234 -> 4086 s, shuffle 15.86 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 38.83 -> 24.55 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1390 -> 1388 s, shuffle 2.85 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.06 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -44,9 +44,9 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_price(F.col("close")))
 
 
-def priced_bars(ticks: DataFrame) -> Series:
+def priced_bars(ticks: DataFrame, counts: RowCounts | None = None) -> Series:
     """Every distinct tick with a finite, positive close as a bar. The others leave no trace."""
-    return Series.of(priced_ticks(_sequenced(ticks)), ["symbol"], _ORDER)
+    return Series.of(priced_ticks(_sequenced(ticks)), ["symbol"], _ORDER, counts=counts)
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:

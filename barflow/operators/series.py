@@ -211,6 +211,14 @@ class Series:
         pieces = compute(led, self.piece_keys).where("_own").drop("_own")
         return replace(self, whole=whole, pieces=pieces, is_dealt=True)
 
+    def within_pieces(self, step: WindowStep) -> Series:
+        """Add window columns for which a series starts and ends at each cut. No rows cross one."""
+        whole = self.whole.withColumns(dict(step(self.window(self.keys))))
+        if self.pieces is None:
+            return replace(self, whole=whole)
+        pieces = self.dealt_pieces().withColumns(dict(step(self.window(self.piece_keys))))
+        return replace(self, whole=whole, pieces=pieces, is_dealt=True)
+
     def running(self, **aggregates: Running) -> Series:
         """Add aggregates over all rows of the series up to each row. They share one pass."""
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import HOUR, MICROSECOND, epoch_micros, floor_time
 from barflow.operators.bars import BAR, priced_bars, priced_ticks, tail
+from barflow.operators.cutting import count_rows, deal
 from barflow.operators.features import LONG_WINDOW
 from barflow.operators.quality import ALLOWED_DELAY, is_late
 from barflow.operators.series import Series
@@ -26,6 +27,7 @@ from barflow.streaming import recent_bars
 
 _BEFORE_ALL = -(2**63)
 _HOUR_MICROS = HOUR // MICROSECOND
+_ALERT = (*BAR, "close", "short_ma", "long_ma", "signal")
 
 
 def close_hours(batch: DataFrame, commit: Commit) -> None:
@@ -54,24 +56,42 @@ def bars_so_far(store: Tables) -> DataFrame:
 
 
 def raise_alerts(batch: DataFrame, commit: Commit) -> None:
-    """Append the crossovers among newly settled bars to the table ``alerts``."""
-    was_settled, settled = _advance_clock(batch.where(~is_late()), commit)
-    time = epoch_micros(F.col("ts"))
-    timely, set_aside = _admit(batch, is_late() | (time < was_settled))
-    ticks = commit.read("waiting", timely.schema).union(timely)
+    """Append the crossovers among newly settled bars to the table ``alerts``.
 
-    bars = _continued(commit, ticks.where(time < settled))
+    The batch is read three times: for a summary per symbol, for the ticks that wait or are late,
+    and for one pass over the settled bars that finds both the alerts and the bars to remember.
+    """
+    clock = F.max("published_at").alias("published_at")
+    summary = materialize(_per_symbol(batch.where(~is_late()), clock))
+    was_settled, settled = _advance_clock(summary, commit)
+    time = epoch_micros(F.col("ts"))
+    late, is_settled = is_late() | (time < was_settled), time < settled
+    timely, _ = _admit(batch, late)
+    unsettled, set_aside = _admit(materialize(batch.where(late | ~is_settled)), late)
+    waiting = commit.read("waiting", timely.schema)
+
+    sizes = _per_symbol(waiting).union(summary.drop("published_at")).where(is_settled)
+    bars = _continued(commit, waiting.union(timely).where(is_settled), sizes)
+    # This marks the end of each piece of a long series too, which leaves few rows to choose from.
+    marked = crossover_signals(bars).within_pieces(
+        lambda window: {"near_end": F.lead("close", LONG_WINDOW).over(window).isNull()}
+    )
+    is_needed = F.col("near_end") | F.col("signal").isNotNull()
+    kept = materialize(marked.where(is_needed).select(*_ALERT, "near_end"))
+    ends = deal(kept.where("near_end"), bars.keys, bars.n_rows)
+    signalled, recent = (Series.bounded(rows, bars.keys, bars.order) for rows in (kept, ends))
     commit.write(
-        alerts=Append(_crossovers(bars, since=was_settled)),
-        recent_bars=recent_bars.remember(tail(bars, LONG_WINDOW)),
-        waiting=ticks.where(time >= settled),
+        alerts=Append(_crossovers(signalled, since=was_settled)),
+        recent_bars=recent_bars.remember(tail(recent, LONG_WINDOW)),
+        waiting=waiting.where(~is_settled).union(unsettled),
         late=set_aside,
     )
 
 
 def alerts_so_far(store: Tables) -> DataFrame:
     """The alerts of :func:`raise_alerts`, and those that it will raise if no tick gets between."""
-    waiting = _continued(store, store.read("waiting"))
+    ticks = store.read("waiting")
+    waiting = crossover_signals(_continued(store, ticks, _per_symbol(ticks)))
     return store.read("alerts").union(_crossovers(waiting, since=store.progress["settled_until"]))
 
 
@@ -86,13 +106,21 @@ def _hourly(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _continued(store: Tables, ticks: DataFrame) -> Series:
-    return priced_bars(ticks.unionByName(materialize(recent_bars.recall(store, ticks))))
+def _per_symbol(ticks: DataFrame, *also: Column) -> DataFrame:
+    """Each symbol's first ``ts`` and its ``n_ticks``."""
+    size = F.count("*").alias("n_ticks")
+    return ticks.groupBy("symbol").agg(F.min("ts").alias("ts"), size, *also)
+
+
+def _continued(store: Tables, ticks: DataFrame, sizes: DataFrame) -> Series:
+    """The ``ticks`` after their symbols' recent bars. ``sizes`` covers them :func:`_per_symbol`."""
+    recalled = materialize(recent_bars.recall(store, sizes))
+    counts = count_rows(sizes.union(_per_symbol(recalled)), ["symbol"], weight="n_ticks")
+    return priced_bars(ticks.unionByName(recalled), counts)
 
 
-def _crossovers(bars: Series, since: int) -> DataFrame:
-    events = signal_events(crossover_signals(bars)).where(epoch_micros(F.col("ts")) >= since)
-    return events.select(*BAR, "close", "short_ma", "long_ma", "signal")
+def _crossovers(signalled: Series, since: int) -> DataFrame:
+    return signal_events(signalled).where(epoch_micros(F.col("ts")) >= since).select(*_ALERT)
 
 
 def _advance_clock(punctual: DataFrame, commit: Commit) -> tuple[int, int]:

@@ -194,6 +194,35 @@ def test_an_alert_waits_for_ticks_that_could_precede_it(spark):
     assert feed((19, 19, 20, 19), (20, 15.5, 16.5, 25), (21, 40, 30, 40)) == [(18, "buy")]
 
 
+@pytest.mark.parametrize(("long_above", "n_scans"), [(1000, 3), (20, 4)])
+def test_alerts_and_recent_bars_come_from_one_pass(spark, cut_above, long_above, n_scans):
+    store, ticks = Store(spark), [(n, "A", at(n), 99 - abs(n - 30), at(n)) for n in range(70)]
+    apply(store, ordered.raise_alerts, frame(spark, ticks[:30], "price_ticks"))
+    cut_above(long_above)
+    assert scans_of_batch(store, ordered.raise_alerts, ticks[30:] * 2) == n_scans
+    assert columns(store.read("alerts"))["signal"] == ["buy", "sell"]
+    assert columns(store.read("recent_bars").select(F.inline("bars")))["seq"] == list(range(49, 69))
+
+
+def test_alerts_take_empty_batches_repeats_and_nulls(spark):
+    ticks = [
+        (1, None, at(0), 1, at(0)),
+        (2, "A", None, 1, at(0)),
+        (3, "A", at(9), 1, None),
+        (4, "A", at(0), 1, at(1)),
+        (5, "A", at(0), None, at(1)),
+        (6, "B", at(2), 1, at(2)),
+    ]
+    store = Store(spark)
+    for batch in ([], ticks * 2):
+        apply(store, ordered.raise_alerts, frame(spark, batch, "price_ticks"))
+    assert columns(store.read("waiting"))["seq"] == [6, 6]
+    # A tick without a price still moves the clock, also for symbols that the batch lacks.
+    apply(store, ordered.raise_alerts, frame(spark, [(7, "C", at(3), None, at(3))], "price_ticks"))
+    assert store.read("waiting").isEmpty() and columns(store.read("late"))["seq"] == [4]
+    assert columns(store.read("recent_bars").select(F.inline("bars")))["seq"] == [1, 6]
+
+
 def test_a_bar_repeated_in_the_next_batch_is_not_traded_again(spark):
     def feed(*bars):
         rows = [(seq, "A", at(hour), close, label, None) for seq, hour, close, label in bars]
